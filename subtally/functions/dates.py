@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from subtally.functions.text import as_column, if_shaped, normalize_text, strip_whitespace
+from subtally.functions.text import as_column, if_shaped, strip_whitespace
 
 DAY_SECONDS = 24 * 60 * 60
 
@@ -53,10 +53,10 @@ def parse_day_first_date(text: Column | str) -> Column:
 
 def parse_russian_date(text: Column | str) -> Column:
     """A date like ``17 мая 2025 г.``, in any case and with any whitespace; null for anything else."""
-    shape = rf"(?U)\A([0-9]{{1,2}})\s*([а-я.]+)\s*({_YEAR})(?:\s*г\.)?\z"
-    day, spelling, year = (F.regexp_extract(normalize_text(text), shape, group) for group in (1, 2, 3))
+    shape = rf"(?U)\A\s*([0-9]{{1,2}})\s*([а-яА-Я.]+)\s*({_YEAR})\s*+(?:[гГ]\.)?\s*\z"
+    day, spelling, year = (F.regexp_extract(text, shape, group) for group in (1, 2, 3))
     numbers = ", ".join(f"'{name}', '{no}'" for no, names in enumerate(RUSSIAN_MONTHS, 1) for name in names)
-    month = F.try_element_at(F.expr(f"map({numbers})"), spelling)
+    month = F.try_element_at(F.expr(f"map({numbers})"), F.lower(spelling))
     return F.concat(year, F.lit("-"), month, F.lit("-"), day).try_cast("date")
 
 

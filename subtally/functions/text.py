@@ -6,7 +6,7 @@ Whitespace here is Unicode whitespace. The sources pad with tabs and no-break sp
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,26 +33,23 @@ def any_case(word: str) -> str:
     return "".join("[" + "".join(sorted(re.escape(s) for s in cases if len(s) == 1)) + "]" for cases in spellings)
 
 
-def matches(text: Column | str, pattern: str) -> Column:
-    """Whether the pattern occurs in the text; false for null."""
-    return as_column(text).rlike(pattern).eqNullSafe(True)
-
-
-def is_one_of(text: Column | str, words: Iterable[str], padded: bool = False) -> Column:
+def is_one_of(text: Column | str, words: Sequence[str], padded: bool = False) -> Column:
     """Whether the text is one of the words in any case, with whitespace around it if ``padded``."""
     padding = r"\s*+" if padded else ""
-    return matches(text, rf"(?U)\A{padding}(?:{'|'.join(map(any_case, words))}){padding}\z")
+    pattern = rf"(?U)\A{padding}(?:{'|'.join(map(any_case, words))}){padding}\z"
+    # Most values are spelled the usual way, and never reach the pattern.
+    usual = as_column(text).isin(*words, *(word.capitalize() for word in words))
+    return (usual | as_column(text).rlike(pattern)).eqNullSafe(True)
 
 
 def contains_keyword(text: Column | str, keyword: str) -> Column:
     """Whether the keyword occurs in any case, even inside a word; false for null."""
-    return matches(text, any_case(keyword))
+    return as_column(text).rlike(any_case(keyword)).eqNullSafe(True)
 
 
 def if_shaped(text: Column | str, pattern: str) -> Column:
     """The text if all of it fits the pattern, otherwise null."""
-    text = as_column(text)
-    return F.when(text.rlike(rf"\A(?:{pattern})\z"), text)
+    return F.regexp_substr(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
 def quote_field(text: Column | str, separator: str) -> Column:

@@ -13,7 +13,7 @@ from subtally.workspace import materialize
 
 def publish_labels(payments: DataFrame, output: str, policy: Policy = Policy.AFTER_PROMO) -> DataFrame:
     """Label all histories afresh, with repeated rows counting again, and replace the table at ``output``."""
-    labelled = label_payments(payments, policy, keep=())
+    labelled = label_payments(payments, policy, keep=(), numbered=True)
     return publish_table(labelled.select("email", "pack_id", "position", "payment_id", "paid_at", "deal_type"), output)
 
 

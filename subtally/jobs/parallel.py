@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,5 +16,5 @@ _MOST_AT_ONCE = 4
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """The results of the steps, in order. All steps have ended before the first failure is raised."""
     with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -38,6 +38,9 @@ class Step:
 _PACK_COUNTS = ("period_start", "pack_name", "conversions", "NULL")
 _TRACKER_PAYERS = ("period_start", "tracker", "payers", "revenue")
 _TRACKER_PAYMENTS = ("period_start", "tracker", "payments", "revenue")
+_TRACKER_DEALS = ("period_start", "deal_type || ': ' || tracker", "if(deal_type = 'full', payers, payments)", "revenue")
+_ALL_TIME_PAYMENTS = ("NULL", "tracker", "payments", "revenue")
+_LEDGER_WEEKS = ("substring_index(week_range, '/', 1)", "NULL", "week_rows", "NULL")
 
 MONTHLY_STEPS = {
     "weekly_conversions": Step(reports.weekly_conversions, _PACK_COUNTS),
@@ -46,8 +49,9 @@ MONTHLY_STEPS = {
     "monthly_tracker_conversions": Step(reports.monthly_tracker_conversions, _TRACKER_PAYERS),
     "monthly_tracker_conversions_all_installs": Step(reports.monthly_tracker_conversions_all_installs, _TRACKER_PAYERS),
     "monthly_tracker_renewals": Step(reports.monthly_tracker_renewals, _TRACKER_PAYMENTS),
-    "monthly_tracker_first_autopay": Step(
-        reports.monthly_tracker_first_autopay, ("period_start", "deal_type || ': ' || tracker", "payments", "revenue")
+    "monthly_tracker_first_autopay": Step(reports.monthly_tracker_first_autopay, _TRACKER_DEALS),
+    "tracker_revenue_all_installs": Step(
+        partial(reports.tracker_revenue, all_installs=True, list_matches=False), _ALL_TIME_PAYMENTS
     ),
     "remaining_payments_report": Step(reports.remaining_payments_report, _TRACKER_PAYERS),
     "remaining_payments_ledger": Step(reports.remaining_payments_ledger),
@@ -56,10 +60,8 @@ WEEKLY_STEPS = {
     "weekly_attributed_conversions": Step(reports.weekly_attributed_conversions, _PACK_COUNTS),
     "weekly_tracker_conversions": Step(reports.weekly_tracker_conversions, _TRACKER_PAYMENTS),
     "weekly_tracker_renewals": Step(reports.weekly_tracker_renewals, _TRACKER_PAYMENTS),
-    "weekly_renewal_ledger": Step(
-        reports.weekly_renewal_ledger, ("substring_index(week_range, '/', 1)", "NULL", "week_rows", "NULL")
-    ),
-    "tracker_revenue_first_install": Step(reports.tracker_revenue, ("NULL", "tracker", "payments", "revenue")),
+    "weekly_renewal_ledger": Step(reports.weekly_renewal_ledger, _LEDGER_WEEKS),
+    "tracker_revenue_first_install": Step(reports.tracker_revenue, _ALL_TIME_PAYMENTS),
 }
 
 _FIGURE_TYPES = {"period_start": "date", "item": "string", "quantity": "bigint", "revenue": "decimal(28,2)"}

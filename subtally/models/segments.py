@@ -5,9 +5,8 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.functions.numbers import sum_money
@@ -45,18 +44,19 @@ def segment_payers(payments: DataFrame, as_of: date, output: str, segments: int
     """
     payers = materialize(payer_measures(payments, as_of))
     logs = {name: F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES}
-    if payers.isEmpty():
-        assigned = payers.withColumn("segment", F.lit(0))
-    else:
-        assigned = _cluster(payers.withColumn("logs", array_to_vector(F.array(*logs.values()))), segments)
+    assigned = _cluster(payers, list(logs.values()), segments)
     assigned = publish_table(assigned.select(*payers.columns, "segment"), f"{output}/payers")
     centres = (F.expm1(F.avg(log)).alias(name) for name, log in logs.items())
     publish_table(assigned.groupBy("segment").agg(F.count("*").alias("payers"), *centres), f"{output}/segments")
     return assigned
 
 
-def _cluster(payers: DataFrame, segments: int) -> DataFrame:
-    points = StandardScaler(withMean=True, inputCol="logs", outputCol="point").fit(payers).transform(payers)
+def _cluster(payers: DataFrame, axes: list[Column], segments: int) -> DataFrame:
+    moments = payers.agg(*(F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
+    if not any(spread for _, spread in moments):
+        return payers.withColumn("segment", F.lit(0))
+    standardised = ((axis - mean) / (spread or 1.0) for axis, (mean, spread) in zip(axes, moments))
+    points = payers.withColumn("point", array_to_vector(F.array(*standardised)))
     # Prices come in tiers, so many payers share a point; training passes over each point once, with a weight.
     distinct = points.groupBy("point").count()
     model = KMeans(k=segments, featuresCol="point", weightCol="count", seed=0, maxIter=50, tol=1e-2).fit(distinct)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subtally.functions.traffic import reached_goal
-from subtally.operators.ordered import CountBefore, LastBefore, OrderedGroups
+from subtally.operators.ordered import AnyBefore, LastBefore, look_back
 from subtally.operators.skew import find_hot_keys, salted_join
 from subtally.operators.totals import with_grand_total
 from subtally.workspace import materialize
@@ -35,11 +35,10 @@ def path_steps(visits: DataFrame, goal: str) -> DataFrame:
     rows = visits.where("visitor_id IS NOT NULL").select(
         "visitor_id", "ts", "visit_id", source, reached_goal(goal).alias("reached")
     )
+    earlier = {"ended": AnyBefore(F.col("reached")), "previous": LastBefore(F.col("source"))}
     return (
-        OrderedGroups.of(rows, ["visitor_id"], ["ts", "visit_id"], distinct=True)
-        .look_back(reached_before=CountBefore(F.col("reached")), previous=LastBefore(F.col("source")))
-        .rows()
-        .where("reached_before = 0")
+        look_back(rows, ["visitor_id"], ["ts", "visit_id"], earlier, distinct=True)
+        .where("NOT ended")
         .groupBy("previous", "source")
         .agg(F.count("*").alias("steps"), F.count_if("reached").alias("successes"))
     )

@@ -1,14 +1,17 @@
 """Looking back over ordered groups of any size.
 
-A window puts each group in one task. Here only ordinary groups go that way. Hot groups are cut into
-consecutive slices, each slice is scanned on its own, and what the earlier slices add is joined on from a
-summary with one row per slice.
+A window puts each group in one task. Here only ordinary groups go that way, with one shuffle and one sort.
+The rows of hot groups are set aside and answered from small summaries:
+
+* Whether any earlier row met a condition follows from the first row that did, so nothing is even shuffled.
+* For counts and last values the group is cut into consecutive slices. Each is scanned on its own, and what the
+  earlier slices add is joined on from a summary with one row per slice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,6 +23,16 @@ from subtally.workspace import materialize
 _TOP_BUCKETS = 256
 
 
+@dataclass(frozen=True)
+class AnyBefore:
+    """Whether an earlier row meets the condition, which must never be null."""
+
+    condition: Column
+
+    def within(self, frame: WindowSpec) -> Column:
+        return F.max(self.condition).over(frame).eqNullSafe(True)
+
+
 @dataclass(frozen=True)
 class CountBefore:
     """The number of earlier rows that meet the condition."""
@@ -58,91 +71,103 @@ class LastBefore:
         return F.coalesce(within, across)
 
 
-def _earlier_rows(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+def look_back(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    *steps: Mapping[str, AnyBefore | CountBefore | LastBefore],
+    distinct: bool = False,
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """Add columns that describe the earlier rows of each row's group; ``order`` ascends, with nulls first.
+
+    Each step names some columns, and may use those of the steps before it. Exact copies count once if
+    ``distinct``. The keys are sampled at once, unless ``hot`` is given, and the rows of any hot groups are
+    stored, so pass only the columns that are needed.
+    """
+    # Naming the computed sort keys lets all steps share one sort.
+    sort_keys = [key if isinstance(key, str) else f"_order_{at}" for at, key in enumerate(order)]
+    computed = {name: key for name, key in zip(sort_keys, order) if not isinstance(key, str)}
+    if hot is None:
+        hot = find_hot_keys(rows, keys)
+
+    ordinary = rows.where(~hot.contains(keys)) if hot else rows
+    if distinct:
+        # Copies share their keys, so one shuffle serves both this and the windows.
+        ordinary = ordinary.repartition(*keys).distinct()
+    ordinary, frame = ordinary.withColumns(computed), _earlier_rows(keys, sort_keys)
+    for step in steps:
+        ordinary = ordinary.withColumns({name: look.within(frame) for name, look in step.items()})
+    ordinary = ordinary.drop(*computed)
+    if not hot:
+        return ordinary
+
+    crowded = rows.where(hot.contains(keys))
+    crowded = (crowded.distinct() if distinct else crowded).withColumns(computed)
+    return ordinary.unionByName(_look_back_in_hot_groups(crowded, keys, sort_keys, steps).select(*ordinary.columns))
+
+
+def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-@dataclass(frozen=True)
-class OrderedGroups:
-    """Rows grouped by ``keys`` and ordered by ``order``, ascending with nulls first."""
-
-    keys: Sequence[str]
-    order: Sequence[Column | str]
-    ordinary: DataFrame
-    sliced: DataFrame | None
-
-    @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[Column | str],
-        distinct: bool = False,
-        hot: HotKeys | None = None,
-    ) -> OrderedGroups:
-        """Arrange ``rows``, counting exact copies once if ``distinct``.
-
-        This samples the keys at once, unless ``hot`` is given, and stores the rows of hot groups if there are
-        any. Select only the columns that are needed.
-        """
-        if hot is None:
-            hot = find_hot_keys(rows, keys)
-        sliced = None
-        if hot:
-            crowded, rows = rows.where(hot.contains(keys)), rows.where(~hot.contains(keys))
-            sliced = _cut_into_slices(crowded.distinct() if distinct else crowded, keys, order)
-        if distinct:
-            # Copies share their keys, so one shuffle serves both this and the windows.
-            rows = rows.repartition(*keys).distinct()
-        return cls(keys, order, rows, sliced)
-
-    def look_back(self, **columns: CountBefore | LastBefore) -> OrderedGroups:
-        """Add columns that describe each row's predecessors. A later call may use an earlier one's columns."""
-        frame = _earlier_rows(self.keys, self.order)
-        ordinary = self.ordinary.withColumns({name: look.within(frame) for name, look in columns.items()})
-        sliced = None if self.sliced is None else self._look_back_over_slices(columns)
-        return replace(self, ordinary=ordinary, sliced=sliced)
-
-    def rows(self) -> DataFrame:
-        """All rows, with the columns added so far."""
-        if self.sliced is None:
-            return self.ordinary
-        return self.ordinary.unionByName(self.sliced.drop("_slice"))
-
-    def _look_back_over_slices(self, columns: dict[str, CountBefore | LastBefore]) -> DataFrame:
-        slice_keys = [*self.keys, "_slice"]
-        summary = self.sliced.groupBy(*slice_keys).agg(
-            *(look.of_slice(F.struct(*self.order)).alias(name) for name, look in columns.items())
-        )
-        earlier_slices = _earlier_rows(self.keys, ["_slice"])
-        carried = F.struct(*(look.across(name, earlier_slices).alias(name) for name, look in columns.items()))
-        # One row per slice and one more per hot key: at most five per task, whatever the size of the data.
-        carry = F.broadcast(summary.select(*slice_keys, carried.alias("_carried")))
-        frame = _earlier_rows(slice_keys, self.order)
-        combined = {
-            name: look.combine(look.within(frame), F.col("_carried")[name]) for name, look in columns.items()
-        }
-        return join_null_safe(self.sliced, carry, slice_keys).withColumns(combined).drop("_carried")
-
-
-def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Number equal ranges of the sort order as ``_slice``.
-
-    The input partition is the last sort key so that even a run of exact copies is cut. The result is stored
-    because range boundaries are sampled, and every later pass has to see the same ones.
-    """
+def _look_back_in_hot_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    steps: Sequence[Mapping[str, AnyBefore | CountBefore | LastBefore]],
+) -> DataFrame:
+    if not all(isinstance(look, AnyBefore) for step in steps for look in step.values()):
+        rows = _cut_into_slices(rows, keys, order)
+    # A serial number tells exact copies apart. Storing the rows fixes it, and the slices, for all later passes.
+    rows, order = materialize(rows.withColumn("_serial", F.monotonically_increasing_id())), [*order, "_serial"]
+    for step in steps:
+        running = {name: look for name, look in step.items() if not isinstance(look, AnyBefore)}
+        for name in (name for name in step if name not in running):
+            rows = _compare_with_first(rows, keys, order, name, step[name].condition)
+        if running:
+            rows = _carry_across_slices(rows, keys, order, running)
+    return rows
+
+
+def _compare_with_first(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, condition: Column
+) -> DataFrame:
+    place = F.struct(*order)
+    # One row per hot key, of which there are at most two per task.
+    firsts = F.broadcast(rows.where(condition).groupBy(*keys).agg(F.min(place).alias("_first")))
+    after_first = (place > F.col("_first")).eqNullSafe(True)
+    return join_null_safe(rows, firsts, keys, "left").withColumn(name, after_first).drop("_first")
+
+
+def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number equal ranges of the order as ``_slice``; ending on the input partition cuts even runs of copies."""
     ranged = rows.withColumn("_slice", F.spark_partition_id()).repartitionByRange(
         task_count(rows.sparkSession), *keys, *order, "_slice"
     )
-    return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    return ranged.withColumn("_slice", F.spark_partition_id())
 
 
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str, distinct: bool = False
+def _carry_across_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], looks: Mapping[str, CountBefore | LastBefore]
 ) -> DataFrame:
+    slice_keys = [*keys, "_slice"]
+    summary = rows.groupBy(*slice_keys).agg(*(look.of_slice(F.struct(*order)).alias(name) for name, look in looks.items()))
+    earlier_slices = _earlier_rows(keys, ["_slice"])
+    carried = F.struct(*(look.across(name, earlier_slices).alias(name) for name, look in looks.items()))
+    # One row per slice and one more per hot key: at most three per task, whatever the size of the data.
+    carry = F.broadcast(summary.select(*slice_keys, carried.alias("_carried")))
+
+    frame = _earlier_rows(slice_keys, order)
+    one_task_each = rows.repartitionById(task_count(rows.sparkSession), "_slice")
+    scanned = one_task_each.withColumns({name: look.within(frame) for name, look in looks.items()})
+    combined = {name: look.combine(F.col(name), F.col("_carried")[name]) for name, look in looks.items()}
+    return join_null_safe(scanned, carry, slice_keys).withColumns(combined).drop("_carried")
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Add each row's position in its group, from 1."""
-    groups = OrderedGroups.of(rows, keys, order, distinct).look_back(**{name: CountBefore(F.lit(True))})
-    return groups.rows().withColumn(name, F.col(name) + 1)
+    return look_back(rows, keys, order, {name: CountBefore(F.lit(True))}).withColumn(name, F.col(name) + 1)
 
 
 def as_of_join(
@@ -157,8 +182,8 @@ def as_of_join(
     packed = usable.select(*keys, time, F.struct(*events.drop(*keys).columns).alias("_event"))
     timeline = rows.unionByName(packed, allowMissingColumns=True)
     event = F.col("_event")
-    groups = OrderedGroups.of(timeline, keys, [time, event.isNull(), event[tie_break]], distinct=True)
-    return groups.look_back(**{name: LastBefore(event)}).rows().where(event.isNull()).drop("_event")
+    order = [time, event.isNull(), event[tie_break]]
+    return look_back(timeline, keys, order, {name: LastBefore(event)}, distinct=True).where(event.isNull()).drop("_event")
 
 
 def top_per_group(

@@ -20,8 +20,8 @@ DEFAULT_HOT_KEY_ROWS = 20_000
 
 # How often a key that is just hot is expected in the sample.
 _SIGHTINGS = 20
-# A hot key is cut into pieces of at most a quarter of what an average task receives.
-_PIECES_PER_TASK = 4
+# Pieces are hashed to tasks, which evens out only if they are much smaller than a task's share.
+_PIECES_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -54,12 +54,12 @@ def task_count(spark: SparkSession) -> int:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate from a thin sample of the key columns which keys would overload a task.
 
-    A key is hot if it has more rows than ``spark.subtally.hotKeyRows`` and more than a quarter of a task's
-    fair share. So at most four hashes per task are collected, whatever the size of the table.
+    A key is hot if it has more rows than ``spark.subtally.hotKeyRows`` and more than half of a task's fair
+    share. So at most two hashes per task are collected, whatever the size of the table.
     """
     spark = rows.sparkSession
     least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    all_pieces = _PIECES_PER_TASK * task_count(spark)
+    tasks = task_count(spark)
     frequent = (
         rows.select(*keys)
         .sample(min(1.0, _SIGHTINGS / least_rows), seed=0)
@@ -68,12 +68,12 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         .count()
         .where(F.col("count") >= min(_SIGHTINGS, least_rows))
         .orderBy(F.desc("count"))
-        .limit(all_pieces + 1)
+        .limit(2 * tasks + 1)
     )
     sightings = dict(frequent.collect())
     sampled = sightings.pop(None, 0)
-    pieces = {key: math.ceil(all_pieces * count / sampled) for key, count in sightings.items()}
-    return HotKeys({key: count for key, count in pieces.items() if count > 1})
+    loads = {key: tasks * count / sampled for key, count in sightings.items()}
+    return HotKeys({key: math.ceil(load * _PIECES_PER_TASK) for key, load in loads.items() if load > 0.5})
 
 
 def salted_join(
@@ -122,5 +122,5 @@ def _scatter_and_copy(
     The salt comes from a row's content and input partition. That separates exact copies, and unlike a random
     salt it comes out the same when a lost task is computed again.
     """
-    scattered = crowded.withColumn(salt, F.pmod(F.hash("*", F.spark_partition_id()), pieces))
+    scattered = crowded.withColumn(salt, (F.pmod(F.hash("*"), pieces) + F.spark_partition_id()) % pieces)
     return scattered, other.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))

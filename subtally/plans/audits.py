@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from subtally.functions.numbers import sum_money
 from subtally.functions.payments import is_successful
 from subtally.operators.merge import last_per_key
-from subtally.operators.ordered import CountBefore, OrderedGroups
+from subtally.operators.ordered import CountBefore, look_back
 from subtally.plans.lifecycle import SUBSCRIPTION
 from subtally.vocabulary import BILLING_APP_IDS
 
@@ -46,9 +46,7 @@ def failure_runs(payments: DataFrame) -> DataFrame:
         *SUBSCRIPTION, "paid_at", "payment_id", "cancel_reason", "amount", is_successful().alias("success")
     )
     return (
-        OrderedGroups.of(attempts, SUBSCRIPTION, ["paid_at", "payment_id"], distinct=True)
-        .look_back(successes=CountBefore(success))
-        .rows()
+        look_back(attempts, SUBSCRIPTION, ["paid_at", "payment_id"], {"successes": CountBefore(success)}, distinct=True)
         .groupBy(*SUBSCRIPTION, "successes")
         .agg(
             F.min(F.struct("paid_at", "payment_id", "cancel_reason")).alias("first"),

@@ -14,7 +14,7 @@ from subtally.functions.dates import DAY_SECONDS, month_start, seconds_between,
 from subtally.functions.numbers import MONEY_TOTAL, percent, sum_money
 from subtally.functions.payments import is_successful
 from subtally.plans.attribution import Attribution
-from subtally.plans.lifecycle import CONVERSION, RENEWAL, SUBSCRIPTION, deals, label_payments
+from subtally.plans.lifecycle import CONVERSION, RENEWAL, SUBSCRIPTION, deals, history_order, label_payments
 
 
 def _at(row: Column, column: str) -> Column:
@@ -36,7 +36,7 @@ def subscriptions(payments: DataFrame, attribution: Attribution) -> DataFrame:
             F.count_if("promo").alias("promos"),
             F.count_if(deal_type == RENEWAL).alias("renewals"),
             sum_money("amount").alias("revenue"),
-            _at(F.col("position") == 1, "device_id").alias("device_id"),
+            F.min_by("device_id", F.struct(*history_order())).alias("device_id"),
         )
     )
     return attribution.first_install(lives).select(*lives.drop("device_id").columns, "tracker")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,26 +92,34 @@ def conversion_delays(payments: DataFrame) -> DataFrame:
     )
 
 
-def placeholder_keys(payments: DataFrame, share: float = 0.01) -> DataFrame:
-    """The e-mails and device ids on at least ``share`` of all rows, in one pass and in fixed memory.
+def placeholder_keys(
+    payments: DataFrame, share: float = 0.01, fields: Sequence[str] = ("email", "device_id")
+) -> DataFrame:
+    """The values of ``fields`` on at least ``share`` of all rows, in one pass and in fixed memory.
 
     Counts are off by less than a quarter of that share, so nothing frequent is missed and nothing below half
     of the share is listed.
     """
-    fields = ("email", "device_id")
     listed, tracked = math.ceil(2 / share), math.ceil(30 / share)
     partial = payments.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.count("*").alias("rows"),
         *(F.expr(f"approx_top_k_accumulate({field}, {tracked}) AS {field}") for field in fields),
     )
-    merged = partial.selectExpr(
-        "sum(rows) AS rows", *(f"approx_top_k_combine({field}, {tracked}) AS {field}" for field in fields)
+    # Grouping by a constant gives no row for an empty table, where there is no sketch to merge.
+    merged = partial.groupBy(F.lit(True)).agg(
+        F.sum("rows").alias("rows"),
+        *(F.expr(f"approx_top_k_combine({field}, {tracked}) AS {field}") for field in fields),
     )
     tops = ", ".join(f"'{field}', approx_top_k_estimate({field}, {listed})" for field in fields)
     return (
-        merged.where("rows > 0")
-        .selectExpr("rows", f"explode(map({tops})) AS (field, top)")
+        merged.selectExpr("rows", f"explode(map({tops})) AS (field, top)")
         .selectExpr("rows", "field", "inline(top) AS (value, estimated_rows)")
         .where(F.isnotnull("value") & (F.col("estimated_rows") >= F.col("rows") * (0.75 * share)))
         .drop("rows")
     )
+
+
+def busy_devices(payments: DataFrame, share: float = 0.01) -> list[str]:
+    """The devices among :func:`placeholder_keys`; there are at most ``2 / share`` of them."""
+    frequent = placeholder_keys(payments, share, ["device_id"])
+    return sorted(row.value for row in frequent.collect())

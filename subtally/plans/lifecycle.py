@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from subtally.functions.numbers import sum_money
 from subtally.functions.payments import is_autopay, is_primary, is_promo, is_successful
-from subtally.operators.ordered import CountBefore, OrderedGroups
+from subtally.operators.ordered import AnyBefore, CountBefore, look_back
 from subtally.operators.skew import HotKeys, find_hot_keys, salted_join
 
 SUBSCRIPTION = ("email", "pack_id")
@@ -42,7 +42,7 @@ class Policy(Enum):
 
     def qualifies(self) -> Column:
         """Whether a payment would be the conversion if no earlier one were."""
-        autopay, had_promo = F.col("autopay"), F.col("_promos") > 0
+        autopay, had_promo = F.col("autopay"), F.col("_had_promo")
         if self is Policy.FIRST_AUTOPAY:
             return autopay
         if self is Policy.AFTER_PROMO:
@@ -50,6 +50,11 @@ class Policy(Enum):
         return F.when(had_promo, autopay).otherwise(F.col("primary"))
 
 
+def history_order() -> list[Column | str]:
+    """The ascending sort keys of a history."""
+    return [F.isnull("paid_at"), "paid_at", "payment_id"]
+
+
 def history_payments(payments: DataFrame, keep: Sequence[str] = REPORT_COLUMNS) -> DataFrame:
     """The payments that belong to a history, narrowed to ``HISTORY_COLUMNS`` and ``keep``."""
     flags = {"promo": is_promo(), "autopay": is_autopay(), "primary": is_primary()}
@@ -58,22 +63,23 @@ def history_payments(payments: DataFrame, keep: Sequence[str] = REPORT_COLUMNS)
 
 
 def label_histories(
-    histories: DataFrame, policies: Mapping[str, Policy], distinct: bool = False, hot: HotKeys | None = None
+    histories: DataFrame,
+    policies: Mapping[str, Policy],
+    distinct: bool = False,
+    numbered: bool = False,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Add ``position``, ``first_promo`` and a label column per policy; all share one shuffle and one sort."""
-    order = [F.isnull("paid_at"), "paid_at", "payment_id"]
-    qualified = {f"_{name}_qualified": CountBefore(policy.qualifies()) for name, policy in policies.items()}
-    scanned = (
-        OrderedGroups.of(histories, SUBSCRIPTION, order, distinct, hot)
-        .look_back(_payments=CountBefore(F.lit(True)), _promos=CountBefore(F.col("promo")))
-        .look_back(**qualified)
-        .rows()
-    )
-    return scanned.select(
+    """Add ``first_promo``, a label column per policy and, if ``numbered``, each payment's ``position``."""
+    steps = [
+        {"_had_promo": AnyBefore(F.col("promo"))},
+        {f"_{name}_converted": AnyBefore(policy.qualifies()) for name, policy in policies.items()},
+        {"_earlier": CountBefore(F.lit(True))} if numbered else {},
+    ]
+    return look_back(histories, SUBSCRIPTION, history_order(), *steps, distinct=distinct, hot=hot).select(
         *histories.columns,
-        F.expr("_payments + 1 AS position"),
-        F.expr("promo AND _promos = 0 AS first_promo"),
-        *(_label(policy, F.col(f"_{name}_qualified") > 0).alias(name) for name, policy in policies.items()),
+        F.expr("promo AND NOT _had_promo AS first_promo"),
+        *(_label(policy, F.col(f"_{name}_converted")).alias(name) for name, policy in policies.items()),
+        *([F.expr("_earlier + 1 AS position")] if numbered else []),
     )
 
 
@@ -91,10 +97,11 @@ def label_payments(
     policy: Policy = Policy.AFTER_PROMO,
     keep: Sequence[str] = REPORT_COLUMNS,
     distinct: bool = False,
+    numbered: bool = False,
 ) -> DataFrame:
     """The payments of all histories with their ``deal_type``. Repeated rows count again unless ``distinct``."""
     hot = find_hot_keys(payments.dropna(subset=list(SUBSCRIPTION)), SUBSCRIPTION)
-    return label_histories(history_payments(payments, keep), {"deal_type": policy}, distinct, hot)
+    return label_histories(history_payments(payments, keep), {"deal_type": policy}, distinct, numbered, hot)
 
 
 def deals(labelled: DataFrame, *deal_types: str) -> DataFrame:

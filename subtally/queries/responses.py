@@ -49,8 +49,7 @@ FLATTEN_REPORT_ROWS_SQL = f"""
 
 def flatten_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The named totals of every usable response, beside what its entries add up to."""
-    parsed = stored.parse_responses(read_table(spark, data_dir, "report_responses"), *stored.METRICS)
-    return stored.total_metrics(stored.usable(parsed))
+    return stored.total_metrics(stored.usable(read_table(spark, data_dir, "report_responses"), *stored.METRICS))
 
 
 FLATTEN_REPORT_TOTALS_SQL = f"""

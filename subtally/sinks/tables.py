@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from subtally.operators import merge
-from subtally.sinks.versions import CHANGES, FULL, Version, Versions
+from subtally.sinks.versions import ADDED, CHANGES, FULL, Version, Versions
 
 # After this many upserts the table is written in full again, which keeps reading it cheap.
 UPSERTS_PER_REWRITE = 8
@@ -64,8 +64,10 @@ class Table:
                 raise FileNotFoundError(f"No table has been written at {self.versions.path}.")
             return self._initial
         full, *changes = current
-        if not (self.keys and changes):
+        if all(version.kind == ADDED for version in changes):
             return self._scan(*(version.path for version in current))
+        if not self.keys:
+            raise ValueError(f"The table at {self.versions.path} has upserts; open it with its keys.")
         newer = merge.stack(self._scan(v.path).withColumn("_version", F.lit(v.number)) for v in changes)
         if len(changes) > 1:
             newer = merge.last_per_key(newer, self.keys, ["_version"])
@@ -80,7 +82,7 @@ class Table:
         if self.keys:
             raise ValueError("A table with keys takes upserts, not appends.")
         if self._current():
-            return self._write(rows, CHANGES)
+            return self._write(rows, ADDED)
         if self._initial is not None:
             raise ValueError("Write a table's initial rows before appending to it.")
         return self.replace(rows)

@@ -16,15 +16,15 @@ from pyspark.sql import SparkSession
 
 from subtally.workspace import Folder
 
-FULL, CHANGES = "full", "changes"
+FULL, ADDED, CHANGES = "full", "added", "changes"
 
-_NAME = re.compile(rf"/([0-9]+)-({FULL}|{CHANGES})(?:-batch([0-9]+))?\Z")
+_NAME = re.compile(rf"/([0-9]+)-({FULL}|{ADDED}|{CHANGES})(?:-batch([0-9]+))?\Z")
 _MARKER = "/_PUBLISHED"
 
 
 @dataclass(frozen=True, order=True)
 class Version:
-    """One write: a ``full`` copy of the output or ``changes`` to it, perhaps by a stream's micro-batch."""
+    """One write: a ``full`` copy, rows ``added`` to it or ``changes`` by key, perhaps by a stream's micro-batch."""
 
     number: int
     path: str
@@ -40,7 +40,7 @@ class Versions:
         self._folder = Folder(spark, self.path)
 
     def current(self, without_batch: int | None = None) -> list[Version]:
-        """The last full version and the changes after it. Of a repeated micro-batch, the last try counts."""
+        """The last full version and those after it. Of a repeated micro-batch, the last try counts."""
         complete = _parse([path.removesuffix(_MARKER) for path in self._folder.glob("*" + _MARKER)])
         last_try = {version.batch: version for version in complete if version.batch != without_batch}
         valid = [version for version in complete if version.batch is None or version in last_try.values()]

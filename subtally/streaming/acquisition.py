@@ -33,9 +33,9 @@ def maintain_campaign_funnel(ad_events: DataFrame, output: str, schedule: Schedu
 def maintain_daily_kpis(responses: DataFrame, output: str, schedule: Schedule = CATCH_UP) -> LiveTable:
     """Keep each app's daily record current in ``<output>/kpis``; unusable responses go to ``rejected``."""
     table = Table(responses.sparkSession, f"{output}/kpis", kpis.KPI_KEYS)
-    parsed = stored.parse_responses(responses, *kpis.DAILY_KINDS)
-    computing = keep_current(kpis.kpis_from_responses(stored.usable(parsed)), table, output, schedule)
-    rejecting = append_to_folder(stored.rejected(parsed), f"{output}/rejected", schedule)
+    days = kpis.kpis_from_responses(stored.usable(responses, *kpis.DAILY_KINDS))
+    computing = keep_current(days, table, output, schedule)
+    rejecting = append_to_folder(stored.rejected(responses, *kpis.DAILY_KINDS), f"{output}/rejected", schedule)
     return LiveTable([computing, *rejecting.queries], table.read)
 
 

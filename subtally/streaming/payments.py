@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from subtally.streaming.runner import CATCH_UP, LiveTable, Schedule, add_to_tota
 from subtally.vocabulary import UNKNOWN_TRACKER
 from subtally.workspace import materialize
 
+_PIECES_OF_BUSY_DEVICE = 64
+
 
 def maintain_labels(
     payments: DataFrame, output: str, schedule: Schedule = CATCH_UP, policy: Policy = Policy.AFTER_PROMO
@@ -94,30 +98,38 @@ def maintain_tracker_revenue(
 
 
 def match_installs_to_payments(
-    ad_events: DataFrame, payments: DataFrame, output: str, schedule: Schedule = CATCH_UP, window_days: int = 7
+    ad_events: DataFrame,
+    payments: DataFrame,
+    output: str,
+    schedule: Schedule = CATCH_UP,
+    window_days: int = 7,
+    busy_devices: Sequence[str] = (),
 ) -> LiveTable:
     """Write each pair of an install and a successful payment soon after it once, to ``<output>/pairs``.
 
-    Besides the device, the join key holds a stretch of time as long as the window. So a payment is compared
-    with nearby installs only, and a busy device is spread over many tasks.
+    Besides the device, the join key holds a stretch of time as long as the window, so a payment is compared
+    with nearby installs only. The payments of ``busy_devices`` are salted as well. Both settings shape the
+    stored state and must stay the same when the job is resumed.
     """
     stretch = F.floor(F.unix_date(F.to_date("ts")) / window_days)
+    pieces = F.when(F.col("device_id").isin(*busy_devices), _PIECES_OF_BUSY_DEVICE).otherwise(1)
     installs = (
         events_of_kind(ad_events, INSTALL)
         .where(has_real_device())
         .select("event_id", "device_id", "ts", "campaign")
         .dropDuplicates(["event_id"])
         .withColumn("stretch", F.explode(F.array(stretch, stretch + 1)))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
         .withColumnRenamed("ts", "installed_at")
     )
     paid = (
         payments.where(is_successful() & has_real_device() & F.isnotnull("paid_at"))
         .selectExpr("payment_id", "device_id", "paid_at AS ts", "amount")
         .dropDuplicates(["payment_id"])
-        .withColumn("stretch", stretch)
+        .withColumns({"stretch": stretch, "salt": F.pmod(F.hash("payment_id"), pieces)})
     )
     pairs = (
-        installs.join(paid, ["device_id", "stretch"])
+        installs.join(paid, ["device_id", "stretch", "salt"])
         .withColumn("delay_seconds", seconds_between("installed_at", "ts"))
         .where(F.col("delay_seconds").between(0, window_days * DAY_SECONDS))
         .select("event_id", "payment_id", "device_id", "campaign", "amount", "delay_seconds")

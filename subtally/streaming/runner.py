@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from subtally.operators.merge import accumulate
 from subtally.sinks.tables import Table
+from subtally.workspace import scratch_scope
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -101,7 +102,8 @@ def for_each_batch(
     def run(batch: DataFrame, batch_id: int) -> None:
         for table in tables:
             table.begin_batch(batch_id)
-        apply(batch)
+        with scratch_scope():
+            apply(batch)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(run)
     return start(stream.sparkSession, writer, f"{output}/checkpoint", schedule)

@@ -9,6 +9,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,13 +38,23 @@ class Folder:
         """Make an empty file below the folder; it is an error if the file exists."""
         self._files.create(self._path_type(self._path, name), False).close()
 
-    def create_for_this_run(self) -> None:
-        """Make the folder, which must be new, and have it removed when the application ends."""
-        if self._files.exists(self._path):
-            raise FileExistsError(self._path.toString())
+
+class _ScratchFolder(Folder):
+    """A folder that this application made under a fresh name, and so may remove; at its end, it does."""
+
+    def __init__(self, spark: SparkSession):
+        self.path = f"{shared_folder(spark)}/subtally-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
+
+_made_in_scope: ContextVar[list[_ScratchFolder]] = ContextVar("scratch folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share; only a single-machine session may fall back on a temporary one."""
@@ -56,10 +69,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in shared storage that lasts as long as the application."""
-    path = f"{shared_folder(spark)}/subtally-{uuid.uuid4().hex}"
-    Folder(spark, path).create_for_this_run()
-    return path
+    """A new, empty folder in shared storage that lasts as long as the application or :func:`scratch_scope`."""
+    folder = _ScratchFolder(spark)
+    _made_in_scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block at its end, so that a long job doesn't pile them up."""
+    made: list[_ScratchFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
