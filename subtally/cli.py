@@ -22,12 +22,12 @@ from subtally.queries.catalog import named_queries
 from subtally.session import build_session
 from subtally.sinks.tables import KeyedTable, Table, publish_table
 from subtally.sources.exports import LAYOUTS
-from subtally.sources.files import read_export_folder, stream_export_folder
+from subtally.sources.files import read_export_folder
 from subtally.sources.jdbc import Database, read_billing_records
 from subtally.sources.tables import read_table, stream_table
 from subtally.streaming import acquisition as acquisition_streams
 from subtally.streaming import payments as payment_streams
-from subtally.streaming.exports import ingest_payment_exports
+from subtally.streaming.exports import ingest_export_folder
 from subtally.streaming.runner import Schedule
 from subtally.workspace import Folder
 
@@ -75,7 +75,7 @@ _OPTIONS = {
     "report": dict(choices=REPORTS, metavar="REPORT", help="one of %(choices)s"),
     "stream": dict(choices=STREAMS, metavar="STREAM", help="one of %(choices)s"),
     "layout": dict(choices=LAYOUTS),
-    "folder": dict(help="folder of export files"),
+    "folder": dict(help="folder of the files to read"),
     "--data": dict(default=".", help="folder of warehouse tables, each named <table>.parquet (default: here)"),
     "--payment-files": dict(help="folder of payment exports to read instead of the payments table"),
     "--install-files": dict(help="folder of install logs that go with --payment-files"),
@@ -83,7 +83,7 @@ _OPTIONS = {
     "--all-installs": dict(action="store_true", help="credit every install of a device, not only the first"),
     "--exclusion-domain": dict(default=vocabulary.EXCLUSION_DOMAIN, help="the mail domain of excluded payers"),
     "--app-ids": dict(type=int, nargs="+", default=vocabulary.BILLING_APP_IDS, help="apps in billing's numbering"),
-    "--app-id": dict(type=int, help="the app of the exports, unless they lie in subfolders like app42"),
+    "--app-id": dict(type=int, help="the app of the files, unless they lie in subfolders like app42"),
     "--date": dict(type=date.fromisoformat, help="work on this day only"),
     "--as-of": dict(type=date.fromisoformat, help="work on the last day or week that is over on this date"),
     "--campaign": dict(default=vocabulary.PUSH_CAMPAIGN, help="the campaign whose impressions are push receipts"),
@@ -149,7 +149,7 @@ def _check_exports(spark: SparkSession, args: Arguments) -> None:
 
 def _watch_exports(spark: SparkSession, args: Arguments) -> None:
     """Merge payment exports as they land in a folder."""
-    ingest_payment_exports(stream_export_folder(spark, args.folder), args.output, Schedule(args.every)).wait()
+    ingest_export_folder(spark, args.folder, args.output, Schedule(args.every)).wait()
 
 
 def _refresh_kpis(spark: SparkSession, args: Arguments) -> None:
@@ -189,6 +189,11 @@ def _export_sheets(spark: SparkSession, args: Arguments) -> None:
     dashboards.export_sheets(_grid(spark, args).read(), f"{args.output}/sheets")
 
 
+def _import_sheets(spark: SparkSession, args: Arguments) -> None:
+    """Replace dashboards with the wide sheets in a folder."""
+    dashboards.import_sheets(args.folder, _grid(spark, args), args.app_id)
+
+
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current as Parquet files land in the folders of the warehouse tables."""
     start, streamed, whole = STREAMS[args.stream]
@@ -214,6 +219,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], list[str]]
     "publish-costs": (_publish_costs, ["--data", "--grid"]),
     "sync-store": (_sync_store, ["folder", "--data", "--grid", "--app-id"]),
     "export-sheets": (_export_sheets, ["--data", "--grid"]),
+    "import-sheets": (_import_sheets, ["folder", "--data", "--grid", "--app-id"]),
     "stream": (_stream, ["stream", "--data", "--every"]),
 }
 

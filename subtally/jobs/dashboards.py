@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtally.jobs.parallel import in_parallel
+from subtally.operators.skew import salted_join
 from subtally.periods import ALL_DATES, Period
 from subtally.plans import dashboard, sheets, store
 from subtally.sinks.tables import Table, publish_table
 from subtally.sinks.text import publish_lines
 from subtally.sources.exports import STORE_PAGE
-from subtally.sources.files import read_export_folder
+from subtally.sources.files import read_export_folder, read_sheet_folder
 from subtally.sources.tables import empty_table
 from subtally.workspace import materialize
 
@@ -109,3 +110,10 @@ def export_sheets(cells: DataFrame, output: str) -> DataFrame:
     ordered = lines.repartitionByRange("app_id", block).sortWithinPartitions("app_id", "row_no")
     publish_lines(ordered.select("app_id", "line"), output, folder_per=["app_id"])
     return lines
+
+
+def import_sheets(folder: str, grid: Table, app_id: int | None = None) -> DataFrame:
+    """Replace the dashboards of the apps that have a sheet in ``folder``, as after editing; return the grid."""
+    lines = materialize(read_sheet_folder(grid.spark, folder, app_id))
+    other_apps = salted_join(grid.read(), lines.select("app_id").distinct(), ["app_id"], "anti")
+    return grid.replace(other_apps.unionByName(sheets.sheet_cells(lines)))

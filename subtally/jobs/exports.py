@@ -57,23 +57,31 @@ def load_exports(lines: DataFrame, layout: Layout, output: str, strict: bool = F
     records = layout.records(lines, *(["app_id"] if layout is exports.STORE_PAGE else []))
     in_parallel(
         spark,
-        lambda: store(table, records),
-        lambda: _add_unseen(Table(spark, f"{output}/rejected"), exports.rejected_lines(lines, layout)),
+        lambda: store(table, records, lines),
+        lambda: _set_aside(Table(spark, f"{output}/rejected"), lines, layout),
     )
     return table.read()
 
 
-def _unseen(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.join(table.read(), list(ORIGIN), "anti") if table.exists() else rows
+def _unseen(table: Table, rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``rows``, made from ``lines``, that the table lacks. Only its rows of the same files are shuffled."""
+    if not table.exists():
+        return rows
+    known = salted_join(table.read().select(*ORIGIN), lines.select("file_name").distinct(), ["file_name"], "semi")
+    return rows.join(known, list(ORIGIN), "anti")
 
 
-def _add_unseen(table: Table, rows: DataFrame) -> DataFrame:
-    return table.append(_unseen(table, rows))
+def _add_unseen(table: Table, rows: DataFrame, lines: DataFrame) -> DataFrame:
+    return table.append(_unseen(table, rows, lines))
 
 
-def _add_installs(table: Table, records: DataFrame) -> DataFrame:
+def _set_aside(table: Table, lines: DataFrame, *layouts: Layout) -> DataFrame:
+    return _add_unseen(table, exports.rejected_lines(lines, *layouts), lines)
+
+
+def _add_installs(table: Table, records: DataFrame, lines: DataFrame) -> DataFrame:
     """An older log may arrive late, so the profiles in a new log are numbered again."""
-    installs = _unseen(table, records)
+    installs = _unseen(table, records, lines)
     if table.exists():
         profiles = installs.select("profile_id").distinct()
         known = salted_join(table.read().drop("install_no"), profiles, ["profile_id"], "semi")
@@ -114,13 +122,13 @@ class PaymentArchive:
         (accepted, payments), rejected = in_parallel(
             self.records.spark,
             lambda: self._accept(lines),
-            lambda: _add_unseen(self.rejected, exports.rejected_lines(lines, *exports.PAYMENT_LAYOUTS)),
+            lambda: _set_aside(self.rejected, lines, *exports.PAYMENT_LAYOUTS),
         )
         return MergedLines(accepted, rejected, payments)
 
     def _accept(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         incoming = exports.payment_records(lines, *exports.PAYMENT_LAYOUTS)
-        accepted = _add_unseen(self.records, incoming)
+        accepted = _add_unseen(self.records, incoming, lines)
         records = self.records.read()
         if self.payments.exists():
             # All incoming payments, not just those of new lines: an earlier try may have stopped halfway.

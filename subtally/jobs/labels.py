@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subtally.plans.lifecycle import REPORT_COLUMNS, Policy, history_payments, label_changes, label_payments
 from subtally.sinks.tables import Table, publish_table
-from subtally.workspace import materialize
 
 
 def publish_labels(payments: DataFrame, output: str, policy: Policy = Policy.AFTER_PROMO) -> DataFrame:
@@ -27,12 +26,8 @@ def merge_payments(
 ) -> DataFrame:
     """Add payments to the table, in any order and as often as they come, so that it equals a full labelling.
 
-    Only payments whose label is new or different are written. They are returned, with their ``old_type``.
+    Only payments whose label is new or different are written. They are returned too, and ``old_type`` is
+    the label that each had before.
     """
-    arrivals = history_payments(payments, keep)
-    if not table.exists():
-        stored = table.replace(label_changes(None, arrivals, policy).drop("old_type"))
-        return stored.selectExpr("*", "string(NULL) AS old_type")
-    changes = materialize(label_changes(table.read(), arrivals, policy))
-    table.upsert(changes.drop("old_type"))
-    return changes
+    known = table.read() if table.exists() else None
+    return table.upsert(label_changes(known, history_payments(payments, keep), policy))

@@ -127,5 +127,8 @@ def _run_step(spark: SparkSession, inputs: PaymentInputs, name: str, step: Step,
         step.publish(inputs, output)
     if step.figures is None:
         return None
-    columns = (f"CAST({value} AS {kind}) AS {alias}" for value, (alias, kind) in zip(step.figures, _FIGURE_TYPES.items()))
-    return Table(spark, f"{output}/{reports.SUMMARY}").read().selectExpr(f"'{name}' AS report", *columns)
+    summary = Table(spark, f"{output}/{reports.SUMMARY}").read()
+    return summary.select(
+        F.lit(name).alias("report"),
+        *(F.expr(value).cast(kind).alias(alias) for value, (alias, kind) in zip(step.figures, _FIGURE_TYPES.items())),
+    )

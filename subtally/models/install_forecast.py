@@ -79,7 +79,8 @@ def _weekday_factors(past: DataFrame) -> DataFrame:
     pooled = weekdays.groupBy("weekday").agg(F.expr("(sum(seen) + 1) / (sum(expected) + 1) AS pooled"))
     factor = (F.col("seen") + F.col("pooled") * _WEEKDAY_PRIOR) / (F.col("expected") + _WEEKDAY_PRIOR)
     # There are seven pooled rows.
-    return weekdays.join(F.broadcast(pooled), "weekday").select("channel", "weekday", "last_week", factor.alias("factor"))
+    with_pooled = weekdays.join(F.broadcast(pooled), "weekday")
+    return with_pooled.select("channel", "weekday", "last_week", factor.alias("factor"))
 
 
 def _trends(past: DataFrame) -> DataFrame:

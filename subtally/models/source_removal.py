@@ -76,10 +76,8 @@ def _solve_in_memory(sources: DataFrame, moves: DataFrame) -> DataFrame:
 
 def _solve_by_joins(sources: DataFrame, moves: DataFrame) -> DataFrame:
     """The same from ``N = (I + Q)(I + Q^2)(I + Q^4)...``, in which each pass doubles the length of the walks."""
-    leaving = sources.selectExpr("source AS previous", "touches")
-    power = materialize(
-        salted_join(moves, leaving, ["previous"]).selectExpr("previous AS origin", "source", "steps / touches AS weight")
-    )
+    leaving = salted_join(moves, sources.selectExpr("source AS previous", "touches"), ["previous"])
+    power = materialize(leaving.selectExpr("previous AS origin", "source", "steps / touches AS weight"))
     expected = sources.selectExpr("source AS origin", "source", "1D AS weight")
     while (power.agg(F.sum("weight")).first()[0] or 0) > _NEGLIGIBLE:
         expected = materialize(_total(expected.unionByName(_walks(expected, power))))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subtally.operators.skew import salted_join
+from subtally.operators.skew import HotKeys, find_hot_keys, salted_join
 from subtally.workspace import materialize
 
 
@@ -21,31 +21,35 @@ def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame
     )
     links = materialize(links.distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        hubs = find_hot_keys(_ends(links), ["node"])
+        links = materialize(_small_star(_large_star(links, hubs), hubs))
     return links.withColumnRenamed("neighbour", "component")
 
 
+def _ends(links: DataFrame) -> DataFrame:
+    return links.select(F.posexplode(F.array("node", "neighbour")).alias("end", "node"))
+
+
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     """Links always point from a ``node`` down to a lower ``neighbour``."""
     return links.groupBy("node").agg(F.min("neighbour").alias("lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Move the lower end of each link on to the lowest node that it knows."""
     onward = _lowest_neighbours(links).withColumnRenamed("node", "neighbour")
-    moved = salted_join(links, onward, ["neighbour"], "left")
+    moved = salted_join(links, onward, ["neighbour"], "left", hubs)
     return moved.select("node", F.coalesce("lowest", "neighbour").alias("neighbour"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Link each node, and all its lower neighbours, to the lowest of them."""
-    paired = salted_join(links, _lowest_neighbours(links), ["node"])
+    paired = salted_join(links, _lowest_neighbours(links), ["node"], "inner", hubs)
     upper = F.when(F.col("neighbour") == F.col("lowest"), F.col("node")).otherwise(F.col("neighbour"))
     return paired.select(upper.alias("node"), F.col("lowest").alias("neighbour")).distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that points down has no other link, so that it points at its component's lowest."""
-    ends = links.select(F.posexplode(F.array("node", "neighbour")).alias("end", "node"))
-    degrees = ends.groupBy("node").agg(F.count("*").alias("links"), F.min("end").alias("upper_end"))
+    degrees = _ends(links).groupBy("node").agg(F.count("*").alias("links"), F.min("end").alias("upper_end"))
     return degrees.where("upper_end = 0 AND links > 1").isEmpty()

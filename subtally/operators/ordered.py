@@ -151,8 +151,8 @@ def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 def _carry_across_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], looks: Mapping[str, CountBefore | LastBefore]
 ) -> DataFrame:
-    slice_keys = [*keys, "_slice"]
-    summary = rows.groupBy(*slice_keys).agg(*(look.of_slice(F.struct(*order)).alias(name) for name, look in looks.items()))
+    slice_keys, place = [*keys, "_slice"], F.struct(*order)
+    summary = rows.groupBy(*slice_keys).agg(*(look.of_slice(place).alias(name) for name, look in looks.items()))
     earlier_slices = _earlier_rows(keys, ["_slice"])
     carried = F.struct(*(look.across(name, earlier_slices).alias(name) for name, look in looks.items()))
     # One row per slice and one more per hot key: at most three per task, whatever the size of the data.
@@ -183,7 +183,8 @@ def as_of_join(
     timeline = rows.unionByName(packed, allowMissingColumns=True)
     event = F.col("_event")
     order = [time, event.isNull(), event[tie_break]]
-    return look_back(timeline, keys, order, {name: LastBefore(event)}, distinct=True).where(event.isNull()).drop("_event")
+    merged = look_back(timeline, keys, order, {name: LastBefore(event)}, distinct=True)
+    return merged.where(event.isNull()).drop("_event")
 
 
 def top_per_group(

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subtally.functions.dates import seconds_between
 from subtally.functions.numbers import sum_money
 from subtally.functions.payments import is_successful
 from subtally.operators.merge import last_per_key
-from subtally.operators.ordered import CountBefore, look_back
+from subtally.operators.ordered import CountBefore, LastBefore, look_back
 from subtally.plans.lifecycle import SUBSCRIPTION
 from subtally.vocabulary import BILLING_APP_IDS
 
@@ -67,6 +68,27 @@ def failure_runs(payments: DataFrame) -> DataFrame:
     )
 
 
+def double_charges(payments: DataFrame, within_seconds: int = 3600) -> DataFrame:
+    """The successful payments that repeat the amount of their subscription's previous one within so long.
+
+    Labels ignore time gaps, so such a payment passes for a renewal unless it is found and refunded.
+    """
+    charges = payments.dropna(subset=[*SUBSCRIPTION, "paid_at"]).where(is_successful())
+    charges = charges.select("payment_id", *SUBSCRIPTION, "paid_at", "amount", F.isnotnull("refund").alias("refunded"))
+    previous = {"previous": LastBefore(F.struct("payment_id", "paid_at", "amount", "refunded"))}
+    return (
+        look_back(charges, SUBSCRIPTION, ["paid_at", "payment_id"], previous, distinct=True)
+        .withColumn("gap_seconds", seconds_between("previous.paid_at", "paid_at"))
+        .where((F.col("gap_seconds") <= within_seconds) & (F.col("amount") == F.col("previous.amount")))
+        .selectExpr(
+            *charges.drop("refunded").columns,
+            "previous.payment_id AS previous_payment_id",
+            "gap_seconds",
+            "refunded OR previous.refunded AS either_refunded",
+        )
+    )
+
+
 def reconcile_billing(
     billing: DataFrame, payments: DataFrame, app_ids: Sequence[int] = BILLING_APP_IDS
 ) -> DataFrame:

@@ -137,15 +137,32 @@ def assign_columns(daily: DataFrame, cells: DataFrame) -> DataFrame:
 
 def kpi_cells(placed: DataFrame) -> DataFrame:
     """The cells to write for the days of :func:`assign_columns`: new headers and non-null measures."""
-    texts = {HEADER_ROW: F.when(F.col("appended"), F.col("header"))}
-    for name, row in KPI_ROWS.items():
-        texts[row] = decimal_comma(name, fixed=False) if name in KPI_RATES else F.col(name).cast("string")
+    texts = {HEADER_ROW: F.when(F.col("appended"), F.col("header")), **_kpi_texts()}
     return _cells(placed, texts).where("cell_text IS NOT NULL")
 
 
-def _cells(columns: DataFrame, texts: dict[int, Column]) -> DataFrame:
+def _kpi_texts() -> dict[int, Column]:
+    return {
+        row: decimal_comma(name, fixed=False) if name in KPI_RATES else F.col(name).cast("string")
+        for name, row in KPI_ROWS.items()
+    }
+
+
+def _cells(columns: DataFrame, texts: dict[int, Column], *keep: str) -> DataFrame:
     by_row = F.map_from_arrays(F.lit(list(texts)), F.array(*texts.values()))
-    return columns.select(*_COLUMN, F.explode(by_row).alias("row_no", "cell_text")).select(*CELL_KEYS, "cell_text")
+    return columns.select("*", F.explode(by_row).alias("row_no", "cell_text")).select(*CELL_KEYS, "cell_text", *keep)
+
+
+def drift(daily: DataFrame, cells: DataFrame) -> DataFrame:
+    """The cells of existing date columns whose number is not the one that publishing ``daily`` would write."""
+    days = locate_dates(daily, cells).where("col_no IS NOT NULL")
+    expected = _cells(days, _kpi_texts(), "date").where("cell_text IS NOT NULL")
+    return (
+        expected.withColumnRenamed("cell_text", "expected_text")
+        .join(cells, list(CELL_KEYS), "left")
+        .where(~parse_typed_number("cell_text").eqNullSafe(parse_typed_number("expected_text")))
+        .select(*CELL_KEYS, "date", "cell_text", "expected_text")
+    )
 
 
 def overlay(cells: DataFrame, written: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subtally.functions.numbers import MONEY_TOTAL
 from subtally.functions.payments import payment_label, tracker_in_app_label
-from subtally.operators.skew import salted_join
+from subtally.operators.skew import find_hot_keys, salted_join
+from subtally.operators.totals import side_by_side
 from subtally.periods import Grain
 from subtally.plans.attribution import Attribution
 from subtally.plans.tracker_reports import tracker_totals
@@ -36,6 +38,19 @@ def without_pairs(payments: DataFrame, pairs: DataFrame) -> DataFrame:
     return salted_join(payments, pairs.select(*_PAIR), _PAIR, "anti")
 
 
+def impact(payments: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per excluded pair: the payment rows and money that it removes, and its e-mail's rows that still remain.
+
+    An entry that removes nothing is probably mistyped, and one whose e-mail remains has missed a device.
+    """
+    listed = pairs.select(*_PAIR, F.lit(1).alias("listed"))
+    paid = payments.select(*_PAIR, F.expr("1L AS payments"), F.col("amount").cast(MONEY_TOTAL).alias("revenue"))
+    totals = side_by_side([listed, paid.where("email IS NOT NULL")], _PAIR)
+    remaining = totals.groupBy("email").agg(F.expr("sum(if(listed = 0, payments, 0)) AS remaining_payments"))
+    hot = find_hot_keys(pairs, ["email"])
+    return salted_join(totals.where("listed = 1").drop("listed"), remaining, ["email"], "inner", hot)
+
+
 def _with_app_fallback(attributed: DataFrame) -> DataFrame:
     return attributed.withColumn("tracker", F.coalesce("tracker_name", tracker_in_app_label()))
 

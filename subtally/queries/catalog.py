@@ -7,7 +7,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subtally.queries import conversions, dashboards, estimates, exports, labels, responses, subscriptions, trackers, traffic
+from subtally.queries import (
+    conversions,
+    dashboards,
+    estimates,
+    exports,
+    labels,
+    responses,
+    subscriptions,
+    trackers,
+    traffic,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

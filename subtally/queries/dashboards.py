@@ -14,7 +14,8 @@ DATED_COLUMNS_SQL = rf"""
     SELECT app_id, date, max(col_no) AS col_no FROM (
         SELECT *, CASE WHEN text ~ '\d{{4}}-\d\d-\d\d' THEN try_cast(text AS DATE)
                        WHEN text ~ '\d\d?\.\d\d?\.\d{{4}}' THEN try_strptime(text, '%d.%m.%Y')::DATE
-                       WHEN text ~ '\d\d?\.\d\d?\.\d\d' THEN try_strptime(text[:-3] || '20' || text[-2:], '%d.%m.%Y')::DATE
+                       WHEN text ~ '\d\d?\.\d\d?\.\d\d'
+                       THEN try_strptime(text[:-3] || '20' || text[-2:], '%d.%m.%Y')::DATE
                   END AS date
         FROM (SELECT *, {stripped("cell_text")} AS text FROM grid_cells WHERE row_no = 1))
     WHERE date IS NOT NULL GROUP BY ALL"""
@@ -42,8 +43,10 @@ def grid_cost_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GRID_COST_RATIOS_SQL = f"""
-    SELECT *, spend / nullif(paid_installs, 0) AS cost_per_install, if(payers <> 0, spend / payers, spend) AS cost_per_payer
-    FROM (SELECT app_id, date, max(value) FILTER (row_no = 11) AS spend, max(value) FILTER (row_no = 3) AS paid_installs,
+    SELECT *, spend / nullif(paid_installs, 0) AS cost_per_install,
+           if(payers <> 0, spend / payers, spend) AS cost_per_payer
+    FROM (SELECT app_id, date, max(value) FILTER (row_no = 11) AS spend,
+                 max(value) FILTER (row_no = 3) AS paid_installs,
                  max(value) FILTER (row_no = 7) AS payers
           FROM ({DATED_COLUMNS_SQL}) LEFT JOIN ({READ_METRIC_GRID_SQL}) USING (app_id, date) GROUP BY ALL)"""
 
@@ -129,6 +132,19 @@ DAILY_KPI_GRID_PUBLISH_SQL = f"""
     {_WITH_OTHER_CELLS}"""
 
 
+def dashboard_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stale, mistyped and missing dashboard figures that the next publish would overwrite."""
+    return dashboard.drift(*read_tables(spark, data_dir, "daily_history", "grid_cells"))
+
+
+DASHBOARD_DRIFT_SQL = f"""
+    SELECT app_id, row_no, col_no, date, shown.cell_text, published.cell_text AS expected_text
+    FROM ({DAILY_KPI_GRID_PUBLISH_SQL}) published JOIN ({GRID_DATE_CHECK_SQL}) USING (app_id, col_no)
+    LEFT JOIN ({CELL_NUMBERS_SQL}) shown USING (app_id, row_no, col_no)
+    WHERE written
+      AND number::DOUBLE IS DISTINCT FROM if(written, replace(published.cell_text, ',', '.'), NULL)::DOUBLE"""
+
+
 def export_grid_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each app's dashboard as a wide sheet, and return the lines."""
     return dashboards.export_sheets(read_table(spark, data_dir, "grid_cells"), scratch_folder(spark))
@@ -136,7 +152,8 @@ def export_grid_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXPORT_GRID_SHEETS_SQL = r"""
     SELECT app_id, row_no::INT AS row_no, string_agg(
-               if(regexp_matches(cell_text, '[;"\r\n]'), '"' || replace(cell_text, '"', '""') || '"', coalesce(cell_text, '')),
+               if(regexp_matches(cell_text, '[;"\r\n]'),
+                  '"' || replace(cell_text, '"', '""') || '"', coalesce(cell_text, '')),
                ';' ORDER BY col_no) AS line
     FROM (SELECT app_id, row_no, unnest(generate_series(1, width)) AS col_no
           FROM (SELECT app_id, unnest(generate_series(1, max(row_no))) AS row_no, max(col_no) AS width

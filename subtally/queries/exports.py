@@ -10,6 +10,7 @@ from subtally.jobs.payment_inputs import PaymentInputs
 from subtally.plans import store
 from subtally.queries.dashboards import CELL_NUMBERS_SQL, DATED_COLUMNS_SQL
 from subtally.queries.sql_parts import MONTH, SPACE, attributed, labelled, money
+from subtally.sources import exports
 from subtally.sources.exports import FLAT_PAYMENTS, INSTALL_LOG, SECTIONED_PAYMENTS, STORE_PAGE, Layout
 from subtally.sources.tables import read_table, read_tables
 from subtally.workspace import scratch_folder
@@ -25,7 +26,8 @@ def _data_lines(kind: str, header_line: int, separator: str) -> str:
     """The data lines of a kind with the list of their fields, ``f``."""
     return f"""(
         SELECT *, [nullif(if(x LIKE '"%"', replace(x[2:-2], '""', '"'), x), '')
-                   FOR x IN regexp_extract_all(line || '{separator}', '("(?:[^"]|"")*"|[^{separator}]*){separator}', 1)] AS f
+                   FOR x IN regexp_extract_all(line || '{separator}',
+                                               '("(?:[^"]|"")*"|[^{separator}]*){separator}', 1)] AS f
         FROM export_lines WHERE kind = '{kind}' AND line_no > {header_line} AND line <> '')"""
 
 
@@ -39,9 +41,11 @@ def _decimal(text: str, digits: int = 18) -> str:
 
 _PAYMENT_FIELDS = rf"""
     p[1] AS payment_id, {_decimal("p[2]")} AS amount, p[3] AS status,
-    try_strptime(replace(regexp_extract(p[4], '^\d{{4}}-\d\d-\d\d[ T]\d\d:\d\d:\d\d$'), 'T', ' '), '%Y-%m-%d %H:%M:%S') AS paid_at,
+    try_strptime(replace(regexp_extract(p[4], '^\d{{4}}-\d\d-\d\d[ T]\d\d:\d\d:\d\d$'), 'T', ' '),
+                 '%Y-%m-%d %H:%M:%S') AS paid_at,
     {_integer("p[5]")} AS pack_id, p[6] AS pack_name, {_integer("p[7]")} AS user_id, p[8] AS email, p[9] AS device_id,
-    p[10] AS cancel_reason, p[11] AS refund, {_decimal("p[12]")} AS refund_amount, {_integer("p[13]")} AS subscription_id,
+    p[10] AS cancel_reason, p[11] AS refund, {_decimal("p[12]")} AS refund_amount,
+    {_integer("p[13]")} AS subscription_id,
     p[14] AS platform, p[15] AS app, p[16] AS payment_type, {_integer("p[17]", "INT")} AS is_promo"""
 _SECTIONED = f"""(
     SELECT exported_on, file_name, line_no, {_PAYMENT_FIELDS}
@@ -74,7 +78,8 @@ def load_install_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOAD_INSTALL_LOGS_SQL = f"""
     SELECT file_name, line_no, f[1] AS tracker_name, f[2] AS profile_id,
-           if(f[2] IS NULL, NULL, row_number() OVER (PARTITION BY f[2] ORDER BY exported_on, file_name, line_no)) AS install_no
+           if(f[2] IS NULL, NULL, row_number() OVER (PARTITION BY f[2]
+                                                      ORDER BY exported_on, file_name, line_no)) AS install_no
     FROM {_data_lines("installs", 1, ",")} WHERE len(f) = 2"""
 
 
@@ -108,6 +113,21 @@ _STORE_DAYS = rf"""(
 LOAD_STORE_EXPORTS_SQL = f"SELECT * EXCLUDE exported_on FROM {_STORE_DAYS}"
 
 
+def rejected_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data lines, of exports of every kind, that the loaders set aside, each with its reason."""
+    rejected = exports.rejected_lines(read_table(spark, data_dir, "export_lines"), *exports.LAYOUTS.values())
+    return rejected.where(rejected["reason"] != exports.UNEXPECTED_HEADER)
+
+
+REJECTED_EXPORT_LINES_SQL = f"""
+    SELECT file_name, line_no, kind, if(len(f) = width, 'no_payment_id', 'wrong_width') AS reason, line FROM (
+        SELECT *, 17 AS width, f[1] IS NULL AS no_id FROM {_data_lines("payments_sectioned", 11, ";")}
+        UNION ALL SELECT *, 18, f[2] IS NULL FROM {_data_lines("payments_flat", 1, ";")}
+        UNION ALL SELECT *, 2, false FROM {_data_lines("installs", 1, ",")}
+        UNION ALL SELECT *, 8, false FROM {_data_lines("store_page", 1, ",")})
+    WHERE len(f) <> width OR no_id"""
+
+
 def export_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sectioned export against the control totals in its own preamble."""
     return check_control_totals(read_table(spark, data_dir, "export_lines"), scratch_folder(spark))
@@ -140,7 +160,8 @@ def merge_overlapping_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MERGE_OVERLAPPING_EXPORTS_SQL = f"""
-    SELECT * EXCLUDE (exported_on, file_name, line_no, row_no), file_name, count(*) OVER (PARTITION BY payment_id) AS versions
+    SELECT * EXCLUDE (exported_on, file_name, line_no, row_no), file_name,
+           count(*) OVER (PARTITION BY payment_id) AS versions
     FROM ({_SECTIONED} UNION ALL BY NAME {_FLAT})
     QUALIFY row_number() OVER (PARTITION BY payment_id {_LAST_FIRST}) = 1"""
 
@@ -154,7 +175,8 @@ def export_files_to_conversion_report(spark: SparkSession, data_dir: str) -> Dat
 _LATEST_SECTIONED = f"(FROM {_SECTIONED} QUALIFY row_number() OVER (PARTITION BY payment_id {_LAST_FIRST}) = 1)"
 EXPORT_FILES_TO_CONVERSION_REPORT_SQL = f"""
     WITH first_installs AS (SELECT *, line_no AS install_seq FROM ({LOAD_INSTALL_LOGS_SQL}) WHERE install_no = 1)
-    SELECT {MONTH}, tracker, deal_type, {money("sum(amount)")} AS revenue, count(*) AS payments, count(DISTINCT email) AS payers
+    SELECT {MONTH}, tracker, deal_type, {money("sum(amount)")} AS revenue,
+           count(*) AS payments, count(DISTINCT email) AS payers
     FROM {attributed(labelled(payments=_LATEST_SECTIONED), "first_installs")}
     WHERE deal_type IN ('full', 'repeat') AND paid_at IS NOT NULL GROUP BY ALL"""
 
@@ -188,7 +210,8 @@ STORE_PEER_BENCHMARK_SQL = f"""
     FROM (SELECT app_id, date_trunc('week', date)::DATE AS week_start, count(*) AS days,
                  coalesce(sum(visitors) FILTER (s.installs IS NOT NULL), 0)::BIGINT AS visitors,
                  coalesce(sum(installs) FILTER (s.visitors IS NOT NULL), 0)::BIGINT AS installs,
-                 count(*) FILTER (conversion < peer_p25) AS days_below, count(*) FILTER (conversion > peer_p75) AS days_above
+                 count(*) FILTER (conversion < peer_p25) AS days_below,
+                 count(*) FILTER (conversion > peer_p75) AS days_above
           FROM {_latest_store_days()} s GROUP BY ALL)"""
 
 

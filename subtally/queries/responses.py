@@ -15,7 +15,9 @@ from subtally.workspace import scratch_folder
 
 _IS_USABLE = "http_status = 200 AND json_type(if(json_valid(body), body, 'null')) = 'OBJECT'"
 _BODY = '{"data": [{"dimensions": [{"id": "TEXT", "name": "TEXT"}], "metrics": ["TEXT"]}], "totals": ["TEXT"]}'
-_USABLE = f"(SELECT *, from_json(if(json_valid(body), body, NULL), '{_BODY}') AS doc FROM report_responses WHERE {_IS_USABLE})"
+_USABLE = f"""(
+    SELECT *, from_json(if(json_valid(body), body, NULL), '{_BODY}') AS doc
+    FROM report_responses WHERE {_IS_USABLE})"""
 _LATEST = f"""(
     SELECT * FROM {_USABLE} QUALIFY response_id = max(response_id)
     OVER (PARTITION BY app_id, date_from, kind, if(kind = 'push', sender_app_id, NULL)))"""
@@ -40,7 +42,8 @@ def flatten_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FLATTEN_REPORT_ROWS_SQL = f"""
-    SELECT response_id, entry_no, metric, app_id, kind, if(kind IN ('installs', 'web'), date_from, {_ENTRY_DATE}) AS date,
+    SELECT response_id, entry_no, metric, app_id, kind,
+           if(kind IN ('installs', 'web'), date_from, {_ENTRY_DATE}) AS date,
            CASE kind WHEN 'installs' THEN entry.dimensions[1].name WHEN 'web' THEN entry.dimensions[1].id
                      ELSE entry.dimensions[2].name END AS dimension,
            try_cast(entry.metrics[place] AS DOUBLE) AS value
@@ -70,7 +73,8 @@ REPORT_FETCH_GAPS_SQL = f"""
             SELECT app_id, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
             FROM daily GROUP BY app_id))
     SELECT app_id, kind, date, count(response_id) AS attempts, arg_max(http_status, response_id) AS last_status,
-           CASE WHEN attempts = 0 THEN 'never_fetched' WHEN last_status = 200 THEN 'unreadable' ELSE 'failed' END AS reason
+           CASE WHEN attempts = 0 THEN 'never_fetched' WHEN last_status = 200 THEN 'unreadable'
+                ELSE 'failed' END AS reason
     FROM needed LEFT JOIN daily USING (app_id, kind, date)
     GROUP BY app_id, kind, date HAVING count(*) FILTER ({_IS_USABLE}) = 0"""
 

@@ -34,7 +34,8 @@ def promo_cohort_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PROMO_COHORT_CONVERSION_SQL = f"""
     WITH labels AS {_LABELLED}
-    SELECT date_trunc('week', p.paid_at)::DATE AS week_start, p.pack_id, count(*) AS trials, count(c.email) AS converted,
+    SELECT date_trunc('week', p.paid_at)::DATE AS week_start, p.pack_id,
+           count(*) AS trials, count(c.email) AS converted,
            count(*) FILTER (c.paid_at <= p.paid_at + INTERVAL 30 DAY) AS converted_30d,
            100 * count(c.email) / count(*) AS conversion_rate
     FROM labels p LEFT JOIN labels c ON c.email = p.email AND c.pack_id = p.pack_id AND c.deal_type = 'full'
@@ -53,7 +54,8 @@ RENEWAL_RETENTION_COHORTS_SQL = f"""
         SELECT email, pack_id, tracker, date_trunc('month', paid_at)::DATE AS cohort_month,
                count(*) OVER (PARTITION BY tracker, date_trunc('month', paid_at)) AS cohort_size
         FROM paid WHERE deal_type = 'full')
-    SELECT *, {money("sum(revenue) OVER (PARTITION BY cohort_month, tracker ORDER BY month_offset)")} AS cumulative_revenue
+    SELECT *,
+           {money("sum(revenue) OVER (PARTITION BY cohort_month, tracker ORDER BY month_offset)")} AS cumulative_revenue
     FROM (SELECT cohort_month, m.tracker, date_diff('month', cohort_month, paid_at)::INT AS month_offset, cohort_size,
                  count(DISTINCT (email, pack_id)) AS paying, {money("sum(amount)")} AS revenue
           FROM members m JOIN paid USING (email, pack_id) GROUP BY ALL)"""
@@ -117,6 +119,20 @@ FAILED_PAYMENT_RECOVERY_SQL = f"""
     LEFT JOIN attempts s ON s.email = r.email AND s.pack_id = r.pack_id AND s.place = r.place + failures"""
 
 
+def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful payments that repeat their subscription's previous charge within an hour."""
+    return audits.double_charges(read_table(spark, data_dir, "payments"))
+
+
+DOUBLE_CHARGES_SQL = f"""
+    SELECT payment_id, email, pack_id, paid_at, amount, lag(payment_id) OVER history AS previous_payment_id,
+           date_diff('second', lag(paid_at) OVER history, paid_at) AS gap_seconds,
+           coalesce(refund, lag(refund) OVER history) IS NOT NULL AS either_refunded
+    FROM {DISTINCT_PAYMENTS} WHERE {SUCCESSFUL} AND email IS NOT NULL AND pack_id IS NOT NULL AND paid_at IS NOT NULL
+    WINDOW history AS (PARTITION BY email, pack_id ORDER BY paid_at, payment_id)
+    QUALIFY gap_seconds <= 3600 AND amount = lag(amount) OVER history"""
+
+
 def payment_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export, how many payments and how much money the conversion reports leave out, and why."""
     return audits.dropped_payments(read_table(spark, data_dir, "payments"))
@@ -128,7 +144,8 @@ PAYMENT_DROP_AUDIT_SQL = f"""
                 WHEN pack_id IS NULL THEN 'no_pack_id' WHEN paid_at IS NULL THEN 'no_date'
                 WHEN pack_name IS NULL THEN 'no_pack_name' WHEN device_id IS NULL THEN 'no_device'
                 ELSE 'usable' END AS outcome,
-           count(*) AS row_count, count(*) - count(DISTINCT payment_id) AS repeated_rows, {money("sum(amount)")} AS amount
+           count(*) AS row_count, count(*) - count(DISTINCT payment_id) AS repeated_rows,
+           {money("sum(amount)")} AS amount
     FROM payments GROUP BY ALL"""
 
 

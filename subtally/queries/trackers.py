@@ -27,7 +27,8 @@ def first_install_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FIRST_INSTALL_PER_DEVICE_SQL = """
-    SELECT profile_id, min(install_seq) AS install_seq, arg_min(coalesce(tracker_name, 'unknown'), install_seq) AS tracker,
+    SELECT profile_id, min(install_seq) AS install_seq,
+           arg_min(coalesce(tracker_name, 'unknown'), install_seq) AS tracker,
            count(*) AS installs, count(DISTINCT tracker_name) AS trackers
     FROM installs WHERE profile_id IS NOT NULL GROUP BY profile_id"""
 
@@ -39,7 +40,8 @@ def attribute_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.attribution.first_install(payments).select(*payments.columns, "tracker", "install_seq")
 
 
-ATTRIBUTE_PAYMENTS_SQL = f"SELECT payment_id, paid_at, amount, device_id, tracker, install_seq FROM {attributed('payments')}"
+ATTRIBUTE_PAYMENTS_SQL = f"""
+    SELECT payment_id, paid_at, amount, device_id, tracker, install_seq FROM {attributed("payments")}"""
 
 
 def matched_payment_installs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +83,8 @@ def reinstall_revenue_inflation(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 REINSTALL_REVENUE_INFLATION_SQL = f"""
-    SELECT tracker, count(*) FILTER (is_first) AS first_payments, {money("sum(amount) FILTER (is_first)")} AS first_revenue,
+    SELECT tracker, count(*) FILTER (is_first) AS first_payments,
+           {money("sum(amount) FILTER (is_first)")} AS first_revenue,
            count(*) FILTER (NOT is_first) AS all_payments, {money("sum(amount) FILTER (NOT is_first)")} AS all_revenue,
            {money("sum(if(is_first, -amount, amount))")} AS excess_revenue
     FROM (SELECT true AS is_first, * FROM {attributed(DISTINCT_PAYMENTS)}
@@ -115,7 +118,8 @@ NET_REVENUE_ROLLUP_SQL = f"""
     SELECT CASE WHEN month_start IS NULL THEN 'all' WHEN pack_name IS NULL THEN 'month'
                 WHEN tracker IS NULL THEN 'pack' ELSE 'tracker' END AS level,
            month_start, pack_name, tracker, count(*) AS payments, count(DISTINCT email) AS payers,
-           {money("sum(amount)")} AS gross, {money("sum(refund_amount)")} AS refunded, {money("gross - refunded")} AS net
+           {money("sum(amount)")} AS gross, {money("sum(refund_amount)")} AS refunded,
+           {money("gross - refunded")} AS net
     FROM (SELECT *, date_trunc('month', paid_at)::DATE AS month_start FROM {attributed(DISTINCT_PAYMENTS)}
           WHERE {SUCCESSFUL} AND paid_at IS NOT NULL AND pack_name IS NOT NULL)
     GROUP BY ROLLUP (month_start, pack_name, tracker) HAVING count(*) > 0"""
@@ -134,8 +138,22 @@ EXTRACT_EXCLUSIONS_SQL = f"""
         FROM exclusion_notes)
     GROUP BY ALL"""
 
+
+def exclusion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each entry of the exclusion notes removes, and how many payments of its e-mail slip past."""
+    inputs = PaymentInputs.from_tables(spark, data_dir, "exclusion_notes")
+    return exclusions.impact(inputs.payments, inputs.excluded_pairs())
+
+
+EXCLUSION_IMPACT_SQL = f"""
+    WITH pairs AS ({EXTRACT_EXCLUSIONS_SQL}), remaining AS (FROM payments ANTI JOIN pairs USING (email, device_id))
+    SELECT *, (SELECT count(*) FROM remaining WHERE remaining.email = removed.email) AS remaining_payments
+    FROM (SELECT email, device_id, count(payment_id) AS payments, {money("sum(amount)")} AS revenue
+          FROM pairs LEFT JOIN payments USING (email, device_id) GROUP BY ALL) removed"""
+
 _REMAINING = rf"""(
-    SELECT p.*, coalesce(tracker_name, if(app LIKE '%|%', regexp_replace(app, '^[^|]*\|[{SPACE}]*', ''), NULL)) AS tracker
+    SELECT p.*, coalesce(tracker_name,
+                         if(app LIKE '%|%', regexp_replace(app, '^[^|]*\|[{SPACE}]*', ''), NULL)) AS tracker
     FROM (SELECT * FROM payments ANTI JOIN ({EXTRACT_EXCLUSIONS_SQL}) USING (email, device_id)) p
     LEFT JOIN installs ON profile_id = device_id)"""
 

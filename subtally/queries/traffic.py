@@ -29,7 +29,8 @@ def installs_by_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INSTALLS_BY_PUBLISHER_SQL = f"""
-    SELECT ts::DATE AS date, publisher, count(DISTINCT device_id) AS devices, {organic_publisher("publisher")} AS is_organic
+    SELECT ts::DATE AS date, publisher, count(DISTINCT device_id) AS devices,
+           {organic_publisher("publisher")} AS is_organic
     FROM ad_events WHERE kind = 'install' GROUP BY ALL"""
 
 
@@ -50,7 +51,8 @@ def daily_new_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAILY_NEW_VISITORS_SQL = """
-    SELECT ts::DATE AS date, count(DISTINCT visitor_id) AS users, count(DISTINCT visitor_id) FILTER (is_first) AS new_users
+    SELECT ts::DATE AS date, count(DISTINCT visitor_id) AS users,
+           count(DISTINCT visitor_id) FILTER (is_first) AS new_users
     FROM (SELECT *, ts = min(ts) OVER (PARTITION BY visitor_id) AS is_first FROM visits) GROUP BY ALL"""
 
 
@@ -93,7 +95,8 @@ def top_campaign_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_CAMPAIGN_DAYS_SQL = f"""
     SELECT date_trunc('week', date)::DATE AS week_start,
-           row_number() OVER (PARTITION BY week_start ORDER BY installations DESC, date, campaign NULLS LAST)::INT AS rank, *
+           row_number() OVER (PARTITION BY week_start
+                              ORDER BY installations DESC, date, campaign NULLS LAST)::INT AS rank, *
     FROM ({CAMPAIGN_FUNNEL_SQL}) QUALIFY rank <= 10000"""
 
 
@@ -152,7 +155,8 @@ def last_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LAST_CLICK_ATTRIBUTION_SQL = f"""
-    SELECT i.event_id, i.device_id, i.campaign AS reported_campaign, c.event_id AS click_id, c.campaign AS click_campaign,
+    SELECT i.event_id, i.device_id, i.campaign AS reported_campaign,
+           c.event_id AS click_id, c.campaign AS click_campaign,
            date_diff('second', c.ts, i.ts) AS delay_seconds, i.campaign IS NOT DISTINCT FROM c.campaign AS agrees
     FROM ad_events i LEFT JOIN (SELECT * FROM ad_events WHERE kind = 'click' AND {REAL_DEVICE}) c
       ON c.device_id = i.device_id AND c.ts BETWEEN i.ts - INTERVAL 7 DAY AND i.ts

@@ -12,6 +12,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and report runs repeat more plans than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -91,11 +91,13 @@ class Table:
         """Insert ``rows``, which must be unique by key, or put them in place of older ones; return them."""
         if not self.keys:
             raise ValueError("A table without keys takes appends, not upserts.")
-        if 0 < len(self._current()) <= UPSERTS_PER_REWRITE:
-            return self._write(rows, CHANGES)
-        if not self.exists():
-            return self.replace(rows)
-        self.replace(merge.upsert(self.read(), rows, self.keys))
+        stored = len(self._current())
+        if stored > UPSERTS_PER_REWRITE:
+            with self.versions.publishing() as folder:
+                self.read().write.parquet(folder)
+        if stored or self._initial is None:
+            return self._write(rows, CHANGES if stored else FULL)
+        self.replace(merge.upsert(self._initial, rows, self.keys))
         return rows
 
     def _current(self) -> list[Version]:

@@ -43,7 +43,7 @@ class Versions:
         """The last full version and those after it. Of a repeated micro-batch, the last try counts."""
         complete = _parse([path.removesuffix(_MARKER) for path in self._folder.glob("*" + _MARKER)])
         last_try = {version.batch: version for version in complete if version.batch != without_batch}
-        valid = [version for version in complete if version.batch is None or version in last_try.values()]
+        valid = [version for version in complete if version.batch is None or last_try.get(version.batch) == version]
         starts = [index for index, version in enumerate(valid) if version.kind == FULL]
         return valid[starts[-1] :] if starts else []
 

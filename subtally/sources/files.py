@@ -1,106 +1,128 @@
-"""Folders of UTF-8 export files as a table of numbered lines, the form that the loaders take.
+"""Folders of UTF-8 text files as tables of numbered lines.
 
-``file_name`` is the path below the folder. ``exported_on`` is the last ``yyyy-MM-dd`` in it, or else the day on
-which the file was last modified. ``app_id`` comes from a subfolder like ``app42``. Unless a layout is given,
-``kind`` is recognised from each file's first line, so that one folder may hold all kinds.
+Large files are read in parallel splits. A line's number is its place in its split plus the lengths of the file's
+earlier splits, so no file is ever sorted or held by one task.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subtally.functions.dates import parse_iso_date
 from subtally.functions.numbers import parse_integer
+from subtally.operators.ordered import CountBefore, look_back
 from subtally.operators.skew import salted_join
 from subtally.sources.exports import FLAT_PAYMENTS, INSTALL_LOG, SECTIONED_PAYMENTS, STORE_PAGE, Layout
 from subtally.sources.tables import NEVER_TOO_OLD
 from subtally.workspace import Folder, materialize
 
-# How the first line of each kind of file begins. A sectioned export opens with a free-form title.
+# How the first line of each kind of export begins. A sectioned export opens with a free-form title.
 _FIRST_CAPTIONS = {FLAT_PAYMENTS.kind: "№", INSTALL_LOG.kind: "tracker_name", STORE_PAGE.kind: "date|дата"}
 
 
 def read_export_folder(
-    spark: SparkSession, folder: str, layout: Layout | None = None, app_id: int | None = None
+    spark: SparkSession,
+    folder: str,
+    layout: Layout | None = None,
+    app_id: int | None = None,
+    only: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The lines of all files below ``folder``.
+    """The lines of the exports below ``folder``, or of ``only`` these paths in it, as the loaders take them.
 
-    Large files are read in parallel splits. A line's number is its place in its split plus the lengths of the
-    file's earlier splits, so no file is ever sorted or held by one task.
+    ``file_name`` is the path below the folder. ``exported_on`` is the last ``yyyy-MM-dd`` in it, or else the day
+    on which the file was last modified. Unless they are given, ``app_id`` comes from a subfolder like ``app42``
+    and ``kind`` from the file's first line, so that one folder may hold all kinds.
     """
-    scanned = spark.read.option("recursiveFileLookup", "true").text(folder)
+    root = re.escape(Folder(spark, folder).absolute_path().rstrip("/"))
+    name = F.regexp_replace("path", rf"\A[^/]*(?://[^/]*)?{root}/|\A.*/", "")
+    named_date = parse_iso_date(F.regexp_extract(name, r".*([0-9]{4}-[0-9]{2}-[0-9]{2})", 1))
+
+    def describe(opening: Column) -> list[Column]:
+        return [
+            name.alias("file_name"),
+            (F.lit(layout.kind) if layout else _recognise_kind(opening)).alias("kind"),
+            _app_of_file(app_id),
+            F.coalesce(named_date, F.to_date("modified")).alias("exported_on"),
+        ]
+
+    lines = _numbered_lines(spark, [folder] if only is None else only, describe)
+    return lines.select("file_name", "line_no", "kind", "app_id", "exported_on", "line")
+
+
+def stream_file_paths(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """The ``path`` of each file that lands below ``folder``, as a stream; the files themselves are not read."""
+    reader = spark.readStream.format("binaryFile").options(**NEVER_TOO_OLD)
+    reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
+    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(folder).select("path")
+
+
+def read_sheet_folder(spark: SparkSession, folder: str, app_id: int | None = None) -> DataFrame:
+    """The rows of wide sheets as ``app_id``, ``row_no`` and ``line``.
+
+    A sheet is the files of a subfolder like ``app42`` or ``app_id=42``, in name order. A quoted cell may hold
+    line breaks, so a line begins a row only after an even number of quotes.
+    """
+    lines = _numbered_lines(spark, [folder], lambda _: [_app_of_file(app_id)], lineSep="\n")
+    order = ["path", "line_no"]
+    begins_row = F.col("open_quotes") % 2 == 0
+    counted = look_back(
+        lines.where("app_id IS NOT NULL").select("app_id", *order, "line"),
+        ["app_id"],
+        order,
+        {"open_quotes": CountBefore(F.regexp_count("line", F.lit('"')) % 2 == 1)},
+        {"earlier_rows": CountBefore(begins_row)},
+    )
+    row_no = (F.col("earlier_rows") + begins_row.cast("int")).cast("int").alias("row_no")
+    joined = F.expr(r"listagg(line, '\n') WITHIN GROUP (ORDER BY path, line_no)")
+    return counted.groupBy("app_id", row_no).agg(F.regexp_replace(joined, r"\r\z", "").alias("line"))
+
+
+def _numbered_lines(
+    spark: SparkSession, paths: Sequence[str], describe: Callable[[Column], list[Column]], **options: str
+) -> DataFrame:
+    """Each ``line`` with its ``path``, its ``line_no`` and what ``describe`` makes of its file.
+
+    ``describe`` is given the file's first line, and may also use ``path`` and ``modified``.
+    """
+    literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
+    scanned = spark.read.options(recursiveFileLookup=True, **options).format("text").load(literal_paths)
     # Stored, because the serial numbers hold only for one particular scan.
     lines = materialize(
         scanned.selectExpr(
-            "_metadata.file_path AS path",
+            "_metadata.file_path AS uri",
             "_metadata.file_block_start AS split",
             "_metadata.file_modification_time AS modified",
             "monotonically_increasing_id() AS serial",
             "value AS line",
         )
     )
-    splits = lines.groupBy("path", "split", "modified").agg(
+    splits = lines.groupBy("uri", "split", "modified").agg(
         F.count("*").alias("lines"), F.min("serial").alias("first"), F.min_by("line", "serial").alias("opening")
     )
-    so_far = Window.partitionBy("path").orderBy("split")
-    described = splits.select(
-        "path",
+    so_far = Window.partitionBy("uri").orderBy("split")
+    # The address is percent-encoded, but a plus in it is a plus.
+    files = splits.withColumn("path", F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))).select(
+        "uri",
         "split",
+        "path",
         (F.sum("lines").over(so_far) - F.col("lines") - F.col("first") + 1).alias("offset"),
-        *_file_columns(spark, folder, F.first("opening").over(so_far), layout, app_id),
-    )
-    return salted_join(lines.drop("modified"), described, ["path", "split"]).selectExpr(
-        "file_name", "serial + offset AS line_no", "kind", "app_id", "exported_on", "line"
-    )
-
-
-def stream_export_folder(
-    spark: SparkSession, folder: str, files_per_batch: int = 1000, layout: Layout | None = None
-) -> DataFrame:
-    """The lines of the files below ``folder`` as a stream that picks up new files as they land.
-
-    A stream cannot total a file's splits, so each file is read by one task. Load files that are too large for
-    that with :func:`read_export_folder`, and stream the resulting table.
-    """
-    options = {"recursiveFileLookup": "true", "wholetext": "true", "maxFilesPerTrigger": str(files_per_batch)}
-    files = (
-        spark.readStream.options(**options, **NEVER_TOO_OLD)
-        .format("text")
-        .load(folder)
-        .selectExpr("_metadata.file_path AS path", "_metadata.file_modification_time AS modified", "value")
-    )
-    lines = F.split(F.regexp_replace("value", r"\A\uFEFF|(?:\r\n|\r|\n)\z", ""), r"\r\n|\r|\n")
-    return (
-        files.select(*_file_columns(spark, folder, F.col("value"), layout, None), lines.alias("lines"))
-        .selectExpr("*", "posexplode(lines) AS (index, line)")
-        .selectExpr("file_name", "index + 1L AS line_no", "kind", "app_id", "exported_on", "line")
+        *describe(F.first("opening").over(so_far)),
     )
+    return salted_join(lines, files, ["uri", "split"]).withColumn("line_no", F.expr("serial + offset"))
 
 
-def _file_columns(
-    spark: SparkSession, folder: str, opening: Column, layout: Layout | None, app_id: int | None
-) -> list[Column]:
-    """What a file's ``path``, ``modified`` time and opening text tell about it."""
-    root = re.escape(Folder(spark, folder).absolute_path().rstrip("/"))
-    # Paths are percent-encoded, but a plus in them is a plus.
-    decoded = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    name = F.regexp_replace(decoded, rf"\A[^/]*(?://[^/]*)?{root}/|\A.*/", "")
-    named_date = parse_iso_date(F.regexp_extract(name, r".*([0-9]{4}-[0-9]{2}-[0-9]{2})", 1))
-    named_app = parse_integer(F.regexp_extract(decoded, r".*/app([0-9]+)/", 1))
-    return [
-        name.alias("file_name"),
-        (F.lit(layout.kind) if layout else _recognise_kind(opening)).alias("kind"),
-        F.coalesce(F.lit(app_id).cast("bigint"), named_app).alias("app_id"),
-        F.coalesce(named_date, F.to_date("modified")).alias("exported_on"),
-    ]
+def _app_of_file(given: int | None) -> Column:
+    in_path = parse_integer(F.regexp_extract("path", r".*/app(?:_id=)?(-?[0-9]+)/", 1))
+    return (in_path if given is None else F.lit(given).cast("bigint")).alias("app_id")
 
 
 def _recognise_kind(opening: Column) -> Column:
     kinds = (
-        F.when(opening.rlike(rf'(?iU)\A[\uFEFF\h"]*(?:{caption})[\h"]*[;,]'), kind)
+        F.when(opening.rlike(rf'(?iU)\A[\h"]*(?:{caption})[\h"]*[;,]'), kind)
         for kind, caption in _FIRST_CAPTIONS.items()
     )
     return F.coalesce(*kinds, F.lit(SECTIONED_PAYMENTS.kind))

@@ -46,7 +46,8 @@ def maintain_visitor_kpis(visits: DataFrame, output: str, schedule: Schedule = C
     the old day's new visitors and gives them to the earlier day's.
     """
     spark = visits.sparkSession
-    days, first_visits = Table(spark, f"{output}/days", ["date"]), Table(spark, f"{output}/first_visits", ["visitor_id"])
+    days = Table(spark, f"{output}/days", ["date"])
+    first_visits = Table(spark, f"{output}/first_visits", ["visitor_id"])
 
     def add(batch: DataFrame) -> None:
         facts = materialize(batch, spark)
@@ -79,5 +80,6 @@ def _unseen_facts(visits: DataFrame) -> DataFrame:
 def _earlier_first_visits(facts: DataFrame, known: Table) -> DataFrame:
     """The visitors whose first ``date`` is now earlier than their ``old_date``, which is null for new ones."""
     earliest = facts.where("visitor_id IS NOT NULL").groupBy("visitor_id").agg(F.min("date").alias("date"))
-    old = (known.read() if known.exists() else earliest.limit(0)).withColumnRenamed("date", "old_date")
-    return earliest.join(old, "visitor_id", "left").where("old_date IS NULL OR date < old_date")
+    returning = known.read().join(earliest, "visitor_id", "semi") if known.exists() else earliest.limit(0)
+    compared = earliest.join(returning.withColumnRenamed("date", "old_date"), "visitor_id", "left")
+    return compared.where("old_date IS NULL OR date < old_date")

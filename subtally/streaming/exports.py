@@ -1,8 +1,14 @@
-"""A stream of payment export files."""
+"""Payment exports, merged into a :class:`PaymentArchive` as they land.
+
+Beside the archive, ``<output>/files`` is a ledger of each file's accepted and rejected lines, and of the number
+and amount of the payments for which it has the last word.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtally.functions.numbers import MONEY_TOTAL
@@ -10,34 +16,52 @@ from subtally.jobs.exports import PaymentArchive
 from subtally.operators.totals import side_by_side
 from subtally.sinks.tables import Table
 from subtally.sources.exports import PAYMENT_LAYOUTS, UNEXPECTED_HEADER
+from subtally.sources.files import read_export_folder, stream_file_paths
 from subtally.streaming.runner import CATCH_UP, LiveTable, Schedule, add_to_totals, for_each_batch
 
 
-def ingest_payment_exports(lines: DataFrame, output: str, schedule: Schedule = CATCH_UP) -> LiveTable:
-    """Merge export files into a :class:`PaymentArchive` as they land, and keep a ledger in ``<output>/files``.
+def ingest_export_folder(
+    spark: SparkSession, folder: str, output: str, schedule: Schedule = CATCH_UP, files_per_batch: int = 1000
+) -> LiveTable:
+    """Pick up the files that land below ``folder``, and keep the ledger current.
 
-    ``lines`` is a stream such as :func:`subtally.sources.files.stream_export_folder` gives. The ledger has each
-    file's accepted and rejected lines, and the number and amount of the payments for which it has the last word.
+    The stream carries only file names, at most ``files_per_batch`` at a time. Each batch reads its files in
+    parallel splits, so they may be of any size.
     """
-    archive = PaymentArchive(lines.sparkSession, output)
-    ledger = Table(lines.sparkSession, f"{output}/files", ["file_name"])
+
+    def lines_of(batch: DataFrame) -> DataFrame:
+        return read_export_folder(spark, folder, only=[file.path for file in batch.collect()])
+
+    return _ingest(stream_file_paths(spark, folder, files_per_batch), lines_of, output, schedule)
+
+
+def ingest_export_lines(lines: DataFrame, output: str, schedule: Schedule = CATCH_UP) -> LiveTable:
+    """The same for a stream of the files' numbered lines; a file may be spread over several batches."""
+    return _ingest(lines, lambda batch: batch, output, schedule)
+
+
+def _ingest(
+    arrivals: DataFrame, lines_of: Callable[[DataFrame], DataFrame], output: str, schedule: Schedule
+) -> LiveTable:
+    archive = PaymentArchive(arrivals.sparkSession, output)
+    ledger = Table(arrivals.sparkSession, f"{output}/files", ["file_name"])
 
     def ingest(batch: DataFrame) -> None:
+        lines = lines_of(batch).where(F.col("kind").isin(*(layout.kind for layout in PAYMENT_LAYOUTS)))
         before = archive.payments.read() if archive.payments.exists() else None
-        merged = archive.merge(batch)
+        merged = archive.merge(lines)
         increments = [
             merged.accepted.selectExpr("file_name", "1L AS accepted"),
             merged.rejected.where(F.col("reason") != UNEXPECTED_HEADER).selectExpr("file_name", "1L AS rejected"),
-            batch.select("file_name"),
+            lines.select("file_name"),
             _holdings(merged.payments, 1),
         ]
         if before is not None:
             increments.append(_holdings(before.join(merged.payments, "payment_id", "semi"), -1))
         add_to_totals(ledger, side_by_side(increments, ["file_name"]))
 
-    payment_lines = lines.where(F.col("kind").isin(*(layout.kind for layout in PAYMENT_LAYOUTS)))
     tables = [archive.records, archive.rejected, archive.payments, ledger]
-    return LiveTable([for_each_batch(payment_lines, ingest, tables, output, schedule)], ledger.read)
+    return LiveTable([for_each_batch(arrivals, ingest, tables, output, schedule)], ledger.read)
 
 
 def _holdings(payments: DataFrame, sign: int) -> DataFrame:

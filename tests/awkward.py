@@ -67,6 +67,7 @@ def _payment(chance: random.Random, payment_id: str) -> dict:
         "email": pick(EMAILS),
         "device_id": pick(DEVICES),
         "cancel_reason": pick(["declined", None]),
+        "refund": pick([None, None, "Да"]),
         "refund_amount": pick([None, None, "1.50"]),
         "app": pick(["WEB", "A |", f"A |{NBSP}x | y ", None]),
         "payment_type": pick([AUTOPAY, AUTOPAY, f"\tАВТОПЛАТЕЖ{NBSP}", "Автоплатёж", PRIMARY, None]),

@@ -9,6 +9,7 @@ import pytest
 
 from subtally.operators.skew import HOT_KEY_ROWS_SETTING
 from subtally.session import build_session
+from tests.awkward import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +39,12 @@ def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    """A folder of small tables full of ties, nulls and copies."""
+    return write_awkward_tables(spark, tmp_path_factory.mktemp("awkward"), seed=0)
+
+
 @pytest.fixture
 def every_big_key_hot(spark):
     """Treat a key as hot by its share alone, however few rows it has."""

@@ -89,6 +89,13 @@ def test_sheets_read_back_as_their_cells(spark, tmp_path, monkeypatch):
     assert [(1, r, c, cell) for r, row in enumerate(rows, 1) for c, cell in enumerate(row, 1) if cell] == filled[:4]
 
 
+def test_an_edited_sheet_replaces_only_its_own_dashboard(spark, either_path, tmp_path):
+    cells = table(spark, "grid_cells", [(1, 9, 9, "gone"), (2, 1, 1, "other app")])
+    folder = write_files(tmp_path / "in", {"app1/a.csv": [';"x', "", '""y"";";z', ""], "app1/b.csv": ["last"]}, "\r\n")
+    imported = dashboards.import_sheets(folder, dashboards.grid_table(spark, f"{tmp_path}/grid", cells))
+    assert_rows(imported, [(1, 1, 2, 'x\r\n\r\n"y";'), (1, 1, 3, "z"), (1, 3, 1, "last"), (2, 1, 1, "other app")])
+
+
 def test_unpivoting_a_sheet_with_dates_for_column_names(spark):
     wide = frame(spark, "a string, b int, c int, d string, e string", [("installs", 1, 2, None, "4")])
     long = sheets.unpivot_sheet(wide.toDF("metric", "01.06.25", "Итого", "2025-06-01", "2.6.2025"), ["metric"])

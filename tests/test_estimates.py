@@ -21,9 +21,15 @@ from tests.compare import assert_rows, run_sql
 from tests.rows import frame, payment, table
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
-def data_dir(samples, request):
-    return str(samples / request.param)
+@pytest.fixture(scope="module", params=["awkward", "sf0.01", "sf0.1"])
+def data_dir(samples, awkward_dir, request):
+    return awkward_dir if request.param == "awkward" else str(samples / request.param)
+
+
+@pytest.fixture
+def learnable(data_dir, awkward_dir):
+    """The awkward tables are pure noise, so there only the rows and the range of the scores are checked."""
+    return data_dir != awkward_dir
 
 
 def exact(statement, data_dir):
@@ -131,23 +137,25 @@ def assert_good_scores(spark, scored, outcome, least_auc, output):
     rows = scored.toPandas()
     yes, no = rows[outcome].sum(), (~rows[outcome]).sum()
     auc = (rows["score"].rank()[rows[outcome]].sum() - yes * (yes + 1) / 2) / (yes * no)
-    assert auc >= least_auc and rows["score"].between(0, 1).all()
+    assert auc >= least_auc
     assert rows["score"].mean() == pytest.approx(rows[outcome].mean(), abs=0.1)
     assert Table(spark, f"{output}/quality").read().first().roc_auc == pytest.approx(auc, abs=0.005)
     assert len(scoring.load_model(spark, str(output)).stages) == 2
 
 
-def test_promo_model_on_later_promos(spark, data_dir, tmp_path):
+def test_promo_model_on_later_promos(spark, data_dir, learnable, tmp_path):
     tables = read_tables(spark, data_dir, "payments", "installs")
     scored = promo_conversion.score_promo_takers(*tables, Period(date(2025, 3, 1), date(2025, 5, 15)), str(tmp_path))
     statement = f"""
         SELECT email, pack_id, promo_at, coalesce(delay <= 45 * 86400, false) FROM ({TRIALS})
         WHERE promo_at::DATE BETWEEN '2025-03-01' AND '2025-05-14'"""
     assert_rows(scored.drop("score"), exact(statement, data_dir))
-    assert_good_scores(spark, scored, "converted", 0.64, tmp_path)
+    assert all(0 <= row.score <= 1 for row in scored.collect())
+    if learnable:
+        assert_good_scores(spark, scored, "converted", 0.64, tmp_path)
 
 
-def test_churn_model_on_later_payments(spark, data_dir, tmp_path):
+def test_churn_model_on_later_payments(spark, data_dir, learnable, tmp_path):
     tables = read_tables(spark, data_dir, "payments", "installs")
     scored = churn.score_subscribers(*tables, date(2025, 5, 1), str(tmp_path))
     statement = f"""
@@ -156,7 +164,9 @@ def test_churn_model_on_later_payments(spark, data_dir, tmp_path):
         WHERE {SUCCESSFUL} AND email IS NOT NULL AND pack_id IS NOT NULL
         GROUP BY email, pack_id HAVING bool_or(day BETWEEN -35 AND -1)"""
     assert_rows(scored.drop("score"), exact(statement, data_dir))
-    assert_good_scores(spark, scored, "churned", 0.68, tmp_path)
+    assert all(0 <= row.score <= 1 for row in scored.collect())
+    if learnable:
+        assert_good_scores(spark, scored, "churned", 0.68, tmp_path)
 
 
 def test_no_score_depends_on_later_payments(spark, samples, tmp_path):

@@ -9,6 +9,7 @@ from subtally.jobs.parallel import in_parallel
 from subtally.sinks import tables
 from subtally.sinks.tables import Table
 from subtally.sinks.text import Section, publish_text
+from subtally.streaming.runner import add_to_totals
 from subtally.workspace import materialize, scratch_folder, scratch_scope, shared_folder
 from tests.compare import assert_rows
 from tests.rows import frame, published_text
@@ -26,7 +27,7 @@ def test_upserts_start_from_the_initial_rows_and_survive_a_rewrite(spark, tmp_pa
         table.upsert(pairs(spark, (None, step), (f"k{step}", step)))
         expected |= {None: step, f"k{step}": step}
         assert_rows(Table(spark, str(tmp_path), ["key"]).read(), expected.items())
-    assert [version.kind for version in table.versions.current()] == ["full", "changes"]
+    assert [version.kind for version in table.versions.current()] == ["full", "changes", "changes"]
     superseded = [Path(path).name for path in table.versions.superseded()]
     assert superseded == ["000001-full", "000002-changes", "000003-changes"]
 
@@ -57,6 +58,15 @@ def test_a_repeated_micro_batch_counts_once(spark, tmp_path):
     assert_rows(table.read(), [("batch", 0), ("batch", 1), ("batch", 2)])
 
 
+def test_a_repeated_micro_batch_counts_once_across_a_rewrite(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "UPSERTS_PER_REWRITE", 1)
+    for batch in (0, 1, 2, 2, 3, 3):
+        table = Table(spark, str(tmp_path), ["key"])
+        table.begin_batch(batch)
+        add_to_totals(table, pairs(spark, ("batches", 1)))
+    assert_rows(table.read(), [("batches", 4)])
+
+
 def test_an_unwritten_table_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path / "nothing")).read()

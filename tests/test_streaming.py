@@ -15,7 +15,6 @@ from subtally.plans.attribution import Attribution
 from subtally.plans.lifecycle import CONVERSION, deals, label_payments
 from subtally.sinks.tables import Table
 from subtally.sources import responses as stored
-from subtally.sources.files import stream_export_folder
 from subtally.sources.tables import read_table, read_tables, stream_table
 from subtally.streaming import acquisition, exports, payments, runner
 from tests.compare import assert_rows
@@ -135,12 +134,12 @@ def test_unusable_responses_are_set_aside(spark, samples, tmp_path):
 
 def test_export_files_are_ingested_as_they_land(spark, tmp_path, monkeypatch):
     def start():
-        return exports.ingest_payment_exports(stream_export_folder(spark, folder, 2), f"{tmp_path}/out")
+        return exports.ingest_export_folder(spark, folder, f"{tmp_path}/out", files_per_batch=2)
 
     # The cut line and the unreadable amount are made up.
     middle = sectioned(export_line("p1"), export_line("p2", amount="10"), "cut;line")
-    folder = write_files(tmp_path / "in", {"b/2025-05-02.csv": middle, "installs.csv": ["tracker_name,profile_id"]})
-    assert_rows(start().wait().read(), [("b/2025-05-02.csv", 2, 1, 2, 359)])
+    folder = write_files(tmp_path / "in", {"b [1]/2025-05-02.csv": middle, "installs.csv": ["tracker_name,profile_id"]})
+    assert_rows(start().wait().read(), [("b [1]/2025-05-02.csv", 2, 1, 2, 359)])
 
     later = {"2025-05-01.csv": flat(export_line("p2")), "2025-05-03.csv": flat(export_line("p1", amount="?"))}
     write_files(Path(folder), {**later, "2025-05-04.csv": sectioned()}, "\r\n")
@@ -148,13 +147,13 @@ def test_export_files_are_ingested_as_they_land(spark, tmp_path, monkeypatch):
         run_with_a_crash(start, monkeypatch).read(),
         [
             ("2025-05-01.csv", 1, 0, 0, 0),
-            ("b/2025-05-02.csv", 2, 1, 1, 10),
+            ("b [1]/2025-05-02.csv", 2, 1, 1, 10),
             ("2025-05-03.csv", 1, 0, 1, 0),
             ("2025-05-04.csv", 0, 0, 0, 0),
         ],
     )
     rejected = Table(spark, f"{tmp_path}/out/rejected").read()
-    assert_rows(rejected.select("file_name", "line_no", "line"), [("b/2025-05-02.csv", 14, "cut;line")])
+    assert_rows(rejected.select("file_name", "line_no", "line"), [("b [1]/2025-05-02.csv", 14, "cut;line")])
 
 
 def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
