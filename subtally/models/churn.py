@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from subtally.functions.payments import is_promo, is_successful
 from subtally.models import scoring
+from subtally.operators.skew import distinct_by_key
 from subtally.plans.attribution import Attribution
 from subtally.plans.lifecycle import SUBSCRIPTION
 from subtally.workspace import materialize
@@ -59,13 +60,14 @@ def current_subscribers(payments: DataFrame, cutoffs: Sequence[date]) -> DataFra
     )
     day, paid = F.datediff("paid_at", "cutoff"), F.col("paid")
     return (
-        attempts.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
+        distinct_by_key(attempts, SUBSCRIPTION)
+        .withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
         .where(day < SILENT_DAYS)
         .groupBy(*SUBSCRIPTION, "cutoff")
         .agg(
             F.max(F.when(paid & (day < 0), F.col("payment"))).alias("last_paid"),
             F.max(F.when(day < 0, F.col("paid_at"))).alias("last_attempt_at"),
-            F.count_distinct(F.when(paid & (day < 0), F.col("paid_at"))).alias("payments"),
+            F.count_if(paid & (day < 0)).alias("payments"),
             (~F.bool_or(paid & (day >= 0))).alias("churned"),
         )
         .selectExpr("*", "last_paid.device_id", "datediff(cutoff, last_paid.paid_at) AS idle_days")

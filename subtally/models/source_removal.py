@@ -10,6 +10,8 @@ and one matrix ``N`` answers the question for every source.
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,9 +71,9 @@ def _solve_in_memory(sources: DataFrame, moves: DataFrame) -> DataFrame:
         counts[index[move.previous], index[move.source]] = move.steps
     expected = np.linalg.inv(np.eye(len(states)) - counts / touches[:, None])
     success = expected @ (np.array([state.successes for state in states]) / touches)
-    solved = [(*state, float(expected[at, at]), float(success[at])) for at, state in enumerate(states)]
-    schema = "source string, touches bigint, successes bigint, returns double, success double"
-    return sources.sparkSession.createDataFrame(solved, schema)
+    solved = {name: {"returns": expected[at, at], "success": success[at]} for name, at in index.items()}
+    lookup = F.from_json(F.lit(json.dumps(solved)), "map<string, struct<returns double, success double>>")
+    return sources.withColumns({name: lookup[F.col("source")][name] for name in ("returns", "success")})
 
 
 def _solve_by_joins(sources: DataFrame, moves: DataFrame) -> DataFrame:

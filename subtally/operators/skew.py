@@ -76,6 +76,15 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys({key: math.ceil(load * _PIECES_PER_TASK) for key, load in loads.items() if load > 0.5})
 
 
+def distinct_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows.distinct()`` with each ordinary key in one task, so that aggregating by key shuffles little more."""
+    hot = find_hot_keys(rows, keys)
+    if not hot:
+        return rows.repartition(*keys).distinct()
+    ordinary, crowded = rows.where(~hot.contains(keys)), rows.where(hot.contains(keys))
+    return ordinary.repartition(*keys).distinct().unionByName(crowded.distinct())
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,

@@ -104,7 +104,7 @@ def reconcile_billing(
         records=F.count("*"),
     )
     span = orders.selectExpr("struct(min(created_date) AS first, max(created_date) AS last)").scalar()
-    exported = payments.selectExpr("payment_id", "amount", "paid_at", "true AS exported").distinct()
+    exported = payments.selectExpr("payment_id", "amount", "paid_at", "1 AS exported").dropDuplicates(["payment_id"])
     outcome = (
         F.when(F.isnull("exported"), "not_exported")
         .when(F.isnull("records"), "not_billed")

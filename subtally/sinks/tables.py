@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from subtally.operators import merge
 from subtally.sinks.versions import ADDED, CHANGES, FULL, Version, Versions
+from subtally.workspace import literal_path
 
 # After this many upserts the table is written in full again, which keeps reading it cheap.
 UPSERTS_PER_REWRITE = 8
@@ -109,12 +110,12 @@ class Table:
         self._open_batch = None
         if kind == FULL:
             self._schema = rows.schema
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(literal_path(folder))
 
     def _scan(self, *folders: str) -> DataFrame:
         if self._schema is None:
-            self._schema = self.spark.read.parquet(self._current()[0].path).schema
-        return self.spark.read.schema(self._schema).parquet(*folders)
+            self._schema = self.spark.read.parquet(literal_path(self._current()[0].path)).schema
+        return self.spark.read.schema(self._schema).parquet(*map(literal_path, folders))
 
 
 def publish_table(rows: DataFrame, path: str) -> DataFrame:

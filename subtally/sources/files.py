@@ -18,7 +18,7 @@ from subtally.operators.ordered import CountBefore, look_back
 from subtally.operators.skew import salted_join
 from subtally.sources.exports import FLAT_PAYMENTS, INSTALL_LOG, SECTIONED_PAYMENTS, STORE_PAGE, Layout
 from subtally.sources.tables import NEVER_TOO_OLD
-from subtally.workspace import Folder, materialize
+from subtally.workspace import Folder, literal_path, materialize
 
 # How the first line of each kind of export begins. A sectioned export opens with a free-form title.
 _FIRST_CAPTIONS = {FLAT_PAYMENTS.kind: "№", INSTALL_LOG.kind: "tracker_name", STORE_PAGE.kind: "date|дата"}
@@ -88,8 +88,7 @@ def _numbered_lines(
 
     ``describe`` is given the file's first line, and may also use ``path`` and ``modified``.
     """
-    literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
-    scanned = spark.read.options(recursiveFileLookup=True, **options).format("text").load(literal_paths)
+    scanned = spark.read.options(recursiveFileLookup=True, **options).format("text").load([*map(literal_path, paths)])
     # Stored, because the serial numbers hold only for one particular scan.
     lines = materialize(
         scanned.selectExpr(

@@ -17,7 +17,7 @@ from subtally.streaming.runner import (
     Schedule,
     add_to_totals,
     append_to_folder,
-    for_each_batch,
+    for_new_rows,
     keep_current,
 )
 from subtally.vocabulary import GOALS
@@ -27,7 +27,12 @@ from subtally.workspace import materialize
 def maintain_campaign_funnel(ad_events: DataFrame, output: str, schedule: Schedule = CATCH_UP) -> LiveTable:
     """Keep the funnel of each day and campaign current in ``<output>/funnel``."""
     funnel = Table(ad_events.sparkSession, f"{output}/funnel", ["date", "campaign"])
-    return LiveTable([keep_current(campaigns.daily_funnel(ad_events), funnel, output, schedule)], funnel.read)
+
+    def add(units: DataFrame) -> None:
+        add_to_totals(funnel, campaigns.count_units(units))
+
+    arriving = campaigns.funnel_units(ad_events, event_date(), "campaign")
+    return LiveTable([for_new_rows(arriving, add, [funnel], output, schedule)], funnel.read)
 
 
 def maintain_daily_kpis(responses: DataFrame, output: str, schedule: Schedule = CATCH_UP) -> LiveTable:
@@ -52,7 +57,7 @@ def maintain_visitor_kpis(visits: DataFrame, output: str, schedule: Schedule = C
     def add(batch: DataFrame) -> None:
         facts = materialize(batch, spark)
         moves = _earlier_first_visits(facts, first_visits)
-        goals = (f"bigint(visit_id IS NOT NULL AND {goal}_visits) AS {goal}_visits" for goal in GOALS)
+        goals = (f"bigint({goal}_visits) AS {goal}_visits" for goal in GOALS)
         increments = [
             facts.selectExpr("date", "bigint(visit_id IS NOT NULL) AS visits", "bigint(visit_id IS NULL) AS users"),
             moves.selectExpr("stack(2, date, 1L, old_date, -1L) AS (date, new_users)").where("date IS NOT NULL"),
@@ -64,17 +69,14 @@ def maintain_visitor_kpis(visits: DataFrame, output: str, schedule: Schedule = C
             lambda: first_visits.upsert(moves.drop("old_date")),
         )
 
-    return LiveTable([for_each_batch(_unseen_facts(visits), add, [days, first_visits], output, schedule)], days.read)
+    return LiveTable([for_new_rows(_facts(visits), add, [days, first_visits], output, schedule)], days.read)
 
 
-def _unseen_facts(visits: DataFrame) -> DataFrame:
-    """Each visit once, as a row with a ``visit_id``, and each visitor once a day, with a ``visitor_id``."""
-    either = F.expr("stack(2, visit_id, bigint(NULL), bigint(NULL), visitor_id) AS (visit_id, visitor_id)")
-    return (
-        visits.select(event_date(), *web.goal_flags(), either)
-        .where("visit_id IS NOT NULL OR visitor_id IS NOT NULL")
-        .dropDuplicates(["date", "visit_id", "visitor_id"])
-    )
+def _facts(visits: DataFrame) -> DataFrame:
+    """Two rows per visit: the visit with its goals, and its visitor's presence on that day."""
+    either = F.expr("stack(2, visit_id, goals, NULL, NULL, NULL, visitor_id) AS (visit_id, goals, visitor_id)")
+    facts = visits.select(event_date(), either).where("visit_id IS NOT NULL OR visitor_id IS NOT NULL")
+    return facts.select("date", "visit_id", "visitor_id", *web.goal_flags())
 
 
 def _earlier_first_visits(facts: DataFrame, known: Table) -> DataFrame:

@@ -18,7 +18,15 @@ from subtally.plans.campaigns import INSTALL, events_of_kind
 from subtally.plans.conversions import PACK_PERIOD, converted_payers, count_members
 from subtally.plans.lifecycle import CONVERSION, Policy, deals
 from subtally.sinks.tables import Table
-from subtally.streaming.runner import CATCH_UP, LiveTable, Schedule, add_to_totals, append_to_folder, for_each_batch
+from subtally.streaming.runner import (
+    CATCH_UP,
+    LiveTable,
+    Schedule,
+    add_to_totals,
+    append_to_folder,
+    for_each_batch,
+    for_new_rows,
+)
 from subtally.vocabulary import UNKNOWN_TRACKER
 from subtally.workspace import materialize
 
@@ -89,12 +97,9 @@ def maintain_tracker_revenue(
         by_tracker = credited.fillna({"tracker": UNKNOWN_TRACKER}).groupBy("date", "tracker")
         add_to_totals(revenue, by_tracker.agg(F.sum("rows").alias("payments"), sum_money("amount").alias("revenue")))
 
-    first_deliveries = (
-        payments.where(is_successful() & F.isnotnull("paid_at"))
-        .select("payment_id", F.to_date("paid_at").alias("date"), "device_id", "amount")
-        .dropDuplicates(["payment_id"])
-    )
-    return LiveTable([for_each_batch(first_deliveries, add, [revenue], output, schedule)], revenue.read)
+    paid = payments.where(is_successful() & F.isnotnull("paid_at"))
+    arriving = paid.select("payment_id", F.to_date("paid_at").alias("date"), "device_id", "amount")
+    return LiveTable([for_new_rows(arriving, add, [revenue], output, schedule)], revenue.read)
 
 
 def match_installs_to_payments(

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from subtally.operators.merge import accumulate
@@ -109,6 +110,22 @@ def for_each_batch(
     return start(stream.sparkSession, writer, f"{output}/checkpoint", schedule)
 
 
+def for_new_rows(
+    stream: DataFrame, apply: Callable[[DataFrame], object], tables: Sequence[Table], output: str, schedule: Schedule
+) -> StreamingQuery:
+    """As :func:`for_each_batch`, but each distinct row is handed over once, in the batch that first brings it.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregation merges them before the
+    shuffle. All rows of a batch see the same current time, so a row is new if it has been seen at one time only.
+    """
+    sightings = (
+        stream.withColumn("_seen", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_seen") == F.max("_seen")).alias("_new"))
+    )
+    return for_each_batch(sightings.where("_new").drop("_new"), apply, tables, output, schedule, mode="update")
+
+
 def keep_current(aggregated: DataFrame, table: Table, output: str, schedule: Schedule) -> StreamingQuery:
     """Upsert the groups of a streaming aggregation that each micro-batch changes."""
     return for_each_batch(aggregated, table.upsert, [table], output, schedule, mode="update")

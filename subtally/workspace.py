@@ -16,6 +16,11 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 
+def literal_path(path: str) -> str:
+    """The path for a reader, which would otherwise take brackets and the like as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Folder:
     """A folder on any file system that Spark can reach."""
 
@@ -31,7 +36,7 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The paths below the folder that match ``pattern``."""
-        found = self._files.globStatus(self._path_type(self._path, pattern))
+        found = self._files.globStatus(self._path_type(literal_path(self._path.toString()), pattern))
         return [status.getPath().toString() for status in found or ()]
 
     def create_marker(self, name: str) -> None:
@@ -97,4 +102,4 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))

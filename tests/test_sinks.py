@@ -40,7 +40,7 @@ def test_an_upserted_table_cannot_be_read_without_its_keys(spark, tmp_path):
 
 
 def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
-    table = Table(spark, str(tmp_path))
+    table = Table(spark, str(tmp_path / "pack [7]"))
     table.replace(spark.range(3))
     with pytest.raises(Exception, match="stopped"):
         table.replace(spark.range(100).selectExpr("if(id = 99, raise_error('stopped'), id) AS id"))
