@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtally.jobs.parallel import in_parallel
-from subtally.operators.skew import salted_join
+from subtally.operators.skew import salted_join, task_count
 from subtally.periods import ALL_DATES, Period
 from subtally.plans import dashboard, sheets, store
 from subtally.sinks.tables import Table, publish_table
@@ -107,7 +107,8 @@ def export_sheets(cells: DataFrame, output: str) -> DataFrame:
     """
     lines = materialize(sheets.sheet_lines(cells))
     block = F.expr(f"(row_no - 1) div {sheets.BLOCK_ROWS}")
-    ordered = lines.repartitionByRange("app_id", block).sortWithinPartitions("app_id", "row_no")
+    spread = lines.repartitionByRange(task_count(cells.sparkSession), "app_id", block)
+    ordered = spread.sortWithinPartitions("app_id", "row_no")
     publish_lines(ordered.select("app_id", "line"), output, folder_per=["app_id"])
     return lines
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from subtally.operators.merge import join_null_safe
-from subtally.operators.skew import HotKeys, find_hot_keys, task_count
+from subtally.operators.skew import HotKeys, split_by_heat, task_count
 from subtally.workspace import materialize
 
 _TOP_BUCKETS = 256
@@ -71,11 +71,14 @@ class LastBefore:
         return F.coalesce(within, across)
 
 
+Step = Mapping[str, AnyBefore | CountBefore | LastBefore]
+
+
 def look_back(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    *steps: Mapping[str, AnyBefore | CountBefore | LastBefore],
+    *steps: Step,
     distinct: bool = False,
     hot: HotKeys | None = None,
 ) -> DataFrame:
@@ -88,23 +91,15 @@ def look_back(
     # Naming the computed sort keys lets all steps share one sort.
     sort_keys = [key if isinstance(key, str) else f"_order_{at}" for at, key in enumerate(order)]
     computed = {name: key for name, key in zip(sort_keys, order) if not isinstance(key, str)}
-    if hot is None:
-        hot = find_hot_keys(rows, keys)
-
-    ordinary = rows.where(~hot.contains(keys)) if hot else rows
-    if distinct:
-        # Copies share their keys, so one shuffle serves both this and the windows.
-        ordinary = ordinary.repartition(*keys).distinct()
+    ordinary, crowded = split_by_heat(rows, keys, distinct, hot)
     ordinary, frame = ordinary.withColumns(computed), _earlier_rows(keys, sort_keys)
     for step in steps:
         ordinary = ordinary.withColumns({name: look.within(frame) for name, look in step.items()})
     ordinary = ordinary.drop(*computed)
-    if not hot:
+    if crowded is None:
         return ordinary
-
-    crowded = rows.where(hot.contains(keys))
-    crowded = (crowded.distinct() if distinct else crowded).withColumns(computed)
-    return ordinary.unionByName(_look_back_in_hot_groups(crowded, keys, sort_keys, steps).select(*ordinary.columns))
+    crowded = _look_back_in_hot_groups(crowded.withColumns(computed), keys, sort_keys, steps)
+    return ordinary.unionByName(crowded.select(*ordinary.columns))
 
 
 def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
@@ -112,10 +107,7 @@ def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
 
 
 def _look_back_in_hot_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    steps: Sequence[Mapping[str, AnyBefore | CountBefore | LastBefore]],
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Sequence[Step]
 ) -> DataFrame:
     if not all(isinstance(look, AnyBefore) for step in steps for look in step.values()):
         rows = _cut_into_slices(rows, keys, order)

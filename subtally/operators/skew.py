@@ -76,13 +76,27 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys({key: math.ceil(load * _PIECES_PER_TASK) for key, load in loads.items() if load > 0.5})
 
 
+def split_by_heat(
+    rows: DataFrame, keys: Sequence[str], distinct: bool = False, hot: HotKeys | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys and, if there are any, those of hot keys; ``hot`` is measured unless given.
+
+    With ``distinct``, exact copies are dropped. Copies share their key, so the ordinary rows are shuffled by key
+    for that, and whatever is done per key next needs no shuffle of its own.
+    """
+    if hot is None:
+        hot = find_hot_keys(rows, keys)
+    crowded = None
+    if hot:
+        rows, crowded = rows.where(~hot.contains(keys)), rows.where(hot.contains(keys))
+        crowded = crowded.distinct() if distinct else crowded
+    return rows.repartition(*keys).distinct() if distinct else rows, crowded
+
+
 def distinct_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``rows.distinct()`` with each ordinary key in one task, so that aggregating by key shuffles little more."""
-    hot = find_hot_keys(rows, keys)
-    if not hot:
-        return rows.repartition(*keys).distinct()
-    ordinary, crowded = rows.where(~hot.contains(keys)), rows.where(hot.contains(keys))
-    return ordinary.repartition(*keys).distinct().unionByName(crowded.distinct())
+    ordinary, crowded = split_by_heat(rows, keys, distinct=True)
+    return ordinary if crowded is None else ordinary.unionByName(crowded)
 
 
 def salted_join(

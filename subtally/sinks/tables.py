@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from subtally.operators import merge
-from subtally.sinks.versions import ADDED, CHANGES, FULL, Version, Versions
-from subtally.workspace import literal_path
+from subtally.sinks.versions import Holds, Version, Versions
+from subtally.workspace import Folder, literal_path, write_parquet
 
-# After this many upserts the table is written in full again, which keeps reading it cheap.
-UPSERTS_PER_REWRITE = 8
+# Readers combine at most this many separate upserts.
+MOST_SEPARATE_UPSERTS = 8
+# The table is written in full again only once its upserts have reached this share of its size.
+REWRITE_SHARE = 0.25
 
 
 class KeyedTable(Protocol):
@@ -35,9 +37,7 @@ class Table:
     far.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str] = (), initial: DataFrame | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), initial: DataFrame | None = None):
         self.spark = spark
         self.keys = list(keys)
         self.versions = Versions(spark, path)
@@ -51,6 +51,8 @@ class Table:
         Whatever an earlier, interrupted try of the batch wrote is hidden from now on and replaced by that
         write, so the batch takes effect exactly once.
         """
+        if any((version.batch or 0) > batch for version in self.versions.current()):
+            raise ValueError(f"The table at {self.versions.path} is ahead of the stream; was its checkpoint lost?")
         self._open_batch = batch
 
     def exists(self) -> bool:
@@ -64,58 +66,61 @@ class Table:
             if self._initial is None:
                 raise FileNotFoundError(f"No table has been written at {self.versions.path}.")
             return self._initial
-        full, *changes = current
-        if all(version.kind == ADDED for version in changes):
-            return self._scan(*(version.path for version in current))
+        full, *later = current
+        if all(version.kind is Holds.ADDED for version in later):
+            return self._scan(*current)
         if not self.keys:
             raise ValueError(f"The table at {self.versions.path} has upserts; open it with its keys.")
-        newer = merge.stack(self._scan(v.path).withColumn("_version", F.lit(v.number)) for v in changes)
-        if len(changes) > 1:
-            newer = merge.last_per_key(newer, self.keys, ["_version"])
-        return merge.upsert(self._scan(full.path), newer.drop("_version"), self.keys)
+        return merge.upsert(self._scan(full), self._newest_rows(later), self.keys)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(rows, FULL)
+        return self._write(rows, Holds.FULL)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows``, and return them as stored."""
-        if self.keys:
-            raise ValueError("A table with keys takes upserts, not appends.")
-        if self._current():
-            return self._write(rows, ADDED)
-        if self._initial is not None:
-            raise ValueError("Write a table's initial rows before appending to it.")
-        return self.replace(rows)
+        if self.keys or self._initial is not None:
+            raise ValueError("A table with keys or initial rows takes upserts, not appends.")
+        return self._write(rows, Holds.ADDED if self._current() else Holds.FULL)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert ``rows``, which must be unique by key, or put them in place of older ones; return them."""
         if not self.keys:
             raise ValueError("A table without keys takes appends, not upserts.")
-        stored = len(self._current())
-        if stored > UPSERTS_PER_REWRITE:
-            with self.versions.publishing() as folder:
-                self.read().write.parquet(folder)
-        if stored or self._initial is None:
-            return self._write(rows, CHANGES if stored else FULL)
+        current = self._current()
+        if len(current) > MOST_SEPARATE_UPSERTS:
+            self._combine_upserts(*current)
+        if current or self._initial is None:
+            return self._write(rows, Holds.CHANGES if current else Holds.FULL)
         self.replace(merge.upsert(self._initial, rows, self.keys))
         return rows
 
     def _current(self) -> list[Version]:
         return self.versions.current(without_batch=self._open_batch)
 
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
+    def _newest_rows(self, upserts: Sequence[Version]) -> DataFrame:
+        rows = merge.stack(self._scan(version).withColumn("_version", F.lit(version.number)) for version in upserts)
+        return (merge.last_per_key(rows, self.keys, ["_version"]) if len(upserts) > 1 else rows).drop("_version")
+
+    def _combine_upserts(self, full: Version, *upserts: Version) -> None:
+        """Merge the upserts with each other or, once they are worth it, into the table."""
+        changed = sum(Folder(self.spark, version.path).size() for version in upserts)
+        rewrite = changed >= REWRITE_SHARE * Folder(self.spark, full.path).size()
+        with self.versions.publishing(Holds.FULL if rewrite else Holds.MERGED) as folder:
+            write_parquet(self.read() if rewrite else self._newest_rows(upserts), folder)
+
+    def _write(self, rows: DataFrame, kind: Holds) -> DataFrame:
         with self.versions.publishing(kind, self._open_batch) as folder:
-            rows.write.parquet(folder)
+            stored = write_parquet(rows, folder, self.spark)
         self._open_batch = None
-        if kind == FULL:
+        if kind is Holds.FULL:
             self._schema = rows.schema
-        return self.spark.read.schema(rows.schema).parquet(literal_path(folder))
+        return stored
 
-    def _scan(self, *folders: str) -> DataFrame:
+    def _scan(self, *versions: Version) -> DataFrame:
         if self._schema is None:
             self._schema = self.spark.read.parquet(literal_path(self._current()[0].path)).schema
-        return self.spark.read.schema(self._schema).parquet(*map(literal_path, folders))
+        return self.spark.read.schema(self._schema).parquet(*(literal_path(version.path) for version in versions))
 
 
 def publish_table(rows: DataFrame, path: str) -> DataFrame:

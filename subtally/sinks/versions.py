@@ -11,24 +11,33 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from enum import StrEnum
 
 from pyspark.sql import SparkSession
 
 from subtally.workspace import Folder
 
-FULL, ADDED, CHANGES = "full", "added", "changes"
 
-_NAME = re.compile(rf"/([0-9]+)-({FULL}|{ADDED}|{CHANGES})(?:-batch([0-9]+))?\Z")
-_MARKER = "/_PUBLISHED"
+class Holds(StrEnum):
+    """What a version holds: everything, appended rows, upserted rows, or all upserts since the full version."""
+
+    FULL = "full"
+    ADDED = "added"
+    CHANGES = "changes"
+    MERGED = "merged"
+
+
+_NAME = re.compile(rf"/([0-9]+)-({'|'.join(Holds)})(?:-batch([0-9]+))?\Z")
+_MARKER = "_PUBLISHED"
 
 
 @dataclass(frozen=True, order=True)
 class Version:
-    """One write: a ``full`` copy, rows ``added`` to it or ``changes`` by key, perhaps by a stream's micro-batch."""
+    """One write, perhaps by a stream's micro-batch."""
 
     number: int
     path: str
-    kind: str
+    kind: Holds
     batch: int | None
 
 
@@ -37,15 +46,23 @@ class Versions:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._spark = spark
         self._folder = Folder(spark, self.path)
 
     def current(self, without_batch: int | None = None) -> list[Version]:
-        """The last full version and those after it. Of a repeated micro-batch, the last try counts."""
-        complete = _parse([path.removesuffix(_MARKER) for path in self._folder.glob("*" + _MARKER)])
+        """The versions that make up the output, the full one first. Of a repeated micro-batch, the last try counts."""
+        complete = _parse([path.removesuffix(f"/{_MARKER}") for path in self._folder.glob(f"*/{_MARKER}")])
         last_try = {version.batch: version for version in complete if version.batch != without_batch}
-        valid = [version for version in complete if version.batch is None or last_try.get(version.batch) == version]
-        starts = [index for index, version in enumerate(valid) if version.kind == FULL]
-        return valid[starts[-1] :] if starts else []
+        current: list[Version] = []
+        for version in complete:
+            if version.batch is not None and last_try.get(version.batch) != version:
+                continue
+            if version.kind is Holds.FULL:
+                current = []
+            elif version.kind is Holds.MERGED:
+                current = current[:1]
+            current.append(version)
+        return current
 
     def latest(self) -> str:
         """The folder of the newest complete version."""
@@ -55,19 +72,20 @@ class Versions:
         return current[-1].path
 
     def superseded(self) -> list[str]:
-        """The folders that neither readers nor a restarted stream need, for a retention policy to expire."""
+        """The folders that neither new readers nor a restarted stream need, for a retention policy to expire."""
         current = self.current()
-        if current and current[-1].batch is not None:
-            current = self.current(without_batch=current[-1].batch)
-        return [version.path for version in self._started() if current and version < current[0]]
+        if not current:
+            return []
+        needed = {*current, *self.current(without_batch=current[-1].batch)}
+        return [version.path for version in self._started() if version < current[-1] and version not in needed]
 
     @contextmanager
-    def publishing(self, kind: str = FULL, batch: int | None = None) -> Iterator[str]:
+    def publishing(self, kind: Holds = Holds.FULL, batch: int | None = None) -> Iterator[str]:
         """Give the folder for the next version, and mark it complete unless filling it fails."""
         number = max((version.number for version in self._started()), default=0) + 1
         folder = f"{self.path}/{number:06d}-{kind}" + ("" if batch is None else f"-batch{batch}")
         yield folder
-        self._folder.create_marker(folder.rpartition("/")[2] + _MARKER)
+        Folder(self._spark, folder).create_marker(_MARKER)
 
     def _started(self) -> list[Version]:
         return _parse(self._folder.glob("*"))
@@ -75,4 +93,4 @@ class Versions:
 
 def _parse(paths: list[str]) -> list[Version]:
     names = filter(None, map(_NAME.search, paths))
-    return sorted(Version(int(name[1]), name.string, name[2], name[3] and int(name[3])) for name in names)
+    return sorted(Version(int(name[1]), name.string, Holds(name[2]), name[3] and int(name[3])) for name in names)

@@ -55,24 +55,25 @@ def maintain_weekly_conversions(
 ) -> LiveTable:
     """Keep the conversions per week and pack current in ``<output>/report``.
 
-    Only the groups that gain or lose a conversion are counted again, and one that loses all disappears.
+    Beside the ``labels``, ``conversions`` has just the payments that are or once were one. From it, only the
+    groups that gain or lose a conversion are counted again, and one that loses all disappears.
     """
     spark, week = payments.sparkSession, Grain.WEEK
-    labels, report = label_table(spark, f"{output}/labels"), Table(spark, f"{output}/report")
+    labels, conversions = label_table(spark, f"{output}/labels"), label_table(spark, f"{output}/conversions")
+    report = Table(spark, f"{output}/report")
 
     def recount(batch: DataFrame) -> None:
         changes = merge_payments(labels, batch, policy, keep=["pack_name", "device_id"])
-        converted = deals(labels.read(), CONVERSION)
+        moved = changes.where(F.lit(CONVERSION).isin(F.col("old_type"), F.col("deal_type")))
+        groups = conversions.upsert(moved.select("*", week.start("paid_at"))).select(*PACK_PERIOD).distinct()
+        converted = deals(conversions.read(), CONVERSION)
         if not report.exists():
             report.replace(count_members(converted_payers(converted, week)))
             return
-        moved = changes.where(F.lit(CONVERSION).isin(F.col("old_type"), F.col("deal_type")))
-        groups = moved.select(week.start("paid_at"), "pack_name").distinct()
-        affected = salted_join(converted.select("*", week.start("paid_at")), groups, PACK_PERIOD, "semi")
-        untouched = report.read().join(groups, list(PACK_PERIOD), "anti")
-        report.replace(untouched.unionByName(count_members(converted_payers(affected, week))))
+        recounted = count_members(converted_payers(salted_join(converted, groups, PACK_PERIOD, "semi"), week))
+        report.replace(report.read().join(groups, list(PACK_PERIOD), "anti").unionByName(recounted))
 
-    query = for_each_batch(payments, recount, [labels, report], output, schedule)
+    query = for_each_batch(payments, recount, [labels, conversions, report], output, schedule)
     return LiveTable([query], lambda: report.read().select(*week.keys(), "pack_name", "conversions"))
 
 

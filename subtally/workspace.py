@@ -27,18 +27,23 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
         self._path_type = getattr(context._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._path_type(path)
-        self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
+        given = self._path_type(path)
+        self._files = given.getFileSystem(context._jsc.hadoopConfiguration())
+        self._path = self._files.makeQualified(given)
 
     def absolute_path(self) -> str:
         """The path of the folder from the root of its file system."""
-        return self._files.makeQualified(self._path).toUri().getPath()
+        return self._path.toUri().getPath()
 
     def glob(self, pattern: str) -> list[str]:
         """The paths below the folder that match ``pattern``."""
         found = self._files.globStatus(self._path_type(literal_path(self._path.toString()), pattern))
         return [status.getPath().toString() for status in found or ()]
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def create_marker(self, name: str) -> None:
         """Make an empty file below the folder; it is an error if the file exists."""
         self._files.create(self._path_type(self._path, name), False).close()
@@ -99,7 +104,10 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     They are stored as Parquet, so later readers prune columns and the optimizer knows their size. ``spark``
     moves them to another session, as from that of a stateful stream, which has no adaptive execution.
     """
-    spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    return write_parquet(rows, f"{scratch_folder(rows.sparkSession)}/rows", spark)
+
+
+def write_parquet(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
+    """Write ``rows`` to the new folder ``path``, and return them as read from there."""
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(literal_path(path))
+    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(literal_path(path))

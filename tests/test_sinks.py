@@ -19,17 +19,22 @@ def pairs(spark, *rows):
     return frame(spark, "key string, value long", rows)
 
 
-def test_upserts_start_from_the_initial_rows_and_survive_a_rewrite(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "UPSERTS_PER_REWRITE", 2)
+@pytest.mark.parametrize(
+    ("share", "kinds", "superseded"),
+    [(0.25, ["full", "changes", "changes"], [1, 2, 3]), (100, ["full", "merged", "changes"], [2, 3, 4, 5])],
+    ids=["large upserts", "small upserts"],
+)
+def test_upserts_start_from_the_initial_rows_and_are_combined(spark, tmp_path, monkeypatch, share, kinds, superseded):
+    monkeypatch.setattr(tables, "MOST_SEPARATE_UPSERTS", 2)
+    monkeypatch.setattr(tables, "REWRITE_SHARE", share)
     table = Table(spark, str(tmp_path), ["key"], initial=pairs(spark, ("old", 0), (None, 0)))
     expected = {"old": 0}
     for step in range(1, 6):
         table.upsert(pairs(spark, (None, step), (f"k{step}", step)))
         expected |= {None: step, f"k{step}": step}
         assert_rows(Table(spark, str(tmp_path), ["key"]).read(), expected.items())
-    assert [version.kind for version in table.versions.current()] == ["full", "changes", "changes"]
-    superseded = [Path(path).name for path in table.versions.superseded()]
-    assert superseded == ["000001-full", "000002-changes", "000003-changes"]
+    assert [version.kind for version in table.versions.current()] == kinds
+    assert [int(Path(path).name.partition("-")[0]) for path in table.versions.superseded()] == superseded
 
 
 def test_an_upserted_table_cannot_be_read_without_its_keys(spark, tmp_path):
@@ -56,10 +61,12 @@ def test_a_repeated_micro_batch_counts_once(spark, tmp_path):
         assert (table.read().count() if table.exists() else 0) == batch
         table.append(pairs(spark, ("batch", batch)))
     assert_rows(table.read(), [("batch", 0), ("batch", 1), ("batch", 2)])
+    with pytest.raises(ValueError, match="checkpoint"):
+        table.begin_batch(0)
 
 
 def test_a_repeated_micro_batch_counts_once_across_a_rewrite(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "UPSERTS_PER_REWRITE", 1)
+    monkeypatch.setattr(tables, "MOST_SEPARATE_UPSERTS", 1)
     for batch in (0, 1, 2, 2, 3, 3):
         table = Table(spark, str(tmp_path), ["key"])
         table.begin_batch(batch)
