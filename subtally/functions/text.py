@@ -52,6 +52,14 @@ def if_shaped(text: Column | str, pattern: str) -> Column:
     return F.regexp_substr(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
+def or_drop_row(parsed: Column | str) -> Column:
+    """The value as a generator that drops the row where it is null.
+
+    A filter would be pushed below the projection that computes the value, and so parse every text twice.
+    """
+    return F.explode(F.array_compact(F.array(parsed)))
+
+
 def quote_field(text: Column | str, separator: str) -> Column:
     """A field of a delimited line: quoted, with inner quotes doubled, only where it has to be."""
     text = as_column(text)

@@ -10,6 +10,7 @@ The rows of hot groups are set aside and answered from small summaries:
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from subtally.operators.merge import join_null_safe
-from subtally.operators.skew import HotKeys, split_by_heat, task_count
+from subtally.operators.skew import HotKeys, split_hot_rows, task_count
 from subtally.workspace import materialize
 
 _TOP_BUCKETS = 256
@@ -30,11 +31,32 @@ class AnyBefore:
     condition: Column
 
     def within(self, frame: WindowSpec) -> Column:
+        """The answer for the rows of ``frame``."""
         return F.max(self.condition).over(frame).eqNullSafe(True)
 
 
+class Running(ABC):
+    """An aggregate of the earlier rows that can be put together from consecutive slices."""
+
+    @abstractmethod
+    def within(self, frame: WindowSpec) -> Column:
+        """The answer for the rows of ``frame``."""
+
+    @abstractmethod
+    def of_slice(self, order: Column) -> Column:
+        """The aggregate that sums up a whole slice."""
+
+    @abstractmethod
+    def across(self, per_slice: str, frame: WindowSpec) -> Column:
+        """The answer for the slices of ``frame``, from their summaries."""
+
+    @abstractmethod
+    def combine(self, within: Column, across: Column) -> Column:
+        """The answer for the earlier rows of the same slice and the earlier slices together."""
+
+
 @dataclass(frozen=True)
-class CountBefore:
+class CountBefore(Running):
     """The number of earlier rows that meet the condition."""
 
     condition: Column
@@ -53,7 +75,7 @@ class CountBefore:
 
 
 @dataclass(frozen=True)
-class LastBefore:
+class LastBefore(Running):
     """The last non-null value among the earlier rows."""
 
     value: Column
@@ -71,7 +93,7 @@ class LastBefore:
         return F.coalesce(within, across)
 
 
-Step = Mapping[str, AnyBefore | CountBefore | LastBefore]
+Step = Mapping[str, AnyBefore | Running]
 
 
 def look_back(
@@ -91,7 +113,7 @@ def look_back(
     # Naming the computed sort keys lets all steps share one sort.
     sort_keys = [key if isinstance(key, str) else f"_order_{at}" for at, key in enumerate(order)]
     computed = {name: key for name, key in zip(sort_keys, order) if not isinstance(key, str)}
-    ordinary, crowded = split_by_heat(rows, keys, distinct, hot)
+    ordinary, crowded = split_hot_rows(rows, keys, distinct, hot)
     ordinary, frame = ordinary.withColumns(computed), _earlier_rows(keys, sort_keys)
     for step in steps:
         ordinary = ordinary.withColumns({name: look.within(frame) for name, look in step.items()})
@@ -109,15 +131,15 @@ def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
 def _look_back_in_hot_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Sequence[Step]
 ) -> DataFrame:
-    if not all(isinstance(look, AnyBefore) for step in steps for look in step.values()):
+    if any(isinstance(look, Running) for step in steps for look in step.values()):
         rows = _cut_into_slices(rows, keys, order)
     # A serial number tells exact copies apart. Storing the rows fixes it, and the slices, for all later passes.
     rows, order = materialize(rows.withColumn("_serial", F.monotonically_increasing_id())), [*order, "_serial"]
     for step in steps:
-        running = {name: look for name, look in step.items() if not isinstance(look, AnyBefore)}
-        for name in (name for name in step if name not in running):
-            rows = _compare_with_first(rows, keys, order, name, step[name].condition)
-        if running:
+        for name, look in step.items():
+            if isinstance(look, AnyBefore):
+                rows = _compare_with_first(rows, keys, order, name, look.condition)
+        if running := {name: look for name, look in step.items() if isinstance(look, Running)}:
             rows = _carry_across_slices(rows, keys, order, running)
     return rows
 
@@ -141,7 +163,7 @@ def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 
 def _carry_across_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], looks: Mapping[str, CountBefore | LastBefore]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], looks: Mapping[str, Running]
 ) -> DataFrame:
     slice_keys, place = [*keys, "_slice"], F.struct(*order)
     summary = rows.groupBy(*slice_keys).agg(*(look.of_slice(place).alias(name) for name, look in looks.items()))

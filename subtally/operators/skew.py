@@ -76,7 +76,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys({key: math.ceil(load * _PIECES_PER_TASK) for key, load in loads.items() if load > 0.5})
 
 
-def split_by_heat(
+def split_hot_rows(
     rows: DataFrame, keys: Sequence[str], distinct: bool = False, hot: HotKeys | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys and, if there are any, those of hot keys; ``hot`` is measured unless given.
@@ -95,7 +95,7 @@ def split_by_heat(
 
 def distinct_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``rows.distinct()`` with each ordinary key in one task, so that aggregating by key shuffles little more."""
-    ordinary, crowded = split_by_heat(rows, keys, distinct=True)
+    ordinary, crowded = split_hot_rows(rows, keys, distinct=True)
     return ordinary if crowded is None else ordinary.unionByName(crowded)
 
 

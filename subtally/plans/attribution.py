@@ -59,7 +59,7 @@ class Attribution:
         return salted_join(rows, installs, _DEVICE, how, self._hot_devices, hot).withColumn("tracker", _tracker())
 
 
-def credits(attributed: DataFrame) -> Column:
+def times_credited(attributed: DataFrame) -> Column:
     """How many times an attributed row counts."""
     return F.col("credits") if "credits" in attributed.columns else F.lit(1)
 
@@ -102,7 +102,7 @@ def tracker_revenue(payments: DataFrame, attribution: Attribution, all_installs:
     """
     join = attribution.each_tracker if all_installs else attribution.first_install
     credited = join(_per_device(payments, "amount"), "inner").where("tracker_name IS NOT NULL")
-    times = credits(credited)
+    times = times_credited(credited)
     return credited.groupBy("tracker").agg(
         sum_credited("amount", times).alias("revenue"), F.sum(F.col("rows") * times).alias("payments")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from subtally.functions.dates import column_header, parse_day_first_date, week_start
 from subtally.functions.numbers import decimal_comma, parse_typed_number
+from subtally.functions.text import or_drop_row
 from subtally.operators.merge import last_per_key, upsert
 from subtally.operators.skew import salted_join
 from subtally.plans.kpis import KPI_RATES
@@ -45,9 +46,9 @@ def dated_columns(cells: DataFrame) -> DataFrame:
     """The column of each app and date, however its header is written; of two, the one further right."""
     return (
         cells_of_rows(cells, HEADER_ROW)
-        .groupBy("app_id", parse_day_first_date("cell_text").alias("date"))
+        .withColumn("date", or_drop_row(parse_day_first_date("cell_text")))
+        .groupBy("app_id", "date")
         .agg(F.max("col_no").alias("col_no"))
-        .where("date IS NOT NULL")
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from subtally.functions.dates import week_start
 from subtally.functions.numbers import decimal_comma, parse_typed_number, percent, sum_counts
+from subtally.functions.text import or_drop_row
 from subtally.operators.merge import last_per_key
 from subtally.plans.dashboard import STORE_CONVERSION_ROW, cells_of_rows, dated_columns
 from subtally.sources.exports import ARRIVAL_ORDER, ORIGIN, STORE_PAGE
@@ -19,7 +20,8 @@ _DAY = ["app_id", "date"]
 
 
 def _latest_days(records: DataFrame, *measures: str) -> DataFrame:
-    return last_per_key(records.dropna(subset=_DAY).select(*_DAY, *ARRIVAL_ORDER, *measures), _DAY, ARRIVAL_ORDER)
+    dated = records.where("app_id IS NOT NULL").withColumn("date", or_drop_row("date"))
+    return last_per_key(dated.select(*_DAY, *ARRIVAL_ORDER, *measures), _DAY, ARRIVAL_ORDER)
 
 
 def peer_benchmark(records: DataFrame) -> DataFrame:
@@ -43,7 +45,7 @@ def reconcile_conversion(records: DataFrame, cells: DataFrame, tolerance: Decima
     ``action`` is ``date_missing`` without a column, ``current`` if the cell is within ``tolerance``, and
     otherwise ``updated``. The comparison is in decimals, so a gap of exactly the tolerance is current.
     """
-    days = _latest_days(records.where("conversion IS NOT NULL"), "conversion")
+    days = _latest_days(records.withColumn("conversion", or_drop_row("conversion")), "conversion")
     shown = cells_of_rows(cells, STORE_CONVERSION_ROW).selectExpr("app_id", "col_no", "cell_text AS old_text")
     columns = dated_columns(cells).join(shown, ["app_id", "col_no"], "left")
     conversion = F.col("conversion")

@@ -11,7 +11,7 @@ from subtally.functions.payments import is_successful, payment_label
 from subtally.operators.merge import first_per_key, join_null_safe
 from subtally.operators.totals import side_by_side
 from subtally.periods import Grain
-from subtally.plans.attribution import Attribution, credits, sum_credited
+from subtally.plans.attribution import Attribution, sum_credited, times_credited
 from subtally.plans.lifecycle import CONVERSION, PROMO, RENEWAL, deals, label_payments
 
 TRACKER_PERIOD = ("period_start", "tracker")
@@ -19,7 +19,7 @@ TRACKER_PERIOD = ("period_start", "tracker")
 
 def tracker_totals(attributed: DataFrame, grain: Grain, *also_by: str) -> DataFrame:
     """Gross ``revenue``, ``payments`` and distinct ``payers`` per period and tracker; undated rows drop."""
-    times = credits(attributed)
+    times = times_credited(attributed)
     return (
         attributed.dropna(subset=["paid_at", "tracker"])
         .groupBy(grain.start("paid_at"), "tracker", *also_by)
