@@ -12,14 +12,18 @@ from subtally.queries.dashboards import CELL_NUMBERS_SQL, DATED_COLUMNS_SQL
 from subtally.queries.sql_parts import MONTH, SPACE, attributed, labelled, money
 from subtally.sources import exports
 from subtally.sources.exports import FLAT_PAYMENTS, INSTALL_LOG, SECTIONED_PAYMENTS, STORE_PAGE, Layout
-from subtally.sources.tables import read_table, read_tables
+from subtally.sources.tables import read_for_parsing, read_table
 from subtally.workspace import scratch_folder
 
 _LAST_FIRST = "ORDER BY exported_on DESC, file_name DESC, line_no DESC"
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_for_parsing(spark, data_dir, "export_lines")
+
+
 def _load(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
-    return load_exports(read_table(spark, data_dir, "export_lines"), layout, scratch_folder(spark)).drop("exported_on")
+    return load_exports(_lines(spark, data_dir), layout, scratch_folder(spark)).drop("exported_on")
 
 
 def _data_lines(kind: str, header_line: int, separator: str) -> str:
@@ -115,7 +119,7 @@ LOAD_STORE_EXPORTS_SQL = f"SELECT * EXCLUDE exported_on FROM {_STORE_DAYS}"
 
 def rejected_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data lines, of exports of every kind, that the loaders set aside, each with its reason."""
-    rejected = exports.rejected_lines(read_table(spark, data_dir, "export_lines"), *exports.LAYOUTS.values())
+    rejected = exports.rejected_lines(_lines(spark, data_dir), *exports.LAYOUTS.values())
     return rejected.where(rejected["reason"] != exports.UNEXPECTED_HEADER)
 
 
@@ -130,7 +134,7 @@ REJECTED_EXPORT_LINES_SQL = f"""
 
 def export_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sectioned export against the control totals in its own preamble."""
-    return check_control_totals(read_table(spark, data_dir, "export_lines"), scratch_folder(spark))
+    return check_control_totals(_lines(spark, data_dir), scratch_folder(spark))
 
 
 def _declared(line_no: int, key: str) -> str:
@@ -155,7 +159,7 @@ EXPORT_CONTROL_TOTALS_SQL = f"""
 def merge_overlapping_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per payment from all payment exports, so that later statuses and refunds win."""
     archive = PaymentArchive(spark, scratch_folder(spark))
-    archive.merge(read_table(spark, data_dir, "export_lines"))
+    archive.merge(_lines(spark, data_dir))
     return archive.payments.read().select(*SECTIONED_PAYMENTS.fields, "file_name", "versions")
 
 
@@ -168,7 +172,7 @@ MERGE_OVERLAPPING_EXPORTS_SQL = f"""
 
 def export_files_to_conversion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From sectioned exports and install logs to conversion and renewal revenue by month and tracker."""
-    lines, output = read_table(spark, data_dir, "export_lines"), scratch_folder(spark)
+    lines, output = _lines(spark, data_dir), scratch_folder(spark)
     return reports.monthly_tracker_deals(PaymentInputs.from_export_lines(lines, output, [SECTIONED_PAYMENTS]), output)
 
 
@@ -183,7 +187,7 @@ EXPORT_FILES_TO_CONVERSION_REPORT_SQL = f"""
 
 def export_files_to_tracker_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """From flat exports and install logs to revenue per tracker, counting every line and every install."""
-    lines, output = read_table(spark, data_dir, "export_lines"), scratch_folder(spark)
+    lines, output = _lines(spark, data_dir), scratch_folder(spark)
     inputs = PaymentInputs.from_export_lines(lines, output, [FLAT_PAYMENTS], latest_only=False)
     return reports.tracker_revenue(inputs, output, all_installs=True)
 
@@ -195,7 +199,7 @@ EXPORT_FILES_TO_TRACKER_REVENUE_SQL = f"""
 
 def store_peer_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app's weekly store-page conversion, and how often it fell outside its peers' quartiles."""
-    return store.peer_benchmark(STORE_PAGE.records(read_table(spark, data_dir, "export_lines"), "app_id"))
+    return store.peer_benchmark(STORE_PAGE.records(_lines(spark, data_dir), "app_id"))
 
 
 def _latest_store_days(condition: str = "true") -> str:
@@ -217,7 +221,7 @@ STORE_PEER_BENCHMARK_SQL = f"""
 
 def store_conversion_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the dashboards' store-page conversions from the exports, and return what was done each day."""
-    lines, cells = read_tables(spark, data_dir, "export_lines", "grid_cells")
+    lines, cells = _lines(spark, data_dir), read_table(spark, data_dir, "grid_cells")
     output = scratch_folder(spark)
     return dashboards.sync_store_conversion(lines, dashboards.grid_table(spark, f"{output}/grid", cells), output)
 

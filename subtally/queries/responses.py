@@ -10,7 +10,7 @@ from subtally.jobs import acquisition, dashboards
 from subtally.plans import kpis
 from subtally.queries.sql_parts import half_even, organic_publisher, organic_source
 from subtally.sources import responses as stored
-from subtally.sources.tables import read_table, read_tables
+from subtally.sources.tables import read_for_parsing, read_table, read_tables
 from subtally.workspace import scratch_folder
 
 _IS_USABLE = "http_status = 200 AND json_type(if(json_valid(body), body, 'null')) = 'OBJECT'"
@@ -38,7 +38,7 @@ def _exact(number: str) -> str:
 
 def flatten_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All usable responses as one long table, with a row per entry and metric."""
-    return acquisition.flatten_responses(read_table(spark, data_dir, "report_responses"), scratch_folder(spark))
+    return acquisition.flatten_responses(read_for_parsing(spark, data_dir, "report_responses"), scratch_folder(spark))
 
 
 FLATTEN_REPORT_ROWS_SQL = f"""
@@ -52,7 +52,7 @@ FLATTEN_REPORT_ROWS_SQL = f"""
 
 def flatten_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The named totals of every usable response, beside what its entries add up to."""
-    return stored.total_metrics(stored.usable(read_table(spark, data_dir, "report_responses"), *stored.METRICS))
+    return stored.total_metrics(stored.usable(read_for_parsing(spark, data_dir, "report_responses"), *stored.METRICS))
 
 
 FLATTEN_REPORT_TOTALS_SQL = f"""
@@ -98,7 +98,8 @@ COMPUTED_KPIS_SQL = f"""
 
 def daily_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute every stored day into the daily history and the dashboards, and return the history."""
-    responses, days, cells = read_tables(spark, data_dir, "report_responses", "daily_history", "grid_cells")
+    responses = read_for_parsing(spark, data_dir, "report_responses")
+    days, cells = read_tables(spark, data_dir, "daily_history", "grid_cells")
     output = scratch_folder(spark)
     history = acquisition.history_table(spark, "daily_history", f"{output}/history", days)
     grid = dashboards.grid_table(spark, f"{output}/grid", cells)

@@ -20,9 +20,6 @@ from subtally.sources.exports import FLAT_PAYMENTS, INSTALL_LOG, SECTIONED_PAYME
 from subtally.sources.tables import NEVER_TOO_OLD
 from subtally.workspace import Folder, literal_path, materialize
 
-# How the first line of each kind of export begins. A sectioned export opens with a free-form title.
-_FIRST_CAPTIONS = {FLAT_PAYMENTS.kind: "№", INSTALL_LOG.kind: "tracker_name", STORE_PAGE.kind: "date|дата"}
-
 
 def read_export_folder(
     spark: SparkSession,
@@ -120,8 +117,11 @@ def _app_of_file(given: int | None) -> Column:
 
 
 def _recognise_kind(opening: Column) -> Column:
-    kinds = (
-        F.when(opening.rlike(rf'(?iU)\A[\h"]*(?:{caption})[\h"]*[;,]'), kind)
-        for kind, caption in _FIRST_CAPTIONS.items()
+    """Go by the rough width of the first line, so that a file with changed captions still meets its header check."""
+    semicolons, commas = (F.regexp_count(opening, F.lit(separator)) for separator in ";,")
+    return (
+        F.when(semicolons >= len(FLAT_PAYMENTS.fields) // 2, FLAT_PAYMENTS.kind)
+        .when((semicolons > 0) | (commas == 0), SECTIONED_PAYMENTS.kind)
+        .when(commas >= len(STORE_PAGE.fields) // 2, STORE_PAGE.kind)
+        .otherwise(INSTALL_LOG.kind)
     )
-    return F.coalesce(*kinds, F.lit(SECTIONED_PAYMENTS.kind))

@@ -26,6 +26,7 @@ from subtally.streaming.runner import (
     append_to_folder,
     for_each_batch,
     for_new_rows,
+    pin_settings,
 )
 from subtally.vocabulary import UNKNOWN_TRACKER
 from subtally.workspace import materialize
@@ -117,6 +118,7 @@ def match_installs_to_payments(
     with nearby installs only. The payments of ``busy_devices`` are salted as well. Both settings shape the
     stored state and must stay the same when the job is resumed.
     """
+    pin_settings(payments.sparkSession, output, window_days=window_days, busy_devices=sorted(busy_devices))
     stretch = F.floor(F.unix_date(F.to_date("ts")) / window_days)
     pieces = F.when(F.col("device_id").isin(*busy_devices), _PIECES_OF_BUSY_DEVICE).otherwise(1)
     installs = (

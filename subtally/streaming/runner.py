@@ -7,6 +7,7 @@ job on the same folder resumes it.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -90,6 +91,15 @@ def _while_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def pin_settings(spark: SparkSession, output: str, **settings: object) -> None:
+    """Record the settings that shape a job's state at its first start, and refuse to resume it with others."""
+    record, wanted = Table(spark, f"{output}/settings"), json.dumps(settings, sort_keys=True)
+    if not record.exists():
+        record.replace(spark.sql("SELECT :wanted AS settings", {"wanted": wanted}))
+    elif (pinned := record.read().first().settings) != wanted:
+        raise ValueError(f"The job at {output} was started with {pinned} and cannot be resumed with {wanted}.")
+
+
 def for_each_batch(
     stream: DataFrame,
     apply: Callable[[DataFrame], object],

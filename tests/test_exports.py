@@ -72,6 +72,12 @@ def test_an_unexpected_header_is_reported_or_stops_a_strict_load(spark, tmp_path
     assert_rows(rejected.select("line_no", "reason"), [(11, "unexpected_header")])
 
 
+def test_a_log_with_swapped_columns_is_not_mistaken_for_another_kind(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"log.csv": ["profile_id,tracker_name", "007,ads"]})
+    with pytest.raises(jobs.UnexpectedHeaderError, match="log.csv"):
+        jobs.load_export_folder(spark, folder, exports.INSTALL_LOG, f"{tmp_path}/out", strict=True)
+
+
 def test_an_older_install_log_that_arrives_late_takes_first_place(spark, tmp_path):
     header, output = "tracker_name,profile_id", str(tmp_path / "out")
     folder = write_files(tmp_path / "in", {"a_2025-02-01.csv": [header, '"x, y",007', ",", "", "z,007", "a,b,c"]})

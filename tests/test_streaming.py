@@ -122,6 +122,8 @@ def test_installs_and_payments_match_whichever_comes_first(spark, samples, tmp_p
         streams = [stream_table(spark, f"{tmp_path}/{name}", name) for name in names]
         pairs = payments.match_installs_to_payments(*streams, f"{tmp_path}/out", SCHEDULE, busy_devices=busy).wait()
     assert_rows(pairs.read().select(*expected.columns), expected)
+    with pytest.raises(ValueError, match="cannot be resumed"):
+        payments.match_installs_to_payments(*streams, f"{tmp_path}/out", SCHEDULE)
 
 
 def test_unusable_responses_are_set_aside(spark, samples, tmp_path):
