@@ -82,6 +82,14 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", values: Sequence[str] =
     return rows.groupBy(key).agg(F.max(F.struct(*values)).alias("_values")).select(key, "_values.*")
 
 
+def join_findings(texts: DataFrame, findings: DataFrame, how: str, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Join narrow ``findings`` to the wide rows that they are about.
+
+    Findings grow with the corpus, so they are never broadcast. Hashing them per partition spares sorting the texts.
+    """
+    return texts.join(findings.hint("shuffle_hash"), list(keys), how)
+
+
 def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the sum of ``value`` over the earlier rows of each row's group; ``order`` must leave no ties.
 

@@ -18,7 +18,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtally.llm.frames import one_row_per_id, running_total, store, working_tables
+from subtally.llm.frames import join_findings, one_row_per_id, running_total, store, working_tables
 from subtally.llm.tokens import WORD_PATTERN
 from subtally.operators.skew import HotKeys, find_hot_keys, salted_join
 
@@ -63,7 +63,7 @@ def mix_sources(
 def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """Each row of ``docs`` as many times as the mix takes its document."""
     copies = mix.select(F.explode(F.array_repeat("doc_id", F.col("copies").cast("int"))).alias("doc_id"))
-    return docs.join(copies, "doc_id").select(docs["*"])
+    return join_findings(docs, copies, "inner").select(docs["*"])
 
 
 def _source_key(source: Column) -> Column:

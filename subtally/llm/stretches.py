@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subtally.llm.frames import map_batches
+from subtally.llm.frames import join_findings, map_batches
 from subtally.llm.tokens import Bytes, RollingHash, Words, list_values, owners
 
 STRETCH_SCHEMA = "doc_id long, offset long, size long, text binary"
@@ -73,7 +73,7 @@ def narrow(stretches: DataFrame, unit: Unit, lead: int, window: int) -> DataFram
         .groupBy("doc_id", "offset")
         .agg(F.collect_list("run").alias("lone_runs"))
     )
-    marked = stretches.join(lone, ["doc_id", "offset"], "left")
+    marked = join_findings(stretches, lone, "left", ["doc_id", "offset"])
     return map_batches(marked, _other_windows, STRETCH_SCHEMA, unit=unit, window=window)
 
 

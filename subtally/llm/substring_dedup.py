@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subtally.llm.frames import map_batches, one_row_per_id, store, working_tables
+from subtally.llm.frames import join_findings, map_batches, one_row_per_id, store, working_tables
 from subtally.llm.stretches import narrow
 from subtally.llm.tokens import (
     RollingHash,
@@ -50,7 +50,7 @@ def remove_repeated_words(docs: DataFrame, window: int = 20, first_length: int =
                 break
         repeats = keep(_later_copies(candidates, window))
     schema = "doc_id long, n_words long, n_removed long, kept_text string"
-    return map_batches(docs.join(repeats, "doc_id", "left"), _without_repeats, schema)
+    return map_batches(join_findings(docs, repeats, "left"), _without_repeats, schema)
 
 
 def doubling_lengths(first_length: int, window: int) -> list[int]:
