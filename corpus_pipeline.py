@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from subtally.llm.exact_dedup import find_exact_copies
-from subtally.llm.frames import one_row_per_id, working_tables
+from subtally.llm.frames import join_findings, one_row_per_id, working_tables
 from subtally.llm.jaccard_join import similar_groups
 from subtally.llm.mixing import mix_sources, repeat_documents
 from subtally.llm.quality_rules import keep_passing
@@ -26,13 +26,13 @@ def drop_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the largest id of equal texts. Rows without an id go, and of rows that share one, one stays."""
     docs = one_row_per_id(docs, values=VALUES)
-    return docs.join(find_exact_copies(docs, keep="largest").where("NOT kept"), "doc_id", "anti")
+    return join_findings(docs, find_exact_copies(docs, keep="largest").where("NOT kept"), "anti")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of similar texts; blank texts are in none. Ids are treated as above."""
     docs = one_row_per_id(docs, values=VALUES)
-    return docs.join(similar_groups(docs).where("doc_id != component_id"), "doc_id", "anti")
+    return join_findings(docs, similar_groups(docs).where("doc_id != component_id"), "anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
