@@ -1,15 +1,18 @@
 """Scoring documents from a few labels by co-training (Blum and Mitchell, 1998).
 
-Two logistic models see different views of a document. The content view holds what the text says: hashed counts of
-its byte pairs and words. The metadata view holds where the page is from and how it is built: source, language,
-size, layout and how well it compresses. In each exchange both score all unlabelled documents, and each hands its
-most confident ones to the other as further training rows. Each model is calibrated on labels that it was not
-fitted on, and in the end the two calibrated views are weighed into one probability.
+Two logistic models see different views of a document. The content view holds what the text says: its kinds of
+characters, hashed counts of its byte pairs and words, and how varied its wording is. The metadata view holds where
+the page is from and how it is built: source, language, size, layout and how well it compresses.
+
+In each exchange both score all unlabelled documents, and each hands its most confident ones to the other as further
+training rows. Each model is calibrated on labels that it was not fitted on, and in the end the two calibrated views
+are weighed into one probability.
 """
 
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -21,10 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subtally.llm.frames import map_batches, one_row_per_id, store, working_tables
-from subtally.llm.tokens import Bytes, Words, list_values, sum_per_text, text_column
+from subtally.llm.tokens import Bytes, RollingHash, Words, list_values, sum_per_text, text_column, window_starts
 
 _PAIR_BINS, _WORD_BINS, _CATEGORY_BINS, _LAYOUT_MEASURES = 256, 64, 64, 6
-VIEW_WIDTHS = {"content": _PAIR_BINS + _WORD_BINS, "metadata": _CATEGORY_BINS + 2 * _LAYOUT_MEASURES}
+# The kinds of ASCII characters that are counted apart from small letters and from all other scripts.
+_CHARACTER_KINDS = (string.ascii_uppercase, string.digits, string.whitespace, ".,;:'", "!?", "#*$%&|<>=+_~^@")
+VIEW_WIDTHS = {
+    "content": _PAIR_BINS + _WORD_BINS + len(_CHARACTER_KINDS) + 2,
+    "metadata": _CATEGORY_BINS + 2 * _LAYOUT_MEASURES,
+}
 # One labelled row in so many is kept from the fit, to calibrate on.
 _CALIBRATION_STRIDE = 4
 
@@ -41,7 +49,7 @@ class CoTraining:
     exchanges: int = 3
     growth: int = 1_000
     confidence: float = 0.9
-    ridge: float = 0.1
+    ridge: float = 0.01
     seed: int = 0
 
 
@@ -228,14 +236,28 @@ def _histograms(bins: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray
     return np.array([np.bincount(part, minlength=width) for part in np.split(bins, offsets[1:-1])])
 
 
+def _shares(bins: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    return _histograms(bins, offsets, width) / np.maximum(np.diff(offsets), 1)[:, None]
+
+
 def _content_view(words: Words) -> np.ndarray:
-    """The square roots of the shares of a text's byte pairs, and of its words, that fall into each bin."""
-    data, bounds = words.bytes.data, words.bytes.offsets
+    """Shares of a text's characters, byte pairs and words. The many hashed ones are scaled down, as they are noisy."""
+    data, bounds, hashes = words.bytes.data, words.bytes.offsets, words.hashes()
     previous = np.append(np.uint8(0), data)
     previous[bounds] = 0
-    pairs = _histograms(previous[:-1] * np.uint8(167) + data, bounds, _PAIR_BINS)
-    terms = _histograms((words.hashes() % _WORD_BINS).astype(np.uint8), words.offsets, _WORD_BINS)
-    return np.hstack([np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)) for counts in (pairs, terms)])
+    pairs = _shares(previous[:-1] * np.uint8(167) + data, bounds, _PAIR_BINS)
+    terms = _shares((hashes % _WORD_BINS).astype(np.uint8), words.offsets, _WORD_BINS)
+    characters = _shares(data, bounds, 256)
+    kinds = [characters[:, list(kind.encode())].sum(axis=1) for kind in _CHARACTER_KINDS]
+    echoes = [_repeated_share(hashes, words.offsets, length) for length in (2, 4)]
+    return np.column_stack([np.sqrt(pairs) / 4, np.sqrt(terms) / 4, *np.sqrt(kinds), *echoes])
+
+
+def _repeated_share(hashes: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
+    """The share of each text's words at which a phrase of ``length`` words begins for a second or later time."""
+    starts = window_starts(offsets, length)
+    phrases = np.split(RollingHash(hashes).at(starts, length), np.searchsorted(starts, offsets[1:-1]))
+    return np.array([np.count_nonzero(np.diff(np.sort(own)) == 0) for own in phrases]) / np.maximum(np.diff(offsets), 1)
 
 
 def _metadata_view(words: Words, bins: np.ndarray, bin_offsets: np.ndarray) -> np.ndarray:
@@ -249,4 +271,4 @@ def _metadata_view(words: Words, bins: np.ndarray, bin_offsets: np.ndarray) -> n
     extents = np.log(np.column_stack([size, lines, size / lines])) / 4
     proportions = np.log(np.column_stack([size / count, short_words / count, stored / size]))
     layout = np.hstack([extents, proportions])
-    return np.hstack([_histograms(bins, bin_offsets, _CATEGORY_BINS) / 4, layout, layout**2])
+    return np.hstack([_histograms(bins, bin_offsets, _CATEGORY_BINS) / 16, layout, layout**2])
