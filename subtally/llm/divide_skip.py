@@ -75,5 +75,5 @@ class InvertedIndex:
                 popped += [heappop(heap) for _ in range(least - 1 - len(popped))]
                 target = heap[0][0]
             for _, place, end in popped:
-                if (place := bisect_left(members, target, place + 1, end)) < end:
+                if (place := bisect_left(members, target, place, end)) < end:
                     heappush(heap, (members[place], place, end))
