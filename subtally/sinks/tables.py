@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,10 +14,16 @@ from subtally.operators import merge
 from subtally.sinks.versions import Holds, Version, Versions
 from subtally.workspace import Folder, literal_path, write_parquet
 
-# Readers combine at most this many separate upserts.
-MOST_SEPARATE_UPSERTS = 8
-# The table is written in full again only once its upserts have reached this share of its size.
+# Readers combine at most this many separate appends or upserts.
+MOST_SEPARATE_WRITES = 8
+# The table is written in full again only once its later writes have reached this share of its size.
 REWRITE_SHARE = 0.25
+# Tables with a layout are stored in row groups of this many rows, which is the unit that a reader can skip.
+ROW_GROUP_ROWS = 50_000
+BUCKETS = 1 << 16
+
+_BUCKET = "_bucket"
+_WITHDRAWN = "_withdrawn/keys"
 
 
 class KeyedTable(Protocol):
@@ -35,15 +42,28 @@ class Table:
     A table with ``keys`` takes upserts and one without takes appends. Both write only the given rows, not the
     table. ``initial`` is what the table holds until it is first written, such as a history kept elsewhere so
     far.
+
+    Two layouts let readers skip most of a table. Files sorted by ``sort_by`` serve filters on those columns, and
+    rows gathered by a hash of ``bucket_by`` serve ``read(near=...)``. An upsert must not change a row's bucket.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), initial: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        initial: DataFrame | None = None,
+        bucket_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.keys = list(keys)
         self.versions = Versions(spark, path)
         self._initial = initial
+        self._bucket_by, self._sort_by = bucket_by, sort_by
         self._schema: StructType | None = None
         self._open_batch: int | None = None
+        self._pinned: list[Version] | None = None
 
     def begin_batch(self, batch: int) -> None:
         """Make the next write that of a stream's micro-batch.
@@ -55,72 +75,144 @@ class Table:
             raise ValueError(f"The table at {self.versions.path} is ahead of the stream; was its checkpoint lost?")
         self._open_batch = batch
 
+    def as_of_now(self) -> Table:
+        """The table for reading only, which goes on showing its present rows whatever is written later."""
+        frozen = copy.copy(self)
+        frozen._pinned = self._current()
+        return frozen
+
     def exists(self) -> bool:
         """Whether there is anything to read."""
         return self._initial is not None or bool(self._current())
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes don't affect the returned rows."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is now; later writes don't affect the returned rows.
+
+        With ``near``, only the buckets of those rows are read. They hold every row that agrees with one of them
+        in ``bucket_by``, and some others.
+        """
         current = self._current()
         if not current:
             if self._initial is None:
                 raise FileNotFoundError(f"No table has been written at {self.versions.path}.")
             return self._initial
-        full, *later = current
-        if all(version.kind is Holds.ADDED for version in later):
-            return self._scan(*current)
+        full, *later = self._scans(current, None if near is None else self._in_buckets_of(near))
+        if all(version.kind is Holds.ADDED for version in current[1:]):
+            return merge.stack([full, *later])
         if not self.keys:
             raise ValueError(f"The table at {self.versions.path} has upserts; open it with its keys.")
-        return merge.upsert(self._scan(full), self._newest_rows(later), self.keys)
+        return merge.upsert(full, self._combined(later), self.keys)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         return self._write(rows, Holds.FULL)
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add ``rows``, and return them as stored."""
+    def append(self, rows: DataFrame, withdraw: DataFrame | None = None) -> DataFrame:
+        """Add ``rows``, and return them as stored.
+
+        In the same step, the older rows that match a row of ``withdraw`` go. Its columns must always be the same.
+        """
         if self.keys or self._initial is not None:
             raise ValueError("A table with keys or initial rows takes upserts, not appends.")
-        return self._write(rows, Holds.ADDED if self._current() else Holds.FULL)
+        return self._write(rows, Holds.ADDED, withdraw) if self._current() else self.replace(rows)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert ``rows``, which must be unique by key, or put them in place of older ones; return them."""
+    def upsert(self, rows: DataFrame, withdraw: DataFrame | None = None) -> DataFrame:
+        """Insert ``rows``, which must be unique by key, or put them in place of older ones; return them.
+
+        ``withdraw`` is as for :meth:`append`.
+        """
         if not self.keys:
             raise ValueError("A table without keys takes appends, not upserts.")
-        current = self._current()
-        if len(current) > MOST_SEPARATE_UPSERTS:
-            self._combine_upserts(*current)
-        if current or self._initial is None:
-            return self._write(rows, Holds.CHANGES if current else Holds.FULL)
-        self.replace(merge.upsert(self._initial, rows, self.keys))
+        if self._current():
+            return self._write(rows, Holds.CHANGES, withdraw)
+        if self._initial is None:
+            return self.replace(rows)
+        self.replace(merge.upsert(_without(self._initial, withdraw), rows, self.keys))
         return rows
 
     def _current(self) -> list[Version]:
-        return self.versions.current(without_batch=self._open_batch)
-
-    def _newest_rows(self, upserts: Sequence[Version]) -> DataFrame:
-        rows = merge.stack(self._scan(version).withColumn("_version", F.lit(version.number)) for version in upserts)
-        return (merge.last_per_key(rows, self.keys, ["_version"]) if len(upserts) > 1 else rows).drop("_version")
-
-    def _combine_upserts(self, full: Version, *upserts: Version) -> None:
-        """Merge the upserts with each other or, once they are worth it, into the table."""
-        changed = sum(Folder(self.spark, version.path).size() for version in upserts)
-        rewrite = changed >= REWRITE_SHARE * Folder(self.spark, full.path).size()
-        with self.versions.publishing(Holds.FULL if rewrite else Holds.MERGED) as folder:
-            write_parquet(self.read() if rewrite else self._newest_rows(upserts), folder)
-
-    def _write(self, rows: DataFrame, kind: Holds) -> DataFrame:
-        with self.versions.publishing(kind, self._open_batch) as folder:
-            stored = write_parquet(rows, folder, self.spark)
+        return self.versions.current(without_batch=self._open_batch) if self._pinned is None else self._pinned
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._bucket_by), F.lit(BUCKETS)).cast("int")
+
+    def _in_buckets_of(self, rows: DataFrame) -> Column | None:
+        """A filter that reaches the scan; it lists at most ``BUCKETS`` numbers."""
+        if _BUCKET not in self._stored_schema().names:
+            return None
+        buckets = [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
+        return F.expr(f"{_BUCKET} IN ({', '.join(map(str, buckets))})") if buckets else F.lit(False)
+
+    def _stored_schema(self) -> StructType:
+        if self._schema is None:
+            self._schema = self.spark.read.parquet(literal_path(self._current()[0].path)).schema
+        return self._schema
+
+    def _scans(self, versions: Sequence[Version], wanted: Column | None = None) -> list[DataFrame]:
+        """The rows of each version, less those that a later one has withdrawn."""
+        withdrawn, scans = list(map(self._withdrawn_by, versions)), []
+        for later, version in enumerate(versions, 1):
+            rows = self.spark.read.schema(self._stored_schema()).parquet(literal_path(version.path))
+            scans.append(_without(rows if wanted is None else rows.where(wanted), *withdrawn[later:]).drop(_BUCKET))
+        return scans
+
+    def _withdrawn_by(self, version: Version) -> DataFrame | None:
+        if not Folder(self.spark, version.path).holds(_WITHDRAWN):
+            return None
+        return self.spark.read.parquet(literal_path(f"{version.path}/{_WITHDRAWN}"))
+
+    def _combined(self, writes: Sequence[DataFrame]) -> DataFrame:
+        """Successive appends or upserts as one."""
+        if not self.keys or len(writes) == 1:
+            return merge.stack(writes)
+        numbered = merge.stack(rows.withColumn("_write", F.lit(number)) for number, rows in enumerate(writes))
+        return merge.last_per_key(numbered, self.keys, ["_write"]).drop("_write")
+
+    def _compact(self, versions: Sequence[Version]) -> None:
+        """Merge the newest writes with the earlier ones of like size or, once they are worth it, into the table."""
+        sizes = [Folder(self.spark, version.path).size() for version in versions]
+        if sum(sizes[1:]) >= REWRITE_SHARE * sizes[0]:
+            self._publish(self.read(), Holds.FULL)
+            return
+        first = len(versions) - 2
+        while first > 1 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        rows, withdrawn = self._combined(self._scans(versions[first:])), map(self._withdrawn_by, versions[first:])
+        self._publish(rows, Holds.MERGED if self.keys else Holds.ADDED, *withdrawn, after=versions[first - 1].number)
+
+    def _write(self, rows: DataFrame, kind: Holds, withdraw: DataFrame | None = None) -> DataFrame:
+        if kind is not Holds.FULL:
+            if _BUCKET in self._stored_schema().names and not self._bucket_by:
+                raise ValueError(f"The table at {self.versions.path} has buckets; open it with their columns.")
+            if len(current := self._current()) > max(MOST_SEPARATE_WRITES, 2):
+                self._compact(current)
+        stored = self._publish(rows, kind, withdraw, batch=self._open_batch)
         self._open_batch = None
+        return stored
+
+    def _laid_out(self, rows: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+        """The rows in the table's layout, and the options for their writer."""
+        order, options = list(self._sort_by), {"parquet.block.row.count.limit": ROW_GROUP_ROWS}
+        if self._bucket_by:
+            rows, order = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET), [_BUCKET, *order]
+            # A list of buckets skips a row group by its dictionary or, if it has none, by this Bloom filter.
+            options[f"parquet.bloom.filter.expected.ndv#{_BUCKET}"] = ROW_GROUP_ROWS
+        return (rows.sortWithinPartitions(*order), options) if order else (rows, {})
+
+    def _publish(self, rows: DataFrame, kind: Holds, *withdraw: DataFrame | None, **notes: int | None) -> DataFrame:
+        rows, options = self._laid_out(rows)
+        with self.versions.publishing(kind, **notes) as folder:
+            stored = write_parquet(rows, folder, self.spark, **options)
+            if keys := [keys for keys in withdraw if keys is not None]:
+                merge.stack(keys).write.parquet(f"{folder}/{_WITHDRAWN}")
         if kind is Holds.FULL:
             self._schema = rows.schema
-        return stored
+        return stored.drop(_BUCKET)
 
-    def _scan(self, *versions: Version) -> DataFrame:
-        if self._schema is None:
-            self._schema = self.spark.read.parquet(literal_path(self._current()[0].path)).schema
-        return self.spark.read.schema(self._schema).parquet(*(literal_path(version.path) for version in versions))
+
+def _without(rows: DataFrame, *withdrawn: DataFrame | None) -> DataFrame:
+    keys = [keys for keys in withdrawn if keys is not None]
+    return rows.join(merge.stack(keys), keys[0].columns, "anti").select(*rows.columns) if keys else rows
 
 
 def publish_table(rows: DataFrame, path: str) -> DataFrame:

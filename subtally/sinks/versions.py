@@ -19,7 +19,7 @@ from subtally.workspace import Folder
 
 
 class Holds(StrEnum):
-    """What a version holds: everything, appended rows, upserted rows, or all upserts since the full version."""
+    """What a version holds: everything, appended rows, upserted rows, or several earlier upserts merged."""
 
     FULL = "full"
     ADDED = "added"
@@ -27,18 +27,19 @@ class Holds(StrEnum):
     MERGED = "merged"
 
 
-_NAME = re.compile(rf"/([0-9]+)-({'|'.join(Holds)})(?:-batch([0-9]+))?\Z")
+_NAME = re.compile(rf"/([0-9]+)-({'|'.join(Holds)})(?:-batch([0-9]+))?(?:-after([0-9]+))?\Z")
 _MARKER = "_PUBLISHED"
 
 
 @dataclass(frozen=True, order=True)
 class Version:
-    """One write, perhaps by a stream's micro-batch."""
+    """One write, perhaps by a stream's micro-batch. With ``after``, it stands for all versions since that number."""
 
     number: int
     path: str
     kind: Holds
     batch: int | None
+    after: int | None
 
 
 class Versions:
@@ -50,18 +51,21 @@ class Versions:
         self._folder = Folder(spark, self.path)
 
     def current(self, without_batch: int | None = None) -> list[Version]:
-        """The versions that make up the output, the full one first. Of a repeated micro-batch, the last try counts."""
-        complete = _parse([path.removesuffix(f"/{_MARKER}") for path in self._folder.glob(f"*/{_MARKER}")])
-        last_try = {version.batch: version for version in complete if version.batch != without_batch}
+        """The versions that make up the output, the full one first. Of a repeated micro-batch, the last try counts.
+
+        Going back from the newest, superseded versions are passed over by their names and never opened.
+        """
         current: list[Version] = []
-        for version in complete:
-            if version.batch is not None and last_try.get(version.batch) != version:
+        settled_batches = {without_batch}
+        for version in reversed(self._started()):
+            retried = version.batch is not None and version.batch in settled_batches
+            if retried or (current and _stands_for(current[0], version)):
                 continue
-            if version.kind is Holds.FULL:
-                current = []
-            elif version.kind is Holds.MERGED:
-                current = current[:1]
-            current.append(version)
+            if Folder(self._spark, version.path).holds(_MARKER):
+                current.insert(0, version)
+                settled_batches.add(version.batch)
+                if version.kind is Holds.FULL:
+                    break
         return current
 
     def latest(self) -> str:
@@ -80,17 +84,23 @@ class Versions:
         return [version.path for version in self._started() if version < current[-1] and version not in needed]
 
     @contextmanager
-    def publishing(self, kind: Holds = Holds.FULL, batch: int | None = None) -> Iterator[str]:
+    def publishing(self, kind: Holds = Holds.FULL, batch: int | None = None, after: int | None = None) -> Iterator[str]:
         """Give the folder for the next version, and mark it complete unless filling it fails."""
         number = max((version.number for version in self._started()), default=0) + 1
-        folder = f"{self.path}/{number:06d}-{kind}" + ("" if batch is None else f"-batch{batch}")
+        notes = "".join(f"-{name}{value}" for name, value in (("batch", batch), ("after", after)) if value is not None)
+        folder = f"{self.path}/{number:06d}-{kind}{notes}"
         yield folder
         Folder(self._spark, folder).create_marker(_MARKER)
 
     def _started(self) -> list[Version]:
-        return _parse(self._folder.glob("*"))
+        names = filter(None, map(_NAME.search, self._folder.glob("*")))
+        return sorted(
+            Version(int(name[1]), name.string, Holds(name[2]), name[3] and int(name[3]), name[4] and int(name[4]))
+            for name in names
+        )
 
 
-def _parse(paths: list[str]) -> list[Version]:
-    names = filter(None, map(_NAME.search, paths))
-    return sorted(Version(int(name[1]), name.string, Holds(name[2]), name[3] and int(name[3])) for name in names)
+def _stands_for(newer: Version, older: Version) -> bool:
+    if newer.after is not None:
+        return older.number > newer.after
+    return newer.kind is Holds.MERGED and older.kind is not Holds.FULL

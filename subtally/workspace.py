@@ -40,6 +40,10 @@ class Folder:
         found = self._files.globStatus(self._path_type(literal_path(self._path.toString()), pattern))
         return [status.getPath().toString() for status in found or ()]
 
+    def holds(self, name: str) -> bool:
+        """Whether there is a file or folder of this name below the folder."""
+        return self._files.exists(self._path_type(self._path, name))
+
     def size(self) -> int:
         """The bytes of all files below the folder."""
         return self._files.getContentSummary(self._path).getLength()
@@ -52,8 +56,8 @@ class Folder:
 class _ScratchFolder(Folder):
     """A folder that this application made under a fresh name, and so may remove; at its end, it does."""
 
-    def __init__(self, spark: SparkSession):
-        self.path = f"{shared_folder(spark)}/subtally-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/subtally-{uuid.uuid4().hex}"
         super().__init__(spark, self.path)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
@@ -74,13 +78,13 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="subtally-"))
+    context.setCheckpointDir(_ScratchFolder(spark, tempfile.gettempdir()).path)
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder in shared storage that lasts as long as the application or :func:`scratch_scope`."""
-    folder = _ScratchFolder(spark)
+    folder = _ScratchFolder(spark, shared_folder(spark))
     _made_in_scope.get([]).append(folder)
     return folder.path
 
@@ -107,7 +111,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return write_parquet(rows, f"{scratch_folder(rows.sparkSession)}/rows", spark)
 
 
-def write_parquet(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, spark: SparkSession | None = None, **options: object) -> DataFrame:
     """Write ``rows`` to the new folder ``path``, and return them as read from there."""
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return (spark or rows.sparkSession).read.schema(rows.schema).parquet(literal_path(path))

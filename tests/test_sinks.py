@@ -25,7 +25,7 @@ def pairs(spark, *rows):
     ids=["large upserts", "small upserts"],
 )
 def test_upserts_start_from_the_initial_rows_and_are_combined(spark, tmp_path, monkeypatch, share, kinds, superseded):
-    monkeypatch.setattr(tables, "MOST_SEPARATE_UPSERTS", 2)
+    monkeypatch.setattr(tables, "MOST_SEPARATE_WRITES", 2)
     monkeypatch.setattr(tables, "REWRITE_SHARE", share)
     table = Table(spark, str(tmp_path), ["key"], initial=pairs(spark, ("old", 0), (None, 0)))
     expected = {"old": 0}
@@ -37,6 +37,20 @@ def test_upserts_start_from_the_initial_rows_and_are_combined(spark, tmp_path, m
     assert [int(Path(path).name.partition("-")[0]) for path in table.versions.superseded()] == superseded
 
 
+@pytest.mark.parametrize("keys", [(), ("key", "value")], ids=["appends", "upserts"])
+def test_small_writes_are_compacted_with_what_they_withdraw(spark, tmp_path, monkeypatch, keys):
+    monkeypatch.setattr(tables, "MOST_SEPARATE_WRITES", 3)
+    monkeypatch.setattr(tables, "REWRITE_SHARE", 10_000)
+    table, expected = Table(spark, str(tmp_path), keys), []
+    for step, (key, count, withdrawn) in enumerate([("a", 2, ""), ("b", 9000, ""), *zip("cdaef", [1] * 5, "a dx ")]):
+        rows = [(key, 10_000 * step + number) for number in range(count)]
+        (table.upsert if keys else table.append)(pairs(spark, *rows), pairs(spark, (withdrawn, 0)).select("key"))
+        expected = [row for row in expected if row[0] != withdrawn] + rows
+    assert_rows(Table(spark, str(tmp_path), keys).read(), expected)
+    # The large second write is left alone while the small ones after it are merged.
+    assert [version.number for version in table.versions.current()] == [1, 2, 9, 10]
+
+
 def test_an_upserted_table_cannot_be_read_without_its_keys(spark, tmp_path):
     for value in (1, 2):
         Table(spark, str(tmp_path), ["key"]).upsert(pairs(spark, ("a", value)))
@@ -66,7 +80,7 @@ def test_a_repeated_micro_batch_counts_once(spark, tmp_path):
 
 
 def test_a_repeated_micro_batch_counts_once_across_a_rewrite(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MOST_SEPARATE_UPSERTS", 1)
+    monkeypatch.setattr(tables, "MOST_SEPARATE_WRITES", 1)
     for batch in (0, 1, 2, 2, 3, 3):
         table = Table(spark, str(tmp_path), ["key"])
         table.begin_batch(batch)
