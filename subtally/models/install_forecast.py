@@ -3,6 +3,9 @@
 Counts of a small channel are mostly noise, so its trend and factors are pulled towards those of all channels
 together, the more so the fewer installs it has. All of it is aggregation, whatever the number of channels, and
 the windows run over a channel's weekdays.
+
+Every day since a channel's first install counts, the recent ones most. So a stray old event, with the long run of
+empty days that it puts before the real history, hardly moves the forecast.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ from subtally.workspace import materialize
 # How far a channel is believed to stray from the others: 5% in a weekday factor, 0.2% in growth per day.
 _WEEKDAY_PRIOR = 1 / 0.05**2
 _GROWTH_PRIOR = 1 / 0.002**2
+# A day's weight falls along a bell curve with its age, to about a third at this many days.
+_MEMORY_DAYS = 45
 
 
 def forecast_installs(ad_events: DataFrame, first_day: date, output: str, days: int = 14) -> DataFrame:
@@ -29,7 +34,8 @@ def forecast_installs(ad_events: DataFrame, first_day: date, output: str, days:
     Only earlier installs are learned from. The error is compared with that of repeating the last known week.
     """
     series = materialize(daily_series(ad_events, first_day, days))
-    past, future = series.where("day < 0"), series.where("day >= 0")
+    past = series.where("day < 0").withColumn("weight", F.exp(-((F.col("day") / _MEMORY_DAYS) ** 2)))
+    future = series.where("day >= 0")
     factors = _weekday_factors(past)
     forecast = (
         future.join(_trends(past), "channel")
@@ -73,7 +79,11 @@ def _weekday_factors(past: DataFrame) -> DataFrame:
     channel = Window.partitionBy("channel")
     weekdays = (
         past.groupBy("channel", "weekday")
-        .agg(F.sum("actual").alias("seen"), F.count("*").alias("days"), F.max_by("actual", "day").alias("last_week"))
+        .agg(
+            F.expr("sum(weight * actual) AS seen"),
+            F.sum("weight").alias("days"),
+            F.max_by("actual", "day").alias("last_week"),
+        )
         .withColumn("expected", F.col("days") * F.sum("seen").over(channel) / F.sum("days").over(channel))
     )
     pooled = weekdays.groupBy("weekday").agg(F.expr("(sum(seen) + 1) / (sum(expected) + 1) AS pooled"))
@@ -85,11 +95,13 @@ def _weekday_factors(past: DataFrame) -> DataFrame:
 
 def _trends(past: DataFrame) -> DataFrame:
     """Each channel's mean ``level`` on its ``middle`` day, and its ``growth`` per day as a share of that."""
-    fits = past.groupBy("channel").agg(
-        F.avg("actual").alias("level"),
-        F.avg("day").alias("middle"),
-        F.regr_sxy("actual", "day").alias("rise"),
-        (F.avg("actual") * F.regr_sxx("actual", "day")).alias("evidence"),
+    terms = {"level": "actual", "middle": "day", "product": "actual * day", "square": "pow(day, 2)"}
+    means = past.groupBy("channel").agg(
+        F.sum("weight").alias("days"),
+        *(F.expr(f"sum(weight * {term}) / sum(weight) AS {name}") for name, term in terms.items()),
+    )
+    fits = means.selectExpr(
+        "*", "days * (product - level * middle) AS rise", "days * level * (square - middle * middle) AS evidence"
     )
     pooled = fits.agg(F.sum("rise") / (F.sum("evidence") + _GROWTH_PRIOR)).scalar()
     growth = (F.col("rise") + pooled * _GROWTH_PRIOR) / (F.col("evidence") + _GROWTH_PRIOR)

@@ -5,28 +5,21 @@ of the walks that pass through it, so with ``N`` the chain's expected numbers of
 
     loss(s) = N[start, s] / N[s, s] * (probability of success from s)
 
-and one matrix ``N`` answers the question for every source.
+so the diagonal of ``N`` and its column for the goal answer the question for every source.
 """
 
 from __future__ import annotations
 
-import json
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subtally.functions.traffic import reached_goal
-from subtally.operators.ordered import AnyBefore, LastBefore, look_back
-from subtally.operators.skew import find_hot_keys, salted_join
+from subtally.operators.chains import TILE_STATES, expected_visits
+from subtally.operators.ordered import AnyBefore, LastBefore, look_back, number_rows
+from subtally.operators.skew import salted_join
 from subtally.operators.totals import with_grand_total
 from subtally.workspace import materialize
 
-# Up to this many sources the chain is solved as one small matrix; beyond, by joins.
-MOST_SOURCES_IN_MEMORY = 1000
-# Walks that are less likely than this altogether no longer change a double.
-_NEGLIGIBLE = 1e-15
-
 
 def path_steps(visits: DataFrame, goal: str) -> DataFrame:
     """How many ``steps`` lead from a ``previous`` source, null at the start, to a ``source``, and reach the goal.
@@ -46,62 +39,26 @@ def path_steps(visits: DataFrame, goal: str) -> DataFrame:
     )
 
 
-def removal_effects(visits: DataFrame, goal: str = "vod", most_in_memory: int = MOST_SOURCES_IN_MEMORY) -> DataFrame:
+def removal_effects(visits: DataFrame, goal: str = "vod", tile: int = TILE_STATES) -> DataFrame:
     """Per source: its visits on paths, the part of the conversion lost without it, and its share of all losses."""
     steps = materialize(path_steps(visits, goal))
-    sources = steps.groupBy("source").agg(F.sum("steps").alias("touches"), F.sum("successes").alias("successes"))
-    moves = steps.where("previous IS NOT NULL")
-    solve = _solve_in_memory if sources.count() <= most_in_memory else _solve_by_joins
+    totals = steps.groupBy("source").agg(F.sum("steps").alias("touches"), F.sum("successes").alias("successes"))
+    # Sources are the states from 1 on, and the goal is state 0.
+    sources = materialize(number_rows(totals.withColumn("chain", F.lit(goal)), ["chain"], ["source"], "state"))
+    solved = sources.join(expected_visits(_moves(steps, sources), sources.count() + 1, tile), "state")
     # In a chain counted from whole paths, N[start, s] is touches / paths and the conversion successes / paths.
-    effects = with_grand_total(solve(sources, moves), "successes").selectExpr(
-        "source", "touches", "coalesce(try_divide(touches / returns * success, total), 0) AS removal_effect"
+    effects = with_grand_total(materialize(solved), "successes").selectExpr(
+        "source", "touches", "coalesce(try_divide(touches / returns * arrivals, total), 0) AS removal_effect"
     )
     return with_grand_total(effects, "removal_effect").selectExpr(
         *effects.columns, "coalesce(try_divide(removal_effect, total), 0) AS share"
     )
 
 
-def _solve_in_memory(sources: DataFrame, moves: DataFrame) -> DataFrame:
-    """Add ``returns``, which is ``N[s, s]``, and the probability of ``success``, by inverting the matrix."""
-    states = sources.collect()
-    index = {state.source: place for place, state in enumerate(states)}
-    touches = np.array([state.touches for state in states], dtype=float)
-    counts = np.zeros((len(states), len(states)))
-    for move in moves.collect():
-        counts[index[move.previous], index[move.source]] = move.steps
-    expected = np.linalg.inv(np.eye(len(states)) - counts / touches[:, None])
-    success = expected @ (np.array([state.successes for state in states]) / touches)
-    solved = {name: {"returns": expected[at, at], "success": success[at]} for name, at in index.items()}
-    lookup = F.from_json(F.lit(json.dumps(solved)), "map<string, struct<returns double, success double>>")
-    return sources.withColumns({name: lookup[F.col("source")][name] for name in ("returns", "success")})
-
-
-def _solve_by_joins(sources: DataFrame, moves: DataFrame) -> DataFrame:
-    """The same from ``N = (I + Q)(I + Q^2)(I + Q^4)...``, in which each pass doubles the length of the walks."""
-    leaving = salted_join(moves, sources.selectExpr("source AS previous", "touches"), ["previous"])
-    power = materialize(leaving.selectExpr("previous AS origin", "source", "steps / touches AS weight"))
-    expected = sources.selectExpr("source AS origin", "source", "1D AS weight")
-    while (power.agg(F.sum("weight")).first()[0] or 0) > _NEGLIGIBLE:
-        expected = materialize(_total(expected.unionByName(_walks(expected, power))))
-        power = materialize(_total(_walks(power, power)))
-    solved = (
-        salted_join(expected, sources, ["source"])
-        .groupBy("origin")
-        .agg(
-            F.expr("sum(if(origin = source, weight, 0)) AS returns"),
-            F.expr("sum(weight * successes / touches) AS success"),
-        )
-    )
-    return materialize(sources.join(solved.withColumnRenamed("origin", "source"), "source"))
-
-
-def _walks(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The terms of the product of two sparse matrices."""
-    onward = second.selectExpr("origin AS via", "source", "weight AS onward")
-    hot = find_hot_keys(onward, ["via"])
-    joined = salted_join(first.withColumnRenamed("source", "via"), onward, ["via"], hot_right=hot)
-    return joined.selectExpr("origin", "source", "weight * onward AS weight")
-
-
-def _total(terms: DataFrame) -> DataFrame:
-    return terms.groupBy("origin", "source").agg(F.sum("weight").alias("weight"))
+def _moves(steps: DataFrame, sources: DataFrame) -> DataFrame:
+    """The ``chance`` of each step from an ``origin`` state to a ``target``."""
+    origins = sources.selectExpr("source AS previous", "state AS origin", "touches")
+    leaving = salted_join(steps.where("previous IS NOT NULL"), origins, ["previous"])
+    between = salted_join(leaving, sources.selectExpr("source", "state AS target"), ["source"])
+    to_goal = sources.selectExpr("state AS origin", "0L AS target", "successes / touches AS chance")
+    return between.selectExpr("origin", "target", "steps / touches AS chance").unionByName(to_goal)

@@ -90,7 +90,7 @@ def test_placeholder_keys_among_very_many_rare_ones(spark):
     payments = spark.range(0, 400_000, 1, 7).selectExpr(f"{email} AS email", "string(least(id, 300000)) AS device_id")
     found = {(row.field, row.value): row.estimated_rows for row in estimates.placeholder_keys(payments).collect()}
     assert found == pytest.approx({("email", "just"): 4_000, ("device_id", "300000"): 100_000}, abs=1_000)
-    assert estimates.busy_devices(payments) == ["300000"]
+    assert_rows(estimates.placeholder_keys(payments, fields=["device_id"]).select("value"), [("300000",)])
 
 
 def removal_step_by_step(paths):
@@ -113,8 +113,8 @@ def removal_step_by_step(paths):
     return [(name, following[name].total(), lost, lost / sum(effects.values())) for name, lost in effects.items()]
 
 
-@pytest.mark.parametrize("most_in_memory", [100, 0], ids=["matrix", "joins"])
-def test_source_removal(spark, most_in_memory):
+@pytest.mark.parametrize("tile", [100, 2, 1])
+def test_source_removal(spark, tile):
     pick, rows, paths = random.Random(1).choice, [], []
     for visitor in range(80):
         path = []
@@ -125,7 +125,20 @@ def test_source_removal(spark, most_in_memory):
                 path += [(source or "undefined").lower()] + ["success"] * (goals == ["vod"])
         paths.append(path if "success" in path else [*path, "failure"])
     visits = table(spark, "visits", [*rows, *rows[:9], {"visit_id": -1, "ts": "2025-01-01", "source": "nobody"}])
-    assert_rows(source_removal.removal_effects(visits, most_in_memory=most_in_memory), removal_step_by_step(paths))
+    assert_rows(source_removal.removal_effects(visits, tile=tile), removal_step_by_step(paths))
+
+
+def test_source_removal_in_a_long_chain(spark):
+    """On a ring each source leads on with a chance of 1/2, so 2/n of all walks touch it, converting or not."""
+    sources = 1100
+    visits = spark.range(2 * sources).selectExpr(
+        "id AS visit_id",
+        "id div 2 AS visitor_id",
+        "timestamp_ntz '2025-01-01' AS ts",
+        f"string((id + 1) div 2 % {sources}) AS source",
+        "if(id % 2 = 1, array('vod'), NULL) AS goals",
+    )
+    assert_rows(source_removal.removal_effects(visits).drop("source"), [(2, 2 / sources, 1 / sources)] * sources)
 
 
 def test_source_removal_without_any_success(spark):
@@ -192,6 +205,24 @@ def test_forecast_beats_repeating_last_week_without_seeing_ahead(spark, samples,
     assert error.installs > 1000 and error.absolute_error < error.last_week_absolute_error
 
 
+def test_one_very_old_install_does_not_ruin_the_forecast(spark, samples, tmp_path):
+    events, errors = read_table(spark, str(samples / "sf0.1"), "ad_events"), []
+    stray = table(spark, "ad_events", [{"kind": "install", "ts": "1970-01-01", "device_id": "old"}])
+    for rows in (events, events.union(stray)):
+        install_forecast.forecast_installs(rows, date(2025, 6, 16), str(tmp_path))
+        errors.append(Table(spark, f"{tmp_path}/error").read().first().absolute_error)
+    assert errors[1] == pytest.approx(errors[0], rel=0.03)
+
+
+def test_the_forecast_counts_what_really_happened(spark, tmp_path):
+    installs = [("06-01", "d0"), ("06-16", "d1"), ("06-16", "d1"), ("06-16", "d2"), ("06-16", None), ("06-29", "d1")]
+    events = [{"kind": "install", "ts": f"2025-{day}", "device_id": device} for day, device in installs]
+    events += [{"kind": "click", "ts": "2025-06-17", "device_id": "d3"}]
+    forecast = install_forecast.forecast_installs(table(spark, "ad_events", events), date(2025, 6, 16), str(tmp_path))
+    counted = forecast.where("actual > 0").drop("forecast")
+    assert_rows(counted, [("organic", date(2025, 6, 16), 2), ("organic", date(2025, 6, 29), 1)])
+
+
 def test_forecast_of_channels_with_hardly_any_history(spark, tmp_path):
     installs = [(" New ", "2025-06-15", "d1"), ("deviceless", "2025-06-01", None), ("too late", "2025-06-17", "d2")]
     events = [{"kind": "install", "publisher": name, "ts": ts, "device_id": device} for name, ts, device in installs]
