@@ -13,7 +13,7 @@ from subtally.functions.payments import is_successful
 from subtally.operators.merge import last_per_key
 from subtally.operators.ordered import CountBefore, LastBefore, look_back
 from subtally.plans.lifecycle import SUBSCRIPTION
-from subtally.vocabulary import BILLING_APP_IDS
+from subtally.vocabulary import BILLING_APP_IDS, PLACEHOLDER_EMAIL
 
 # The columns that the conversion reports need, in the order in which they are checked.
 _OUTCOME_IF_NULL = {
@@ -71,17 +71,26 @@ def failure_runs(payments: DataFrame) -> DataFrame:
 def double_charges(payments: DataFrame, within_seconds: int = 3600) -> DataFrame:
     """The successful payments that repeat the amount of their subscription's previous one within so long.
 
-    Labels ignore time gaps, so such a payment passes for a renewal unless it is found and refunded.
+    Labels ignore time gaps, so such a payment passes for a renewal unless it is found and refunded. Many people
+    share the placeholder e-mail, so its payments are told apart by subscription id, and left out without one.
     """
-    charges = payments.dropna(subset=[*SUBSCRIPTION, "paid_at"]).where(is_successful())
-    charges = charges.select("payment_id", *SUBSCRIPTION, "paid_at", "amount", F.isnotnull("refund").alias("refunded"))
+    is_guest = F.col("email") == PLACEHOLDER_EMAIL
+    identified = payments.dropna(subset=[*SUBSCRIPTION, "paid_at"]).where(~is_guest | F.isnotnull("subscription_id"))
+    charges = identified.where(is_successful()).select(
+        "payment_id",
+        *SUBSCRIPTION,
+        "paid_at",
+        "amount",
+        F.isnotnull("refund").alias("refunded"),
+        F.when(is_guest, F.col("subscription_id")).alias("guest"),
+    )
     previous = {"previous": LastBefore(F.struct("payment_id", "paid_at", "amount", "refunded"))}
     return (
-        look_back(charges, SUBSCRIPTION, ["paid_at", "payment_id"], previous, distinct=True)
+        look_back(charges, [*SUBSCRIPTION, "guest"], ["paid_at", "payment_id"], previous, distinct=True)
         .withColumn("gap_seconds", seconds_between("previous.paid_at", "paid_at"))
         .where((F.col("gap_seconds") <= within_seconds) & (F.col("amount") == F.col("previous.amount")))
         .selectExpr(
-            *charges.drop("refunded").columns,
+            *charges.drop("refunded", "guest").columns,
             "previous.payment_id AS previous_payment_id",
             "gap_seconds",
             "refunded OR previous.refunded AS either_refunded",

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from subtally.models.survival import survival_curves
 from subtally.plans import audits, cohorts, identity
 from subtally.plans.attribution import Attribution
 from subtally.queries.sql_parts import DISTINCT_PAYMENTS, REAL_DEVICE, SUCCESSFUL, attributed, labelled, money
@@ -119,6 +122,28 @@ FAILED_PAYMENT_RECOVERY_SQL = f"""
     LEFT JOIN attempts s ON s.email = r.email AND s.pack_id = r.pack_id AND s.place = r.place + failures"""
 
 
+def subscription_survival(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 6, 29)) -> DataFrame:
+    """How long each pack's full-price subscriptions last, without taking those still running for ended."""
+    return survival_curves(read_table(spark, data_dir, "payments"), cutoff)
+
+
+SUBSCRIPTION_SURVIVAL_SQL = f"""
+    WITH paid AS (
+        SELECT *, day - lag(day) OVER (PARTITION BY email, pack_id ORDER BY day) AS gap FROM (
+            SELECT DISTINCT email, pack_id, paid_at::DATE - DATE '2025-06-29' AS day FROM payments
+            WHERE {SUCCESSFUL} AND is_promo IS DISTINCT FROM 1 AND email <> 'guest@example.com'
+              AND pack_id IS NOT NULL AND day <= 0)),
+    cycles AS (SELECT pack_id, coalesce(quantile_disc(gap, 0.5), 30)::INT AS cycle_days FROM paid GROUP BY pack_id),
+    lives AS (
+        SELECT pack_id, cycle_days, max(day) + 2 * cycle_days AS lapse, (least(lapse, 0) - min(day))::INT AS age_days
+        FROM paid JOIN cycles USING (pack_id) GROUP BY email, pack_id, cycle_days)
+    SELECT *, product(1 - lapsed / at_risk) OVER (PARTITION BY pack_id ORDER BY age_days) AS survival FROM (
+        SELECT pack_id, age_days, cycle_days,
+               sum(count(*)) OVER (PARTITION BY pack_id ORDER BY age_days DESC)::BIGINT AS at_risk,
+               count(*) FILTER (lapse <= 0) AS lapsed, count(*) FILTER (lapse > 0) AS censored
+        FROM lives GROUP BY pack_id, age_days, cycle_days)"""
+
+
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful payments that repeat their subscription's previous charge within an hour."""
     return audits.double_charges(read_table(spark, data_dir, "payments"))
@@ -129,7 +154,9 @@ DOUBLE_CHARGES_SQL = f"""
            date_diff('second', lag(paid_at) OVER history, paid_at) AS gap_seconds,
            coalesce(refund, lag(refund) OVER history) IS NOT NULL AS either_refunded
     FROM {DISTINCT_PAYMENTS} WHERE {SUCCESSFUL} AND email IS NOT NULL AND pack_id IS NOT NULL AND paid_at IS NOT NULL
-    WINDOW history AS (PARTITION BY email, pack_id ORDER BY paid_at, payment_id)
+      AND (email <> 'guest@example.com' OR subscription_id IS NOT NULL)
+    WINDOW history AS (PARTITION BY email, pack_id, if(email = 'guest@example.com', subscription_id, NULL)
+                       ORDER BY paid_at, payment_id)
     QUALIFY gap_seconds <= 3600 AND amount = lag(amount) OVER history"""
 
 
