@@ -57,23 +57,32 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     A key is hot if it has more rows than ``spark.subtally.hotKeyRows`` and more than half of a task's fair
     share. So at most two hashes per task are collected, whatever the size of the table.
     """
+    return find_hot_keys_of(rows, keys)[0]
+
+
+def find_hot_keys_of(rows: DataFrame, *groupings: Sequence[str]) -> list[HotKeys]:
+    """:func:`find_hot_keys` for several sets of key columns, from one scan."""
     spark = rows.sparkSession
     least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     tasks = task_count(spark)
+    hashes = F.array(*(F.xxhash64(*keys) for keys in groupings))
     frequent = (
-        rows.select(*keys)
+        rows.select(*dict.fromkeys(key for keys in groupings for key in keys))
         .sample(min(1.0, _SIGHTINGS / least_rows), seed=0)
-        .select(F.xxhash64(*keys).alias("key"))
-        .rollup("key")
+        .select(F.posexplode(hashes).alias("grouping", "key"))
+        .groupingSets([["grouping", "key"], ["grouping"]], "grouping", "key")
         .count()
         .where(F.col("count") >= min(_SIGHTINGS, least_rows))
         .orderBy(F.desc("count"))
-        .limit(2 * tasks + 1)
+        .limit(len(groupings) * (2 * tasks + 1))
+        .collect()
     )
-    sightings = dict(frequent.collect())
-    sampled = sightings.pop(None, 0)
-    loads = {key: tasks * count / sampled for key, count in sightings.items()}
-    return HotKeys({key: math.ceil(load * _PIECES_PER_TASK) for key, load in loads.items() if load > 0.5})
+    pieces = [{} for _ in groupings]
+    for grouping, key, count in frequent:
+        # The first row is a total: the size of the sample.
+        if key is not None and (load := tasks * count / frequent[0]["count"]) > 0.5:
+            pieces[grouping][key] = math.ceil(load * _PIECES_PER_TASK)
+    return list(map(HotKeys, pieces))
 
 
 def split_hot_rows(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from subtally.operators.merge import first_per_key
 from subtally.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, salted_join
 from subtally.vocabulary import UNKNOWN_TRACKER
 
-_DEVICE = ["device_id"]
+DEVICE = ["device_id"]
 
 
 def _tracker() -> Column:
@@ -22,15 +24,19 @@ class Attribution:
     """The install log, ready to be joined by ``device_id`` to ``payments`` or anything derived from them.
 
     Every join adds the install's ``tracker_name`` as it is, and ``tracker``, which is ``unknown`` where that
-    is null or there is no install. Null devices match nothing. ``payments`` are only sampled, once, to learn
-    which devices need salting.
+    is null or there is no install. Null devices match nothing. ``payments`` are only sampled, at the first join,
+    to learn which devices need salting, and not at all if ``hot_devices`` says so already.
     """
 
-    def __init__(self, installs: DataFrame, payments: DataFrame):
+    def __init__(self, installs: DataFrame, payments: DataFrame, hot_devices: HotKeys | None = None):
         self._installs = installs.where("profile_id IS NOT NULL").selectExpr(
             "profile_id AS device_id", "install_seq", "tracker_name"
         )
-        self._hot_devices = find_hot_keys(payments, _DEVICE)
+        self._payments, self._known_hot = payments, hot_devices
+
+    @cached_property
+    def _hot_devices(self) -> HotKeys:
+        return find_hot_keys(self._payments, DEVICE) if self._known_hot is None else self._known_hot
 
     def devices(self) -> DataFrame:
         """Every installed device with the ``tracker`` of its first install."""
@@ -50,13 +56,13 @@ class Attribution:
 
     def each_install(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Repeat each row for every install of its device, for listings that show each credit."""
-        return self._join(rows, self._installs, how, find_hot_keys(self._installs, _DEVICE))
+        return self._join(rows, self._installs, how, find_hot_keys(self._installs, DEVICE))
 
     def _first_installs(self) -> DataFrame:
-        return first_per_key(self._installs, _DEVICE, ["install_seq"])
+        return first_per_key(self._installs, DEVICE, ["install_seq"])
 
     def _join(self, rows: DataFrame, installs: DataFrame, how: str, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
-        return salted_join(rows, installs, _DEVICE, how, self._hot_devices, hot).withColumn("tracker", _tracker())
+        return salted_join(rows, installs, DEVICE, how, self._hot_devices, hot).withColumn("tracker", _tracker())
 
 
 def times_credited(attributed: DataFrame) -> Column:
