@@ -5,9 +5,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from subtally.plans.lifecycle import REPORT_COLUMNS, Policy, history_payments, label_changes, label_payments
+from subtally.jobs.parallel import in_parallel
+from subtally.operators.skew import salted_join
+from subtally.plans.lifecycle import (
+    REPORT_COLUMNS,
+    SUBSCRIPTION,
+    Policy,
+    history_payments,
+    label_changes,
+    label_payments,
+    milestones,
+    place_in_history,
+    relabel,
+)
 from subtally.sinks.tables import Table, publish_table
+from subtally.workspace import materialize
 
 
 def publish_labels(payments: DataFrame, output: str, policy: Policy = Policy.AFTER_PROMO) -> DataFrame:
@@ -18,7 +32,7 @@ def publish_labels(payments: DataFrame, output: str, policy: Policy = Policy.AFT
 
 def label_table(spark: SparkSession, path: str) -> Table:
     """The table that :func:`merge_payments` maintains, with one row per payment."""
-    return Table(spark, path, ["payment_id"])
+    return Table(spark, path, ["payment_id"], bucket_by=SUBSCRIPTION)
 
 
 def merge_payments(
@@ -29,5 +43,41 @@ def merge_payments(
     Only payments whose label is new or different are written. They are returned too, and ``old_type`` is
     the label that each had before.
     """
-    known = table.read() if table.exists() else None
-    return table.upsert(label_changes(known, history_payments(payments, keep), policy))
+    arrivals = history_payments(payments, keep)
+    known = table.read(near=arrivals) if table.exists() else None
+    return table.upsert(label_changes(relabel(known, arrivals, policy)))
+
+
+class LiveLabels:
+    """``<output>/labels``, kept current in many small steps with the help of each history's ``milestones``.
+
+    A history's stored payments are read only when a late one lands before its anchor. So a long history, such as
+    that of the placeholder e-mail, costs a step no more than a short one.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, policy: Policy, keep: Sequence[str] = ()):
+        self.labels = label_table(spark, f"{output}/labels")
+        self.milestones = Table(spark, f"{output}/milestones", SUBSCRIPTION, bucket_by=["email"])
+        self._policy, self._keep = policy, keep
+
+    def add(self, payments: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Take in payments; return all milestones that their payers had before, and those written now."""
+        arrivals, before, known = history_payments(payments, self._keep), None, None
+        if self.milestones.exists():
+            earliest = materialize(arrivals.groupBy(*SUBSCRIPTION).agg(F.min(place_in_history()).alias("earliest")))
+            before = materialize(self.milestones.read(near=earliest).join(earliest, "email", "semi"))
+            known = materialize(self._deciding_payments(before.join(earliest, list(SUBSCRIPTION))))
+        relabelled = materialize(relabel(known, arrivals, self._policy))
+        _, written = in_parallel(
+            self.labels.spark,
+            lambda: self.labels.upsert(label_changes(relabelled)),
+            lambda: self.milestones.upsert(milestones(relabelled.drop("old_type"))),
+        )
+        return written.limit(0) if before is None else before, written
+
+    def _deciding_payments(self, touched: DataFrame) -> DataFrame:
+        is_late = F.col("earliest") < F.col("anchor_place")
+        late = touched.where(is_late).select(*SUBSCRIPTION)
+        stored = salted_join(self.labels.read(near=late), late, SUBSCRIPTION, "semi").drop("old_type")
+        settled = touched.where(~is_late).selectExpr("inline(array_compact(array(first_promo, anchor)))")
+        return stored.unionByName(settled)

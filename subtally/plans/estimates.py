@@ -117,9 +117,3 @@ def placeholder_keys(
         .where(F.isnotnull("value") & (F.col("estimated_rows") >= F.col("rows") * (0.75 * share)))
         .drop("rows")
     )
-
-
-def busy_devices(payments: DataFrame, share: float = 0.01) -> list[str]:
-    """The devices among :func:`placeholder_keys`; there are at most ``2 / share`` of them."""
-    frequent = placeholder_keys(payments, share, ["device_id"])
-    return sorted(row.value for row in frequent.collect())

@@ -98,9 +98,11 @@ def label_payments(
     keep: Sequence[str] = REPORT_COLUMNS,
     distinct: bool = False,
     numbered: bool = False,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """The payments of all histories with their ``deal_type``. Repeated rows count again unless ``distinct``."""
-    hot = find_hot_keys(payments.dropna(subset=list(SUBSCRIPTION)), SUBSCRIPTION)
+    if hot is None:
+        hot = find_hot_keys(payments.dropna(subset=list(SUBSCRIPTION)), SUBSCRIPTION)
     return label_histories(history_payments(payments, keep), {"deal_type": policy}, distinct, numbered, hot)
 
 
@@ -116,11 +118,11 @@ def compare_policies(payments: DataFrame) -> DataFrame:
     return labelled.groupBy(*policies).agg(F.count("*").alias("payments"), sum_money("amount").alias("revenue"))
 
 
-def label_changes(labelled: DataFrame | None, arrivals: DataFrame, policy: Policy) -> DataFrame:
-    """The payments whose label is new or different once ``arrivals`` join the ``labelled`` ones.
+def relabel(labelled: DataFrame | None, arrivals: DataFrame, policy: Policy) -> DataFrame:
+    """The histories that ``arrivals`` touch, labelled again together with their ``labelled`` payments.
 
-    ``arrivals`` come from :func:`history_payments` and may repeat known payments. Only the histories that
-    they touch are labelled again. ``old_type`` is null for a payment that is new.
+    ``arrivals`` come from :func:`history_payments` and may repeat known payments. ``old_type`` is null for a
+    payment that is new.
     """
     columns = arrivals.columns
     fresh = arrivals.withColumn("old_type", F.lit(None).cast("string"))
@@ -132,4 +134,28 @@ def label_changes(labelled: DataFrame | None, arrivals: DataFrame, policy: Polic
         touched = salted_join(known, arrivals.select(*SUBSCRIPTION).distinct(), SUBSCRIPTION, "semi", hot)
         once_each = touched.unionByName(fresh).groupBy(*columns).agg(F.max("old_type").alias("old_type"))
         relabelled = label_histories(once_each, {"deal_type": policy}, hot=hot)
-    return relabelled.where("old_type IS DISTINCT FROM deal_type").select(*columns, "deal_type", "old_type")
+    return relabelled.select(*columns, "deal_type", "old_type")
+
+
+def label_changes(relabelled: DataFrame) -> DataFrame:
+    """The payments of :func:`relabel` whose label is new or different."""
+    return relabelled.where("old_type IS DISTINCT FROM deal_type")
+
+
+def place_in_history() -> Column:
+    """A value that sorts as the payments of a history do."""
+    return F.struct(F.isnull("paid_at").alias("undated"), "paid_at", "payment_id")
+
+
+def milestones(labelled: DataFrame) -> DataFrame:
+    """Per history, the two payments that decide the labels of any that come after its ``anchor``.
+
+    They are its ``first_promo`` and the anchor itself: the conversion or, until there is one, the last payment.
+    """
+    payment, place, label = F.struct(*labelled.columns), place_in_history(), F.col("deal_type")
+    anchoring = F.struct((label == CONVERSION).alias("converts"), place.alias("place"))
+    return labelled.groupBy(*SUBSCRIPTION).agg(
+        F.min_by(payment, F.when(label == PROMO, place)).alias("first_promo"),
+        F.max_by(payment, anchoring).alias("anchor"),
+        F.max(anchoring)["place"].alias("anchor_place"),
+    )

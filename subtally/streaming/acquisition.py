@@ -52,11 +52,11 @@ def maintain_visitor_kpis(visits: DataFrame, output: str, schedule: Schedule = C
     """
     spark = visits.sparkSession
     days = Table(spark, f"{output}/days", ["date"])
-    first_visits = Table(spark, f"{output}/first_visits", ["visitor_id"])
+    first_visits = Table(spark, f"{output}/first_visits", ["visitor_id"], bucket_by=["visitor_id"])
 
     def add(batch: DataFrame) -> None:
         facts = materialize(batch, spark)
-        moves = _earlier_first_visits(facts, first_visits)
+        moves = materialize(_earlier_first_visits(facts, first_visits))
         goals = (f"bigint({goal}_visits) AS {goal}_visits" for goal in GOALS)
         increments = [
             facts.selectExpr("date", "bigint(visit_id IS NOT NULL) AS visits", "bigint(visit_id IS NULL) AS users"),
@@ -82,6 +82,6 @@ def _facts(visits: DataFrame) -> DataFrame:
 def _earlier_first_visits(facts: DataFrame, known: Table) -> DataFrame:
     """The visitors whose first ``date`` is now earlier than their ``old_date``, which is null for new ones."""
     earliest = facts.where("visitor_id IS NOT NULL").groupBy("visitor_id").agg(F.min("date").alias("date"))
-    returning = known.read().join(earliest, "visitor_id", "semi") if known.exists() else earliest.limit(0)
+    returning = known.read(near=facts).join(earliest, "visitor_id", "semi") if known.exists() else earliest.limit(0)
     compared = earliest.join(returning.withColumnRenamed("date", "old_date"), "visitor_id", "left")
     return compared.where("old_date IS NULL OR date < old_date")

@@ -2,28 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subtally.functions.dates import DAY_SECONDS, seconds_between
 from subtally.functions.numbers import sum_money
 from subtally.functions.payments import has_real_device, is_successful
-from subtally.jobs.labels import label_table, merge_payments
-from subtally.operators.skew import salted_join
+from subtally.jobs.labels import LiveLabels
+from subtally.jobs.parallel import in_parallel
+from subtally.operators.merge import stack, upsert
+from subtally.operators.skew import find_hot_keys, salted_join
+from subtally.operators.totals import side_by_side
 from subtally.periods import Grain
-from subtally.plans.attribution import device_lookup
+from subtally.plans.attribution import DEVICE, device_lookup
 from subtally.plans.campaigns import INSTALL, events_of_kind
-from subtally.plans.conversions import PACK_PERIOD, converted_payers, count_members
-from subtally.plans.lifecycle import CONVERSION, Policy, deals
+from subtally.plans.conversions import PACK_PERIOD, converted_payers
+from subtally.plans.lifecycle import CONVERSION, SUBSCRIPTION, Policy, deals
 from subtally.sinks.tables import Table
 from subtally.streaming.runner import (
     CATCH_UP,
     LiveTable,
     Schedule,
     add_to_totals,
-    append_to_folder,
     for_each_batch,
     for_new_rows,
     pin_settings,
@@ -31,24 +31,18 @@ from subtally.streaming.runner import (
 from subtally.vocabulary import UNKNOWN_TRACKER
 from subtally.workspace import materialize
 
-_PIECES_OF_BUSY_DEVICE = 64
-
 
 def maintain_labels(
     payments: DataFrame, output: str, schedule: Schedule = CATCH_UP, policy: Policy = Policy.AFTER_PROMO
 ) -> LiveTable:
     """Keep every payment's label current in ``<output>/labels``.
 
-    A late promo changes the labels after it, so each batch labels the histories that it touches again. They
-    are read from the table rather than held as per-key state, in which a crowded history would not fit.
+    A late promo changes the labels after it, so its history is labelled again. That is read from the table rather
+    than held as per-key state, in which a crowded history would not fit.
     """
-    labels = label_table(payments.sparkSession, f"{output}/labels")
-
-    def relabel(batch: DataFrame) -> None:
-        merge_payments(labels, batch, policy, keep=())
-
-    query = for_each_batch(payments, relabel, [labels], output, schedule)
-    return LiveTable([query], lambda: labels.read().select("payment_id", "email", "pack_id", "paid_at", "deal_type"))
+    live = LiveLabels(payments.sparkSession, output, policy)
+    query = for_each_batch(payments, live.add, [live.labels, live.milestones], output, schedule)
+    return LiveTable([query], lambda: live.labels.read().select("payment_id", *SUBSCRIPTION, "paid_at", "deal_type"))
 
 
 def maintain_weekly_conversions(
@@ -56,25 +50,24 @@ def maintain_weekly_conversions(
 ) -> LiveTable:
     """Keep the conversions per week and pack current in ``<output>/report``.
 
-    Beside the ``labels``, ``conversions`` has just the payments that are or once were one. From it, only the
-    groups that gain or lose a conversion are counted again, and one that loses all disappears.
+    Each batch takes away what its payers had contributed and adds what they contribute now. ``payers`` also counts
+    those without a device, and a group that loses all of them disappears.
     """
     spark, week = payments.sparkSession, Grain.WEEK
-    labels, conversions = label_table(spark, f"{output}/labels"), label_table(spark, f"{output}/conversions")
-    report = Table(spark, f"{output}/report")
+    live, report = LiveLabels(spark, output, policy, ["pack_name", "device_id"]), Table(spark, f"{output}/report")
+
+    def contribution(histories: DataFrame, sign: int) -> DataFrame:
+        members = converted_payers(deals(histories.select("anchor.*"), CONVERSION), week)
+        return members.selectExpr(*PACK_PERIOD, f"if(member IS NULL, 0, {sign}L) AS conversions", f"{sign}L AS payers")
 
     def recount(batch: DataFrame) -> None:
-        changes = merge_payments(labels, batch, policy, keep=["pack_name", "device_id"])
-        moved = changes.where(F.lit(CONVERSION).isin(F.col("old_type"), F.col("deal_type")))
-        groups = conversions.upsert(moved.select("*", week.start("paid_at"))).select(*PACK_PERIOD).distinct()
-        converted = deals(conversions.read(), CONVERSION)
-        if not report.exists():
-            report.replace(count_members(converted_payers(converted, week)))
-            return
-        recounted = count_members(converted_payers(salted_join(converted, groups, PACK_PERIOD, "semi"), week))
-        report.replace(report.read().join(groups, list(PACK_PERIOD), "anti").unionByName(recounted))
-
-    query = for_each_batch(payments, recount, [labels, conversions, report], output, schedule)
+        before, written = live.add(batch)
+        parts = [contribution(before, -1), contribution(upsert(before, written, SUBSCRIPTION), 1)]
+        if report.exists():
+            parts.append(report.read())
+        report.replace(side_by_side(parts, PACK_PERIOD).where("payers > 0"))
+
+    query = for_each_batch(payments, recount, [live.labels, live.milestones, report], output, schedule)
     return LiveTable([query], lambda: report.read().select(*week.keys(), "pack_name", "conversions"))
 
 
@@ -86,16 +79,17 @@ def maintain_tracker_revenue(
     ``installs`` is taken as unchanging and reduced to a lookup at the first start.
     """
     spark = payments.sparkSession
-    lookup, revenue = Table(spark, f"{output}/first_installs"), Table(spark, f"{output}/revenue", ["date", "tracker"])
+    lookup = Table(spark, f"{output}/first_installs", bucket_by=DEVICE)
+    revenue = Table(spark, f"{output}/revenue", ["date", "tracker"])
     if not lookup.exists():
         lookup.replace(device_lookup(installs).selectExpr("profile_id AS device_id", "tracker"))
-    trackers = lookup.read()
 
     def add(batch: DataFrame) -> None:
         # With one row per device and day no device is crowded, and only these devices' trackers are shuffled.
         totals = batch.groupBy("date", "device_id").agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
         device_days = materialize(totals, spark)
-        credited = device_days.join(trackers.join(device_days, "device_id", "semi"), "device_id", "left")
+        trackers = lookup.read(near=device_days).join(device_days, DEVICE, "semi")
+        credited = device_days.join(trackers, DEVICE, "left")
         by_tracker = credited.fillna({"tracker": UNKNOWN_TRACKER}).groupBy("date", "tracker")
         add_to_totals(revenue, by_tracker.agg(F.sum("rows").alias("payments"), sum_money("amount").alias("revenue")))
 
@@ -105,41 +99,46 @@ def maintain_tracker_revenue(
 
 
 def match_installs_to_payments(
-    ad_events: DataFrame,
-    payments: DataFrame,
-    output: str,
-    schedule: Schedule = CATCH_UP,
-    window_days: int = 7,
-    busy_devices: Sequence[str] = (),
+    ad_events: DataFrame, payments: DataFrame, output: str, schedule: Schedule = CATCH_UP, window_days: int = 7
 ) -> LiveTable:
-    """Write each pair of an install and a successful payment soon after it once, to ``<output>/pairs``.
+    """Write each pair of an install and a successful payment soon after it once, to the table ``<output>/pairs``.
 
-    Besides the device, the join key holds a stretch of time as long as the window, so a payment is compared
-    with nearby installs only. The payments of ``busy_devices`` are salted as well. Both settings shape the
-    stored state and must stay the same when the job is resumed.
+    Both kinds of event are kept in ``<output>/events`` by device. Each batch is paired with itself and with its
+    devices' earlier events. Unlike the state of a stream-to-stream join, which is partitioned once and for all, that
+    join can salt whichever devices are hot just then, on either side. The window must stay the same on resuming.
     """
-    pin_settings(payments.sparkSession, output, window_days=window_days, busy_devices=sorted(busy_devices))
-    stretch = F.floor(F.unix_date(F.to_date("ts")) / window_days)
-    pieces = F.when(F.col("device_id").isin(*busy_devices), _PIECES_OF_BUSY_DEVICE).otherwise(1)
+    spark = payments.sparkSession
+    pin_settings(spark, output, window_days=window_days)
+    events, pairs = Table(spark, f"{output}/events", bucket_by=DEVICE), Table(spark, f"{output}/pairs")
+
+    def match(batch: DataFrame) -> None:
+        new = materialize(batch, spark)
+        if events.exists():
+            old = materialize(salted_join(events.read(near=new), new.select(*DEVICE).distinct(), DEVICE, "semi"))
+            found = stack([_pairs(new, stack([old, new]), window_days), _pairs(old, new, window_days)])
+        else:
+            found = _pairs(new, new, window_days)
+        in_parallel(spark, lambda: pairs.append(found), lambda: events.append(new))
+
+    installs = events_of_kind(ad_events, INSTALL).select("event_id", "device_id", "ts", "campaign")
+    paid = payments.where(is_successful()).selectExpr("payment_id", "device_id", "paid_at AS ts", "amount")
+    arriving = stack([installs, paid]).where(has_real_device() & F.isnotnull("ts"))
+    return LiveTable([for_new_rows(arriving, match, [events, pairs], output, schedule)], pairs.read)
+
+
+def _pairs(installs_among: DataFrame, payments_among: DataFrame, window_days: int) -> DataFrame:
+    """Besides the device, the join key holds a stretch of time as long as the window, so only nearby events meet."""
+    keys, stretch = [*DEVICE, "stretch"], F.floor(F.unix_date(F.to_date("ts")) / window_days)
     installs = (
-        events_of_kind(ad_events, INSTALL)
-        .where(has_real_device())
-        .select("event_id", "device_id", "ts", "campaign")
-        .dropDuplicates(["event_id"])
+        installs_among.where("event_id IS NOT NULL")
         .withColumn("stretch", F.explode(F.array(stretch, stretch + 1)))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        .withColumnRenamed("ts", "installed_at")
-    )
-    paid = (
-        payments.where(is_successful() & has_real_device() & F.isnotnull("paid_at"))
-        .selectExpr("payment_id", "device_id", "paid_at AS ts", "amount")
-        .dropDuplicates(["payment_id"])
-        .withColumns({"stretch": stretch, "salt": F.pmod(F.hash("payment_id"), pieces)})
+        .selectExpr(*keys, "event_id", "campaign", "ts AS installed_at")
     )
-    pairs = (
-        installs.join(paid, ["device_id", "stretch", "salt"])
+    paid = payments_among.where("payment_id IS NOT NULL").withColumn("stretch", stretch)
+    paid = paid.select(*keys, "payment_id", "amount", "ts")
+    return (
+        salted_join(installs, paid, keys, hot_right=find_hot_keys(paid, keys))
         .withColumn("delay_seconds", seconds_between("installed_at", "ts"))
         .where(F.col("delay_seconds").between(0, window_days * DAY_SECONDS))
         .select("event_id", "payment_id", "device_id", "campaign", "amount", "delay_seconds")
     )
-    return append_to_folder(pairs, f"{output}/pairs", schedule)

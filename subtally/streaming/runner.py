@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from subtally.operators.merge import accumulate
 from subtally.sinks.tables import Table
-from subtally.workspace import scratch_scope
+from subtally.workspace import literal_path, scratch_scope
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -125,15 +125,11 @@ def for_new_rows(
 ) -> StreamingQuery:
     """As :func:`for_each_batch`, but each distinct row is handed over once, in the batch that first brings it.
 
-    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregation merges them before the
-    shuffle. All rows of a batch see the same current time, so a row is new if it has been seen at one time only.
+    A single ``distinct`` would send all copies of a row to one task. So copies are first dropped within the part of
+    the input that brings them, and at most one per part goes on.
     """
-    sightings = (
-        stream.withColumn("_seen", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_seen") == F.max("_seen")).alias("_new"))
-    )
-    return for_each_batch(sightings.where("_new").drop("_new"), apply, tables, output, schedule, mode="update")
+    once_per_part = stream.withColumn("_part", F.spark_partition_id()).distinct()
+    return for_each_batch(once_per_part.drop("_part").distinct(), apply, tables, output, schedule)
 
 
 def keep_current(aggregated: DataFrame, table: Table, output: str, schedule: Schedule) -> StreamingQuery:
@@ -145,9 +141,12 @@ def append_to_folder(stream: DataFrame, path: str, schedule: Schedule) -> LiveTa
     """Write each row of the stream exactly once to the Parquet folder ``path``."""
     spark = stream.sparkSession
     query = start(spark, stream.writeStream.format("parquet").option("path", path), f"{path}_checkpoint", schedule)
-    return LiveTable([query], lambda: spark.read.schema(stream.schema).parquet(path))
+    return LiveTable([query], lambda: spark.read.schema(stream.schema).parquet(literal_path(path)))
 
 
-def add_to_totals(table: Table, increments: DataFrame) -> None:
-    """Add a micro-batch's increments, which may be negative, to a table of running totals."""
-    table.upsert(accumulate(table.read(), increments, table.keys) if table.exists() else increments)
+def add_to_totals(table: Table, increments: DataFrame, reset: DataFrame | None = None) -> None:
+    """Add a micro-batch's increments, which may be negative, to running totals; the keys in ``reset`` start from 0."""
+    if table.exists():
+        totals = table.read() if reset is None else table.read().join(reset, table.keys, "anti")
+        increments = accumulate(totals, increments, table.keys)
+    table.upsert(increments)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from subtally.functions.numbers import sum_money
 from subtally.functions.payments import has_real_device, is_successful
+from subtally.operators import skew
 from subtally.periods import Grain
 from subtally.plans import campaigns, conversions, kpis, web
 from subtally.plans.attribution import Attribution
@@ -115,15 +116,30 @@ def test_installs_and_payments_match_whichever_comes_first(spark, samples, tmp_p
         .select("event_id", "payment_id", "device_id")
         .distinct()
     )
-    busy = [expected.first().device_id]
     for arrival in zip(two_arrivals(events), two_arrivals(paid)):
         for name, rows in zip(names, arrival):
             land(rows, tmp_path / name)
         streams = [stream_table(spark, f"{tmp_path}/{name}", name) for name in names]
-        pairs = payments.match_installs_to_payments(*streams, f"{tmp_path}/out", SCHEDULE, busy_devices=busy).wait()
+        pairs = payments.match_installs_to_payments(*streams, f"{tmp_path}/out", SCHEDULE).wait()
     assert_rows(pairs.read().select(*expected.columns), expected)
     with pytest.raises(ValueError, match="cannot be resumed"):
-        payments.match_installs_to_payments(*streams, f"{tmp_path}/out", SCHEDULE)
+        payments.match_installs_to_payments(*streams, f"{tmp_path}/out", SCHEDULE, window_days=3)
+
+
+def test_devices_that_are_busy_on_either_side_are_salted(spark, tmp_path, monkeypatch, every_big_key_hot):
+    counts, salts, real_scatter = {"kiosk": (60, 2), "shop": (2, 60)}, set(), skew._scatter_and_copy
+    monkeypatch.setattr(skew, "_scatter_and_copy", lambda *given: salts.add(given[-1]) or real_scatter(*given))
+    installed = [device for device, (installs, _) in counts.items() for _ in range(installs)]
+    paying = [device for device, (_, paid) in counts.items() for _ in range(paid)]
+    events = [{"event_id": at, "kind": "install", "device_id": d, "ts": "2025-01-01"} for at, d in enumerate(installed)]
+    paid = [payment(str(at), "2025-01-08", device_id=device) for at, device in enumerate(paying)]
+    rows = {"ad_events": events, "payments": paid}
+    for name in rows:
+        land(table(spark, name, rows[name] * 2), tmp_path / name)
+    streams = [stream_table(spark, f"{tmp_path}/{name}", name) for name in rows]
+    pairs = payments.match_installs_to_payments(*streams, f"{tmp_path}/out", SCHEDULE).wait().read()
+    assert_rows(pairs.groupBy("device_id").count(), [("kiosk", 120), ("shop", 120)])
+    assert salts == {"_left_salt", "_right_salt"}
 
 
 def test_unusable_responses_are_set_aside(spark, samples, tmp_path):
@@ -134,6 +150,12 @@ def test_unusable_responses_are_set_aside(spark, samples, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/out/rejected"), stored.rejected(responses, *kpis.DAILY_KINDS))
 
 
+def test_a_stream_writes_to_a_folder_with_brackets(spark, tmp_path):
+    land(table(spark, "installs", [(1, "ads", "d")]), tmp_path / "in")
+    live = runner.append_to_folder(stream_table(spark, f"{tmp_path}/in", "installs"), f"{tmp_path}/run[1]", SCHEDULE)
+    assert_rows(live.wait().read(), [(1, "ads", "d")])
+
+
 def test_export_files_are_ingested_as_they_land(spark, tmp_path, monkeypatch):
     def start():
         return exports.ingest_export_folder(spark, folder, f"{tmp_path}/out", files_per_batch=2)
