@@ -71,4 +71,13 @@ def unquote_field(field: Column | str) -> Column:
     """The inverse of :func:`quote_field`."""
     field = as_column(field)
     inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
+    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def split_fields(line: Column | str, separator: str) -> Column:
+    """The unquoted fields of a delimited line, however many. A quote is special only at the start of a field."""
+    line, mark = as_column(line), re.escape(separator)
+    field = rf'\G("(?:[^"]++|"")*+"|[^{mark}]*+){mark}'
+    fields = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field))
+    return F.when(line.contains('"'), F.transform(fields, unquote_field)).otherwise(F.split(line, mark))

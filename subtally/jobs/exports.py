@@ -1,12 +1,16 @@
 """Loading export files into typed tables.
 
-The jobs take a table of lines, such as :func:`subtally.sources.files.read_export_folder` makes of a folder.
-Bad lines and headers go to ``<output>/rejected`` with their file, line number and reason. A line is known by
-its file and number, so loading a file again adds nothing and a stopped job is simply run again.
+The jobs take a table of lines, such as :func:`subtally.sources.files.read_export_folder` makes of a folder. Bad
+lines and headers, and all lines of files that fit no layout, go to ``<output>/rejected`` with their file, line number
+and reason. A file is known by its name and a digest of its lines: loading it again adds nothing, a new export under
+an old name replaces that name's rows, and a stopped job is simply run again. With ``strict``, a file that fits no
+layout or has a missing, repeated or unknown caption stops a job before anything is written.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,22 +21,71 @@ from subtally.plans.exports import control_totals, current_payments, number_inst
 from subtally.sinks.tables import Table, publish_table
 from subtally.sinks.text import Section, publish_text
 from subtally.sources import exports
-from subtally.sources.exports import ORIGIN, Layout
+from subtally.sources.exports import ORIGIN, Layout, ParsedLines
 from subtally.sources.files import read_export_folder
 
-_FILES_NAMED_IN_ERROR = 20
+_CONTENT = ["file_name", "digest"]
 
 
-class UnexpectedHeaderError(ValueError):
-    """Some files don't have the columns that their layout declares."""
+@dataclass(frozen=True)
+class Arrivals:
+    """The new and changed ``files`` of a run, their ``parsed`` lines, and the names of those ``replaced``, if any."""
+
+    files: DataFrame
+    parsed: ParsedLines
+    replaced: DataFrame | None
+
+    def with_related(self, table: Table, records: DataFrame, key: str) -> DataFrame:
+        """``records`` and the table's remaining rows that share ``key`` with one of them or with a replaced row."""
+        if not table.exists():
+            return records
+        keys = records.select(key)
+        if self.replaced is not None:
+            keys = keys.union(table.read().join(self.replaced, "file_name", "semi").select(key))
+        related = salted_join(table.read(near=keys), keys.distinct(), [key], "semi").select(*records.columns)
+        if self.replaced is not None:
+            related = related.join(self.replaced, "file_name", "anti")
+        return records.unionByName(related)
 
 
-def require_headers(lines: DataFrame, *layouts: Layout) -> None:
-    """Fail, naming files, if a header differs from its layout by more than case and surrounding spaces."""
-    wrong = exports.unexpected_headers(lines, *layouts).select("file_name").orderBy("file_name")
-    names = [row.file_name for row in wrong.take(_FILES_NAMED_IN_ERROR)]
-    if names:
-        raise UnexpectedHeaderError(f"{wrong.count()} files have an unexpected header, such as {', '.join(names)}")
+class LoadedFiles:
+    """``<output>/loaded_files``: each file's kind, digest, and missing, repeated and unknown captions."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        self.table = Table(spark, f"{output}/loaded_files", ["file_name"])
+        self._last_run = Table(spark, f"{output}/last_run")
+
+    @contextmanager
+    def loading(self, lines: DataFrame, layouts: Sequence[Layout], strict: bool = False) -> Iterator[Arrivals]:
+        """Parse the files that are new or changed, and record them as loaded once the block has stored them."""
+        files = exports.describe_files(lines, layouts)
+        if strict:
+            exports.require_headers(files)
+        if self._last_run.exists():
+            # A known name whose file is now of another layout has changed too, and has no rows left.
+            others = lines.where(~lines["kind"].isin(exports.UNKNOWN, *(layout.kind for layout in layouts)))
+            others = others.selectExpr("file_name", "kind", "kind AS digest").distinct()
+            files = files.unionByName(others.join(self._names(), "file_name", "semi"), allowMissingColumns=True)
+        with self.recording(files) as (changed, replaced):
+            yield Arrivals(changed, ParsedLines.of(exports.lines_of_files(lines, changed), layouts).stored(), replaced)
+
+    @contextmanager
+    def recording(self, files: DataFrame) -> Iterator[tuple[DataFrame, DataFrame | None]]:
+        """Of the described files, those to load, and if some of their names may have older rows, those names."""
+        known = self._names() if self._last_run.exists() else None
+        if self.table.exists():
+            # What a stopped run had begun to load may be half stored, so it is loaded again whatever it holds now.
+            unfinished = self._last_run.read().join(self.table.read(), _CONTENT, "anti")
+            settled = self.table.read().join(unfinished, "file_name", "anti")
+            files = files.join(settled, _CONTENT, "anti").select(*files.columns)
+        changed = self._last_run.replace(files)
+        replaced = None if known is None else changed.join(known, "file_name", "semi").select("file_name")
+        yield changed, None if replaced is None or replaced.isEmpty() else replaced
+        self.table.upsert(changed)
+
+    def _names(self) -> DataFrame:
+        names = self._last_run.read().select("file_name")
+        return names.union(self.table.read().select("file_name")) if self.table.exists() else names
 
 
 def load_export_folder(
@@ -43,94 +96,66 @@ def load_export_folder(
 
 
 def load_exports(lines: DataFrame, layout: Layout, output: str, strict: bool = False) -> DataFrame:
-    """Add the files of one layout to the typed table ``<output>/records``, and return the table.
+    """Load the files of one layout into the typed table ``<output>/records``, and return the table.
 
-    With ``strict``, an unexpected header stops the job before anything is written.
+    Files of the other layouts are left to their own loads; :class:`subtally.jobs.landing.LandingTables` takes all.
     """
-    spark = lines.sparkSession
-    if strict:
-        require_headers(lines, layout)
-    if layout is exports.INSTALL_LOG:
-        table, store = Table(spark, f"{output}/records", ORIGIN), _add_installs
-    else:
-        table, store = Table(spark, f"{output}/records"), _add_unseen
-    records = layout.records(lines, *(["app_id"] if layout is exports.STORE_PAGE else []))
-    in_parallel(
-        spark,
-        lambda: store(table, records, lines),
-        lambda: _set_aside(Table(spark, f"{output}/rejected"), lines, layout),
-    )
+    spark, path = lines.sparkSession, f"{output}/records"
+    table = installs_table(spark, path) if layout is exports.INSTALL_LOG else Table(spark, path)
+    with LoadedFiles(spark, output).loading(lines, [layout], strict) as arrivals:
+        in_parallel(
+            spark,
+            lambda: store_records(table, arrivals, layout),
+            lambda: Table(spark, f"{output}/rejected").append(arrivals.parsed.rejected(), arrivals.replaced),
+        )
     return table.read()
 
 
-def _unseen(table: Table, rows: DataFrame, lines: DataFrame) -> DataFrame:
-    """The ``rows``, made from ``lines``, that the table lacks. Only its rows of the same files are shuffled."""
-    if not table.exists():
-        return rows
-    known = salted_join(table.read().select(*ORIGIN), lines.select("file_name").distinct(), ["file_name"], "semi")
-    return rows.join(known, list(ORIGIN), "anti")
-
-
-def _add_unseen(table: Table, rows: DataFrame, lines: DataFrame) -> DataFrame:
-    return table.append(_unseen(table, rows, lines))
+def installs_table(spark: SparkSession, path: str) -> Table:
+    """The table of numbered installs at ``path``."""
+    return Table(spark, path, ORIGIN, bucket_by=["profile_id"])
 
 
-def _set_aside(table: Table, lines: DataFrame, *layouts: Layout) -> DataFrame:
-    return _add_unseen(table, exports.rejected_lines(lines, *layouts), lines)
-
-
-def _add_installs(table: Table, records: DataFrame, lines: DataFrame) -> DataFrame:
-    """An older log may arrive late, so the profiles in a new log are numbered again."""
-    installs = _unseen(table, records, lines)
-    if table.exists():
-        profiles = installs.select("profile_id").distinct()
-        known = salted_join(table.read().drop("install_no"), profiles, ["profile_id"], "semi")
-        installs = installs.unionByName(known)
-    return table.upsert(number_installs(installs))
+def store_records(table: Table, arrivals: Arrivals, layout: Layout) -> None:
+    """Write the arrived records of a layout. An older install log may come late, so its profiles are renumbered."""
+    records = arrivals.parsed.records(layout, *(["app_id"] if layout is exports.STORE_PAGE else []))
+    if layout is exports.INSTALL_LOG:
+        table.upsert(number_installs(arrivals.with_related(table, records, "profile_id")), arrivals.replaced)
+    else:
+        table.append(records, arrivals.replaced)
 
 
-def check_control_totals(lines: DataFrame, output: str) -> DataFrame:
+def check_control_totals(lines: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """Publish each sectioned export's ``totals``, and as ``unbalanced`` the names of those that don't agree."""
-    totals = publish_table(control_totals(lines), f"{output}/totals")
+    totals = publish_table(control_totals(lines, strict), f"{output}/totals")
     publish_text([Section(totals.where("NOT balanced"), totals["file_name"])], f"{output}/unbalanced")
     return totals
 
 
-@dataclass(frozen=True)
-class MergedLines:
-    """What a merge did: the lines it newly ``accepted`` and ``rejected``, and the ``payments`` it wrote."""
-
-    accepted: DataFrame
-    rejected: DataFrame
-    payments: DataFrame
-
-
 class PaymentArchive:
     """Overlapping payment exports of both layouts, merged under ``output``.
 
     ``records`` keeps every accepted line and ``payments`` the current row of each payment. That row is always
-    derived from the payment's records, so the order in which files arrive does not matter.
+    derived from the payment's records, so the order in which files arrive does not matter. A merge reads only the
+    buckets of the arriving payments, unless it has to find the rows of a replaced file.
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self.records = Table(spark, f"{output}/records")
+        self.loaded = LoadedFiles(spark, output)
+        self.records = Table(spark, f"{output}/records", bucket_by=["payment_id"])
         self.rejected = Table(spark, f"{output}/rejected")
-        self.payments = Table(spark, f"{output}/payments", ["payment_id"])
-
-    def merge(self, lines: DataFrame) -> MergedLines:
-        """Take in the payment exports among ``lines``."""
-        (accepted, payments), rejected = in_parallel(
-            self.records.spark,
-            lambda: self._accept(lines),
-            lambda: _set_aside(self.rejected, lines, *exports.PAYMENT_LAYOUTS),
-        )
-        return MergedLines(accepted, rejected, payments)
-
-    def _accept(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-        incoming = exports.payment_records(lines, *exports.PAYMENT_LAYOUTS)
-        accepted = _add_unseen(self.records, incoming, lines)
-        records = self.records.read()
-        if self.payments.exists():
-            # All incoming payments, not just those of new lines: an earlier try may have stopped halfway.
-            records = salted_join(records, incoming.select("payment_id").distinct(), ["payment_id"], "semi")
-        return accepted, self.payments.upsert(current_payments(records))
+        self.payments = Table(spark, f"{output}/payments", ["payment_id"], bucket_by=["payment_id"])
+
+    def merge(self, lines: DataFrame, strict: bool = False) -> tuple[Arrivals, DataFrame]:
+        """Take in the payment exports among ``lines``; return what was new, and the payments that were written."""
+        with self.loaded.loading(lines, exports.PAYMENT_LAYOUTS, strict) as arrivals:
+            incoming = arrivals.parsed.payments()
+            # The payments go first: until they are written, the old records tell which a replaced file held.
+            revised = current_payments(arrivals.with_related(self.records, incoming, "payment_id"))
+            written = self.payments.upsert(revised, arrivals.replaced)
+            in_parallel(
+                self.records.spark,
+                lambda: self.records.append(incoming, arrivals.replaced),
+                lambda: self.rejected.append(arrivals.parsed.rejected(), arrivals.replaced),
+            )
+        return arrivals, written

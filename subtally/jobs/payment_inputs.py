@@ -9,10 +9,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from subtally.jobs.parallel import in_parallel
-from subtally.plans.attribution import Attribution
+from subtally.operators.skew import HotKeys, find_hot_keys_of
+from subtally.plans.attribution import DEVICE, Attribution
 from subtally.plans.exclusions import excluded_pairs
 from subtally.plans.exports import current_payments
-from subtally.plans.lifecycle import Policy, deals, label_payments
+from subtally.plans.lifecycle import SUBSCRIPTION, Policy, deals, label_payments
 from subtally.sinks.tables import publish_table
 from subtally.sources import exports
 from subtally.sources.files import read_export_folder
@@ -61,37 +62,46 @@ class PaymentInputs:
         output: str,
         layouts: Sequence[exports.Layout] = exports.PAYMENT_LAYOUTS,
         latest_only: bool = True,
+        strict: bool = False,
     ) -> PaymentInputs:
-        """Parse payment exports and install logs, setting bad lines aside in ``<output>/rejected``.
+        """Parse payment exports of ``layouts`` and install logs, setting bad lines aside in ``<output>/rejected``.
 
-        With ``latest_only``, a payment that several exports hold counts once, as it was exported last.
+        With ``latest_only``, a payment that several exports hold counts once, as it was exported last. With
+        ``strict``, a file that fits no layout or has a faulty header is an error.
         """
-        payments = exports.payment_records(lines, *layouts).select(*REPORTED_FIELDS, *exports.ARRIVAL_ORDER)
-        payments, installs, _ = in_parallel(
+        layouts = [*layouts, exports.INSTALL_LOG]
+        parsed = exports.ParsedLines.of(exports.with_headers(lines, layouts, strict), layouts).stored()
+        records = parsed.payments().select(*REPORTED_FIELDS, *exports.ARRIVAL_ORDER)
+        payments, _ = in_parallel(
             lines.sparkSession,
-            lambda: materialize((current_payments(payments) if latest_only else payments).select(*REPORTED_FIELDS)),
-            lambda: materialize(exports.install_records(lines)),
-            lambda: publish_table(exports.rejected_lines(lines, *layouts, exports.INSTALL_LOG), f"{output}/rejected"),
+            lambda: materialize(current_payments(records).select(*REPORTED_FIELDS)) if latest_only else records,
+            lambda: publish_table(parsed.rejected(), f"{output}/rejected"),
         )
-        return cls(payments, installs)
+        return cls(payments.select(*REPORTED_FIELDS), parsed.installs())
 
     @classmethod
     def from_export_folders(
-        cls, spark: SparkSession, payments_dir: str, installs_dir: str | None, output: str, latest_only: bool = True
+        cls, spark: SparkSession, payments_dir: str, installs_dir: str | None, output: str, **choices
     ) -> PaymentInputs:
-        """As :meth:`from_export_lines`, for folders of files; the two may be the same folder."""
+        """As :meth:`from_export_lines`, with the same ``choices``, for folders of files; the two may be one folder."""
         lines = read_export_folder(spark, payments_dir)
         if installs_dir not in (None, payments_dir):
-            payment_lines = lines.where(lines["kind"] != exports.INSTALL_LOG.kind)
-            lines = payment_lines.unionByName(read_export_folder(spark, installs_dir, exports.INSTALL_LOG))
-        return cls.from_export_lines(lines, output, latest_only=latest_only)
+            logs = read_export_folder(spark, installs_dir)
+            logs = logs.where(logs["kind"].isin(exports.INSTALL_LOG.kind, exports.UNKNOWN))
+            lines = lines.where(lines["kind"] != exports.INSTALL_LOG.kind).unionByName(logs)
+        return cls.from_export_lines(lines, output, **choices)
+
+    @cached_property
+    def _hot_keys(self) -> list[HotKeys]:
+        """The hot subscriptions and the hot devices, from one sample that is taken when first needed."""
+        return find_hot_keys_of(self.payments, SUBSCRIPTION, DEVICE)
 
     @cached_property
     def attribution(self) -> Attribution:
         """The install log, prepared once for all reports."""
         if self.installs is None:
             raise ValueError("This report needs the installs.")
-        return Attribution(self.installs, self.payments)
+        return Attribution(self.installs, self.payments, hot_devices=self._hot_keys[1])
 
     def excluded_pairs(self) -> DataFrame:
         """The e-mail and device pairs that the notes name."""
@@ -101,7 +111,9 @@ class PaymentInputs:
 
     def deals(self, policy: Policy, *deal_types: str) -> DataFrame:
         """The payments that the policy gives one of these labels."""
-        labelled = self.labelled[policy] if policy in self.labelled else label_payments(self.payments, policy)
+        labelled = self.labelled.get(policy)
+        if labelled is None:
+            labelled = label_payments(self.payments, policy, hot=self._hot_keys[0])
         return deals(labelled, *deal_types).select(
             "payment_id", "email", "pack_id", "paid_at", "pack_name", "device_id", "amount", "deal_type"
         )

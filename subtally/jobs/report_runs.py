@@ -25,6 +25,7 @@ from subtally.sinks.tables import Table
 from subtally.sinks.versions import Versions
 from subtally.sources.jdbc import of_apps
 from subtally.vocabulary import BILLING_APP_IDS
+from subtally.workspace import literal_path
 
 
 @dataclass(frozen=True)
@@ -99,7 +100,7 @@ def _snapshot(inputs: PaymentInputs, folder: str, **more: DataFrame) -> dict[str
     if not versions.current():
         with versions.publishing() as copy:
             in_parallel(spark, *(partial(rows.write.parquet, f"{copy}/{name}") for name, rows in sources.items()))
-    copy = versions.latest()
+    copy = literal_path(versions.latest())
     return {name: spark.read.schema(rows.schema).parquet(f"{copy}/{name}") for name, rows in sources.items()}
 
 

@@ -20,6 +20,7 @@ from subtally.plans import attribution, conversions, exclusions, tracker_reports
 from subtally.plans.lifecycle import CONVERSION, RENEWAL, Policy, deals
 from subtally.sinks.tables import publish_table
 from subtally.sinks.text import publish_lines, publish_text
+from subtally.sources.exports import FLAT_PAYMENTS, SECTIONED_PAYMENTS
 from subtally.workspace import materialize
 
 SUMMARY, TEXT = "summary", "text"
@@ -163,14 +164,21 @@ def remaining_payments_ledger(inputs: PaymentInputs, output: str) -> DataFrame:
     return entries
 
 
-def conversion_report_from_files(spark: SparkSession, payments_dir: str, installs_dir: str, output: str) -> DataFrame:
-    """:func:`monthly_tracker_deals` from folders of export files, with each payment as last exported."""
-    return monthly_tracker_deals(PaymentInputs.from_export_folders(spark, payments_dir, installs_dir, output), output)
+def conversion_report_from_files(
+    spark: SparkSession, payments_dir: str, installs_dir: str, output: str, strict: bool = False
+) -> DataFrame:
+    """:func:`monthly_tracker_deals` from the sectioned exports in a folder, with each payment as last exported."""
+    choices = {"layouts": [SECTIONED_PAYMENTS], "strict": strict}
+    inputs = PaymentInputs.from_export_folders(spark, payments_dir, installs_dir, output, **choices)
+    return monthly_tracker_deals(inputs, output)
 
 
-def tracker_revenue_from_files(spark: SparkSession, payments_dir: str, installs_dir: str, output: str) -> DataFrame:
-    """:func:`tracker_revenue` from folders of export files, counting every exported line and every install."""
-    inputs = PaymentInputs.from_export_folders(spark, payments_dir, installs_dir, output, latest_only=False)
+def tracker_revenue_from_files(
+    spark: SparkSession, payments_dir: str, installs_dir: str, output: str, strict: bool = False
+) -> DataFrame:
+    """:func:`tracker_revenue` from the flat exports in a folder, counting every exported line and every install."""
+    choices = {"layouts": [FLAT_PAYMENTS], "latest_only": False, "strict": strict}
+    inputs = PaymentInputs.from_export_folders(spark, payments_dir, installs_dir, output, **choices)
     return tracker_revenue(inputs, output, all_installs=True)
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from subtally.functions.numbers import MONEY_TOTAL, parse_decimal, parse_integer, sum_money
 from subtally.operators.merge import last_per_key, stack
-from subtally.operators.ordered import number_rows
-from subtally.sources.exports import ARRIVAL_ORDER, SECTIONED_PAYMENTS, is_accepted
+from subtally.operators.ordered import LastBefore, look_back, number_rows
+from subtally.sources.exports import ARRIVAL_ORDER, SECTIONED_PAYMENTS, is_accepted, with_headers
+from subtally.workspace import materialize
 
 # The control totals in a sectioned export's preamble: our name, then line number, key and whether it is money.
 _CONTROL_TOTALS = {
@@ -17,6 +18,7 @@ _CONTROL_TOTALS = {
     "declared_refunds": (5, "total_refunds", False),
     "declared_refund_sum": (6, "refund_sum", True),
 }
+_REVISABLE = ("status", "amount", "refund", "refund_amount")
 
 
 def current_payments(records: DataFrame) -> DataFrame:
@@ -24,13 +26,52 @@ def current_payments(records: DataFrame) -> DataFrame:
     return last_per_key(records, ["payment_id"], ARRIVAL_ORDER, versions=F.count("*"))
 
 
+def payment_revisions(records: DataFrame) -> DataFrame:
+    """Each export in which a payment's status, amount or refund differs from the export before, with both versions.
+
+    A payment's version in a file is its last line there.
+    """
+    lines = records.select("payment_id", *ARRIVAL_ORDER, F.struct(*_REVISABLE).alias("values"))
+    versions = last_per_key(lines, ["payment_id", "file_name"], ["line_no"])
+    earlier = {"old": LastBefore(F.struct("file_name", "values"))}
+    compared = look_back(materialize(versions), ["payment_id"], ["exported_on", "file_name"], earlier)
+    sides = {"old": "old.values", "new": "values"}
+    pairs = (f"{values}.{name} AS {side}_{name}" for name in _REVISABLE for side, values in sides.items())
+    revised = compared.where("old.values != values")
+    return revised.selectExpr("payment_id", "file_name", "exported_on", "old.file_name AS old_file_name", *pairs)
+
+
+def fixed_name() -> Column:
+    """The name that a delivery overwrites: its file's, less a date just before the extension."""
+    return F.regexp_replace("file_name", r"_[0-9]{4}-[0-9]{2}-[0-9]{2}(?=\.csv\z)", "")
+
+
+def delivery_actions(deliveries: DataFrame) -> DataFrame:
+    """Add what each delivery does to its fixed name, how many records that withdraws, and whether it is the last.
+
+    A delivery is compared with the one before it, or with the file of the very same name that it ``overwrote``.
+    """
+    place = F.struct("exported_on", "file_name")
+    earlier = {"earlier": LastBefore(F.struct("digest", "accepted"))}
+    ordered = look_back(deliveries, ["fixed_name"], ["exported_on", "file_name"], earlier)
+    newest = deliveries.groupBy("fixed_name").agg(F.max(place)["file_name"].alias("file_name"))
+    previous = F.coalesce("overwrote", "earlier")
+    replaced = previous["digest"] != F.col("digest")
+    return ordered.join(newest.selectExpr("file_name", "true AS newest"), "file_name", "left").select(
+        *deliveries.columns,
+        F.when(previous.isNull(), "loaded").when(replaced, "replaced").otherwise("unchanged").alias("action"),
+        F.when(replaced, previous["accepted"]).otherwise(0).alias("withdrawn"),
+        F.isnotnull("newest").alias("is_current"),
+    )
+
+
 def number_installs(records: DataFrame) -> DataFrame:
     """Add ``install_no``, each install's place among those of its profile; null without a profile."""
     numbered = number_rows(records.where("profile_id IS NOT NULL"), ["profile_id"], ARRIVAL_ORDER, "install_no")
     return stack([numbered, records.where("profile_id IS NULL")])
 
 
-def control_totals(lines: DataFrame) -> DataFrame:
+def control_totals(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Per sectioned export: what its preamble declares, what its lines add up to, and whether they agree."""
     amount, refund = (F.when(is_accepted(), parse_decimal(field)) for field in ("amount", "refund_amount"))
     found = {
@@ -40,7 +81,7 @@ def control_totals(lines: DataFrame) -> DataFrame:
         "refund_sum": sum_money(refund),
     }
     files = (
-        SECTIONED_PAYMENTS.check(lines)
+        SECTIONED_PAYMENTS.split(with_headers(lines, [SECTIONED_PAYMENTS], strict))
         .groupBy("file_name")
         .agg(
             *(F.max(_declared(*place)).alias(name) for name, place in _CONTROL_TOTALS.items()),

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from subtally.functions.dates import parse_day_first_date
-from subtally.functions.text import quote_field, unquote_field
-from subtally.operators.merge import last_per_key
+from subtally.functions.text import quote_field, split_fields
 
 SEPARATOR = ";"
 # A sheet is laid out, and written, in blocks of this many rows.
@@ -50,23 +46,5 @@ def _all_rows(stored: DataFrame) -> DataFrame:
 
 def sheet_cells(lines: DataFrame) -> DataFrame:
     """The non-empty cells of sheets given as lines; the inverse of :func:`sheet_lines`."""
-    field = rf'\G("(?:[^"]++|"")*+"|[^{SEPARATOR}]*+){SEPARATOR}'
-    fields = F.regexp_extract_all(F.concat("line", F.lit(SEPARATOR)), F.lit(field))
-    return (
-        lines.select(*_ROW, F.posexplode(fields).alias("index", "field"))
-        .select(*_ROW, F.expr("index + 1 AS col_no"), unquote_field("field").alias("cell_text"))
-        .where("cell_text <> ''")
-    )
-
-
-def unpivot_sheet(wide: DataFrame, id_columns: Sequence[str]) -> DataFrame:
-    """A sheet that was read with its first row as column names, as rows of ``date`` and ``cell_text``.
-
-    Columns whose name is not a date are skipped; of two with the same date, the one further right counts.
-    """
-    by_position = wide.toDF(*(name if name in id_columns else f"_{at}" for at, name in enumerate(wide.columns)))
-    headers = [name for name in wide.columns if name not in id_columns]
-    texts = F.array(*(F.col(name).cast("string") for name in by_position.drop(*id_columns).columns))
-    cells = by_position.select(*id_columns, F.posexplode(texts).alias("index", "cell_text"))
-    dated = cells.withColumn("date", parse_day_first_date(F.get(F.lit(headers), "index"))).where("date IS NOT NULL")
-    return last_per_key(dated, [*id_columns, "date"], ["index"]).select(*id_columns, "date", "cell_text")
+    fields = lines.select(*_ROW, F.posexplode(split_fields("line", SEPARATOR)).alias("index", "cell_text"))
+    return fields.selectExpr(*_ROW, "index + 1 AS col_no", "cell_text").where("cell_text <> ''")

@@ -12,7 +12,7 @@ from subtally.functions.numbers import decimal_comma, parse_typed_number, percen
 from subtally.functions.text import or_drop_row
 from subtally.operators.merge import last_per_key
 from subtally.plans.dashboard import STORE_CONVERSION_ROW, cells_of_rows, dated_columns
-from subtally.sources.exports import ARRIVAL_ORDER, ORIGIN, STORE_PAGE
+from subtally.sources.exports import ARRIVAL_ORDER, ORIGIN, ParsedLines
 
 DEFAULT_TOLERANCE = Decimal("0.01")
 
@@ -66,10 +66,10 @@ def corrected_cells(reconciled: DataFrame) -> DataFrame:
     )
 
 
-def unusable_lines(lines: DataFrame) -> DataFrame:
+def unusable_lines(parsed: ParsedLines) -> DataFrame:
     """The lines of store exports that give no conversion for an app and day, each with its ``reason``."""
     unreadable = F.when(F.isnull("app_id"), "no_app_id")
     for field in ("date", "conversion"):
-        unreadable = unreadable.when(STORE_PAGE.fields[field](field).isNull(), f"unreadable_{field}")
-    reason = F.coalesce("reason", F.when(F.col("is_data"), unreadable)).alias("reason")
-    return STORE_PAGE.check(lines).select(*ORIGIN, "kind", reason, "line").where("reason IS NOT NULL")
+        unreadable = unreadable.when(F.isnull(field), f"unreadable_{field}")
+    reason = F.coalesce("reason", unreadable).alias("reason")
+    return parsed.rows.select(*ORIGIN, "kind", reason, "line").where("reason IS NOT NULL")

@@ -2,39 +2,57 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from subtally.jobs import dashboards, reports
 from subtally.jobs.exports import PaymentArchive, check_control_totals, load_exports
+from subtally.jobs.landing import LandingTables
 from subtally.jobs.payment_inputs import PaymentInputs
 from subtally.plans import store
+from subtally.plans.exports import payment_revisions
 from subtally.queries.dashboards import CELL_NUMBERS_SQL, DATED_COLUMNS_SQL
-from subtally.queries.sql_parts import MONTH, SPACE, attributed, labelled, money
+from subtally.queries.sql_parts import MONTH, SPACE, attributed, labelled, money, stripped
 from subtally.sources import exports
 from subtally.sources.exports import FLAT_PAYMENTS, INSTALL_LOG, SECTIONED_PAYMENTS, STORE_PAGE, Layout
-from subtally.sources.tables import read_for_parsing, read_table
-from subtally.workspace import scratch_folder
+from subtally.sources.tables import read_table
+from subtally.workspace import materialize, scratch_folder
 
 _LAST_FIRST = "ORDER BY exported_on DESC, file_name DESC, line_no DESC"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "export_lines")
+    return read_table(spark, data_dir, "export_lines")
 
 
 def _load(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     return load_exports(_lines(spark, data_dir), layout, scratch_folder(spark)).drop("exported_on")
 
 
+def _parsed(spark: SparkSession, data_dir: str, *layouts: Layout) -> exports.ParsedLines:
+    return exports.ParsedLines.of(exports.with_headers(_lines(spark, data_dir), layouts), layouts)
+
+
+def _fields(line: str, separator: str) -> str:
+    """The list of a line's fields, empty ones null."""
+    return f"""[nullif(if(x LIKE '"%"', replace(x[2:-2], '""', '"'), x), '')
+                FOR x IN regexp_extract_all({line} || '{separator}',
+                                            '("(?:[^"]|"")*"|[^{separator}]*){separator}', 1)]"""
+
+
 def _data_lines(kind: str, header_line: int, separator: str) -> str:
     """The data lines of a kind with the list of their fields, ``f``."""
     return f"""(
-        SELECT *, [nullif(if(x LIKE '"%"', replace(x[2:-2], '""', '"'), x), '')
-                   FOR x IN regexp_extract_all(line || '{separator}',
-                                               '("(?:[^"]|"")*"|[^{separator}]*){separator}', 1)] AS f
+        SELECT *, {_fields("line", separator)} AS f
         FROM export_lines WHERE kind = '{kind}' AND line_no > {header_line} AND line <> '')"""
 
 
+def _captions(line: str, separator: str) -> str:
+    return f"[lower({stripped('caption')}) FOR caption IN {_fields(line, separator)}]"
+
+
 def _integer(text: str, kind: str = "BIGINT") -> str:
     return rf"try_cast(regexp_extract({text}, '^-?\d+$') AS {kind})"
 
@@ -53,7 +71,11 @@ _PAYMENT_FIELDS = rf"""
     p[14] AS platform, p[15] AS app, p[16] AS payment_type, {_integer("p[17]", "INT")} AS is_promo"""
 _SECTIONED = f"""(
     SELECT exported_on, file_name, line_no, {_PAYMENT_FIELDS}
-    FROM (SELECT *, f AS p FROM {_data_lines("payments_sectioned", 11, ";")}) WHERE len(f) = 17 AND f[1] IS NOT NULL)"""
+    FROM (SELECT *, [f[list_position(header, lower(caption))] FOR caption IN {list(exports.PAYMENT_HEADER)}] AS p
+          FROM {_data_lines("payments_sectioned", 11, ";")}
+          JOIN (SELECT file_name, {_captions("line", ";")} AS header FROM export_lines WHERE line_no = 11)
+          USING (file_name))
+    WHERE len(f) = len(header) AND p[1] IS NOT NULL)"""
 _FLAT = f"""(
     SELECT exported_on, file_name, line_no, {_integer("f[1]")} AS row_no, {_PAYMENT_FIELDS}
     FROM (SELECT *, f[2:] AS p FROM {_data_lines("payments_flat", 1, ";")}) WHERE len(f) = 18 AND f[2] IS NOT NULL)"""
@@ -119,7 +141,7 @@ LOAD_STORE_EXPORTS_SQL = f"SELECT * EXCLUDE exported_on FROM {_STORE_DAYS}"
 
 def rejected_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data lines, of exports of every kind, that the loaders set aside, each with its reason."""
-    rejected = exports.rejected_lines(_lines(spark, data_dir), *exports.LAYOUTS.values())
+    rejected = _parsed(spark, data_dir, *exports.LAYOUTS.values()).rejected()
     return rejected.where(rejected["reason"] != exports.UNEXPECTED_HEADER)
 
 
@@ -170,6 +192,71 @@ MERGE_OVERLAPPING_EXPORTS_SQL = f"""
     QUALIFY row_number() OVER (PARTITION BY payment_id {_LAST_FIRST}) = 1"""
 
 
+def export_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statuses, amounts and refunds that later exports revised, per payment and file."""
+    return payment_revisions(_parsed(spark, data_dir, *exports.PAYMENT_LAYOUTS).payments())
+
+
+EXPORT_REVISIONS_SQL = f"""
+    SELECT payment_id, file_name, exported_on, lag(file_name) OVER versions AS old_file_name,
+           lag(status) OVER versions AS old_status, status AS new_status,
+           lag(amount) OVER versions AS old_amount, amount AS new_amount,
+           lag(refund) OVER versions AS old_refund, refund AS new_refund,
+           lag(refund_amount) OVER versions AS old_refund_amount, refund_amount AS new_refund_amount
+    FROM (FROM ({_SECTIONED} UNION ALL BY NAME {_FLAT})
+          QUALIFY line_no = max(line_no) OVER (PARTITION BY payment_id, file_name))
+    WINDOW versions AS (PARTITION BY payment_id ORDER BY exported_on, file_name)
+    QUALIFY old_file_name IS NOT NULL
+        AND (old_status IS DISTINCT FROM status OR old_amount IS DISTINCT FROM amount
+             OR old_refund IS DISTINCT FROM refund OR old_refund_amount IS DISTINCT FROM refund_amount)"""
+
+
+def landing_folder_sync(spark: SparkSession, data_dir: str, first_run: date = date(2025, 5, 1)) -> DataFrame:
+    """Sync typed tables with the files delivered by ``first_run``, then with the later ones; return the log."""
+    lines, tables = _lines(spark, data_dir), LandingTables(spark, scratch_folder(spark))
+    later = materialize(lines.where(F.col("exported_on") > first_run).select("file_name").distinct())
+    tables.sync(lines.join(later, "file_name", "anti"))
+    return tables.sync(lines.join(later, "file_name", "semi"))
+
+
+LANDING_FOLDER_SYNC_SQL = rf"""
+    WITH files AS (
+        SELECT file_name, regexp_replace(file_name, '_\d{{4}}-\d\d-\d\d\.csv$', '.csv') AS fixed_name,
+               max(exported_on) AS delivered_on,
+               string_agg(line_no || ':' || line, chr(10) ORDER BY line_no) AS content,
+               max(line) FILTER (line_no = 1) AS line_1, max(line) FILTER (line_no = 11) AS line_11
+        FROM export_lines GROUP BY file_name),
+    recognised AS (
+        SELECT *, CASE WHEN list_contains({_captions("line_1", ";")}, 'id платежа') THEN 'payments_flat'
+                       WHEN list_contains({_captions("line_11", ";")}, 'id платежа') THEN 'payments_sectioned'
+                       WHEN list_contains({_captions("line_1", ",")}, 'profile_id') THEN 'installs'
+                       WHEN list_contains({_captions("line_1", ",")}, 'date') THEN 'store_page'
+                       ELSE 'unknown' END AS layout
+        FROM files),
+    headers AS (
+        SELECT file_name, layout LIKE 'payments%' AS payments,
+               CASE layout WHEN 'payments_sectioned' THEN 11 WHEN 'unknown' THEN 0 ELSE 1 END AS header_line,
+               CASE layout WHEN 'payments_flat' THEN {_captions("line_1", ";")}
+                           WHEN 'payments_sectioned' THEN {_captions("line_11", ";")}
+                           WHEN 'unknown' THEN [] ELSE {_captions("line_1", ",")} END AS header
+        FROM recognised),
+    counts AS (
+        SELECT file_name, count(*) FILTER (is_data) AS data_lines,
+               count(*) FILTER (is_data AND len(f) = len(header)
+                                AND (NOT payments OR f[list_position(header, 'id платежа')] IS NOT NULL)) AS accepted
+        FROM (SELECT *, line_no > header_line AND line <> '' AS is_data,
+                     if(payments, {_fields("line", ";")}, {_fields("line", ",")}) AS f
+              FROM export_lines JOIN headers USING (file_name))
+        GROUP BY file_name)
+    SELECT file_name, fixed_name, layout, accepted, data_lines - accepted AS rejected,
+           CASE content = lag(content) OVER names WHEN true THEN 'unchanged' WHEN false THEN 'replaced'
+                ELSE 'loaded' END AS action,
+           if(action = 'replaced', lag(accepted) OVER names, 0) AS withdrawn,
+           lead(file_name) OVER names IS NULL AS is_current
+    FROM recognised JOIN counts USING (file_name)
+    WINDOW names AS (PARTITION BY fixed_name ORDER BY delivered_on, file_name)"""
+
+
 def export_files_to_conversion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From sectioned exports and install logs to conversion and renewal revenue by month and tracker."""
     lines, output = _lines(spark, data_dir), scratch_folder(spark)

@@ -1,12 +1,13 @@
 """The layouts of the export files, and the parsing of their lines into typed records.
 
 Everything here starts from a table of lines (``file_name``, ``line_no``, ``kind``, ``app_id``, ``exported_on``,
-``line``) and works line by line, so neither the number of files nor their length matters.
+``line``). Each file's header says where its columns are; the rest is done line by line, so neither the number of
+files nor their length matters.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 
 from subtally.functions.dates import parse_russian_date, parse_timestamp
 from subtally.functions.numbers import MONEY, parse_decimal, parse_integer, parse_percent, parse_spaced_count
-from subtally.functions.text import any_case
+from subtally.functions.text import normalize_text, split_fields
 from subtally.operators.merge import stack
 from subtally.sources.tables import PAYMENT_FIELDS
+from subtally.workspace import materialize
 
 Reader = Callable[[str], Column]
 
@@ -24,8 +26,13 @@ Reader = Callable[[str], Column]
 ORIGIN = ("file_name", "line_no")
 ARRIVAL_ORDER = ("exported_on", *ORIGIN)
 
+# The kind of a file that fits no layout.
+UNKNOWN = "unknown"
 UNEXPECTED_HEADER = "unexpected_header"
 
+_HEADER_COLUMNS = ("file_name", "kind", "width", "places", "faulty")
+_FILES_NAMED_IN_ERROR = 20
+
 # The column captions of a payment export, in the order of PAYMENT_FIELDS.
 PAYMENT_HEADER = (
     "ID платежа",
@@ -47,6 +54,28 @@ PAYMENT_HEADER = (
     "Промо",
 )
 
+# The column captions of a store-page export, in short and as the store words them for all countries.
+STORE_HEADER = (
+    "Date",
+    "Посетители",
+    "Установки",
+    "Конверсия",
+    "Медиана аналогов",
+    "Аналоги 25",
+    "Аналоги 75",
+    "Заметки",
+)
+_LONG_STORE_HEADER = (
+    "Date",
+    "Посетители страницы приложения: Все страны или регионы",
+    "Установки со страницы приложения: Все страны или регионы",
+    "Коэффициент конверсии страницы приложения: Все страны или регионы",
+    "Коэффициент конверсии страницы приложения: Медианное значение среди аналогов (Все страны или регионы)",
+    "Коэффициент конверсии страницы приложения: 25-й процентиль (Все страны или регионы)",
+    "Коэффициент конверсии страницы приложения: 75-й процентиль (Все страны или регионы)",
+    "Примечания",
+)
+
 _READERS: Mapping[str, Reader] = {
     "string": F.col,
     "bigint": parse_integer,
@@ -57,54 +86,123 @@ _READERS: Mapping[str, Reader] = {
 _PAYMENT_READERS = {name: _READERS[kind] for name, kind in PAYMENT_FIELDS.items()}
 
 
+class UnexpectedHeaderError(ValueError):
+    """Some files fit no layout, or have missing, repeated or unknown captions."""
+
+
 @dataclass(frozen=True)
 class Layout:
     """One kind of export file.
 
-    ``fields`` names the fields in order, each with the reader that types it. ``header`` is what the header
-    line must say, if its wording is fixed. A line whose ``required`` field is empty is rejected.
+    ``fields`` names the fields in their usual order, each with the reader that types it, and each of ``headers``
+    words their captions. A file is of this kind if its header has the caption of the field ``telling``. A field is
+    read from the first column with its caption, whatever the case and surrounding spaces. If there is none it is
+    null, unless the layout is ``positional`` and its usual column has an unknown caption in a header of the usual
+    width. A line whose ``required`` field is empty is rejected.
     """
 
     kind: str
     separator: str
     header_line: int
     fields: Mapping[str, Reader]
-    header: tuple[str, ...] | None = None
+    headers: Sequence[Sequence[str]]
+    telling: str
     required: str | None = None
-
-    def check(self, lines: DataFrame) -> DataFrame:
-        """All lines of this kind, split into text fields, with ``is_data`` and the ``reason`` to reject them."""
-        options = {"sep": self.separator, "escape": '"', "columnNameOfCorruptRecord": "misfit"}
-        split = F.from_csv("line", ", ".join(f"{name} string" for name in [*self.fields, "misfit"]), options)
+    positional: bool = True
+
+    def fits(self, header: Column) -> Column:
+        """Whether a file with this text on the header line is of this kind."""
+        return F.array_contains(self._fields_named(split_fields(header, self.separator)), self.telling)
+
+    def read_headers(self, files: DataFrame) -> DataFrame:
+        """For each file of this kind, what its ``header`` says.
+
+        That is its ``width``, the ``places`` of the fields from 1 (0 for none), and its missing, repeated and
+        unknown captions. A file is ``faulty`` if it has any, and ``regular`` if all is as usual.
+        """
+        names, usual_width = F.expr(f"array{tuple(self.fields)}"), len(self.fields)
+        captions, named = F.col("captions"), F.col("named")
+        stand_in = F.lit(self.separator * (usual_width - 1) if self.positional else None).cast("string")
+        header = F.coalesce(F.nullif("header", F.lit("")), stand_in)
+
+        def place(name: Column, usual: Column) -> Column:
+            guessed = F.lit(self.positional) & (F.size(named) == usual_width) & F.isnull(F.get(named, usual))
+            found = F.array_position(named, name).cast("int")
+            return F.when((found == 0) & guessed, usual + 1).otherwise(F.coalesce(found, F.lit(0)))
+
+        def is_repeat(_: Column, at: Column) -> Column:
+            return F.array_position(named, F.get(named, at)) <= at
+
+        def is_missing(_: Column, usual: Column) -> Column:
+            return ~F.array_contains(named, F.get(names, usual)).eqNullSafe(True)
+
+        findings = {
+            "missing_captions": F.filter(F.expr(f"array{tuple(self.headers[0])}"), is_missing),
+            "repeated_captions": F.filter(captions, is_repeat),
+            "unknown_captions": F.filter(captions, lambda _, at: F.isnull(F.get(named, at))),
+        }
+        read = (
+            files.where(F.col("kind") == self.kind)
+            .select("*", _computed_once(split_fields(header, self.separator)).alias("captions"))
+            .select("*", _computed_once(self._fields_named(captions)).alias("named"))
+            .withColumns({"width": F.array_size(named), "places": F.transform(names, place), **findings})
+        )
+        faulty = F.expr(" OR ".join(f"size({name}) > 0" for name in findings))
+        regular = ~faulty & F.expr(f"places = sequence(1, {usual_width})")
+        return read.withColumns({"faulty": faulty, "regular": regular}).drop("header", "captions", "named")
+
+    def split(self, lines: DataFrame) -> DataFrame:
+        """The lines of this kind as text fields, with ``is_data`` and the ``reason`` to reject them.
+
+        The lines must come from :func:`with_headers`.
+        """
         is_data = (F.col("line_no") > self.header_line) & (F.col("line") != "")
-        reason = F.when(is_data & F.isnotnull("misfit"), "wrong_width")
+        reason = (
+            F.when((F.col("line_no") == self.header_line) & F.col("faulty"), UNEXPECTED_HEADER)
+            .when(~is_data, None)
+            .when(F.expr("faulty AND width IS NULL"), "no_header")
+            .when(F.expr(f"size(cells) != coalesce(width, {len(self.fields)})"), "wrong_width")
+        )
         if self.required:
-            reason = reason.when(is_data & F.isnull(self.required), f"no_{self.required}")
-        reason = reason.when((F.col("line_no") == self.header_line) & ~self._header_fits(), UNEXPECTED_HEADER)
-        # As a generator's input, the line is split once rather than again for each filter on its fields.
-        own = lines.where(F.col("kind") == self.kind).select("*", F.inline_outer(F.array(split)))
-        return own.withColumns({"is_data": is_data, "reason": reason}).drop("misfit")
+            reason = reason.when(F.isnull(self.required), f"no_{self.required}")
+        fields = (
+            f"nullif(get(cells, coalesce(places[{usual}] - 1, {usual})), '') AS {name}"
+            for usual, name in enumerate(self.fields)
+        )
+        own = lines.where(F.col("kind") == self.kind)
+        cut = own.select("*", _computed_once(split_fields("line", self.separator)).alias("cells"))
+        return cut.selectExpr("*", *fields).withColumns({"is_data": is_data, "reason": reason})
 
     def typed_fields(self) -> list[Column]:
-        """The fields of a checked line with their types. Unreadable values are null and keep their row."""
+        """The fields of a split line with their types. Unreadable values are null and keep their row."""
         return [read(name).alias(name) for name, read in self.fields.items()]
 
     def records(self, lines: DataFrame, *also: str) -> DataFrame:
-        """The accepted lines as typed records, with their origin, their export date and ``also``."""
-        return self.check(lines).where(is_accepted()).select(*ORIGIN, *also, *self.typed_fields(), "exported_on")
+        """The accepted lines of this kind as typed records, with their origin, their export date and ``also``."""
+        return ParsedLines.of(with_headers(lines, [self]), [self]).records(self, *also)
 
-    def _header_fits(self) -> Column:
-        if self.header is None:
-            return F.isnull("misfit")
-        captions = (rf'[\s"]*{any_case(caption)}[\s"]*' for caption in self.header)
-        return F.col("line").rlike(rf"(?U)\A\uFEFF?{self.separator.join(captions)}\z")
+    def _fields_named(self, captions: Column) -> Column:
+        """The field that each caption names, or null."""
+        known = {caption.lower(): name for header in self.headers for caption, name in zip(header, self.fields)}
+        lookup = F.expr(f"map_from_arrays(array{tuple(known)}, array{tuple(known.values())})")
+        return F.transform(captions, lambda caption: F.try_element_at(lookup, _plain_caption(caption)))
 
 
-SECTIONED_PAYMENTS = Layout("payments_sectioned", ";", 11, _PAYMENT_READERS, PAYMENT_HEADER, "payment_id")
+SECTIONED_PAYMENTS = Layout(
+    "payments_sectioned", ";", 11, _PAYMENT_READERS, [PAYMENT_HEADER], "payment_id", "payment_id", positional=False
+)
 FLAT_PAYMENTS = Layout(
-    "payments_flat", ";", 1, {"row_no": parse_integer, **_PAYMENT_READERS}, ("№", *PAYMENT_HEADER), "payment_id"
+    "payments_flat",
+    ";",
+    1,
+    {"row_no": parse_integer, **_PAYMENT_READERS},
+    [("№", *PAYMENT_HEADER)],
+    telling="payment_id",
+    required="payment_id",
+)
+INSTALL_LOG = Layout(
+    "installs", ",", 1, {"tracker_name": F.col, "profile_id": F.col}, [("tracker_name", "profile_id")], "profile_id"
 )
-INSTALL_LOG = Layout("installs", ",", 1, {"tracker_name": F.col, "profile_id": F.col}, ("tracker_name", "profile_id"))
 STORE_PAGE = Layout(
     "store_page",
     ",",
@@ -119,49 +217,125 @@ STORE_PAGE = Layout(
         "peer_p75": parse_percent,
         "notes": F.col,
     },
+    [STORE_HEADER, _LONG_STORE_HEADER],
+    telling="date",
 )
-PAYMENT_LAYOUTS = (SECTIONED_PAYMENTS, FLAT_PAYMENTS)
+PAYMENT_LAYOUTS = (FLAT_PAYMENTS, SECTIONED_PAYMENTS)
+# In the order in which they are tried on a file.
 LAYOUTS = {layout.kind: layout for layout in (*PAYMENT_LAYOUTS, INSTALL_LOG, STORE_PAGE)}
 
 
-def is_accepted() -> Column:
-    """Whether a checked line is a record."""
-    return F.col("is_data") & F.isnull("reason")
+def _plain_caption(caption: Column) -> Column:
+    return normalize_text(F.replace(caption, F.lit("\N{BYTE ORDER MARK}")))
 
 
-def rejected_lines(lines: DataFrame, *layouts: Layout) -> DataFrame:
-    """The data lines and headers of the given layouts that cannot be trusted, each with its ``reason``."""
-    checked = stack(layout.check(lines).select(*ORIGIN, "kind", "reason", "line") for layout in layouts)
-    return checked.where("reason IS NOT NULL")
+def _computed_once(value: Column) -> Column:
+    """As a generator's output, a value is not computed again for each expression or filter that uses it."""
+    return F.explode(F.array(value))
 
 
-def unexpected_headers(lines: DataFrame, *layouts: Layout) -> DataFrame:
-    """The rejected headers alone, found without splitting any data line."""
-    headers = lines.where(F.col("line_no").isin(*{layout.header_line for layout in layouts}))
-    return rejected_lines(headers, *layouts).where(F.col("reason") == UNEXPECTED_HEADER)
+def recognise_kinds(lines: DataFrame) -> DataFrame:
+    """The lines with the ``kind`` that each file's header shows, whatever kind they had."""
+    fitting = (
+        F.when((F.col("line_no") == layout.header_line) & layout.fits(F.col("line")), rank)
+        for rank, layout in enumerate(LAYOUTS.values())
+    )
+    headers = lines.where(F.col("line_no").isin(*{layout.header_line for layout in LAYOUTS.values()}))
+    kinds = headers.groupBy("file_name").agg(F.get(F.lit(list(LAYOUTS)), F.min(F.coalesce(*fitting))).alias("kind"))
+    return lines.drop("kind").join(materialize(kinds), "file_name", "left").fillna({"kind": UNKNOWN})
 
 
-def payment_records(lines: DataFrame, *layouts: Layout) -> DataFrame:
-    """The accepted lines of payment exports of the given layouts, in one shape."""
-    return stack(layout.records(lines).drop("row_no") for layout in layouts)
+def describe_files(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """A row per file of these layouts or of none: its ``kind``, latest ``exported_on``, ``digest`` and header.
 
-
-def install_records(lines: DataFrame) -> DataFrame:
-    """Install logs as an installs table. They hold no times, so ``install_seq`` is the order of arrival."""
-    return INSTALL_LOG.records(lines).select(F.struct(*ARRIVAL_ORDER).alias("install_seq"), *INSTALL_LOG.fields)
+    The digest stands for all numbered lines, and the header is as :meth:`Layout.read_headers` gives it.
+    """
+    own = lines.where(F.col("kind").isin(UNKNOWN, *(layout.kind for layout in layouts)))
+    digest = "concat_ws('-', count(*), hex(bit_xor(xxhash64(line_no, line))), hex(bit_xor(xxhash64(-line_no, line))))"
+    files = own.groupBy("file_name", "kind").agg(
+        F.max("exported_on").alias("exported_on"), F.expr(digest).alias("digest")
+    )
+    is_header = " OR ".join(f"(kind = '{layout.kind}' AND line_no = {layout.header_line})" for layout in layouts)
+    files = files.join(lines.where(is_header).selectExpr("file_name", "line AS header"), "file_name", "left")
+    unknown = files.where(F.col("kind") == UNKNOWN).drop("header").selectExpr("*", "true AS faulty", "false AS regular")
+    return stack([*(layout.read_headers(files) for layout in layouts), unknown])
 
 
-def normalize_header(caption: str) -> str:
-    """A caption stripped, in lower case and with underscores for spaces."""
-    return caption.strip().lower().replace(" ", "_")
+def require_headers(files: DataFrame) -> None:
+    """Fail, naming files, if any of :func:`describe_files` is faulty; columns may be in any order."""
+    wrong = files.where("faulty").select("file_name")
+    if names := [row.file_name for row in wrong.orderBy("file_name").take(_FILES_NAMED_IN_ERROR)]:
+        raise UnexpectedHeaderError(f"{wrong.count()} files have an unexpected header, such as {', '.join(names)}")
 
 
-def payments_from_captions(table: DataFrame) -> DataFrame:
-    """Payments from a table that still has the export's captions as column names, in any order and case.
+def with_headers(lines: DataFrame, layouts: Sequence[Layout], strict: bool = False) -> DataFrame:
+    """The lines with what their header says; with ``strict``, a faulty file is an error.
 
-    Columns that the table lacks are null, and those that a payment doesn't have are dropped.
+    Only the irregular files are joined, and their number is known by then, so the lines are rarely shuffled.
     """
-    english = dict(zip(map(normalize_header, PAYMENT_HEADER), PAYMENT_FIELDS))
-    named = table.toDF(*(english.get(normalize_header(name), f"_{at}") for at, name in enumerate(table.columns)))
-    as_text = [f"string({name if name in named.columns else 'NULL'}) AS {name}" for name in PAYMENT_FIELDS]
-    return named.selectExpr(*as_text).select(*SECTIONED_PAYMENTS.typed_fields())
+    irregular = materialize(describe_files(lines, layouts).where("NOT regular").select(*_HEADER_COLUMNS))
+    if strict:
+        require_headers(irregular)
+    return lines.join(irregular, ["file_name", "kind"], "left")
+
+
+def lines_of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """As :func:`with_headers`, but only the lines of these rows of :func:`describe_files`."""
+    return lines.join(files.select(*_HEADER_COLUMNS), ["file_name", "kind"])
+
+
+def is_accepted() -> Column:
+    """Whether a split line is a record."""
+    return F.col("is_data") & F.isnull("reason")
+
+
+@dataclass(frozen=True)
+class ParsedLines:
+    """Records and rejected lines in one table, so that a job that wants both splits each line once."""
+
+    rows: DataFrame
+
+    @classmethod
+    def of(cls, lines: DataFrame, layouts: Sequence[Layout], keep_text: bool = False) -> ParsedLines:
+        """Parse lines that come with their headers; those of files that fit no layout are rejected.
+
+        The text of an accepted line is dropped, unless ``keep_text``.
+        """
+        text = F.when(F.isnotnull("reason") | F.lit(keep_text), F.col("line")).alias("line")
+        common = [*ORIGIN, "kind", "app_id", "exported_on", "reason", text]
+        parts = [
+            layout.split(lines).where("is_data OR reason IS NOT NULL").select(*common, *layout.typed_fields())
+            for layout in layouts
+        ]
+        unknown = lines.where((F.col("kind") == UNKNOWN) & (F.col("line") != ""))
+        return cls(stack([*parts, unknown.withColumn("reason", F.lit("unknown_layout")).select(*common)]))
+
+    def stored(self) -> ParsedLines:
+        """The same, computed now."""
+        return ParsedLines(materialize(self.rows))
+
+    def rejected(self) -> DataFrame:
+        """The data lines and headers that cannot be trusted, each with its ``reason``."""
+        return self.rows.where("reason IS NOT NULL").select(*ORIGIN, "kind", "reason", "line")
+
+    def records(self, layout: Layout, *also: str) -> DataFrame:
+        """The records of one layout, with their origin, their export date and ``also``."""
+        return self._accepted(layout).select(*ORIGIN, *also, *layout.fields, "exported_on")
+
+    def payments(self) -> DataFrame:
+        """The records of payment exports of either layout, in one shape."""
+        return self._accepted(*PAYMENT_LAYOUTS).select(*ORIGIN, *PAYMENT_FIELDS, "exported_on")
+
+    def installs(self) -> DataFrame:
+        """Install logs as an installs table. They hold no times, so ``install_seq`` is the order of arrival."""
+        return self._accepted(INSTALL_LOG).select(F.struct(*ARRIVAL_ORDER).alias("install_seq"), *INSTALL_LOG.fields)
+
+    def counts(self) -> DataFrame:
+        """The numbers of ``accepted`` and ``rejected`` data lines of each file that has any."""
+        return self.rows.groupBy("file_name").agg(
+            F.count_if(F.isnull("reason")).alias("accepted"),
+            F.count_if(F.col("reason") != UNEXPECTED_HEADER).alias("rejected"),
+        )
+
+    def _accepted(self, *layouts: Layout) -> DataFrame:
+        return self.rows.where(F.isnull("reason") & F.col("kind").isin(*(layout.kind for layout in layouts)))

@@ -7,46 +7,43 @@ earlier splits, so no file is ever sorted or held by one task.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subtally.functions.dates import parse_iso_date
 from subtally.functions.numbers import parse_integer
-from subtally.operators.ordered import CountBefore, look_back
+from subtally.operators.ordered import CountBefore, LastBefore, look_back
 from subtally.operators.skew import salted_join
-from subtally.sources.exports import FLAT_PAYMENTS, INSTALL_LOG, SECTIONED_PAYMENTS, STORE_PAGE, Layout
+from subtally.sources.exports import recognise_kinds
 from subtally.sources.tables import NEVER_TOO_OLD
 from subtally.workspace import Folder, literal_path, materialize
 
+# A line of a sheet that ends inside a quoted cell. Only a quote at the start of a cell opens one.
+_QUOTED_TEXT = r'"(?:[^"]++|"")*+'
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^;]*+;)*+{_QUOTED_TEXT}\z'
+
+
+class SheetError(ValueError):
+    """A sheet belongs to no app, or ends inside a quoted cell."""
+
 
 def read_export_folder(
-    spark: SparkSession,
-    folder: str,
-    layout: Layout | None = None,
-    app_id: int | None = None,
-    only: Sequence[str] | None = None,
+    spark: SparkSession, folder: str, app_id: int | None = None, only: Sequence[str] | None = None
 ) -> DataFrame:
     """The lines of the exports below ``folder``, or of ``only`` these paths in it, as the loaders take them.
 
     ``file_name`` is the path below the folder. ``exported_on`` is the last ``yyyy-MM-dd`` in it, or else the day
-    on which the file was last modified. Unless they are given, ``app_id`` comes from a subfolder like ``app42``
-    and ``kind`` from the file's first line, so that one folder may hold all kinds.
+    on which the file was last modified. Unless it is given, ``app_id`` comes from a subfolder like ``app42``.
+    ``kind`` comes from the file's header, so that one folder may hold all kinds; it is ``unknown`` if none fits.
     """
     root = re.escape(Folder(spark, folder).absolute_path().rstrip("/"))
     name = F.regexp_replace("path", rf"\A[^/]*(?://[^/]*)?{root}/|\A.*/", "")
     named_date = parse_iso_date(F.regexp_extract(name, r".*([0-9]{4}-[0-9]{2}-[0-9]{2})", 1))
-
-    def describe(opening: Column) -> list[Column]:
-        return [
-            name.alias("file_name"),
-            (F.lit(layout.kind) if layout else _recognise_kind(opening)).alias("kind"),
-            _app_of_file(app_id),
-            F.coalesce(named_date, F.to_date("modified")).alias("exported_on"),
-        ]
-
-    lines = _numbered_lines(spark, [folder] if only is None else only, describe)
+    exported_on = F.coalesce(named_date, F.to_date("modified")).alias("exported_on")
+    about_file = [name.alias("file_name"), _app_of_file(app_id), exported_on]
+    lines = recognise_kinds(_numbered_lines(spark, [folder] if only is None else only, about_file))
     return lines.select("file_name", "line_no", "kind", "app_id", "exported_on", "line")
 
 
@@ -61,30 +58,42 @@ def read_sheet_folder(spark: SparkSession, folder: str, app_id: int | None = Non
     """The rows of wide sheets as ``app_id``, ``row_no`` and ``line``.
 
     A sheet is the files of a subfolder like ``app42`` or ``app_id=42``, in name order. A quoted cell may hold
-    line breaks, so a line begins a row only after an even number of quotes.
+    line breaks. Files outside such a subfolder, and a sheet that ends inside a quoted cell, are errors.
     """
-    lines = _numbered_lines(spark, [folder], lambda _: [_app_of_file(app_id)], lineSep="\n")
     order = ["path", "line_no"]
-    begins_row = F.col("open_quotes") % 2 == 0
+    lines = _numbered_lines(spark, [folder], [_app_of_file(app_id)], lineSep="\n").select(
+        "app_id",
+        *order,
+        "line",
+        F.col("line").rlike(_ENDS_IN_QUOTES).alias("opens"),
+        F.concat(F.lit('"'), "line").rlike(_ENDS_IN_QUOTES).alias("keeps_open"),
+    )
+    # A line leaves the quoting as it was, flips it, or settles it whatever it was. So whether a line continues a
+    # cell follows from the last line that settled it and the number of flips since, without walking the sheet.
+    continues = "(coalesce(settled, false) != (flips % 2 = 1))"
     counted = look_back(
-        lines.where("app_id IS NOT NULL").select("app_id", *order, "line"),
+        lines,
         ["app_id"],
         order,
-        {"open_quotes": CountBefore(F.regexp_count("line", F.lit('"')) % 2 == 1)},
-        {"earlier_rows": CountBefore(begins_row)},
+        {"flips": CountBefore(F.expr("opens AND NOT keeps_open"))},
+        {"settled": LastBefore(F.expr("if(opens = keeps_open, opens != (flips % 2 = 1), NULL)"))},
+        {"earlier_rows": CountBefore(F.expr(f"NOT {continues}"))},
     )
-    row_no = (F.col("earlier_rows") + begins_row.cast("int")).cast("int").alias("row_no")
+    row_no, ends_open = f"int(earlier_rows + int(NOT {continues}))", f"if({continues}, keeps_open, opens)"
+    counted = materialize(counted.selectExpr("app_id", *order, "line", f"{row_no} AS row_no", f"{ends_open} AS open"))
+
+    last_lines = counted.groupBy("app_id").agg(F.max(F.struct(*order, "open")).alias("last")).select("app_id", "last.*")
+    if wrong := last_lines.where("app_id IS NULL OR open").first():
+        fault = "is in no folder like app42" if wrong.app_id is None else "ends inside a quoted cell"
+        raise SheetError(f"The sheet {wrong.path} {fault}.")
     joined = F.expr(r"listagg(line, '\n') WITHIN GROUP (ORDER BY path, line_no)")
-    return counted.groupBy("app_id", row_no).agg(F.regexp_replace(joined, r"\r\z", "").alias("line"))
+    return counted.groupBy("app_id", "row_no").agg(F.regexp_replace(joined, r"\r\z", "").alias("line"))
 
 
 def _numbered_lines(
-    spark: SparkSession, paths: Sequence[str], describe: Callable[[Column], list[Column]], **options: str
+    spark: SparkSession, paths: Sequence[str], about_file: Sequence[Column], **options: str
 ) -> DataFrame:
-    """Each ``line`` with its ``path``, its ``line_no`` and what ``describe`` makes of its file.
-
-    ``describe`` is given the file's first line, and may also use ``path`` and ``modified``.
-    """
+    """Each ``line`` with its ``path``, its ``line_no`` and ``about_file``, which may use ``path`` and ``modified``."""
     scanned = spark.read.options(recursiveFileLookup=True, **options).format("text").load([*map(literal_path, paths)])
     # Stored, because the serial numbers hold only for one particular scan.
     lines = materialize(
@@ -96,9 +105,7 @@ def _numbered_lines(
             "value AS line",
         )
     )
-    splits = lines.groupBy("uri", "split", "modified").agg(
-        F.count("*").alias("lines"), F.min("serial").alias("first"), F.min_by("line", "serial").alias("opening")
-    )
+    splits = lines.groupBy("uri", "split", "modified").agg(F.count("*").alias("lines"), F.min("serial").alias("first"))
     so_far = Window.partitionBy("uri").orderBy("split")
     # The address is percent-encoded, but a plus in it is a plus.
     files = splits.withColumn("path", F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))).select(
@@ -106,7 +113,7 @@ def _numbered_lines(
         "split",
         "path",
         (F.sum("lines").over(so_far) - F.col("lines") - F.col("first") + 1).alias("offset"),
-        *describe(F.first("opening").over(so_far)),
+        *about_file,
     )
     return salted_join(lines, files, ["uri", "split"]).withColumn("line_no", F.expr("serial + offset"))
 

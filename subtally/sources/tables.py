@@ -54,8 +54,6 @@ SCHEMAS = {
         app_id bigint, date date, campaign string, impressions bigint, clicks bigint, installations bigint""",
 }
 
-_RAW_TEXT_KEYS = {"export_lines": ("file_name", "line_no"), "report_responses": ("response_id",)}
-
 # By default a file stream ignores files that are a week older than the newest one.
 NEVER_TOO_OLD = {"maxFileAge": "36500d"}
 
@@ -65,17 +63,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of raw text, dealt out to all cores if it has too few files to occupy them.
-
-    Parsing costs far more than that shuffle. A table that fills the cores by itself is not shuffled.
-    """
-    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() > cores or len(rows.inputFiles()) >= cores:
-        return rows
-    return rows.repartition(cores, *_RAW_TEXT_KEYS[name])
-
-
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables of one folder."""
     return [read_table(spark, data_dir, name) for name in names]

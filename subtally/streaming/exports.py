@@ -9,59 +9,61 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from subtally.functions.numbers import MONEY_TOTAL
 from subtally.jobs.exports import PaymentArchive
 from subtally.operators.totals import side_by_side
 from subtally.sinks.tables import Table
-from subtally.sources.exports import PAYMENT_LAYOUTS, UNEXPECTED_HEADER
 from subtally.sources.files import read_export_folder, stream_file_paths
 from subtally.streaming.runner import CATCH_UP, LiveTable, Schedule, add_to_totals, for_each_batch
 
 
 def ingest_export_folder(
-    spark: SparkSession, folder: str, output: str, schedule: Schedule = CATCH_UP, files_per_batch: int = 1000
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    schedule: Schedule = CATCH_UP,
+    files_per_batch: int = 1000,
+    strict: bool = False,
 ) -> LiveTable:
-    """Pick up the files that land below ``folder``, and keep the ledger current.
+    """Pick up the files that land below ``folder`` under new names, and keep the ledger current.
 
     The stream carries only file names, at most ``files_per_batch`` at a time. Each batch reads its files in
-    parallel splits, so they may be of any size.
+    parallel splits, so they may be of any size. With ``strict``, a faulty header stops the stream.
     """
 
     def lines_of(batch: DataFrame) -> DataFrame:
         return read_export_folder(spark, folder, only=[file.path for file in batch.collect()])
 
-    return _ingest(stream_file_paths(spark, folder, files_per_batch), lines_of, output, schedule)
+    return _ingest(stream_file_paths(spark, folder, files_per_batch), lines_of, output, schedule, strict)
 
 
-def ingest_export_lines(lines: DataFrame, output: str, schedule: Schedule = CATCH_UP) -> LiveTable:
-    """The same for a stream of the files' numbered lines; a file may be spread over several batches."""
-    return _ingest(lines, lambda batch: batch, output, schedule)
+def ingest_export_lines(
+    lines: DataFrame, output: str, schedule: Schedule = CATCH_UP, strict: bool = False
+) -> LiveTable:
+    """The same for a stream of numbered lines, in which each file comes whole within one batch."""
+    return _ingest(lines, lambda batch: batch, output, schedule, strict)
 
 
 def _ingest(
-    arrivals: DataFrame, lines_of: Callable[[DataFrame], DataFrame], output: str, schedule: Schedule
+    stream: DataFrame, lines_of: Callable[[DataFrame], DataFrame], output: str, schedule: Schedule, strict: bool
 ) -> LiveTable:
-    archive = PaymentArchive(arrivals.sparkSession, output)
-    ledger = Table(arrivals.sparkSession, f"{output}/files", ["file_name"])
+    archive = PaymentArchive(stream.sparkSession, output)
+    ledger = Table(stream.sparkSession, f"{output}/files", ["file_name"])
 
     def ingest(batch: DataFrame) -> None:
-        lines = lines_of(batch).where(F.col("kind").isin(*(layout.kind for layout in PAYMENT_LAYOUTS)))
-        before = archive.payments.read() if archive.payments.exists() else None
-        merged = archive.merge(lines)
-        increments = [
-            merged.accepted.selectExpr("file_name", "1L AS accepted"),
-            merged.rejected.where(F.col("reason") != UNEXPECTED_HEADER).selectExpr("file_name", "1L AS rejected"),
-            lines.select("file_name"),
-            _holdings(merged.payments, 1),
-        ]
-        if before is not None:
-            increments.append(_holdings(before.join(merged.payments, "payment_id", "semi"), -1))
-        add_to_totals(ledger, side_by_side(increments, ["file_name"]))
-
-    tables = [archive.records, archive.rejected, archive.payments, ledger]
-    return LiveTable([for_each_batch(arrivals, ingest, tables, output, schedule)], ledger.read)
+        before = archive.payments.as_of_now()
+        arrivals, written = archive.merge(lines_of(batch), strict)
+        increments = [arrivals.parsed.counts(), arrivals.files.select("file_name"), _holdings(written, 1)]
+        if before.exists():
+            outdated = before.read(near=written).join(written, "payment_id", "semi")
+            if arrivals.replaced is not None:
+                outdated = outdated.join(arrivals.replaced, "file_name", "anti")
+            increments.append(_holdings(outdated, -1))
+        add_to_totals(ledger, side_by_side(increments, ["file_name"]), reset=arrivals.replaced)
+
+    tables = [archive.loaded.table, archive.records, archive.rejected, archive.payments, ledger]
+    return LiveTable([for_each_batch(stream, ingest, tables, output, schedule)], ledger.read)
 
 
 def _holdings(payments: DataFrame, sign: int) -> DataFrame:

@@ -8,13 +8,15 @@ import pytest
 
 from subtally.jobs import exports as jobs
 from subtally.jobs import reports
+from subtally.jobs.landing import LandingTables
+from subtally.plans.exports import payment_revisions
 from subtally.queries.exports import EXPORT_FILES_TO_CONVERSION_REPORT_SQL, EXPORT_FILES_TO_TRACKER_REVENUE_SQL
 from subtally.sinks.tables import Table
 from subtally.sources import exports
 from subtally.sources.files import read_export_folder
 from subtally.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_rows
-from tests.rows import CANCELLED, export_line, flat, frame, published_text, sectioned, write_files
+from tests.rows import CANCELLED, export_line, flat, published_text, sectioned, write_files
 
 
 def unpack(lines, folder):
@@ -60,22 +62,84 @@ def test_bad_lines_are_set_aside_and_loading_again_adds_nothing(spark, tmp_path)
         assert_rows(rejected, [(14, "no_payment_id"), (15, "wrong_width"), (16, "wrong_width")])
 
 
-def test_an_unexpected_header_is_reported_or_stops_a_strict_load(spark, tmp_path):
-    swapped = ";".join(reversed(exports.PAYMENT_HEADER))
-    folder = write_files(tmp_path / "in", {"swapped.csv": sectioned(export_line("p1"), header=swapped)})
-    with pytest.raises(jobs.UnexpectedHeaderError, match="swapped.csv"):
-        jobs.load_export_folder(spark, folder, exports.SECTIONED_PAYMENTS, f"{tmp_path}/out", strict=True)
+def reversed_columns(lines, separator=";"):
+    return [separator.join(reversed(line.split(separator))) for line in lines]
+
+
+PAID = export_line("p1", email="a@example.com", device_id="aa01")
+STORE_LINES = [",".join(exports.STORE_HEADER), "1 мая 2025 г.,9,3,33 %,-,-,-,"]
+
+
+@pytest.mark.parametrize(
+    ("layout", "lines", "expected"),
+    [
+        (exports.SECTIONED_PAYMENTS, sectioned(PAID), {"email": "a@example.com", "device_id": "aa01", "amount": 349}),
+        (exports.FLAT_PAYMENTS, flat(PAID), {"row_no": 1, "email": "a@example.com", "device_id": "aa01"}),
+        (exports.INSTALL_LOG, ["tracker_name,profile_id", "ads,007"], {"tracker_name": "ads", "profile_id": "007"}),
+        (exports.STORE_PAGE, STORE_LINES, {"date": date(2025, 5, 1), "visitors": 9, "conversion": 33}),
+    ],
+    ids=lambda value: getattr(value, "kind", ""),
+)
+def test_columns_are_found_by_caption(spark, tmp_path, layout, lines, expected):
+    folder = write_files(tmp_path / "in", {"swapped.csv": reversed_columns(lines, layout.separator)})
+    loaded = jobs.load_export_folder(spark, folder, layout, f"{tmp_path}/out", strict=True)
+    assert_rows(loaded.select(*expected), [expected.values()])
+
+
+def test_faulty_captions_are_reported_or_stop_a_strict_load(spark, tmp_path):
+    lines = sectioned("x;5;p1;6", PAID, header='Другое;" СУММА ";id платежа;Сумма')
+    folder, output = write_files(tmp_path / "in", {"odd.csv": lines}), f"{tmp_path}/out"
+    with pytest.raises(exports.UnexpectedHeaderError, match="odd.csv"):
+        jobs.load_export_folder(spark, folder, exports.SECTIONED_PAYMENTS, output, strict=True)
     assert not (tmp_path / "out").exists()
 
-    jobs.load_export_folder(spark, folder, exports.SECTIONED_PAYMENTS, f"{tmp_path}/out")
-    rejected = Table(spark, f"{tmp_path}/out/rejected").read()
-    assert_rows(rejected.select("line_no", "reason"), [(11, "unexpected_header")])
+    loaded = jobs.load_export_folder(spark, folder, exports.SECTIONED_PAYMENTS, output)
+    assert_rows(loaded.select("payment_id", "amount", "status"), [("p1", 5, None)])
+    rejected = Table(spark, f"{output}/rejected").read()
+    assert_rows(rejected.select("line_no", "reason"), [(11, "unexpected_header"), (13, "wrong_width")])
+    report = jobs.LoadedFiles(spark, output).table.read()
+    findings = report.select("missing_captions", "repeated_captions", "unknown_captions")
+    assert_rows(findings, [(list(exports.PAYMENT_HEADER[2:]), ["Сумма"], ["Другое"])])
+
+
+def test_an_unknown_caption_in_its_usual_place_is_read_by_position(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"log.csv": ["tracker,profile_id", "ads,007"]})
+    loaded = jobs.load_export_folder(spark, folder, exports.INSTALL_LOG, f"{tmp_path}/out")
+    assert_rows(loaded.select("tracker_name", "profile_id"), [("ads", "007")])
+    assert_rows(Table(spark, f"{tmp_path}/out/rejected").read().select("reason"), [("unexpected_header",)])
+
+
+def test_files_are_recognised_by_their_header_and_none_vanishes(spark, tmp_path):
+    files = {
+        "titled.csv": ["Report, May", *sectioned(PAID)[1:]],
+        "blank.csv": ["", *flat(PAID)[1:]],
+        "semicolons.csv": ["tracker_name;profile_id", "ads;007"],
+    }
+    folder, output = write_files(tmp_path / "in", files), f"{tmp_path}/out"
+    assert jobs.load_export_folder(spark, folder, exports.SECTIONED_PAYMENTS, output).count() == 1
+    rejected = Table(spark, f"{output}/rejected").read().where("reason = 'unknown_layout'")
+    assert_rows(rejected.select(*exports.ORIGIN), [("blank.csv", 2), ("semicolons.csv", 1), ("semicolons.csv", 2)])
+    for strict_job in (
+        lambda: jobs.PaymentArchive(spark, output).merge(read_export_folder(spark, folder), strict=True),
+        lambda: reports.tracker_revenue_from_files(spark, folder, folder, output, strict=True),
+    ):
+        with pytest.raises(exports.UnexpectedHeaderError, match="2 files .* blank.csv, semicolons.csv"):
+            strict_job()
+
+
+def test_a_sectioned_export_without_its_header_is_rejected(spark, tmp_path):
+    lines = read_export_folder(spark, write_files(tmp_path / "in", {"a.csv": sectioned(PAID)})).where("line_no != 11")
+    assert jobs.load_exports(lines, exports.SECTIONED_PAYMENTS, f"{tmp_path}/out").isEmpty()
+    assert_rows(Table(spark, f"{tmp_path}/out/rejected").read().select("line_no", "reason"), [(12, "no_header")])
 
 
-def test_a_log_with_swapped_columns_is_not_mistaken_for_another_kind(spark, tmp_path):
-    folder = write_files(tmp_path / "in", {"log.csv": ["profile_id,tracker_name", "007,ads"]})
-    with pytest.raises(jobs.UnexpectedHeaderError, match="log.csv"):
-        jobs.load_export_folder(spark, folder, exports.INSTALL_LOG, f"{tmp_path}/out", strict=True)
+def test_a_new_export_under_an_old_name_replaces_its_rows(spark, tmp_path):
+    for ids, cut in ((["may1", "may2"], ["cut;line"]), (["jun1", "jun2", "jun3"], []), (["may1"], [])):
+        files = {"ReportPayments.csv": sectioned(*map(export_line, ids), *cut), "other.csv": sectioned(PAID)}
+        folder = write_files(tmp_path / "in", files)
+        loaded = jobs.load_export_folder(spark, folder, exports.SECTIONED_PAYMENTS, f"{tmp_path}/out")
+        assert_rows(loaded.select("payment_id"), zip([*ids, "p1"]))
+        assert_rows(Table(spark, f"{tmp_path}/out/rejected").read().select("line"), zip(cut))
 
 
 def test_an_older_install_log_that_arrives_late_takes_first_place(spark, tmp_path):
@@ -114,8 +178,68 @@ def test_the_latest_export_wins_in_any_order_of_arrival(spark, tmp_path, arrival
     assert_rows(archive.payments.read().select("payment_id", "amount", "file_name", "versions"), MERGED)
 
 
+def test_replacing_a_merged_export_withdraws_its_payments(spark, tmp_path):
+    archive, [name] = jobs.PaymentArchive(spark, f"{tmp_path}/out"), NEW
+    for ids in (["p1", "gone"], ["p3"]):
+        files = OLD | {name: flat(*map(export_line, ids))}
+        archive.merge(read_export_folder(spark, write_files(tmp_path / "in", files)))
+    expected = [("p1", "old_2025-05-02.csv", 1), ("p2", "old_2025-05-02.csv", 2), ("p3", name, 1)]
+    assert_rows(archive.payments.read().select("payment_id", "file_name", "versions"), expected)
+
+
+def test_revisions_compare_each_files_last_line_with_the_file_before(spark, tmp_path):
+    files = {
+        "a_2025-05-01.csv": sectioned(export_line("p1"), export_line("p2")),
+        "b_2025-05-02.csv": flat(export_line("p1", amount="349"), export_line("p2", amount="1"), export_line("p2")),
+        "c_2025-05-03.csv": flat(export_line("p1", amount="?")),
+        "d_2025-05-04.csv": sectioned(export_line("p1"), export_line("p2", refund="Да")),
+    }
+    lines, layouts = read_export_folder(spark, write_files(tmp_path, files)), exports.PAYMENT_LAYOUTS
+    revised = payment_revisions(exports.ParsedLines.of(exports.with_headers(lines, layouts), layouts).payments())
+    assert_rows(
+        revised.selectExpr("payment_id", "left(old_file_name, 1)", "left(file_name, 1)", "new_amount", "new_refund"),
+        [("p1", "b", "c", None, None), ("p1", "c", "d", 349, None), ("p2", "b", "d", 349, "Да")],
+    )
+
+
+def test_a_mixed_folder_is_kept_in_step_as_its_files_are_overwritten(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    log = ["tracker_name,profile_id", "ads,007"]
+    first = {
+        "pay.csv": sectioned(export_line("may1"), export_line("may2"), "cut"),
+        "log_2025-05-01.csv": [*log, "old,007"],
+        "log_2025-05-02.csv": log,
+        "app1/store.csv": STORE_LINES,
+        "notes.txt": ["one", "", "two"],
+    }
+    tables, folder = LandingTables(spark, f"{tmp_path}/out"), write_files(tmp_path / "in", first)
+    tables.sync_folder(folder)
+    write_files(tmp_path / "in", {"pay.csv": reversed_columns(flat(export_line("jun1"))), "log_2025-05-03.csv": log})
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(tables.rejected, "append", stop)
+        tables.sync_folder(folder)
+
+    assert_rows(
+        tables.sync_folder(folder),
+        [
+            ("pay.csv", "pay.csv", "payments_flat", 1, 0, "replaced", 2, True),
+            ("log_2025-05-01.csv", "log.csv", "installs", 2, 0, "loaded", 0, False),
+            ("log_2025-05-02.csv", "log.csv", "installs", 1, 0, "replaced", 2, False),
+            ("log_2025-05-03.csv", "log.csv", "installs", 1, 0, "unchanged", 0, True),
+            ("app1/store.csv", "app1/store.csv", "store_page", 1, 0, "loaded", 0, True),
+            ("notes.txt", "notes.txt", "unknown", 0, 2, "loaded", 0, True),
+        ],
+    )
+    assert_rows(tables.payments.read().select("file_name", "payment_id", "amount"), [("pay.csv", "jun1", 349)])
+    assert_rows(tables.installs.read().select("file_name", "tracker_name", "install_no"), [("log.csv", "ads", 1)])
+    assert_rows(tables.store_page.read().select("app_id", "conversion"), [(1, 33)])
+    assert_rows(tables.rejected.read().select(*exports.ORIGIN), [("notes.txt", 1), ("notes.txt", 3)])
+
+
 def test_a_merge_that_stopped_halfway_is_finished_by_running_it_again(spark, tmp_path, monkeypatch):
-    def stop(_):
+    def stop(*_):
         raise RuntimeError("stopped")
 
     archive = jobs.PaymentArchive(spark, f"{tmp_path}/out")
@@ -130,22 +254,15 @@ def test_a_merge_that_stopped_halfway_is_finished_by_running_it_again(spark, tmp
 
 
 @pytest.mark.parametrize(
-    ("job", "kind", "statement"),
+    ("job", "statement"),
     [
-        (reports.conversion_report_from_files, "payments_sectioned", EXPORT_FILES_TO_CONVERSION_REPORT_SQL),
-        (reports.tracker_revenue_from_files, "payments_flat", EXPORT_FILES_TO_TRACKER_REVENUE_SQL),
+        (reports.conversion_report_from_files, EXPORT_FILES_TO_CONVERSION_REPORT_SQL),
+        (reports.tracker_revenue_from_files, EXPORT_FILES_TO_TRACKER_REVENUE_SQL),
     ],
     ids=["conversions", "revenue"],
 )
-def test_reports_straight_from_folders(spark, samples, tmp_path, job, kind, statement):
+def test_reports_straight_from_one_mixed_folder(spark, samples, tmp_path, job, statement):
     data_dir = str(samples / "sf0.01")
-    lines = read_table(spark, data_dir, "export_lines")
-    folders = [unpack(lines.where(lines.kind == name), tmp_path / name) for name in (kind, "installs")]
-    assert_matches_sql(job(spark, *folders, f"{tmp_path}/out"), statement, data_dir)
+    folder = unpack(read_table(spark, data_dir, "export_lines"), tmp_path / "landing")
+    assert_matches_sql(job(spark, folder, folder, f"{tmp_path}/out"), statement, data_dir)
     assert not Table(spark, f"{tmp_path}/out/rejected").read().isEmpty()
-
-
-def test_payments_from_a_table_with_the_exports_captions(spark):
-    captioned = frame(spark, "a int, b string, c double", [(1, "p1", 3.5)]).toDF("№", " ID ПЛАТЕЖА ", "Сумма")
-    payments = exports.payments_from_captions(captioned)
-    assert_rows(payments.select("payment_id", "amount", "paid_at"), [("p1", Decimal("3.5"), None)])

@@ -9,7 +9,7 @@ from subtally.periods import Period
 from subtally.plans import attribution, campaigns, cohorts, kpis, lifecycle, store
 from subtally.sources import responses
 from subtally.sources.exports import SECTIONED_PAYMENTS, STORE_PAGE
-from subtally.sources.tables import read_for_parsing, read_table
+from subtally.sources.tables import read_table
 from tests.rows import physical_plan
 
 
@@ -61,11 +61,10 @@ def test_one_day_reads_earlier_rows_only_to_find_new_visitors(read):
     assert sorted("GreaterThanOrEqual(ts" in pushed for pushed in filters) == [False, True, True, True]
 
 
-def test_a_body_is_checked_once_parsed_once_and_reduced_before_the_only_shuffle(read):
+def test_a_body_is_parsed_once_and_reduced_before_the_only_shuffle(read):
     days = kpis.kpis_from_responses(responses.usable(read("report_responses"), *kpis.DAILY_KINDS))
-    # The scan's description repeats the filter above it without evaluating it.
-    plan = physical_plan(days).partition("FileScan")[0]
-    assert (plan.count("from_json(StructField(closed"), plan.count("columnNameOfCorruptRecord")) == (1, 1)
+    # Any other reading of a body is in a branch that only irregular ones take.
+    assert physical_plan(days).count("explode(array(from_json(") == 1
     assert shuffles(days) == 1
 
 
@@ -74,13 +73,7 @@ def test_dropping_unreadable_dates_does_not_parse_them_twice(read):
     assert physical_plan(store.peer_benchmark(records)).count("января") == 1
 
 
-def test_raw_text_is_dealt_out_only_if_it_has_too_few_files(spark, samples, tmp_path):
-    one_file = read_for_parsing(spark, str(samples / "sf0.01"), "export_lines")
-    one_file.write.parquet(f"{tmp_path}/export_lines.parquet")
-    assert (shuffles(one_file), shuffles(read_for_parsing(spark, str(tmp_path), "export_lines"))) == (1, 0)
-
-
 def test_an_export_line_is_split_once_and_never_shuffled(read):
     records = SECTIONED_PAYMENTS.records(read("export_lines"))
-    assert (physical_plan(records).count("from_csv("), shuffles(records)) == (1, 0)
+    assert (physical_plan(records).count("split("), shuffles(records)) == (1, 0)
     assert "EqualTo(kind,payments_sectioned)" in pushed_filters(records)[0]

@@ -145,10 +145,10 @@ def test_a_stopped_run_resumes_from_its_snapshot(spark, inputs, tmp_path, monkey
     billing = table(spark, "billing_records", [{"id": 1, "app_id": 561}, {"id": 2, "app_id": 7}, {"id": 3}])
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setitem(report_runs.WEEKLY_STEPS, "tracker_revenue_first_install", report_runs.Step(stop))
-        report_runs.run_weekly_reports(inputs, billing, str(tmp_path))
+        report_runs.run_weekly_reports(inputs, billing, f"{tmp_path}/run[1]")
 
     emptied = replace(inputs, payments=inputs.payments.limit(0))
-    figures = report_runs.run_weekly_reports(emptied, billing.limit(0), str(tmp_path))
+    figures = report_runs.run_weekly_reports(emptied, billing.limit(0), f"{tmp_path}/run[1]")
     assert_rows(
         figures.where("report NOT LIKE 'weekly%' OR report LIKE '%ledger'"),
         [
