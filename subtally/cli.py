@@ -11,9 +11,12 @@ from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from subtally import vocabulary
 from subtally.jobs import acquisition, billing, dashboards, exports, report_runs, reports
+from subtally.jobs.landing import LandingTables
 from subtally.jobs.payment_inputs import PaymentInputs
 from subtally.periods import ALL_DATES, Period
 from subtally.plans.campaigns import PushCampaign
@@ -21,10 +24,10 @@ from subtally.plans.lifecycle import Policy
 from subtally.queries.catalog import named_queries
 from subtally.session import build_session
 from subtally.sinks.tables import KeyedTable, Table, publish_table
-from subtally.sources.exports import LAYOUTS
+from subtally.sources.exports import ARRIVAL_ORDER, LAYOUTS, ORIGIN, PAYMENT_LAYOUTS
 from subtally.sources.files import read_export_folder
 from subtally.sources.jdbc import Database, read_billing_records
-from subtally.sources.tables import read_table, stream_table
+from subtally.sources.tables import SCHEMAS, read_table, stream_table
 from subtally.streaming import acquisition as acquisition_streams
 from subtally.streaming import payments as payment_streams
 from subtally.streaming.exports import ingest_export_folder
@@ -65,6 +68,9 @@ STREAMS = {
     "daily_kpis": (acquisition_streams.maintain_daily_kpis, ["report_responses"], []),
 }
 
+# The keys of the warehouse tables that jobs publish under their own names.
+_PUBLISHED_KEYS = {"payments": ["payment_id"], "installs": ORIGIN, **acquisition.HISTORY_KEYS}
+
 
 def _database(path: str) -> Database:
     return Database(**json.loads(Path(path).read_text(encoding="utf-8")))
@@ -77,6 +83,10 @@ _OPTIONS = {
     "layout": dict(choices=LAYOUTS),
     "folder": dict(help="folder of the files to read"),
     "--data": dict(default=".", help="folder of warehouse tables, each named <table>.parquet (default: here)"),
+    "--from": dict(dest="earlier", action="append", default=[], help="an earlier output to take tables from"),
+    "--payment-layout": dict(choices=[layout.kind for layout in PAYMENT_LAYOUTS], help="read only these exports"),
+    "--table": dict(help="the history's table in the database, which may exist already"),
+    "--cost-ratios": dict(action="store_true", help="write the two cost ratios along with the KPIs"),
     "--payment-files": dict(help="folder of payment exports to read instead of the payments table"),
     "--install-files": dict(help="folder of install logs that go with --payment-files"),
     "--policy": dict(choices=[policy.value for policy in Policy], help="which payment is the conversion"),
@@ -91,7 +101,7 @@ _OPTIONS = {
     "--database": dict(type=_database, help='JSON file with "url", and perhaps "options" and "connections"'),
     "--grid": dict(help="the table of dashboard cells (default: <output>/grid)"),
     "--missing": dict(choices=[way.value for way in dashboards.MissingDates], default="append", help="for new dates"),
-    "--strict": dict(action="store_true", help="stop at an unexpected header"),
+    "--strict": dict(action="store_true", help="stop at a file that fits no layout or has a faulty header"),
     "--every": dict(help="keep running, with a batch every such interval; otherwise catch up and end"),
 }
 
@@ -121,7 +131,7 @@ def _weekly_run(spark: SparkSession, args: Arguments) -> None:
     if args.database:
         records = read_billing_records(spark, args.database, args.app_ids)
     else:
-        records = read_table(spark, args.data, "billing_records")
+        records = _table(spark, args, "billing_records")
     report_runs.run_weekly_reports(_payment_inputs(spark, args), records, args.output, args.app_ids)
 
 
@@ -139,28 +149,39 @@ def _load_exports(spark: SparkSession, args: Arguments) -> None:
 
 def _merge_exports(spark: SparkSession, args: Arguments) -> None:
     """Merge overlapping payment exports into one current row per payment."""
-    exports.PaymentArchive(spark, args.output).merge(read_export_folder(spark, args.folder))
+    exports.PaymentArchive(spark, args.output).merge(read_export_folder(spark, args.folder), args.strict)
 
 
 def _check_exports(spark: SparkSession, args: Arguments) -> None:
     """Check sectioned payment exports against their own control totals."""
-    exports.check_control_totals(read_export_folder(spark, args.folder), args.output)
+    exports.check_control_totals(read_export_folder(spark, args.folder), args.output, args.strict)
 
 
 def _watch_exports(spark: SparkSession, args: Arguments) -> None:
     """Merge payment exports as they land in a folder."""
-    ingest_export_folder(spark, args.folder, args.output, Schedule(args.every)).wait()
+    ingest_export_folder(spark, args.folder, args.output, Schedule(args.every), strict=args.strict).wait()
+
+
+def _sync_landing(spark: SparkSession, args: Arguments) -> None:
+    """Keep typed tables in step with a mixed folder whose exports are overwritten."""
+    LandingTables(spark, args.output).sync_folder(args.folder, args.strict)
+
+
+def _refresh_dashboards(spark: SparkSession, args: Arguments) -> None:
+    """Compute daily KPIs and cost ratios from stored responses into the dashboards alone."""
+    responses = _table(spark, args, "report_responses")
+    acquisition.refresh_dashboards(responses, _grid(spark, args), args.output, _days(args))
 
 
 def _refresh_kpis(spark: SparkSession, args: Arguments) -> None:
     """Compute daily KPIs from stored responses into the history and the dashboards."""
-    responses, history = read_table(spark, args.data, "report_responses"), _history(spark, args, "daily_history")
+    responses, history = _table(spark, args, "report_responses"), _history(spark, args, "daily_history")
     acquisition.refresh_daily_kpis(responses, history, _grid(spark, args), args.output, _days(args))
 
 
 def _refresh_campaigns(spark: SparkSession, args: Arguments) -> None:
     """Merge last week's campaign responses, or without --as-of all weeks', into the campaign history."""
-    responses, history = read_table(spark, args.data, "report_responses"), _history(spark, args, "campaign_history")
+    responses, history = _table(spark, args, "report_responses"), _history(spark, args, "campaign_history")
     push = PushCampaign(args.campaign, args.keyword)
     if args.as_of:
         acquisition.refresh_last_campaign_week(responses, history, args.output, args.as_of, push)
@@ -170,8 +191,8 @@ def _refresh_campaigns(spark: SparkSession, args: Arguments) -> None:
 
 def _publish_kpis(spark: SparkSession, args: Arguments) -> None:
     """Write the daily history into the dashboards."""
-    daily, missing = read_table(spark, args.data, "daily_history"), dashboards.MissingDates(args.missing)
-    dashboards.publish_kpis(daily, _grid(spark, args), args.output, _days(args), missing)
+    daily, missing = _table(spark, args, "daily_history"), dashboards.MissingDates(args.missing)
+    dashboards.publish_kpis(daily, _grid(spark, args), args.output, _days(args), missing, args.cost_ratios)
 
 
 def _publish_costs(spark: SparkSession, args: Arguments) -> None:
@@ -198,11 +219,13 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current as Parquet files land in the folders of the warehouse tables."""
     start, streamed, whole = STREAMS[args.stream]
     streams = [stream_table(spark, f"{args.data}/{name}.parquet", name) for name in streamed]
-    tables = [read_table(spark, args.data, name) for name in whole]
+    tables = [_table(spark, args, name) for name in whole]
     start(*streams, *tables, args.output, Schedule(args.every)).wait()
 
 
-_PAYMENT_OPTIONS = ["--data", "--payment-files", "--install-files", "--exclusion-domain"]
+_PAYMENT_OPTIONS = "--data --from --payment-files --payment-layout --install-files --strict --exclusion-domain".split()
+_HISTORY_OPTIONS = ["--data", "--database", "--table", "--as-of"]
+_DASHBOARD_OPTIONS = ["--data", "--grid", "--date", "--as-of"]
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], list[str]]] = {
     "query": (_query, ["query", "--data"]),
     "report": (_report, ["report", *_PAYMENT_OPTIONS, "--policy", "--all-installs"]),
@@ -210,38 +233,55 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], list[str]]
     "weekly-run": (_weekly_run, [*_PAYMENT_OPTIONS, "--database", "--app-ids"]),
     "extract-billing": (_extract_billing, ["--database", "--app-ids"]),
     "load-exports": (_load_exports, ["layout", "folder", "--strict"]),
-    "merge-exports": (_merge_exports, ["folder"]),
-    "check-exports": (_check_exports, ["folder"]),
-    "watch-exports": (_watch_exports, ["folder", "--every"]),
-    "refresh-kpis": (_refresh_kpis, ["--data", "--database", "--grid", "--date", "--as-of"]),
-    "refresh-campaigns": (_refresh_campaigns, ["--data", "--database", "--as-of", "--campaign", "--keyword"]),
-    "publish-kpis": (_publish_kpis, ["--data", "--grid", "--date", "--as-of", "--missing"]),
+    "merge-exports": (_merge_exports, ["folder", "--strict"]),
+    "check-exports": (_check_exports, ["folder", "--strict"]),
+    "watch-exports": (_watch_exports, ["folder", "--every", "--strict"]),
+    "sync-landing": (_sync_landing, ["folder", "--strict"]),
+    "refresh-kpis": (_refresh_kpis, [*_HISTORY_OPTIONS, "--grid", "--date"]),
+    "refresh-dashboards": (_refresh_dashboards, _DASHBOARD_OPTIONS),
+    "refresh-campaigns": (_refresh_campaigns, [*_HISTORY_OPTIONS, "--campaign", "--keyword"]),
+    "publish-kpis": (_publish_kpis, [*_DASHBOARD_OPTIONS, "--from", "--missing", "--cost-ratios"]),
     "publish-costs": (_publish_costs, ["--data", "--grid"]),
-    "sync-store": (_sync_store, ["folder", "--data", "--grid", "--app-id"]),
+    "sync-store": (_sync_store, ["folder", "--data", "--grid", "--app-id", "--strict"]),
     "export-sheets": (_export_sheets, ["--data", "--grid"]),
     "import-sheets": (_import_sheets, ["folder", "--data", "--grid", "--app-id"]),
-    "stream": (_stream, ["stream", "--data", "--every"]),
+    "stream": (_stream, ["stream", "--data", "--from", "--every"]),
 }
 
 
 def _optional_table(spark: SparkSession, args: Arguments, name: str) -> DataFrame | None:
-    return read_table(spark, args.data, name) if Folder(spark, args.data).glob(f"{name}.parquet") else None
+    """A table as an earlier command published it, or else as the warehouse has it."""
+    for folder in (*getattr(args, "earlier", ()), args.data):
+        if (published := Table(spark, f"{folder}/{name}", _PUBLISHED_KEYS.get(name, ()))).exists():
+            rows = published.read()
+            if name == "installs":
+                rows = rows.withColumn("install_seq", F.struct(*ARRIVAL_ORDER))
+            return rows.select(*StructType.fromDDL(SCHEMAS[name]).names)
+    return read_table(spark, args.data, name) if Folder(spark, args.data).holds(f"{name}.parquet") else None
+
+
+def _table(spark: SparkSession, args: Arguments, name: str) -> DataFrame:
+    if (rows := _optional_table(spark, args, name)) is None:
+        raise SystemExit(f"there is no table {name} in {args.data}")
+    return rows
 
 
 def _payment_inputs(spark: SparkSession, args: Arguments) -> PaymentInputs:
     if args.payment_files:
-        inputs = PaymentInputs.from_export_folders(spark, args.payment_files, args.install_files, args.output)
+        layouts = [LAYOUTS[args.payment_layout]] if args.payment_layout else PAYMENT_LAYOUTS
+        folders = args.payment_files, args.install_files, args.output
+        inputs = PaymentInputs.from_export_folders(spark, *folders, layouts=layouts, strict=args.strict)
     elif args.install_files:
         raise SystemExit("--install-files goes with --payment-files")
     else:
-        inputs = PaymentInputs(read_table(spark, args.data, "payments"), _optional_table(spark, args, "installs"))
+        inputs = PaymentInputs(_table(spark, args, "payments"), _optional_table(spark, args, "installs"))
     notes = _optional_table(spark, args, "exclusion_notes")
     return replace(inputs, exclusion_notes=notes, exclusion_domain=args.exclusion_domain)
 
 
 def _history(spark: SparkSession, args: Arguments, name: str) -> KeyedTable:
     if args.database:
-        return acquisition.history_in_database(spark, name, args.database)
+        return acquisition.history_in_database(spark, name, args.database, args.table)
     return acquisition.history_table(spark, name, f"{args.output}/{name}", _optional_table(spark, args, name))
 
 

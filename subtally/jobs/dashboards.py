@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 from enum import Enum
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from subtally.periods import ALL_DATES, Period
 from subtally.plans import dashboard, sheets, store
 from subtally.sinks.tables import Table, publish_table
 from subtally.sinks.text import publish_lines
-from subtally.sources.exports import STORE_PAGE
+from subtally.sources.exports import STORE_PAGE, ParsedLines, with_headers
 from subtally.sources.files import read_export_folder, read_sheet_folder
 from subtally.sources.tables import empty_table
 from subtally.workspace import materialize
@@ -34,6 +35,13 @@ class MissingDatesError(ValueError):
     """A strict publish found dates without a column."""
 
 
+class PublishedDays(NamedTuple):
+    """The ``days`` of a publish with their columns, and the whole ``grid`` with the cells ``written`` marked."""
+
+    days: DataFrame
+    grid: DataFrame
+
+
 def grid_table(spark: SparkSession, path: str, initial: DataFrame | None = None) -> Table:
     """The table of dashboard cells at ``path``, which starts as ``initial`` or empty."""
     return Table(spark, path, dashboard.CELL_KEYS, empty_table(spark, "grid_cells") if initial is None else initial)
@@ -54,50 +62,68 @@ def publish_kpis(
     output: str,
     period: Period = ALL_DATES,
     missing: MissingDates = MissingDates.APPEND,
-) -> DataFrame:
-    """Write the days of ``period`` into the grid, list new columns in ``<output>/appended_columns``.
+    cost_ratios: bool = False,
+) -> PublishedDays:
+    """Write the days of ``period`` into the grid, and with ``cost_ratios`` the ratios that follow, in one update.
 
-    Returns the whole grid, with the cells that were ``written`` marked.
+    New columns are listed in ``<output>/appended_columns``, and the days that got none in ``unpublished_days``.
     """
     days, cells = period.select(daily, "date"), grid.read()
     if missing is MissingDates.FAIL:
         require_dates(days, cells)
     placed = dashboard.assign_columns(days, cells)
-    placed = materialize(placed.where("NOT appended") if missing is MissingDates.SKIP else placed)
-    appended = placed.where("appended").select("app_id", "date", "header", "col_no")
-    written = dashboard.kpi_cells(placed)
-    in_parallel(grid.spark, lambda: grid.upsert(written), lambda: publish_table(appended, f"{output}/appended_columns"))
-    return dashboard.overlay(cells, written)
+    if cost_ratios:
+        placed = dashboard.with_cost_ratios(placed.withColumn("paid_installs", F.col("app_non_organic")), cells)
+    placed = materialize(placed)
+    left_out = F.expr("hidden OR appended" if missing is MissingDates.SKIP else "hidden")
+    shown = placed.where(~left_out)
+    written = dashboard.kpi_cells(shown)
+    if cost_ratios:
+        written = written.unionByName(dashboard.cost_ratio_cells(shown))
+    day = ["app_id", "date", "header"]
+    in_parallel(
+        grid.spark,
+        lambda: grid.upsert(written),
+        lambda: publish_table(shown.where("appended").select(*day, "col_no"), f"{output}/appended_columns"),
+        lambda: publish_table(placed.where(left_out).select(*day), f"{output}/unpublished_days"),
+    )
+    return PublishedDays(placed, dashboard.overlay(cells, written))
 
 
 def publish_cost_ratios(grid: Table) -> DataFrame:
-    """Fill the two cost rows from the spend, installs and payers that the grid holds; return the grid."""
+    """Fill the two cost rows of every dated column from its own spend, installs and payers; return the grid."""
     cells = grid.read()
-    written = materialize(dashboard.cost_ratio_cells(dashboard.cost_ratios(cells)))
+    ratios = dashboard.with_cost_ratios(dashboard.all_dated_columns(cells), cells)
+    written = materialize(dashboard.cost_ratio_cells(ratios))
     grid.upsert(written)
     return dashboard.overlay(cells, written)
 
 
 def sync_store_conversion(
-    lines: DataFrame, grid: Table, output: str, tolerance: Decimal = store.DEFAULT_TOLERANCE
+    lines: DataFrame, grid: Table, output: str, tolerance: Decimal = store.DEFAULT_TOLERANCE, strict: bool = False
 ) -> DataFrame:
     """Correct the dashboard's store-page conversions from store exports, and return what was done each day.
 
-    That is also published as ``<output>/actions``, and the lines that were of no use as ``rejected``.
+    That is also published as ``<output>/actions``, and the lines that were of no use as ``rejected``. With
+    ``strict``, a file that fits no layout or has a faulty header is an error.
     """
-    reconciled = store.reconcile_conversion(STORE_PAGE.records(lines, "app_id"), grid.read(), tolerance)
+    parsed = ParsedLines.of(with_headers(lines, [STORE_PAGE], strict), [STORE_PAGE], keep_text=True)
+    parsed = ParsedLines(parsed.rows.drop(*STORE_PAGE.fields.keys() - {"date", "conversion"})).stored()
+    reconciled = store.reconcile_conversion(parsed.rows.where("reason IS NULL"), grid.read(), tolerance)
     actions, _ = in_parallel(
         grid.spark,
         lambda: publish_table(reconciled, f"{output}/actions"),
-        lambda: publish_table(store.unusable_lines(lines), f"{output}/rejected"),
+        lambda: publish_table(store.unusable_lines(parsed), f"{output}/rejected"),
     )
     grid.upsert(store.corrected_cells(actions))
     return actions
 
 
-def sync_store_folder(folder: str, grid: Table, output: str, app_id: int | None = None) -> DataFrame:
+def sync_store_folder(
+    folder: str, grid: Table, output: str, app_id: int | None = None, strict: bool = False
+) -> DataFrame:
     """:func:`sync_store_conversion` for a folder of exports: one app's, or in subfolders like ``app42``."""
-    return sync_store_conversion(read_export_folder(grid.spark, folder, app_id=app_id), grid, output)
+    return sync_store_conversion(read_export_folder(grid.spark, folder, app_id), grid, output, strict=strict)
 
 
 def export_sheets(cells: DataFrame, output: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from subtally.functions.dates import column_header, parse_day_first_date, week_start
 from subtally.functions.numbers import decimal_comma, parse_typed_number
 from subtally.functions.text import or_drop_row
-from subtally.operators.merge import last_per_key, upsert
+from subtally.operators.merge import upsert
 from subtally.operators.skew import salted_join
 from subtally.plans.kpis import KPI_RATES
 
@@ -42,14 +42,15 @@ def cells_of_rows(cells: DataFrame, *row_numbers: int) -> DataFrame:
     return cells.where(F.col("row_no").isin(*row_numbers))
 
 
+def all_dated_columns(cells: DataFrame) -> DataFrame:
+    """Every column whose header is a ``date``, however it is written."""
+    headers = cells_of_rows(cells, HEADER_ROW)
+    return headers.select("app_id", or_drop_row(parse_day_first_date("cell_text")).alias("date"), "col_no")
+
+
 def dated_columns(cells: DataFrame) -> DataFrame:
-    """The column of each app and date, however its header is written; of two, the one further right."""
-    return (
-        cells_of_rows(cells, HEADER_ROW)
-        .withColumn("date", or_drop_row(parse_day_first_date("cell_text")))
-        .groupBy("app_id", "date")
-        .agg(F.max("col_no").alias("col_no"))
-    )
+    """The column of each app and date; of two, the one further right."""
+    return all_dated_columns(cells).groupBy("app_id", "date").agg(F.max("col_no").alias("col_no"))
 
 
 def metric_values(cells: DataFrame) -> DataFrame:
@@ -65,23 +66,26 @@ def metric_values(cells: DataFrame) -> DataFrame:
 
 
 def cost_ratios(cells: DataFrame) -> DataFrame:
-    """Spend per paid install and per payer in every dated column; without payers, the spend itself."""
-    number = parse_typed_number("cell_text")
+    """:func:`with_cost_ratios` for the column of every date."""
+    return with_cost_ratios(dated_columns(cells), cells)
+
+
+def with_cost_ratios(columns: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add spend per paid install and per payer to dashboard columns; without payers, the spend itself.
+
+    An input that ``columns`` doesn't bring along is read from the column's own cell, and added too.
+    """
+    rows = {name: row for name, row in COST_INPUT_ROWS.items() if name not in columns.columns}
     inputs = (
-        cells_of_rows(cells, *COST_INPUT_ROWS.values())
+        cells_of_rows(cells, *rows.values())
+        .withColumn("number", parse_typed_number("cell_text"))
         .groupBy(*_COLUMN)
-        .agg(*(F.max(F.when(F.col("row_no") == row, number)).alias(name) for name, row in COST_INPUT_ROWS.items()))
+        .agg(*(F.expr(f"max(if(row_no = {row}, number, NULL)) AS {name}") for name, row in rows.items()))
     )
-    return (
-        dated_columns(cells)
-        .join(inputs, _COLUMN, "left")
-        .selectExpr(
-            *_COLUMN,
-            "date",
-            *COST_INPUT_ROWS,
-            "try_divide(spend, paid_installs) AS cost_per_install",
-            "coalesce(try_divide(spend, payers), spend) AS cost_per_payer",
-        )
+    return columns.join(inputs, _COLUMN, "left").selectExpr(
+        "*",
+        "try_divide(spend, paid_installs) AS cost_per_install",
+        "coalesce(try_divide(spend, payers), spend) AS cost_per_payer",
     )
 
 
@@ -123,16 +127,22 @@ def check_dates(daily: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def assign_columns(daily: DataFrame, cells: DataFrame) -> DataFrame:
-    """Give every day a ``col_no``. Days without one are ``appended`` to the right of their sheet, by date."""
+    """Give every day a ``col_no``. Days without one are ``appended`` to the right of their sheet, by date.
+
+    Headers leave out the century, so dates a century apart share a column, in which all but the latest are ``hidden``.
+    """
     widths = cells.groupBy("app_id").agg(F.max("col_no").alias("width"))
-    # Headers leave out the century, so only the later of two dates a century apart can be shown.
-    days = last_per_key(locate_dates(daily, cells), ["app_id", "header"], ["date"])
-    appended = F.isnull("col_no")
-    # An app has one row per header, which bounds the window.
-    offset = F.count_if(appended).over(Window.partitionBy("app_id").orderBy("date"))
-    new_column = (F.coalesce("width", F.lit(CAPTION_COLUMN)) + offset).cast("int")
-    return days.join(widths, "app_id", "left").select(
-        *daily.columns, "header", F.coalesce("col_no", new_column).alias("col_no"), appended.alias("appended")
+    # An app has one row per calendar date, which bounds the windows.
+    same_header, so_far = Window.partitionBy("app_id", "header"), Window.partitionBy("app_id").orderBy("shown")
+    hidden, appended = F.col("date") < F.col("shown"), F.isnull("col_no")
+    new_column = (F.coalesce("width", F.lit(0)) + F.count_if(appended & ~hidden).over(so_far)).cast("int")
+    days = locate_dates(daily, cells).join(widths, "app_id", "left").repartition("app_id")
+    return days.withColumn("shown", F.max("date").over(same_header)).select(
+        *daily.columns,
+        "header",
+        F.coalesce("col_no", new_column).alias("col_no"),
+        appended.alias("appended"),
+        hidden.alias("hidden"),
     )
 
 

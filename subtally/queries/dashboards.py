@@ -10,20 +10,26 @@ from subtally.queries.sql_parts import half_even, stripped
 from subtally.sources.tables import read_table, read_tables
 from subtally.workspace import scratch_folder
 
-DATED_COLUMNS_SQL = rf"""
-    SELECT app_id, date, max(col_no) AS col_no FROM (
+_ALL_DATED_COLUMNS = rf"""
+    SELECT app_id, date, col_no FROM (
         SELECT *, CASE WHEN text ~ '\d{{4}}-\d\d-\d\d' THEN try_cast(text AS DATE)
                        WHEN text ~ '\d\d?\.\d\d?\.\d{{4}}' THEN try_strptime(text, '%d.%m.%Y')::DATE
                        WHEN text ~ '\d\d?\.\d\d?\.\d\d'
                        THEN try_strptime(text[:-3] || '20' || text[-2:], '%d.%m.%Y')::DATE
                   END AS date
         FROM (SELECT *, {stripped("cell_text")} AS text FROM grid_cells WHERE row_no = 1))
-    WHERE date IS NOT NULL GROUP BY ALL"""
+    WHERE date IS NOT NULL"""
+DATED_COLUMNS_SQL = f"SELECT app_id, date, max(col_no) AS col_no FROM ({_ALL_DATED_COLUMNS}) GROUP BY ALL"
 
 CELL_NUMBERS_SQL = rf"""
     SELECT *, nullif(replace(regexp_extract({stripped("cell_text")}, '^-?\d+([.,]\d+)?$'), ',', '.'), '') AS number
     FROM grid_cells"""
 
+COST_INPUTS_SQL = f"""
+    SELECT app_id, col_no, max(number::DOUBLE) FILTER (row_no = 11) AS spend,
+           max(number::DOUBLE) FILTER (row_no = 3) AS shown_installs, max(number::DOUBLE) FILTER (row_no = 7) AS payers
+    FROM ({CELL_NUMBERS_SQL}) GROUP BY ALL"""
+
 
 def read_metric_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboards as a long table, with a row per cell under a date."""
@@ -68,8 +74,9 @@ _WITH_OTHER_CELLS = """
 GRID_COST_RATIO_PUBLISH_SQL = f"""
     WITH new_cells AS (
         SELECT app_id, row_no, col_no, replace({_hundredths("ratio")}::TEXT, '.', ',') AS cell_text FROM (
-            SELECT app_id, col_no, unnest([4, 5]) AS row_no, unnest([cost_per_install, cost_per_payer]) AS ratio
-            FROM ({GRID_COST_RATIOS_SQL}) JOIN ({DATED_COLUMNS_SQL}) USING (app_id, date)))
+            SELECT app_id, col_no, unnest([4, 5]) AS row_no,
+                   unnest([spend / nullif(shown_installs, 0), if(payers <> 0, spend / payers, spend)]) AS ratio
+            FROM ({_ALL_DATED_COLUMNS}) JOIN ({COST_INPUTS_SQL}) USING (app_id, col_no)))
     {_WITH_OTHER_CELLS}"""
 
 
@@ -111,13 +118,13 @@ def daily_kpi_grid_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the daily history into the dashboards, with new columns for new dates, and return all cells."""
     daily, cells = read_tables(spark, data_dir, "daily_history", "grid_cells")
     output = scratch_folder(spark)
-    return dashboards.publish_kpis(daily, dashboards.grid_table(spark, f"{output}/grid", cells), output)
+    return dashboards.publish_kpis(daily, dashboards.grid_table(spark, f"{output}/grid", cells), output).grid
 
 
 DAILY_KPI_GRID_PUBLISH_SQL = f"""
     WITH placed AS (
         SELECT * REPLACE (coalesce(
-            col_no, coalesce(width, 1) + row_number() OVER (PARTITION BY app_id, matches ORDER BY date))::INT AS col_no)
+            col_no, coalesce(width, 0) + row_number() OVER (PARTITION BY app_id, matches ORDER BY date))::INT AS col_no)
         FROM daily_history JOIN ({GRID_DATE_CHECK_SQL}) USING (app_id, date)
         LEFT JOIN (SELECT app_id, max(col_no) AS width FROM grid_cells GROUP BY app_id) USING (app_id)),
     new_cells AS (

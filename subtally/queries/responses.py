@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subtally.jobs import acquisition, dashboards
 from subtally.plans import kpis
+from subtally.plans.dashboard import COST_RATIO_ROWS
+from subtally.queries.dashboards import COST_INPUTS_SQL
 from subtally.queries.sql_parts import half_even, organic_publisher, organic_source
 from subtally.sources import responses as stored
-from subtally.sources.tables import read_for_parsing, read_table, read_tables
+from subtally.sources.tables import read_table, read_tables
 from subtally.workspace import scratch_folder
 
 _IS_USABLE = "http_status = 200 AND json_type(if(json_valid(body), body, 'null')) = 'OBJECT'"
@@ -38,7 +40,7 @@ def _exact(number: str) -> str:
 
 def flatten_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All usable responses as one long table, with a row per entry and metric."""
-    return acquisition.flatten_responses(read_for_parsing(spark, data_dir, "report_responses"), scratch_folder(spark))
+    return acquisition.flatten_responses(read_table(spark, data_dir, "report_responses"), scratch_folder(spark))
 
 
 FLATTEN_REPORT_ROWS_SQL = f"""
@@ -52,7 +54,7 @@ FLATTEN_REPORT_ROWS_SQL = f"""
 
 def flatten_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The named totals of every usable response, beside what its entries add up to."""
-    return stored.total_metrics(stored.usable(read_for_parsing(spark, data_dir, "report_responses"), *stored.METRICS))
+    return stored.total_metrics(stored.usable(read_table(spark, data_dir, "report_responses"), *stored.METRICS))
 
 
 FLATTEN_REPORT_TOTALS_SQL = f"""
@@ -83,22 +85,66 @@ def _entry_sum(response: str, condition: str) -> str:
     return half_even(f"coalesce(list_sum([{_exact('e.metrics[1]')} FOR e IN {response}.doc.data IF {condition}]), 0)")
 
 
+_INSTALL_KPIS = f"""
+    {_entry_sum("i", organic_publisher("e.dimensions[1].name"))} AS app_organic,
+    {_entry_sum("i", "NOT " + organic_publisher("e.dimensions[1].name"))} AS app_non_organic"""
+_WEB_KPIS = f"""
+    {_entry_sum("w", organic_source("e.dimensions[1].id"))} AS ym_organic,
+    {_entry_sum("w", "NOT " + organic_source("e.dimensions[1].id"))} AS ym_non_organic,
+    {half_even(_exact("w.doc.totals[2]"))} AS new_users,
+    {half_even("100 * " + _exact("w.doc.totals[3]"))} / 100 AS vod_conversion,
+    {half_even("100 * " + _exact("w.doc.totals[4]"))} / 100 AS simple_conversion"""
 COMPUTED_KPIS_SQL = f"""
     WITH latest AS {_LATEST}
-    SELECT app_id, date_from AS date,
-           {_entry_sum("i", organic_publisher("e.dimensions[1].name"))} AS app_organic,
-           {_entry_sum("i", "NOT " + organic_publisher("e.dimensions[1].name"))} AS app_non_organic,
-           {_entry_sum("w", organic_source("e.dimensions[1].id"))} AS ym_organic,
-           {_entry_sum("w", "NOT " + organic_source("e.dimensions[1].id"))} AS ym_non_organic,
-           {half_even(_exact("w.doc.totals[2]"))} AS new_users,
-           {half_even("100 * " + _exact("w.doc.totals[3]"))} / 100 AS vod_conversion,
-           {half_even("100 * " + _exact("w.doc.totals[4]"))} / 100 AS simple_conversion
+    SELECT app_id, date_from AS date, {_INSTALL_KPIS}, {_WEB_KPIS}
     FROM latest i JOIN latest w USING (app_id, date_from) WHERE i.kind = 'installs' AND w.kind = 'web'"""
 
 
+def kpi_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much each refetch changed a day's KPIs, and how late, to choose how long to wait before publishing."""
+    return kpis.revisions(stored.usable(read_table(spark, data_dir, "report_responses"), *kpis.DAILY_KINDS))
+
+
+_FETCH = "response_id, app_id, date_from, fetched_at"
+KPI_REVISIONS_SQL = f"""
+    WITH usable AS {_USABLE},
+    wide AS (SELECT {_FETCH}, {_INSTALL_KPIS} FROM usable i WHERE kind = 'installs'
+             UNION ALL BY NAME SELECT {_FETCH}, {_WEB_KPIS} FROM usable w WHERE kind = 'web'),
+    long AS (SELECT *, figure::DECIMAL(28,2) AS value
+             FROM (UNPIVOT wide ON COLUMNS(* EXCLUDE ({_FETCH})) INTO NAME metric VALUE figure))
+    SELECT response_id, metric, app_id, date_from AS date,
+           date_diff('second', date_from + INTERVAL 1 DAY, fetched_at) AS wait_seconds, value,
+           value - lag(value) OVER (kpi ORDER BY response_id) AS change,
+           arg_max(value, response_id) OVER kpi - value AS remaining
+    FROM long WINDOW kpi AS (PARTITION BY app_id, date_from, metric)"""
+
+
+def nightly_dashboard_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every stored day's KPIs and cost ratios into the dashboards, and return the ratios with their inputs."""
+    responses, cells = read_tables(spark, data_dir, "report_responses", "grid_cells")
+    output = scratch_folder(spark)
+    days = acquisition.refresh_dashboards(responses, dashboards.grid_table(spark, f"{output}/grid", cells), output)
+    return days.select(*kpis.KPI_KEYS, "col_no", "paid_installs", "spend", "payers", *COST_RATIO_ROWS)
+
+
+NIGHTLY_DASHBOARD_RUN_SQL = f"""
+    WITH located AS (
+        SELECT app_id, date, app_non_organic AS paid_installs,
+               (SELECT min(col_no) FROM grid_cells c
+                WHERE c.app_id = d.app_id AND row_no = 1 AND cell_text = strftime(date, '%d.%m.%y')) AS found,
+               (SELECT coalesce(max(col_no), 0) FROM grid_cells c WHERE c.app_id = d.app_id) AS width
+        FROM ({COMPUTED_KPIS_SQL}) d),
+    placed AS (
+        SELECT *, coalesce(found, width + row_number() OVER (PARTITION BY app_id, found ORDER BY date))::INT AS col_no
+        FROM located)
+    SELECT app_id, date, col_no, paid_installs, spend, payers, spend / nullif(paid_installs, 0) AS cost_per_install,
+           if(payers <> 0, spend / payers, spend) AS cost_per_payer
+    FROM placed LEFT JOIN ({COST_INPUTS_SQL}) USING (app_id, col_no)"""
+
+
 def daily_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute every stored day into the daily history and the dashboards, and return the history."""
-    responses = read_for_parsing(spark, data_dir, "report_responses")
+    responses = read_table(spark, data_dir, "report_responses")
     days, cells = read_tables(spark, data_dir, "daily_history", "grid_cells")
     output = scratch_folder(spark)
     history = acquisition.history_table(spark, "daily_history", f"{output}/history", days)

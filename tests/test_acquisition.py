@@ -20,6 +20,8 @@ MON, TUE, WED = str(MONDAY), str(TUESDAY), str(WEDNESDAY)
 def test_only_complete_json_objects_are_usable(spark):
     good = ["{}", ' \n{"data": null} ', '{"a": 1, "a": 2}', '{"data": "none"}']
     bad = [None, "", "null", "[{}]", "{} x", "{}{}", "{}}", "{'a': 1}", '{"data": [],}', '{"x": {"a": 1}', "<html>"]
+    bad += ['{"data":[]},"x":1', '{},"closed":true} junk', "{},{}", '{}],"parts":[{},{}', '{"totals":[1,,2]}']
+    bad += ['{"totals": [NaN]}', '{"data": "none"} x', '{"data": [{"metrics": [1]}']
     rows = [response(number, "web", MON, body=body) for number, body in enumerate(good + bad)]
     responses = table(spark, "report_responses", [*rows, response(99, "web", MON, body="{}", http_status=429)])
     assert_rows(stored.usable(responses, "web").select("response_id"), zip(range(len(good))))
@@ -58,8 +60,8 @@ def test_daily_refresh_fills_history_and_dashboard_and_is_repeatable(spark, tmp_
 
     one_day = acquisition.refresh_daily_kpis(responses, history, grid, str(tmp_path), Period.day_before(TUESDAY))
     assert_rows(one_day, [(*monday, "overwritten"), (*tuesday, "kept")])
-    column = {1: "23.06.25", 2: "2", 3: "4", 15: "5", 16: "2", 18: "4", 19: "2,68", 20: "0,0"}
-    assert_rows(grid.read(), [(1, row, 2, text) for row, text in column.items()])
+    column = {1: "23.06.25", 2: "2", 3: "4", 4: None, 5: None, 15: "5", 16: "2", 18: "4", 19: "2,68", 20: "0,0"}
+    assert_rows(grid.read(), [(1, row, 1, text) for row, text in column.items()])
 
     all_days = acquisition.refresh_daily_kpis(responses, history, grid, str(tmp_path))
     assert_rows(all_days, [(*monday, "overwritten"), (*tuesday, "kept"), (*wednesday, "inserted")])

@@ -41,6 +41,7 @@ def run(spark, samples, tmp_path):
         ("merge-exports FILES", "payments"),
         ("check-exports FILES", "totals"),
         ("watch-exports FILES", "files"),
+        ("refresh-dashboards --data DATA --as-of 2025-06-20", "grid"),
         ("refresh-kpis --data DATA --as-of 2025-06-20", "daily_history"),
         ("refresh-kpis --data DATA --database DATABASE", "grid"),
         ("refresh-campaigns --data DATA --as-of 2025-07-02 --keyword news", "campaign_history"),
@@ -57,6 +58,19 @@ def test_a_report_from_files_under_another_policy(spark, run):
     assert published_text(spark, output / "text")[-1] == "May 2025 — ads: 1 пользователей, 349.00₽"
 
 
+@pytest.mark.parametrize(("command", "tracker"), [("merge-exports", "unknown"), ("sync-landing", "ads")])
+def test_a_report_from_the_tables_of_an_earlier_command(spark, run, command, tracker):
+    output = run(f"{command} FILES")
+    run(f"report monthly_tracker_conversions --data DATA --from {output} --policy first_autopay")
+    assert published_text(spark, output / "text")[-1] == f"May 2025 — {tracker}: 1 пользователей, 349.00₽"
+
+
+def test_a_refreshed_history_can_be_published(spark, run):
+    output = run("refresh-kpis --data DATA --as-of 2025-06-20")
+    run(f"publish-kpis --from {output} --grid {output}/another --cost-ratios")
+    assert not grid_table(spark, f"{output}/another").read().isEmpty()
+
+
 def test_dashboard_commands_build_on_each_other(spark, run):
     run("publish-kpis --data DATA")
     run("publish-costs")

@@ -6,13 +6,15 @@ from datetime import date
 
 import pytest
 
-from subtally.jobs import dashboards
+from subtally.jobs import acquisition, dashboards
 from subtally.jobs.dashboards import MissingDates
 from subtally.periods import Period
 from subtally.plans import dashboard, sheets
 from subtally.sinks.tables import Table
+from subtally.sources.exports import STORE_HEADER
+from subtally.sources.files import SheetError
 from tests.compare import assert_rows
-from tests.rows import frame, published_text, table, write_files
+from tests.rows import published_text, response, table, write_files
 
 CELLS = [(1, 1, 2, "01.06.25"), (1, 1, 3, "01.06.25"), (1, 1, 4, " 02.06.25"), (1, 3, 2, "kept"), (1, 9, 6, None)]
 DAYS = [
@@ -30,7 +32,7 @@ def grid(spark, tmp_path):
 
 
 def test_new_dates_get_columns_in_date_order_once(spark, grid, tmp_path):
-    appended = [(1, 1, 7, "02.06.25"), (1, 18, 7, "0"), (1, 1, 8, "03.06.25"), (2, 1, 2, "02.06.25")]
+    appended = [(1, 1, 7, "02.06.25"), (1, 18, 7, "0"), (1, 1, 8, "03.06.25"), (2, 1, 1, "02.06.25")]
     for new_columns in (3, 0):
         dashboards.publish_kpis(table(spark, "daily_history", DAYS), grid, str(tmp_path))
         assert_rows(grid.read(), CELLS + INTO_EXISTING + appended)
@@ -58,11 +60,47 @@ def test_cost_ratios_with_zero_and_missing_inputs(spark):
     assert_rows(ratios, [(2, 25.0, 20.0), (3, None, 100.0), (4, None, None)])
 
 
+# One date in two columns, each with its own spend, installs and payers, and a stale ratio.
+DOUBLED = [
+    (1, row, column, text)
+    for column, texts in {2: ("01.06.25", "100", "1", "5", "9"), 3: ("01.06.25", "60", "3", "0", "9")}.items()
+    for row, text in zip((1, 11, 3, 7, 4), texts)
+]
+
+
+def test_each_column_of_a_doubled_date_gets_its_own_ratios(spark, tmp_path):
+    grid = dashboards.grid_table(spark, str(tmp_path), table(spark, "grid_cells", DOUBLED))
+    ratios = dashboards.publish_cost_ratios(grid).where("written").select("row_no", "col_no", "cell_text")
+    assert_rows(ratios, [(4, 2, "100,00"), (5, 2, "20,00"), (4, 3, "20,00"), (5, 3, "60,00")])
+
+
+@pytest.mark.parametrize(("paid_installs", "shown"), [(8, "12,50"), (0, None)])
+def test_the_nightly_run_writes_ratios_with_the_installs_they_follow_from(spark, tmp_path, paid_installs, shown):
+    fetched = [response(1, "installs", "2025-06-01", [("ads", [paid_installs])]), response(2, "web", "2025-06-01")]
+    other_day = [response(3, "installs", "2025-06-02"), response(4, "web", "2025-06-02")]
+    responses = table(spark, "report_responses", fetched + other_day)
+    grid = dashboards.grid_table(spark, f"{tmp_path}/grid", table(spark, "grid_cells", DOUBLED))
+    for _ in range(2):
+        acquisition.refresh_dashboards(responses, grid, str(tmp_path), Period.day_before(date(2025, 6, 2)))
+        assert_rows(
+            grid.read().where("row_no IN (3, 4, 5)").drop("app_id"),
+            [(3, 2, str(paid_installs)), (4, 2, shown), (5, 2, "20,00"), (3, 3, "3"), (4, 3, "9")],
+        )
+
+
+def test_a_day_hidden_by_one_a_century_later_is_reported(spark, tmp_path):
+    days = [{"app_id": 1, "date": f"{year}-06-01", "new_users": year} for year in (1925, 2025)]
+    grid = dashboards.grid_table(spark, f"{tmp_path}/grid")
+    dashboards.publish_kpis(table(spark, "daily_history", days), grid, str(tmp_path))
+    assert_rows(grid.read(), [(1, 1, 1, "01.06.25"), (1, 18, 1, "2025")])
+    assert_rows(Table(spark, f"{tmp_path}/unpublished_days").read(), [(1, date(1925, 6, 1), "01.06.25")])
+
+
 def test_store_sync_rewrites_only_cells_beyond_the_tolerance(spark, tmp_path):
     shown = {1: " ", 2: "n/a", 3: "13,1199", 4: "13,12", 5: " 13.14 "}
     cells = [(42, 1, day + 1, f"{day}.5.25") for day in shown] + [(42, 10, day + 1, shown[day]) for day in shown]
     grid = dashboards.grid_table(spark, f"{tmp_path}/grid", table(spark, "grid_cells", cells))
-    header = "Date,a,b,c,d,e,f,g"
+    header = ",".join(STORE_HEADER)
     files = {
         "app42/2025-05-07.csv": [header, *(f'{day} мая 2025 г.,1,1,"13,13 %",-,-,-,' for day in range(1, 7))],
         "app42/2025-05-08.csv": [header, "1 мая 2025 г.,1,1,-,-,-,-,", "Итого,1,1,5 %,-,-,-,", "1,2"],
@@ -96,7 +134,15 @@ def test_an_edited_sheet_replaces_only_its_own_dashboard(spark, either_path, tmp
     assert_rows(imported, [(1, 1, 2, 'x\r\n\r\n"y";'), (1, 1, 3, "z"), (1, 3, 1, "last"), (2, 1, 1, "other app")])
 
 
-def test_unpivoting_a_sheet_with_dates_for_column_names(spark):
-    wide = frame(spark, "a string, b int, c int, d string, e string", [("installs", 1, 2, None, "4")])
-    long = sheets.unpivot_sheet(wide.toDF("metric", "01.06.25", "Итого", "2025-06-01", "2.6.2025"), ["metric"])
-    assert_rows(long, [("installs", date(2025, 6, 1), None), ("installs", date(2025, 6, 2), "4")])
+def test_a_quote_inside_a_cell_opens_nothing(spark, either_path, tmp_path):
+    folder = write_files(tmp_path / "in", {"app1/a.csv": ['TV 55";5', 'paid;"6', '7";2" x', '"a', '";b"c;"', 'd"']})
+    imported = dashboards.import_sheets(folder, dashboards.grid_table(spark, f"{tmp_path}/grid"))
+    rows = [['TV 55"', "5"], ["paid", "6\n7", '2" x'], ["a\n", 'b"c', "\nd"]]
+    assert_rows(imported, [(1, r, c, cell) for r, row in enumerate(rows, 1) for c, cell in enumerate(row, 1)])
+
+
+@pytest.mark.parametrize(("name", "last", "fault"), [("app1/a.csv", '"open', "quoted"), ("a.csv", "", "app42")])
+def test_a_broken_or_ownerless_sheet_replaces_nothing(grid, tmp_path, name, last, fault):
+    with pytest.raises(SheetError, match=fault):
+        dashboards.import_sheets(write_files(tmp_path / "in", {name: ["a;b", last, "c"]}), grid)
+    assert_rows(grid.read(), CELLS)
