@@ -21,10 +21,10 @@ from tests.llm.corpus import awkward_documents, documents, edited, prose, words_
 def test_exact_copies(spark, every_big_key_hot, keep, choose, fan_in):
     docs, texts = awkward_documents(spark, ["a third"] * 100 + [f"text {number % 120}" for number in range(200)])
     groups = {text: [key for key in texts if texts[key] == text] for text in texts.values()}
-    expected = [
-        (key, choose(groups[text]), len(groups[text]), key == choose(groups[text]), hashlib.sha256(text.encode()).digest())
-        for key, text in texts.items()
-    ]
+    expected = []
+    for text, ids in groups.items():
+        digest = hashlib.sha256(text.encode()).digest()
+        expected += [(key, choose(ids), len(ids), key == choose(ids), digest) for key in ids]
     assert_rows(find_exact_copies(docs, keep, fan_in, run_entries=10), expected)
 
 
@@ -38,7 +38,8 @@ def _families() -> list[str]:
         for _ in range(20):
             chain.append(edited(chance, chain[-1], 1))
         texts += chain
-    texts += [sum(chance.sample(passages, chance.randint(2, 5)), prose(chance, chance.randint(0, 9))) for _ in range(70)]
+    for _ in range(70):
+        texts.append(sum(chance.sample(passages, chance.randint(2, 5)), prose(chance, chance.randint(0, 9))))
     texts += [prose(chance, chance.randint(3, 60), vocabulary=2) for _ in range(40)]
     edge = prose(chance, 104)
     return [" ".join(words) for words in [*texts, edge, edge[:84], edge[21:], [word.capitalize() for word in edge]]]

@@ -20,7 +20,8 @@ CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
 def test_round_trip(spark, tmp_path, every_big_key_hot, compress):
     # A made-up page that looks like the end of a chunked body and the start of another record.
     lookalike = "\r\n0\r\n\r\n\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"
-    docs, texts = awkward_documents(spark, [lookalike, "é" * 999, " ".join(prose(random.Random(9), 9000)), *["same"] * 9])
+    long = " ".join(prose(random.Random(9), 9000))
+    docs, texts = awkward_documents(spark, [lookalike, "é" * 999, long, *["same"] * 9])
     url = F.when(F.col("doc_id") % 2 == 0, "http://example.com/a b\r\nWARC-Type: é")
     pages = docs.withColumns({"page_id": F.col("doc_id"), "html": F.col("text"), "url": url})
     write_archives(pages, str(folder := tmp_path / "crawl[1]"), layout=ArchiveLayout(301, 77, 25, compress))
@@ -46,7 +47,8 @@ def _record(block: bytes, *fields: str) -> bytes:
 
 
 def _response(name: str, block: bytes, *fields: str) -> bytes:
-    return _record(block, "WARC-Type: response", f"WARC-Record-ID: {name}", "Content-Type:\r\n application/http", *fields)
+    folded = "Content-Type:\r\n application/http"
+    return _record(block, "WARC-Type: response", f"WARC-Record-ID: {name}", folded, *fields)
 
 
 def _segments(name: str, total_length: int = len(CHUNKED) + 15) -> list[bytes]:
@@ -92,6 +94,7 @@ def test_segments_are_reassembled_across_files_and_faults_are_named(spark, tmp_p
 
 
 def test_chunk_extensions_and_trailers_are_dropped():
-    assert parse_response(CHUNKED + b"A;name=x\r\n0123\r\n6789\r\n01 \r\n!\r\n0\r\nExpires: 0\r\n\r\n") == b"0123\r\n6789!"
+    body = b"A;name=x\r\n0123\r\n6789\r\n01 \r\n!\r\n0\r\nExpires: 0\r\n\r\n"
+    assert parse_response(CHUNKED + body) == b"0123\r\n6789!"
     with pytest.raises(FormatError):
         parse_response(CHUNKED + b"1\r\n!\r\n")
