@@ -26,9 +26,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtally.llm.divide_skip import InvertedIndex
-from subtally.llm.frames import map_batches, one_row_per_id, store, working_tables
+from subtally.llm.frames import join_findings, map_batches, one_row_per_id, store, working_tables
 from subtally.llm.tokens import RollingHash, Words, list_column, list_values, owners, prefix_sums
 from subtally.operators.components import connected_components
+from subtally.operators.merge import stack
 from subtally.operators.skew import HotKeys, find_hot_keys, salted_join
 
 # The screened part of the hash range, as a multiple of the share of its shingles that a linked set may have alone.
@@ -36,6 +37,7 @@ _SCREEN_MARGIN = Fraction(3, 2)
 # What a set weighs in a block beyond its shingles; it bounds the number of tiny sets in one.
 _SET_OVERHEAD = 100
 _BLOCK = ["leader", "piece"]
+_DIGEST = ["high", "low"]
 
 
 @dataclass(frozen=True)
@@ -89,7 +91,7 @@ def _join(docs: DataFrame, similarity: Similarity, every_link: bool) -> tuple[Da
     docs = one_row_per_id(docs)
     with working_tables(docs.sparkSession) as keep:
         members = keep(_screen(docs, similarity))
-    suspects = docs.join(members.where("suspect"), "doc_id", "semi")
+    suspects = join_findings(docs, members.where("suspect"), "semi")
     schema = "doc_id long, size long, shingles array<long>"
     sets = store(map_batches(suspects, _whole_sets, schema, width=similarity.width))
 
@@ -119,29 +121,25 @@ def _screen(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per document ``n_shingles``, ``class_id`` and ``suspect``: whether it is a representative that may be linked."""
     ratio = similarity.ratio
     cutoff = int(min(1, (1 - ratio) * _SCREEN_MARGIN) * (2**64 - 1)) - 2**63
-    schema = "doc_id long, n_shingles long, digest binary, screened array<long>"
+    schema = "doc_id long, n_shingles long, high long, low long, screened array<long>"
     sketches = store(map_batches(docs, _sketches, schema, width=similarity.width, cutoff=cutoff))
-    classes = (
-        sketches.where("n_shingles > 0")
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
-    members = salted_join(sketches.drop("screened"), store(classes), ["digest"], "left")
-    members = store(members.select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")))
-
-    represents = (F.col("doc_id") == F.col("class_id")) & (F.col("n_shingles") > 0)
+    # Copies share the digest of their set, so a shingle with one digest throughout is in no other set.
     unshared = (
-        sketches.join(members.where("doc_id != class_id"), "doc_id", "anti")
-        .select("doc_id", F.explode("screened").alias("shingle"))
+        sketches.select(*_DIGEST, F.explode("screened").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.count("*").alias("sets"), F.min("doc_id").alias("doc_id"))
-        .where("sets = 1")
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("unshared"))
+        .agg(*(F.when(F.min(half) == F.max(half), F.min(half)).alias(half) for half in _DIGEST))
+        .dropna()
+        .select(*_DIGEST, F.lit(1).alias("unshared"))
+    )
+    classes = store(
+        stack([sketches.where("n_shingles > 0").select(*_DIGEST, "doc_id"), unshared])
+        .groupBy(*_DIGEST)
+        .agg(F.min("doc_id").alias("class_id"), F.count("unshared").alias("unshared"))
+    )
+    suspect = F.expr("class_id <=> doc_id") & _could_suffice(F.expr("n_shingles - unshared"), "n_shingles", ratio)
+    return salted_join(sketches.drop("screened"), classes, _DIGEST, "left").select(
+        "doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id"), suspect.alias("suspect")
     )
-    suspect = represents & _could_suffice(F.col("n_shingles") - F.coalesce("unshared", F.lit(0)), "n_shingles", ratio)
-    return members.join(unshared, "doc_id", "left").select(*members.columns, suspect.alias("suspect"))
 
 
 def _could_suffice(overlap: Column, size: str, ratio: Fraction) -> Column:
@@ -233,7 +231,7 @@ def _search(
 
     schema = """leader long, piece long, doc_id long, resident boolean, label long, root long,
         links array<struct<other_id: long, overlap: long>>"""
-    return seated.join(sets, "doc_id").groupBy(*keys).applyInArrow(search_block, schema)
+    return join_findings(sets, seated, "inner").groupBy(*keys).applyInArrow(search_block, schema)
 
 
 def _link_sets(rows: pa.Table, visitors: int, ratio: Fraction, every_link: bool) -> tuple[np.ndarray, list[list]]:
@@ -275,11 +273,12 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 def _sketches(batch: pa.RecordBatch, width: int, cutoff: int) -> Iterator[pa.RecordBatch]:
     shingles, offsets = shingle_sets(batch["text"], width)
     screened = shingles <= cutoff
+    digests = b"".join(map(xxhash.xxh3_128_digest, np.split(shingles, offsets[1:-1])))
     yield pa.record_batch(
         {
             "doc_id": batch["doc_id"],
             "n_shingles": np.diff(offsets),
-            "digest": [xxhash.xxh3_128_digest(part) for part in np.split(shingles, offsets[1:-1])],
+            **dict(zip(_DIGEST, np.frombuffer(digests, np.int64).reshape(-1, 2).T)),
             "screened": list_column(shingles[screened], prefix_sums(screened)[offsets]),
         }
     )
