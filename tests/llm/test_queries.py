@@ -15,7 +15,7 @@ from subtally.llm import queries
 from subtally.llm.frames import store
 from subtally.queries.catalog import statement_of
 from tests.compare import assert_rows
-from tests.llm.corpus import awkward_documents, prose
+from tests.llm.corpus import awkward_documents, documents, prose
 
 WITH_SQL = [
     queries.near_duplicate_groups,
@@ -81,6 +81,36 @@ def test_shard_listing(spark, sample_dir):
     assert {row.shard for row in listing.collect()} == set(range(40))
 
 
+@pytest.fixture(scope="module")
+def long_dir(spark, tmp_path_factory) -> str:
+    """A text of 300,000 different words, a copy, and a copy with one word changed in the middle."""
+    folder, words = tmp_path_factory.mktemp("long"), [f"w{number:06}" for number in range(300_000)]
+    text = " ".join(words)
+    docs = documents(spark, enumerate([text, text, text.replace(words[150_000], "changed")]))
+    docs.write.parquet(f"{folder}/documents.parquet")
+    docs.selectExpr("doc_id AS page_id", "lang AS url", "text AS html").write.parquet(f"{folder}/pages.parquet")
+    docs.selectExpr("doc_id", "1 AS quality").where("doc_id = 0").write.parquet(f"{folder}/labels.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("query", "column", "expected"),
+    [
+        (queries.near_duplicate_groups, "component_id", [0, 0, 0]),
+        (queries.shuffled_shards, "size", [2_399_999 + 16] * 3),
+        (queries.repetition_verdicts, "word_chars", [2_100_000] * 3),
+        (queries.quality_scores, "kept", [True] * 3),
+        (queries.repeated_words_removed, "n_removed", [0, 300_000, 299_999]),
+        (queries.repeated_bytes_removed, "n_removed", [2_399_999, 2_399_999, 2_399_992]),
+        (queries.archived_pages, "payload_bytes", [2_399_999] * 3),
+        (queries.exact_copies, "keep_id", [1, 1, 2]),
+    ],
+)
+def test_very_long_texts_are_taken_whole(spark, long_dir, query, column, expected):
+    result = query(spark, long_dir)
+    assert_rows(result.select(result.columns[0], column), enumerate(expected))
+
+
 def test_each_stage_takes_effect(spark):
     chance = random.Random(10)
     clean = [" ".join(prose(chance, chance.randint(100, 200))) for _ in range(60)]
