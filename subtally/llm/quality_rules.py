@@ -15,7 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.llm.frames import use_small_batches
-from subtally.llm.tokens import RollingHash, Words, covered, hash_spans, owners, prefix_sums, scramble, sum_per_text
+from subtally.llm.tokens import (
+    RollingHash,
+    Words,
+    covered,
+    find_copies,
+    hash_spans,
+    owners,
+    prefix_sums,
+    sum_per_text,
+)
 
 SYMBOLS = b"#*$%&|<>"
 # The most that duplicated n-grams of each length may cover, from Rae et al., "Scaling Language Models" (2021).
@@ -80,13 +89,11 @@ def _measures(words: Words, rules: Rules) -> dict[str, np.ndarray]:
     chars = chars_before[words.ends] - chars_before[words.starts]
     word_chars = sum_per_text(chars, words.offsets)
     symbols = np.flatnonzero(np.logical_or.reduce([data == symbol for symbol in SYMBOLS]))
-    # Added to a hash, this keeps equal lines and n-grams of different texts apart.
-    salts = scramble(np.arange(len(word_chars), dtype=np.uint64))[owner]
 
     def coverage(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return sum_per_text(chars * covered(len(chars), starts, ends), words.offsets) / np.maximum(word_chars, 1)
 
-    line_starts, line_ends = _duplicate_lines(words, salts)
+    line_starts, line_ends = _duplicate_lines(words, owner)
     found = {
         "n_words": np.diff(words.offsets),
         "word_chars": word_chars,
@@ -98,7 +105,7 @@ def _measures(words: Words, rules: Rules) -> dict[str, np.ndarray]:
     hashes, starts = RollingHash(words.hashes()), np.arange(len(chars))
     for length in sorted({rules.repeat_window, *rules.ngram_limits}):
         starts = starts[starts + length <= words.offsets[1:][owner[starts]]]
-        repeated, later = _find_copies(hashes.at(starts, length) + salts[starts])
+        repeated, later = find_copies(hashes.at(starts, length), owner[starts])
         found[f"dup_{length}gram_coverage"] = coverage(starts[later], starts[later] + length)
         starts = starts[repeated]
         if length == rules.repeat_window:
@@ -106,20 +113,12 @@ def _measures(words: Words, rules: Rules) -> dict[str, np.ndarray]:
     return found
 
 
-def _find_copies(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which keys occur twice or more, and which of them have an equal one before them."""
-    _, kind, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    places, firsts = np.arange(len(keys)), np.full(len(counts), len(keys))
-    np.minimum.at(firsts, kind, places)
-    return counts[kind] > 1, firsts[kind] < places
-
-
-def _duplicate_lines(words: Words, salts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _duplicate_lines(words: Words, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """From which word to which the lines reach that hold a word and equal an earlier line of their text."""
     data, bounds = words.bytes.data, words.bytes.offsets
     breaks = np.flatnonzero(data == ord("\n"))
     starts, ends = np.sort(np.append(breaks + 1, bounds[:-1])), np.sort(np.append(breaks, bounds[1:]))
     first, stop = np.searchsorted(words.starts, starts), np.searchsorted(words.starts, ends)
     starts, ends, first, stop = (values[first < stop] for values in (starts, ends, first, stop))
-    _, later = _find_copies(hash_spans(data, starts, ends) + salts[first])
+    _, later = find_copies(hash_spans(data, starts, ends), owner[first])
     return first[later], stop[later]

@@ -20,6 +20,7 @@ from subtally.llm.tokens import (
     RollingHash,
     Words,
     covered,
+    find_copies,
     list_values,
     owners,
     prefix_sums,
@@ -27,6 +28,7 @@ from subtally.llm.tokens import (
     text_column,
     window_starts,
 )
+from subtally.operators.merge import stack
 
 
 def remove_repeated_words(docs: DataFrame, window: int = 20, first_length: int = 5) -> DataFrame:
@@ -48,9 +50,9 @@ def remove_repeated_words(docs: DataFrame, window: int = 20, first_length: int =
             candidates = store(narrow(candidates, Words, length, window))
             if candidates.isEmpty():
                 break
-        repeats = keep(_later_copies(candidates, window))
+        findings = keep(_compare_windows(candidates, window))
     schema = "doc_id long, n_words long, n_removed long, kept_text string"
-    return map_batches(join_findings(docs, repeats, "left"), _without_repeats, schema)
+    return map_batches(join_findings(docs, findings, "left"), _without_repeats, schema, window=window)
 
 
 def doubling_lengths(first_length: int, window: int) -> list[int]:
@@ -61,59 +63,52 @@ def doubling_lengths(first_length: int, window: int) -> list[int]:
     return lengths
 
 
-def _later_copies(candidates: DataFrame, window: int) -> DataFrame:
-    """Per document, the ``starts`` and ``ends`` of the words in windows that are not the first of their kind.
+def _compare_windows(candidates: DataFrame, window: int) -> DataFrame:
+    """Per document: the ``starts`` and ``stops`` of its runs of candidate windows, and the ``firsts`` of their kind.
 
-    Only the first place of each window is sent back, so the copies of a passage never meet in one task.
+    All other candidates are later copies. Only the first place of each window is sent back, so the copies of a
+    passage never meet in one task.
     """
-    schema = "high long, low long, doc_id long, offset long, start int"
+    whole = candidates.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("offset", "text"))).alias("parts"))
     firsts = (
-        map_batches(candidates, _fingerprints, schema, window=window)
+        map_batches(whole, _fingerprints, "high long, low long, doc_id long, first long", window=window)
         .groupBy("high", "low")
-        .agg(F.min(F.struct("doc_id", "offset", "start")).alias("first"))
-        .select("first.*")
-        .repartition("doc_id", "offset")
-        .groupBy("doc_id", "offset")
-        .agg(F.collect_list("start").alias("firsts"))
+        .agg(F.min("doc_id").alias("doc_id"), F.min_by("first", "doc_id").alias("first"))
     )
-    marked = candidates.drop("text").join(firsts, ["doc_id", "offset"], "left")
-    spans = map_batches(marked, _spans_between_firsts, "doc_id long, start long, end long", window=window)
-    return spans.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    runs = candidates.selectExpr("doc_id", "offset AS start", f"offset + size - {window - 1} AS stop")
+    marks = stack([runs, firsts.select("doc_id", "first")]).repartition("doc_id")
+    return marks.groupBy("doc_id").agg(*(F.collect_list(name).alias(f"{name}s") for name in ("start", "stop", "first")))
 
 
 def _fingerprints(batch: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
-    words = Words(batch["text"])
+    """Each different candidate window of a document, with the place where it is ``first`` found there."""
+    parts = batch["parts"].flatten()
+    words = Words(parts.field("text"))
     starts = window_starts(words.offsets, window)
-    owner = owners(words.offsets)[starts]
-    high, low = (RollingHash(words.hashes(seed)).at(starts, window).view(np.int64) for seed in (0, 1))
-    yield pa.record_batch(
-        {
-            "high": high,
-            "low": low,
-            "doc_id": batch["doc_id"].take(owner),
-            "offset": batch["offset"].take(owner),
-            "start": (starts - words.offsets[owner]).astype(np.int32),
-        }
-    )
-
-
-def _spans_between_firsts(batch: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
-    offsets = prefix_sums(batch["size"].to_numpy() - window + 1)
-    firsts, first_offsets = list_values(batch["firsts"])
-    firsts = firsts + offsets[owners(first_offsets)]
-    start, stop = np.sort(np.append(firsts + 1, offsets[:-1])), np.sort(np.append(firsts, offsets[1:]))
-    start, stop = start[start < stop], stop[start < stop]
-    owner = np.searchsorted(offsets, start, "right") - 1
-    shift = batch["offset"].to_numpy()[owner] - offsets[owner]
-    ids = batch["doc_id"].take(owner)
-    yield pa.record_batch({"doc_id": ids, "start": start + shift, "end": stop + shift + window - 1})
+    part = owners(words.offsets)[starts]
+    document = batch["parts"].value_parent_indices().to_numpy()[part]
+    high, low = (RollingHash(words.hashes(seed)).at(starts, window) for seed in (0, 1))
+    _, later = find_copies(high, document)
+    windows = {
+        "high": high.view(np.int64),
+        "low": low.view(np.int64),
+        "doc_id": batch["doc_id"].take(document),
+        "first": starts + (parts.field("offset").to_numpy() - words.offsets[:-1])[part],
+    }
+    yield pa.record_batch(windows).filter(~later)
+
+
+def _without_repeats(batch: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
+    words = Words(batch["text"])
 
+    def places(name: str) -> np.ndarray:
+        values, offsets = list_values(batch[name])
+        return values + words.offsets[owners(offsets)]
 
-def _without_repeats(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    words = Words(batch["text"])
-    (starts, span_offsets), (ends, _) = list_values(batch["starts"]), list_values(batch["ends"])
-    base = words.offsets[owners(span_offsets)]
-    removed = covered(len(words.starts), base + starts, base + ends)
+    is_copy = covered(len(words.starts), places("starts"), places("stops"))
+    is_copy[places("firsts")] = False
+    copies = np.flatnonzero(is_copy)
+    removed = covered(len(words.starts), copies, copies + window)
     yield pa.record_batch(
         {
             "doc_id": batch["doc_id"],

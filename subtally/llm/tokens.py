@@ -66,6 +66,14 @@ def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.cumsum(depth[:-1], dtype=np.int32) > 0
 
 
+def find_copies(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which hashes occur twice or more in their text, and which of them have an equal one before them."""
+    _, kind, counts = np.unique(hashes + scramble(owner.astype(np.uint64)), return_inverse=True, return_counts=True)
+    places, firsts = np.arange(len(hashes)), np.full(len(counts), len(hashes))
+    np.minimum.at(firsts, kind, places)
+    return counts[kind] > 1, firsts[kind] < places
+
+
 def window_starts(offsets: np.ndarray, length: int) -> np.ndarray:
     """The places at which ``length`` elements of one text begin."""
     room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(offsets[-1])
