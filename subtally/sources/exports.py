@@ -7,6 +7,7 @@ files nor their length matters.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -112,44 +113,33 @@ class Layout:
 
     def fits(self, header: Column) -> Column:
         """Whether a file with this text on the header line is of this kind."""
-        return F.array_contains(self._fields_named(split_fields(header, self.separator)), self.telling)
+        return F.array_contains(self.fields_named(self.captions(header)), self.telling)
 
-    def read_headers(self, files: DataFrame) -> DataFrame:
-        """For each file of this kind, what its ``header`` says.
+    def captions(self, header: Column) -> Column:
+        """The captions of a header line. Where a positional layout has none, they are all blank."""
+        stand_in = F.lit(self.separator * (len(self.fields) - 1) if self.positional else None).cast("string")
+        return split_fields(F.coalesce(F.nullif(header, F.lit("")), stand_in), self.separator)
 
-        That is its ``width``, the ``places`` of the fields from 1 (0 for none), and its missing, repeated and
-        unknown captions. A file is ``faulty`` if it has any, and ``regular`` if all is as usual.
-        """
-        names, usual_width = F.expr(f"array{tuple(self.fields)}"), len(self.fields)
-        captions, named = F.col("captions"), F.col("named")
-        stand_in = F.lit(self.separator * (usual_width - 1) if self.positional else None).cast("string")
-        header = F.coalesce(F.nullif("header", F.lit("")), stand_in)
+    def fields_named(self, captions: Column) -> Column:
+        """The field that each caption names, or null."""
+        known = {caption.lower(): name for header in self.headers for caption, name in zip(header, self.fields)}
+        lookup = _constant(known, "map<string, string>")
+        return F.transform(captions, lambda caption: F.try_element_at(lookup, _plain_caption(caption)))
+
+    def places(self, named: Column) -> Column:
+        """Each field's column, from 1 and 0 for none, given the fields that a header's captions name."""
 
         def place(name: Column, usual: Column) -> Column:
-            guessed = F.lit(self.positional) & (F.size(named) == usual_width) & F.isnull(F.get(named, usual))
+            guessed = F.lit(self.positional) & (F.size(named) == len(self.fields)) & F.isnull(F.get(named, usual))
             found = F.array_position(named, name).cast("int")
             return F.when((found == 0) & guessed, usual + 1).otherwise(F.coalesce(found, F.lit(0)))
 
-        def is_repeat(_: Column, at: Column) -> Column:
-            return F.array_position(named, F.get(named, at)) <= at
-
-        def is_missing(_: Column, usual: Column) -> Column:
-            return ~F.array_contains(named, F.get(names, usual)).eqNullSafe(True)
-
-        findings = {
-            "missing_captions": F.filter(F.expr(f"array{tuple(self.headers[0])}"), is_missing),
-            "repeated_captions": F.filter(captions, is_repeat),
-            "unknown_captions": F.filter(captions, lambda _, at: F.isnull(F.get(named, at))),
-        }
-        read = (
-            files.where(F.col("kind") == self.kind)
-            .select("*", _computed_once(split_fields(header, self.separator)).alias("captions"))
-            .select("*", _computed_once(self._fields_named(captions)).alias("named"))
-            .withColumns({"width": F.array_size(named), "places": F.transform(names, place), **findings})
-        )
-        faulty = F.expr(" OR ".join(f"size({name}) > 0" for name in findings))
-        regular = ~faulty & F.expr(f"places = sequence(1, {usual_width})")
-        return read.withColumns({"faulty": faulty, "regular": regular}).drop("header", "captions", "named")
+        return F.transform(_constant(list(self.fields), "array<string>"), place)
+
+    def missing_captions(self, named: Column) -> Column:
+        """The usual captions of the fields that a header does not name."""
+        usual = _constant(dict(zip(self.fields, self.headers[0])), "map<string, string>")
+        return F.map_values(F.map_filter(usual, lambda name, _: ~F.array_contains(named, name).eqNullSafe(True)))
 
     def split(self, lines: DataFrame) -> DataFrame:
         """The lines of this kind as text fields, with ``is_data`` and the ``reason`` to reject them.
@@ -181,12 +171,6 @@ class Layout:
         """The accepted lines of this kind as typed records, with their origin, their export date and ``also``."""
         return ParsedLines.of(with_headers(lines, [self]), [self]).records(self, *also)
 
-    def _fields_named(self, captions: Column) -> Column:
-        """The field that each caption names, or null."""
-        known = {caption.lower(): name for header in self.headers for caption, name in zip(header, self.fields)}
-        lookup = F.expr(f"map_from_arrays(array{tuple(known)}, array{tuple(known.values())})")
-        return F.transform(captions, lambda caption: F.try_element_at(lookup, _plain_caption(caption)))
-
 
 SECTIONED_PAYMENTS = Layout(
     "payments_sectioned", ";", 11, _PAYMENT_READERS, [PAYMENT_HEADER], "payment_id", "payment_id", positional=False
@@ -225,6 +209,11 @@ PAYMENT_LAYOUTS = (FLAT_PAYMENTS, SECTIONED_PAYMENTS)
 LAYOUTS = {layout.kind: layout for layout in (*PAYMENT_LAYOUTS, INSTALL_LOG, STORE_PAGE)}
 
 
+def _constant(value: list | dict, kind: str) -> Column:
+    """A list or mapping as one literal, which is much quicker to build than one for each element."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def _plain_caption(caption: Column) -> Column:
     return normalize_text(F.replace(caption, F.lit("\N{BYTE ORDER MARK}")))
 
@@ -248,17 +237,46 @@ def recognise_kinds(lines: DataFrame) -> DataFrame:
 def describe_files(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """A row per file of these layouts or of none: its ``kind``, latest ``exported_on``, ``digest`` and header.
 
-    The digest stands for all numbered lines, and the header is as :meth:`Layout.read_headers` gives it.
+    The digest stands for all numbered lines. Of the header, the row holds its ``width``, the ``places`` of the
+    fields, and its missing, repeated and unknown captions. A file is ``faulty`` if it has any of these or fits no
+    layout, and ``regular`` if all is as usual.
     """
-    own = lines.where(F.col("kind").isin(UNKNOWN, *(layout.kind for layout in layouts)))
-    digest = "concat_ws('-', count(*), hex(bit_xor(xxhash64(line_no, line))), hex(bit_xor(xxhash64(-line_no, line))))"
-    files = own.groupBy("file_name", "kind").agg(
-        F.max("exported_on").alias("exported_on"), F.expr(digest).alias("digest")
+
+    def by_kind(value: Callable[[Layout], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("kind") == layout.kind, value(layout)) for layout in layouts))
+
+    captions, named = F.col("captions"), F.col("named")
+    findings = {
+        "missing_captions": by_kind(lambda layout: layout.missing_captions(named)),
+        "repeated_captions": F.expr("filter(captions, (caption, at) -> array_position(named, named[at]) <= at)"),
+        "unknown_captions": F.expr("filter(captions, (caption, at) -> named[at] IS NULL)"),
+    }
+    faulty = " OR ".join([f"kind = '{UNKNOWN}'", *(f"size({name}) > 0" for name in findings)])
+    return (
+        lines.where(F.col("kind").isin(UNKNOWN, *(layout.kind for layout in layouts)))
+        .select(
+            "file_name",
+            "kind",
+            "exported_on",
+            F.expr("xxhash64(line_no, line) AS high"),
+            F.expr("xxhash64(~line_no, line) AS low"),
+            by_kind(lambda layout: F.when(F.col("line_no") == layout.header_line, F.col("line"))).alias("header"),
+        )
+        .groupBy("file_name", "kind")
+        .agg(
+            F.max("exported_on").alias("exported_on"),
+            F.expr("concat_ws('-', count(*), hex(bit_xor(high)), hex(bit_xor(low))) AS digest"),
+            F.max("header").alias("header"),
+        )
+        .withColumn("captions", _computed_once(by_kind(lambda layout: layout.captions(F.col("header")))))
+        .withColumn("named", _computed_once(by_kind(lambda layout: layout.fields_named(captions))))
+        .withColumns({"width": F.array_size(named), "places": by_kind(lambda layout: layout.places(named)), **findings})
+        .selectExpr(
+            "* EXCEPT (header, captions, named)",
+            f"{faulty} AS faulty",
+            f"NOT ({faulty}) AND places = array_sort(places) AS regular",
+        )
     )
-    is_header = " OR ".join(f"(kind = '{layout.kind}' AND line_no = {layout.header_line})" for layout in layouts)
-    files = files.join(lines.where(is_header).selectExpr("file_name", "line AS header"), "file_name", "left")
-    unknown = files.where(F.col("kind") == UNKNOWN).drop("header").selectExpr("*", "true AS faulty", "false AS regular")
-    return stack([*(layout.read_headers(files) for layout in layouts), unknown])
 
 
 def require_headers(files: DataFrame) -> None:
