@@ -58,7 +58,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents in ``sf_dir``, writing each result to shared storage for the next to read."""
     docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        with working_tables(spark) as keep:
-            docs = keep(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with working_tables(spark) as keep_result:
+        for stage in earlier:
+            with working_tables(spark) as keep:
+                docs = keep(stage(spark, docs, sf_dir))
+        return keep_result(last(spark, docs, sf_dir))
