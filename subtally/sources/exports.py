@@ -7,9 +7,9 @@ files nor their length matters.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,7 +91,7 @@ class UnexpectedHeaderError(ValueError):
     """Some files fit no layout, or have missing, repeated or unknown captions."""
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Layout:
     """One kind of export file.
 
@@ -111,9 +111,11 @@ class Layout:
     required: str | None = None
     positional: bool = True
 
-    def fits(self, header: Column) -> Column:
-        """Whether a file with this text on the header line is of this kind."""
-        return F.array_contains(self.fields_named(self.captions(header)), self.telling)
+    @cached_property
+    def is_header(self) -> Column:
+        """Whether a line shows that its file is of this kind."""
+        named = self.fields_named(self.captions(F.col("line")))
+        return (F.col("line_no") == self.header_line) & F.array_contains(named, self.telling)
 
     def captions(self, header: Column) -> Column:
         """The captions of a header line. Where a positional layout has none, they are all blank."""
@@ -123,7 +125,7 @@ class Layout:
     def fields_named(self, captions: Column) -> Column:
         """The field that each caption names, or null."""
         known = {caption.lower(): name for header in self.headers for caption, name in zip(header, self.fields)}
-        lookup = _constant(known, "map<string, string>")
+        lookup = F.map_from_arrays(F.lit(list(known)), F.lit(list(known.values())))
         return F.transform(captions, lambda caption: F.try_element_at(lookup, _plain_caption(caption)))
 
     def places(self, named: Column) -> Column:
@@ -134,11 +136,11 @@ class Layout:
             found = F.array_position(named, name).cast("int")
             return F.when((found == 0) & guessed, usual + 1).otherwise(F.coalesce(found, F.lit(0)))
 
-        return F.transform(_constant(list(self.fields), "array<string>"), place)
+        return F.transform(F.lit(list(self.fields)), place)
 
     def missing_captions(self, named: Column) -> Column:
         """The usual captions of the fields that a header does not name."""
-        usual = _constant(dict(zip(self.fields, self.headers[0])), "map<string, string>")
+        usual = F.map_from_arrays(F.lit(list(self.fields)), F.lit(list(self.headers[0])))
         return F.map_values(F.map_filter(usual, lambda name, _: ~F.array_contains(named, name).eqNullSafe(True)))
 
     def split(self, lines: DataFrame) -> DataFrame:
@@ -146,26 +148,29 @@ class Layout:
 
         The lines must come from :func:`with_headers`.
         """
-        is_data = (F.col("line_no") > self.header_line) & (F.col("line") != "")
-        reason = (
-            F.when((F.col("line_no") == self.header_line) & F.col("faulty"), UNEXPECTED_HEADER)
-            .when(~is_data, None)
-            .when(F.expr("faulty AND width IS NULL"), "no_header")
-            .when(F.expr(f"size(cells) != coalesce(width, {len(self.fields)})"), "wrong_width")
-        )
-        if self.required:
-            reason = reason.when(F.isnull(self.required), f"no_{self.required}")
         fields = (
             f"nullif(get(cells, coalesce(places[{usual}] - 1, {usual})), '') AS {name}"
             for usual, name in enumerate(self.fields)
         )
-        own = lines.where(F.col("kind") == self.kind)
-        cut = own.select("*", _computed_once(split_fields("line", self.separator)).alias("cells"))
-        return cut.selectExpr("*", *fields).withColumns({"is_data": is_data, "reason": reason})
-
-    def typed_fields(self) -> list[Column]:
+        is_data = f"(line_no > {self.header_line} AND line != '')"
+        incomplete = f"WHEN {self.required} IS NULL THEN 'no_{self.required}'" if self.required else ""
+        reason = f"""
+            CASE WHEN line_no = {self.header_line} AND faulty THEN '{UNEXPECTED_HEADER}'
+                 WHEN NOT {is_data} THEN NULL
+                 WHEN faulty AND width IS NULL THEN 'no_header'
+                 WHEN size(cells) != coalesce(width, {len(self.fields)}) THEN 'wrong_width'
+                 {incomplete} END"""
+        cut = lines.where(F.col("kind") == self.kind).select("*", self._cells)
+        return cut.selectExpr("*", *fields).selectExpr("*", f"{is_data} AS is_data", f"{reason} AS reason")
+
+    @cached_property
+    def _cells(self) -> Column:
+        return _computed_once(split_fields("line", self.separator)).alias("cells")
+
+    @cached_property
+    def typed_fields(self) -> tuple[Column, ...]:
         """The fields of a split line with their types. Unreadable values are null and keep their row."""
-        return [read(name).alias(name) for name, read in self.fields.items()]
+        return tuple(read(name).alias(name) for name, read in self.fields.items())
 
     def records(self, lines: DataFrame, *also: str) -> DataFrame:
         """The accepted lines of this kind as typed records, with their origin, their export date and ``also``."""
@@ -209,11 +214,6 @@ PAYMENT_LAYOUTS = (FLAT_PAYMENTS, SECTIONED_PAYMENTS)
 LAYOUTS = {layout.kind: layout for layout in (*PAYMENT_LAYOUTS, INSTALL_LOG, STORE_PAGE)}
 
 
-def _constant(value: list | dict, kind: str) -> Column:
-    """A list or mapping as one literal, which is much quicker to build than one for each element."""
-    return F.from_json(F.lit(json.dumps(value)), kind)
-
-
 def _plain_caption(caption: Column) -> Column:
     return normalize_text(F.replace(caption, F.lit("\N{BYTE ORDER MARK}")))
 
@@ -225,10 +225,7 @@ def _computed_once(value: Column) -> Column:
 
 def recognise_kinds(lines: DataFrame) -> DataFrame:
     """The lines with the ``kind`` that each file's header shows, whatever kind they had."""
-    fitting = (
-        F.when((F.col("line_no") == layout.header_line) & layout.fits(F.col("line")), rank)
-        for rank, layout in enumerate(LAYOUTS.values())
-    )
+    fitting = (F.when(layout.is_header, rank) for rank, layout in enumerate(LAYOUTS.values()))
     headers = lines.where(F.col("line_no").isin(*{layout.header_line for layout in LAYOUTS.values()}))
     kinds = headers.groupBy("file_name").agg(F.get(F.lit(list(LAYOUTS)), F.min(F.coalesce(*fitting))).alias("kind"))
     return lines.drop("kind").join(materialize(kinds), "file_name", "left").fillna({"kind": UNKNOWN})
@@ -241,36 +238,21 @@ def describe_files(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     fields, and its missing, repeated and unknown captions. A file is ``faulty`` if it has any of these or fits no
     layout, and ``regular`` if all is as usual.
     """
-
-    def by_kind(value: Callable[[Layout], Column]) -> Column:
-        return F.coalesce(*(F.when(F.col("kind") == layout.kind, value(layout)) for layout in layouts))
-
-    captions, named = F.col("captions"), F.col("named")
-    findings = {
-        "missing_captions": by_kind(lambda layout: layout.missing_captions(named)),
-        "repeated_captions": F.expr("filter(captions, (caption, at) -> array_position(named, named[at]) <= at)"),
-        "unknown_captions": F.expr("filter(captions, (caption, at) -> named[at] IS NULL)"),
-    }
-    faulty = " OR ".join([f"kind = '{UNKNOWN}'", *(f"size({name}) > 0" for name in findings)])
+    header, captions, named, findings = _header_readers(*layouts)
+    faults = (f"size({fault}_captions) > 0" for fault in ("missing", "repeated", "unknown"))
+    faulty = " OR ".join([f"kind = '{UNKNOWN}'", *faults])
     return (
         lines.where(F.col("kind").isin(UNKNOWN, *(layout.kind for layout in layouts)))
-        .select(
-            "file_name",
-            "kind",
-            "exported_on",
-            F.expr("xxhash64(line_no, line) AS high"),
-            F.expr("xxhash64(~line_no, line) AS low"),
-            by_kind(lambda layout: F.when(F.col("line_no") == layout.header_line, F.col("line"))).alias("header"),
-        )
+        .select("*", F.expr("xxhash64(line_no, line) AS high"), F.expr("xxhash64(~line_no, line) AS low"), header)
         .groupBy("file_name", "kind")
         .agg(
-            F.max("exported_on").alias("exported_on"),
+            F.expr("max(exported_on) AS exported_on"),
             F.expr("concat_ws('-', count(*), hex(bit_xor(high)), hex(bit_xor(low))) AS digest"),
-            F.max("header").alias("header"),
+            F.expr("max(header) AS header"),
         )
-        .withColumn("captions", _computed_once(by_kind(lambda layout: layout.captions(F.col("header")))))
-        .withColumn("named", _computed_once(by_kind(lambda layout: layout.fields_named(captions))))
-        .withColumns({"width": F.array_size(named), "places": by_kind(lambda layout: layout.places(named)), **findings})
+        .select("*", captions)
+        .select("*", named)
+        .select("*", *findings)
         .selectExpr(
             "* EXCEPT (header, captions, named)",
             f"{faulty} AS faulty",
@@ -279,6 +261,27 @@ def describe_files(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     )
 
 
+@cache
+def _header_readers(*layouts: Layout) -> tuple[Column, Column, Column, tuple[Column, ...]]:
+    """A file's ``header``, its ``captions``, the fields ``named`` by them and the findings, each from the last."""
+
+    def by_kind(value: Callable[[Layout], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("kind") == layout.kind, value(layout)) for layout in layouts))
+
+    return (
+        by_kind(lambda layout: F.when(F.col("line_no") == layout.header_line, F.col("line"))).alias("header"),
+        _computed_once(by_kind(lambda layout: layout.captions(F.col("header")))).alias("captions"),
+        _computed_once(by_kind(lambda layout: layout.fields_named(F.col("captions")))).alias("named"),
+        (
+            F.expr("array_size(named) AS width"),
+            by_kind(lambda layout: layout.places(F.col("named"))).alias("places"),
+            by_kind(lambda layout: layout.missing_captions(F.col("named"))).alias("missing_captions"),
+            F.expr("filter(captions, (caption, at) -> array_position(named, named[at]) <= at) AS repeated_captions"),
+            F.expr("filter(captions, (caption, at) -> named[at] IS NULL) AS unknown_captions"),
+        ),
+    )
+
+
 def require_headers(files: DataFrame) -> None:
     """Fail, naming files, if any of :func:`describe_files` is faulty; columns may be in any order."""
     wrong = files.where("faulty").select("file_name")
@@ -322,7 +325,7 @@ class ParsedLines:
         text = F.when(F.isnotnull("reason") | F.lit(keep_text), F.col("line")).alias("line")
         common = [*ORIGIN, "kind", "app_id", "exported_on", "reason", text]
         parts = [
-            layout.split(lines).where("is_data OR reason IS NOT NULL").select(*common, *layout.typed_fields())
+            layout.split(lines).where("is_data OR reason IS NOT NULL").select(*common, *layout.typed_fields)
             for layout in layouts
         ]
         unknown = lines.where((F.col("kind") == UNKNOWN) & (F.col("line") != ""))

@@ -51,7 +51,8 @@ def stream_file_paths(spark: SparkSession, folder: str, files_per_batch: int = 1
     """The ``path`` of each file that lands below ``folder``, as a stream; the files themselves are not read."""
     reader = spark.readStream.format("binaryFile").options(**NEVER_TOO_OLD)
     reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
-    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(folder).select("path")
+    reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return reader.load(literal_path(folder)).select("path")
 
 
 def read_sheet_folder(spark: SparkSession, folder: str, app_id: int | None = None) -> DataFrame:
@@ -121,14 +122,3 @@ def _numbered_lines(
 def _app_of_file(given: int | None) -> Column:
     in_path = parse_integer(F.regexp_extract("path", r".*/app(?:_id=)?(-?[0-9]+)/", 1))
     return (in_path if given is None else F.lit(given).cast("bigint")).alias("app_id")
-
-
-def _recognise_kind(opening: Column) -> Column:
-    """Go by the rough width of the first line, so that a file with changed captions still meets its header check."""
-    semicolons, commas = (F.regexp_count(opening, F.lit(separator)) for separator in ";,")
-    return (
-        F.when(semicolons >= len(FLAT_PAYMENTS.fields) // 2, FLAT_PAYMENTS.kind)
-        .when((semicolons > 0) | (commas == 0), SECTIONED_PAYMENTS.kind)
-        .when(commas >= len(STORE_PAGE.fields) // 2, STORE_PAGE.kind)
-        .otherwise(INSTALL_LOG.kind)
-    )

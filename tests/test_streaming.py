@@ -162,7 +162,8 @@ def test_export_files_are_ingested_as_they_land(spark, tmp_path, monkeypatch):
 
     # The cut line and the unreadable amount are made up.
     middle = sectioned(export_line("p1"), export_line("p2", amount="10"), "cut;line")
-    folder = write_files(tmp_path / "in", {"b [1]/2025-05-02.csv": middle, "installs.csv": ["tracker_name,profile_id"]})
+    files = {"b [1]/2025-05-02.csv": middle, "installs.csv": ["tracker_name,profile_id"]}
+    folder = write_files(tmp_path / "in[1]", files)
     assert_rows(start().wait().read(), [("b [1]/2025-05-02.csv", 2, 1, 2, 359)])
 
     later = {"2025-05-01.csv": flat(export_line("p2")), "2025-05-03.csv": flat(export_line("p1", amount="?"))}
