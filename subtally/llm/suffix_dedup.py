@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subtally.llm.frames import map_batches, one_row_per_id, store, working_tables
+from subtally.llm.frames import join_findings, map_batches, one_row_per_id, store, working_tables
 from subtally.llm.stretches import STRETCH_SCHEMA, Bundles, find_bundles, narrow
 from subtally.llm.suffix_sort import sort_strings
 from subtally.llm.tokens import Bytes, prefix_sums
@@ -55,7 +55,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 400, bucket_suffixes: i
         spans = _repeated_spans(candidates, lead, window, bucket_suffixes)
         found = keep(spans.groupBy("doc_id").agg(F.collect_list(F.array("offset", "size")).alias("found")))
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    return map_batches(docs.join(found, "doc_id", "left"), _without_spans, schema)
+    return map_batches(join_findings(docs, found, "left"), _without_spans, schema)
 
 
 def _in_pieces(docs: DataFrame, window: int) -> DataFrame:
