@@ -66,7 +66,7 @@ def test_daily_refresh_fills_history_and_dashboard_and_is_repeatable(spark, tmp_
     all_days = acquisition.refresh_daily_kpis(responses, history, grid, str(tmp_path))
     assert_rows(all_days, [(*monday, "overwritten"), (*tuesday, "kept"), (*wednesday, "inserted")])
     assert_rows(history.read(), [monday, tuesday, wednesday])
-    assert grid.read().count() == 16
+    assert grid.read().count() == 2 * len(column)
     assert_rows(Table(spark, f"{tmp_path}/rejected").read().select("response_id"), [(3,), (7,)])
 
 
