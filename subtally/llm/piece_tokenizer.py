@@ -11,9 +11,10 @@ from __future__ import annotations
 import math
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache, partial
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -28,7 +29,7 @@ SPACE = "▁"
 UNKNOWN_TEXT = " ⁇ "
 
 # How many words and pairs of pieces a task remembers, and up to which length words are worth remembering.
-_CACHE_ENTRIES = 1 << 18
+_CACHE_ENTRIES = 1 << 19
 _CACHED_WORD_LENGTH = 64
 # In the table of prefixes: the prefix is empty, or ends in a character that is spelled out in bytes.
 _NO_PIECE = -1
@@ -109,6 +110,22 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.mapInArrow(decode, "doc_id long, ids array<int>, text string")
 
 
+class _WordMemory(dict):
+    """The ids of short words, computed on demand. Starting afresh when full is much cheaper than tracking use."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._encode(word)
+        if len(self) >= _CACHE_ENTRIES:
+            self.clear()
+        if len(word) <= _CACHED_WORD_LENGTH:
+            self[word] = ids
+        return ids
+
+
 class PrefixEncoder:
     """Encodes the texts of one task; as a context manager, it frees what it remembers at the end."""
 
@@ -117,34 +134,35 @@ class PrefixEncoder:
         self._automaton = ahocorasick.Automaton()
         for number, piece in enumerate(vocabulary.pieces):
             if piece in vocabulary.scores:
-                self._automaton.add_word(piece, (number, len(piece)))
+                # The mapping remembers which pieces this one may follow.
+                self._automaton.add_word(piece, (number, len(piece), {}))
         self._automaton.make_automaton()
         self._words = _word_pattern(vocabulary.scores)
-        self._compatible = lru_cache(_CACHE_ENTRIES)(self._survive_merging)
-        self._remembered = lru_cache(_CACHE_ENTRIES)(self._encode_word)
+        self._pairs_remembered = 0
+        self._merges = cache(partial(_merges, scores=vocabulary.scores))
+        self._remembered = _WordMemory(self._encode_word)
 
     def __enter__(self) -> PrefixEncoder:
         return self
 
     def __exit__(self, *error) -> None:
-        self._compatible.cache_clear()
-        self._remembered.cache_clear()
+        self._automaton.clear()
+        self._remembered.clear()
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as packed 32-bit integers."""
-        words = self._words.findall(_escaped(text))
-        if max(map(len, words), default=0) <= _CACHED_WORD_LENGTH:
-            return b"".join(map(self._remembered, words))
-        return b"".join(
-            self._remembered(word) if len(word) <= _CACHED_WORD_LENGTH else self._encode_word(word) for word in words
-        )
+        return b"".join(map(self._remembered.__getitem__, self._words.findall(_escaped(text))))
 
     def _encode_word(self, word: str) -> bytes:
         # last[end] is the last piece of word[:end + 1]; the spare entry, last[-1], is that of the empty prefix.
-        last, compatible = [_NO_PIECE] * (len(word) + 1), self._compatible
-        for end, (piece, length) in self._automaton.iter(word):
-            if last[end] == _NO_PIECE and compatible(last[end - length], piece):
-                last[end] = piece
+        last = [_NO_PIECE] * (len(word) + 1)
+        for end, (piece, length, may_follow) in self._automaton.iter(word):
+            if last[end] == _NO_PIECE:
+                before = last[end - length]
+                if before not in may_follow:
+                    may_follow[before] = self._test_pair(before, piece)
+                if may_follow[before]:
+                    last[end] = piece
 
         ids, end, pieces = array("i"), len(word) - 1, self._vocabulary.pieces
         while end >= 0:
@@ -157,18 +175,51 @@ class PrefixEncoder:
         ids.reverse()
         return ids.tobytes()
 
-    def _survive_merging(self, left: int, right: int) -> bool:
-        """Whether merging the characters of two pieces, or of ``right`` alone, best score first, gives them back."""
+    def _test_pair(self, left: int, right: int) -> bool:
+        """Whether two pieces are compatible; makes room to remember the answer."""
+        self._pairs_remembered += 1
+        if self._pairs_remembered % _CACHE_ENTRIES == 0:
+            for _, _, may_follow in self._automaton.values():
+                may_follow.clear()
         pieces, scores = self._vocabulary.pieces, self._vocabulary.scores
-        wanted = [pieces[right]] if left == _NO_PIECE else [pieces[left], pieces[right]]
-        parts = list("".join(wanted))
-        while len(parts) > 1:
-            merges = [scores.get(first + second, -math.inf) for first, second in zip(parts, parts[1:])]
-            if (best := max(merges)) == -math.inf:
-                break
-            place = merges.index(best)
-            parts[place] += parts.pop(place + 1)
-        return parts == wanted
+        right_merges = self._merges(pieces[right])
+        if right_merges[-1].first != pieces[right]:
+            return False
+        return left == _NO_PIECE or _stay_apart(self._merges(pieces[left]), right_merges, scores)
+
+
+class _Merge(NamedTuple):
+    """The score of the next merge within a text, and its outer parts until then."""
+
+    score: float
+    first: str
+    last: str
+
+
+def _merges(text: str, scores: dict[str, float]) -> list[_Merge]:
+    """How the characters of a text merge, best score first and leftmost among equals; a last entry has no merge."""
+    parts, merges = list(text), []
+    while True:
+        possible = [scores.get(one + other, -math.inf) for one, other in zip(parts, parts[1:])]
+        merges.append(_Merge(max(possible, default=-math.inf), parts[0], parts[-1]))
+        if merges[-1].score == -math.inf:
+            return merges
+        place = possible.index(merges[-1].score)
+        parts[place] += parts.pop(place + 1)
+
+
+def _stay_apart(left_merges: list[_Merge], right_merges: list[_Merge], scores: dict[str, float]) -> bool:
+    """Replay the merges of two neighbours together, and tell whether one across their border never gets its turn."""
+    lefts, rights = iter(left_merges), iter(right_merges)
+    left, right = next(lefts), next(rights)
+    while left:
+        if left.score < scores.get(left.last + right.first, -math.inf) >= right.score:
+            return False
+        if left.score >= right.score:
+            left = next(lefts, None)
+        else:
+            right = next(rights)
+    return True
 
 
 def _escaped(text: str) -> str:
