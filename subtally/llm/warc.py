@@ -23,6 +23,7 @@ from subtally.llm.frames import map_batches, one_row_per_id, releasing_shuffles,
 from subtally.llm.warc_format import (
     RECORD_END,
     FormatError,
+    Record,
     format_record,
     format_response,
     parse_count,
@@ -99,8 +100,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     Returns ``file``, ``record_id``, ``record_type``, ``url``, ``refers_to_id``, ``page_id``, ``payload``, its
     ``payload_digest`` and ``problem``. A revisit has the digest that it states and no payload. A damaged record has
-    no payload either, and its problem says why; the unreadable rest of a file is one such row. A segment that is
-    stored twice counts once.
+    no payload either, and its problem says why; an unreadable stretch of a file is one such row, and the records
+    after it are still read, unless it is the compression that is damaged. A segment that is stored twice counts once.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(path))
     stored = store(map_batches(files.select("path", "content"), _parse_files, from_arrow_schema(_STORED)))
@@ -193,8 +194,8 @@ def _page_records(
 def _parse_files(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for file, content in zip(batch["path"].to_pylist(), batch["content"]):
-        for row in _file_records(file, content.as_py()):
-            rows.append(row)
+        for record in parse_records(content.as_py()):
+            rows.append(row := _stored_row(file, record))
             size += len(row.get("block", b"")) + len(file)
             if size >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, _STORED)
@@ -202,19 +203,18 @@ def _parse_files(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(rows, _STORED)
 
 
-def _file_records(file: str, archive: bytes) -> Iterator[dict]:
-    try:
-        for fields, block in parse_records(archive):
-            intact = _agrees(fields.get("warc-block-digest"), sha1_base32(block))
-            yield {
-                "file": file,
-                "problem": None if intact else "a block differs from its digest",
-                "block": block,
-                **{column: fields.get(name) for column, name in _TEXT_FIELDS.items()},
-                **{column: parse_count(fields.get(name)) for column, name in _COUNT_FIELDS.items()},
-            }
-    except FormatError as error:
-        yield {"file": file, "problem": str(error)}
+def _stored_row(file: str, record: Record | FormatError) -> dict:
+    if isinstance(record, FormatError):
+        return {"file": file, "problem": str(record)}
+    fields, block = record
+    intact = _agrees(fields.get("warc-block-digest"), sha1_base32(block))
+    return {
+        "file": file,
+        "problem": None if intact else "a block differs from its digest",
+        "block": block,
+        **{column: fields.get(name) for column, name in _TEXT_FIELDS.items()},
+        **{column: parse_count(fields.get(name)) for column, name in _COUNT_FIELDS.items()},
+    }
 
 
 def _agrees(stated: str | None, digest: str) -> bool:

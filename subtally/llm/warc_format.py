@@ -13,6 +13,8 @@ from typing import BinaryIO
 
 RECORD_END = "\r\n\r\n"
 
+Record = tuple[dict[str, str], bytes]
+
 _GZIP_MAGIC = b"\x1f\x8b"
 _CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(;[^\n]*)?\r?\n")
 
@@ -33,27 +35,34 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return f"WARC/1.1\r\n{head}\r\n".encode() + block
 
 
-def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The fields, by lower-cased name, and the block of each record of a plain or gzipped archive."""
+def parse_records(archive: bytes) -> Iterator[Record | FormatError]:
+    """The fields, by lower-cased name, and the block of each record of a plain or gzipped archive.
+
+    A damaged stretch yields one error in its place, and reading goes on at the next line that starts a record.
+    Nothing can be read beyond damaged compression.
+    """
     stream = io.BytesIO(archive)
     if archive.startswith(_GZIP_MAGIC):
         stream = gzip.GzipFile(fileobj=stream)
+    found = None
     try:
         for line in stream:
-            if line.isspace():
-                continue
-            if not line.startswith(b"WARC/"):
-                raise FormatError("no record starts where one should")
-            fields = _read_fields(stream)
-            length = parse_count(fields.get("content-length"))
-            if length is None or length >= 2**31:
-                raise FormatError("a record has no usable length")
-            block = stream.read(length)
-            if len(block) < length:
-                raise FormatError("the archive ends inside a record")
-            yield fields, block
-    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
-        raise FormatError("the archive's compression is damaged") from error
+            if line.startswith(b"WARC/"):
+                yield (found := _read_record(stream))
+            elif not line.isspace() and not isinstance(found, FormatError):
+                yield (found := FormatError("no record starts where one should"))
+    except (EOFError, gzip.BadGzipFile, zlib.error):
+        yield FormatError("the archive's compression is damaged")
+
+
+def _read_record(stream: BinaryIO) -> Record | FormatError:
+    """The record whose first line has just been read."""
+    fields = _read_fields(stream)
+    length = parse_count(fields.get("content-length"))
+    if length is None or length >= 2**31:
+        return FormatError("a record has no usable length")
+    block = stream.read(length)
+    return (fields, block) if len(block) == length else FormatError("the archive ends inside a record")
 
 
 def parse_count(text: str | None) -> int | None:

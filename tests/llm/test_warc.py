@@ -93,6 +93,22 @@ def test_segments_are_reassembled_across_files_and_faults_are_named(spark, tmp_p
     )
 
 
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_reading_goes_on_after_a_damaged_stretch(spark, tmp_path, pack):
+    # This archive is made up, and damaged on purpose between the segments of one response.
+    first, second, third = _segments("whole")
+    no_length = b"WARC/1.0\r\nContent-Length: many\r\n\r\nits block\r\nof two lines\r\n\r\n"
+    (tmp_path / "a.warc").write_bytes(pack(first + b"stray\r\n\r\nlines\r\n" + second + no_length + third))
+    assert_rows(
+        read_archives(spark, str(tmp_path)).select("record_id", "payload", "problem"),
+        [
+            ("whole", b"hello", None),
+            (None, None, "no record starts where one should"),
+            (None, None, "a record has no usable length"),
+        ],
+    )
+
+
 def test_chunk_extensions_and_trailers_are_dropped():
     body = b"A;name=x\r\n0123\r\n6789\r\n01 \r\n!\r\n0\r\nExpires: 0\r\n\r\n"
     assert parse_response(CHUNKED + body) == b"0123\r\n6789!"
