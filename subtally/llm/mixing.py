@@ -54,9 +54,10 @@ def mix_sources(
         sources = _weigh(histogram.groupBy("source").agg(F.sum("words").alias("source_size")), weights)
         sources = _solve_tilts(histogram, _share_budget(store(sources), budget, max_copies), budget, max_copies)
 
-        hot = find_hot_keys(docs, ["source"])
-        rated = salted_join(docs, sources, ["source"], hot_left=hot).withColumn("rate", _rate(budget, max_copies))
-        mix = _round_rates(store(rated.drop("tilt")), seed, hot).withColumn("taken", F.col("copies") * F.col("size"))
+        rate, hot = _rate(budget, max_copies), find_hot_keys(docs, ["source"])
+        sources = store(_with_room(histogram, sources, rate))
+        rated = salted_join(docs, sources, ["source"], hot_left=hot).withColumn("rate", rate).drop("tilt")
+        mix = _round_rates(rated, seed, hot).withColumn("taken", F.col("copies") * F.col("size"))
         return keep(mix.select("doc_id", "size", "source_size", "target", "taken", "copies", "rate"))
 
 
@@ -135,11 +136,20 @@ def _solve_tilts(histogram: DataFrame, sources: DataFrame, budget: float, max_co
     raise ArithmeticError(f"The tilts did not converge in {_MAX_STEPS} steps.")
 
 
+def _with_room(histogram: DataFrame, sources: DataFrame, rate: Column) -> DataFrame:
+    """Add each source's ``room``: what is left of its target when all its rates are rounded down."""
+    room = F.col("target") - F.sum(F.floor(rate) * F.col("words"))
+    return histogram.join(sources, "source").groupBy(*sources.columns).agg(room.alias("room"))
+
+
 def _round_rates(rated: DataFrame, seed: int, hot: HotKeys) -> DataFrame:
     """Add ``copies``: the rate rounded down, and one more for as many documents as the source's target has room for.
 
     Documents queue for that copy by a seeded draw weighted with their rate's fraction (Pareto sampling; Rosén 1997).
     The gap that is left when the next one no longer fits is closed by the waiting document nearest to it in size.
+
+    Tables of one row per source are stored before they are joined. Spark then knows their size, and shuffles the
+    documents for them, salted, only if they are too large to broadcast.
     """
     size, whole = F.col("size"), F.floor("rate")
     fraction = F.col("rate") - whole
@@ -147,17 +157,13 @@ def _round_rates(rated: DataFrame, seed: int, hot: HotKeys) -> DataFrame:
     turn = F.log(draw / (1 - draw)) + F.log1p(-fraction) - F.log(fraction)
     queue = rated.withColumns({"turn": turn, "extra": F.when(fraction > 0, size).otherwise(0)})
     queue = running_total(queue, ["source"], ["turn", "doc_id"], "extra", "ahead")
-    room = rated.groupBy("source").agg((F.max("target") - F.sum(whole * size)).alias("room"))
     fits = (F.col("extra") > 0) & (F.col("ahead") + size <= F.col("room"))
-    queue = store(
-        salted_join(queue, room, ["source"], hot_left=hot).select(
-            *rated.columns, (whole + fits.cast("long")).alias("copies"), ((F.col("extra") > 0) & ~fits).alias("waits")
-        )
-    )
+    waits = (F.col("extra") > 0) & ~fits
+    queue = store(queue.select(*rated.columns, (whole + fits.cast("long")).alias("copies"), waits.alias("waits")))
 
-    gaps = queue.groupBy("source").agg((F.max("target") - F.sum(F.col("copies") * size)).alias("gap"))
+    gaps = store(queue.groupBy("source").agg((F.max("target") - F.sum(F.col("copies") * size)).alias("gap")))
     miss = F.abs(size - F.col("gap"))
-    closers = (
+    closers = store(
         salted_join(queue.where("waits"), gaps, ["source"], hot_left=hot)
         .where(miss < F.col("gap"))
         .groupBy("source")
