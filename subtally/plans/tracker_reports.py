@@ -97,6 +97,27 @@ def net_revenue(payments: DataFrame, attribution: Attribution) -> DataFrame:
     return totals.select("level", *levels, "payments", "payers", "gross", "refunded", net)
 
 
+def conversions_after_refunds(payments: DataFrame, attribution: Attribution) -> DataFrame:
+    """Conversions and their revenue by month and first-install tracker, before and after refunds.
+
+    A conversion is ``kept`` unless all its money went back; a part refund lowers only the revenue. Refunds change no
+    label and belong to the month of their payment. Repeated rows count once, and undated conversions drop.
+    """
+    labelled = label_payments(payments, keep=["device_id", "amount", "refund_amount"], distinct=True)
+    undone = F.expr("refund_amount > 0 AND refund_amount >= amount").eqNullSafe(True)
+    totals = (
+        attribution.first_install(deals(labelled, CONVERSION).dropna(subset=["paid_at"]))
+        .groupBy(month_start("paid_at").alias("month_start"), "tracker")
+        .agg(
+            F.count("*").alias("conversions"),
+            F.count_if(~undone).alias("kept"),
+            sum_money("amount").alias("gross"),
+            sum_money("refund_amount").alias("refunded"),
+        )
+    )
+    return totals.withColumn("net", F.expr("gross - refunded").cast(MONEY_TOTAL))
+
+
 def install_funnel(payments: DataFrame, attribution: Attribution) -> DataFrame:
     """Per first-install tracker: its devices, and how many of them took a promo, converted and renewed."""
     stages = {"promo_devices": PROMO, "converted_devices": CONVERSION, "renewed_devices": RENEWAL}

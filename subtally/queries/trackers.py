@@ -125,6 +125,21 @@ NET_REVENUE_ROLLUP_SQL = f"""
     GROUP BY ROLLUP (month_start, pack_name, tracker) HAVING count(*) > 0"""
 
 
+def refund_adjusted_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tracker's monthly conversions and their revenue, with and without what was later refunded."""
+    inputs = PaymentInputs.from_tables(spark, data_dir, "installs")
+    return tracker_reports.conversions_after_refunds(inputs.payments, inputs.attribution)
+
+
+REFUND_ADJUSTED_CONVERSIONS_SQL = f"""
+    SELECT date_trunc('month', paid_at)::DATE AS month_start, tracker, count(*) AS conversions,
+           count(*) - count(*) FILTER (refund_amount > 0 AND refund_amount >= amount) AS kept,
+           {money("sum(amount)")} AS gross, {money("sum(refund_amount)")} AS refunded,
+           {money("gross - refunded")} AS net
+    FROM {attributed(labelled(payments=DISTINCT_PAYMENTS))}
+    WHERE deal_type = 'full' AND paid_at IS NOT NULL GROUP BY month_start, tracker"""
+
+
 def extract_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The e-mail and device pairs that the exclusion notes name."""
     return exclusions.excluded_pairs(read_table(spark, data_dir, "exclusion_notes"))

@@ -102,6 +102,19 @@ def test_impact_of_exclusions(spark, payers):
     assert_rows(exclusions.impact(payers, pairs), expected)
 
 
+def test_only_whole_refunds_undo_a_conversion(spark, attribution):
+    rows = []
+    for pack, refund in enumerate([None, 49, 349]):
+        history = {"pack_id": pack, "device_id": None}
+        rows += [
+            payment(f"promo {pack}", "2024-12-05", "promo", refund_amount=1, **history),
+            payment(f"conversion {pack}", "2025-01-05", refund_amount=refund, **history),
+            payment(f"renewal {pack}", "2025-02-05", **history),
+        ]
+    result = tracker_reports.conversions_after_refunds(table(spark, "payments", rows * 2), attribution)
+    assert_rows(result, [(JAN, "unknown", 3, 2, 1047, 398, 649)])
+
+
 def test_net_revenue_with_subtotals(spark, attribution):
     rows = [payment("1", "2025-01-01", refund_amount=49), payment("2", "2025-01-02", device_id=None)]
     rows += [rows[0], payment("3", "2025-01-03", status=CANCELLED)]
