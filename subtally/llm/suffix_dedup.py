@@ -91,8 +91,12 @@ def _search_buckets(suffixes: DataFrame, buckets: int, lead: int, window: int) -
             rows = pa.concat_batches(rows)
             yield from _search_bucket(rows, lead, window)
 
-    ranged = suffixes.repartitionByRange(max(buckets, 1), "suffix", "before", "doc_id", "offset")
-    return ranged.mapInArrow(sort_bucket, STRETCH_SCHEMA)
+    if buckets > 1:
+        suffixes = suffixes.repartitionByRange(buckets, "suffix", "before", "doc_id", "offset")
+    else:
+        # No pass follows to compare across boundaries, so this one must have none.
+        suffixes = suffixes.repartition(1)
+    return suffixes.mapInArrow(sort_bucket, STRETCH_SCHEMA)
 
 
 def _lead_suffixes(batch: pa.RecordBatch, lead: int, window: int) -> Iterator[pa.RecordBatch]:
