@@ -86,6 +86,20 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     return links.distinct(), members
 
 
+def count_links(links: DataFrame, members: DataFrame) -> DataFrame:
+    """The members of :func:`similar_pairs` with ``n_links``: how many other documents are similar, copies included.
+
+    Links are weighted by the sizes of their classes, so no pairs of copies are formed. A blank text has none.
+    """
+    with working_tables(members.sparkSession) as keep:
+        sizes = store(members.groupBy("class_id").agg(F.count("*").alias("documents")))
+        ends = store(links.selectExpr("stack(2, class_id, other_id, other_id, class_id) AS (class_id, other_id)"))
+        similar = salted_join(ends, sizes, ["class_id"]).selectExpr("other_id AS class_id", "documents")
+        equal = sizes.withColumn("documents", F.col("documents") - 1)
+        totals = stack([similar, equal]).groupBy("class_id").agg(F.sum("documents").alias("n_links"))
+        return keep(salted_join(members, totals, ["class_id"]).select(*members.columns, "n_links"))
+
+
 def _join(docs: DataFrame, similarity: Similarity, every_link: bool) -> tuple[DataFrame, DataFrame]:
     """The documents with their ``class_id``, and the outcome of all searches, as :func:`_search` gives it."""
     docs = one_row_per_id(docs)

@@ -10,7 +10,7 @@ from itertools import combinations, groupby
 import pytest
 
 from subtally.llm.exact_dedup import find_exact_copies
-from subtally.llm.jaccard_join import Similarity, similar_groups, similar_pairs
+from subtally.llm.jaccard_join import Similarity, count_links, similar_groups, similar_pairs
 from subtally.llm.substring_dedup import doubling_lengths, remove_repeated_words
 from subtally.llm.suffix_dedup import remove_repeated_bytes
 from tests.compare import assert_rows
@@ -74,6 +74,8 @@ def test_similar_pairs_lose_no_link_between_blocks(spark):
     assert any(5 * overlap == 4 * len(sets[one] | sets[other]) for one, other, overlap in expected)
     assert_rows(links, expected)
     assert_rows(members, [(key, len(sets[key]), classes[key]) for key in sets])
+    partners = Counter(key for link in _links(sets, Fraction(4, 5)) for key in link[:2])
+    assert_rows(count_links(links, members), [(key, len(sets[key]), classes[key], partners[key]) for key in sets])
 
 
 def _with_passages() -> list[str]:
