@@ -4,8 +4,8 @@ Equal windows have the same lead at the same distance from their start (see :mod
 is enough to sort the suffixes that begin at leads. Each is cut at the end of its bundle and carries the bytes of
 the bundle before it.
 
-1. Splitters from a sample of the suffixes range-partition them into buckets of even size. Even equal suffixes
-   are split, by their place.
+1. Splitters from a sample of the suffixes partition them into a bounded number of ranges, and each range's task
+   cuts it into buckets of even size by a sample of its own. Even equal suffixes are split, by their place.
 2. Each bucket is sorted by multikey quicksort, and common prefixes of neighbours give its repeated windows.
 3. Only the suffixes with a bucket's first or last lead can match across a boundary. One of each kind is passed
    on, and these are compared in the same way until they fit into one bucket. If they stay many, as around a
@@ -17,8 +17,10 @@ Hashes only set aside what cannot repeat; every match is made on the bytes thems
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,26 +35,32 @@ from subtally.llm.tokens import Bytes, prefix_sums
 
 # A row without a suffix is a span that is already known to repeat.
 _SUFFIX_SCHEMA = "doc_id long, offset long, size long, before binary, suffix binary"
+_ORDER = ["suffix", "before", "doc_id", "offset"]
 _PIECE_BYTES = 1 << 20
+_SAMPLES_PER_BUCKET = 64
 
 
-def remove_repeated_bytes(docs: DataFrame, window: int = 400, bucket_suffixes: int = 50_000) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, window: int = 400, bucket_suffixes: int = 50_000, max_ranges: int = 2_000
+) -> DataFrame:
     """Remove each UTF-8 byte in a string of ``window`` bytes that also starts anywhere else, in any document.
 
-    All copies go, overlapping ones too, and strings are judged on the input. A task sorts about ``bucket_suffixes``
-    suffixes, which does not change the result. Returns ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as
-    (start, end) and the bytes that are ``kept``, which need not be valid UTF-8.
+    All copies go, overlapping ones too, and strings are judged on the input. Returns ``doc_id``, ``n_bytes``, the
+    maximal removed ``spans`` as (start, end) and the bytes that are ``kept``, which need not be valid UTF-8.
+
+    Up to ``max_ranges`` tasks each sort about ``bucket_suffixes`` suffixes at a time; neither changes the result. To
+    find the ranges, Spark gathers about 300 suffixes for each in one place, whatever the size of the corpus.
 
     Null, empty and short texts lose nothing. Rows without an id are left out, rows that share one count once, and
     other columns are ignored.
     """
-    if window < 1 or bucket_suffixes < 8:
-        raise ValueError("A window needs at least one byte, and a bucket at least eight suffixes.")
+    if min(window, max_ranges) < 1 or bucket_suffixes < 8:
+        raise ValueError("The window and the number of ranges must be positive, and a bucket hold eight suffixes.")
     docs = one_row_per_id(docs).select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     lead = math.ceil(window / 3)
     with working_tables(docs.sparkSession) as keep:
         candidates = store(narrow(_in_pieces(docs, window), Bytes, lead, window))
-        spans = _repeated_spans(candidates, lead, window, bucket_suffixes)
+        spans = _repeated_spans(candidates, lead, window, bucket_suffixes, max_ranges)
         found = keep(spans.groupBy("doc_id").agg(F.collect_list(F.array("offset", "size")).alias("found")))
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     return map_batches(join_findings(docs, found, "left"), _without_spans, schema)
@@ -67,7 +75,7 @@ def _in_pieces(docs: DataFrame, window: int) -> DataFrame:
     return numbered.select("doc_id", (F.col("piece").cast("long") * _PIECE_BYTES).alias("offset"), "text")
 
 
-def _repeated_spans(stretches: DataFrame, lead: int, window: int, bucket_suffixes: int) -> DataFrame:
+def _repeated_spans(stretches: DataFrame, lead: int, window: int, bucket_suffixes: int, max_ranges: int) -> DataFrame:
     """Spans that together cover just the repeated windows of the stretches."""
     found, last_count = [], math.inf
     while True:
@@ -76,27 +84,68 @@ def _repeated_spans(stretches: DataFrame, lead: int, window: int, bucket_suffixe
         if count > max(bucket_suffixes, last_count / 2) and lead < window:
             lead, last_count = window - (window - lead) // 4, math.inf
             continue
-        outcome = store(_search_buckets(suffixes, math.ceil(count / bucket_suffixes), lead, window))
+        outcome = store(_search_buckets(in_buckets(suffixes, count, bucket_suffixes, max_ranges), lead, window))
         found.append(outcome.where(F.col("text").isNull()))
         if count <= bucket_suffixes:
             return reduce(DataFrame.unionByName, found)
         stretches, last_count = outcome.where(F.col("text").isNotNull()), count
 
 
-def _search_buckets(suffixes: DataFrame, buckets: int, lead: int, window: int) -> DataFrame:
+def in_buckets(suffixes: DataFrame, count: int, bucket_suffixes: int, max_ranges: int) -> DataFrame:
+    """The ``count`` suffixes with one range of their order in each partition, and there one ``bucket`` after another.
+
+    A task reads its sample first, and leaves it to Spark's spilling sort to gather the buckets by their numbers. So it
+    never holds its whole range.
+    """
+    if count <= bucket_suffixes:
+        # No pass follows to compare across boundaries, so this one must have none.
+        return suffixes.repartition(1).withColumn("bucket", F.lit(0))
+    stride = max(1, bucket_suffixes // _SAMPLES_PER_BUCKET)
+
+    def number_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches, head, sample = iter(batches), [], []
+        for batch in batches:
+            head.append(batch)
+            sample += _sort_keys(batch.filter(batch["sampled"]))
+            if batch["sampled"].false_count:
+                break
+        sample.sort()
+        buckets = round(len(sample) * stride / bucket_suffixes)
+        splitters = [sample[len(sample) * bucket // buckets] for bucket in range(1, buckets)]
+        for batch in chain(head, batches):
+            numbers = [bisect_right(splitters, key) for key in _sort_keys(batch)]
+            yield batch.drop_columns("sampled").append_column("bucket", pa.array(numbers, pa.int32()))
+
+    return (
+        suffixes.repartitionByRange(min(math.ceil(count / bucket_suffixes), max_ranges), *_ORDER)
+        .withColumn("sampled", F.xxhash64("doc_id", "offset") % stride == 0)
+        .sortWithinPartitions(F.desc("sampled"))
+        .mapInArrow(number_buckets, f"{_SUFFIX_SCHEMA}, bucket int")
+        .sortWithinPartitions("bucket")
+    )
+
+
+def _sort_keys(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """Tuples that compare as Spark orders the rows."""
+    suffix, before, *place = batch.select(_ORDER).columns
+    columns = suffix.fill_null(b""), before.fill_null(b""), *place
+    return zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in columns))
+
+
+def _search_buckets(bucketed: DataFrame, lead: int, window: int) -> DataFrame:
     """The repeated spans within buckets, as rows without text, and the stretches that may match across them."""
 
-    def sort_bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if rows := list(batches):
-            rows = pa.concat_batches(rows)
-            yield from _search_bucket(rows, lead, window)
+    def sort_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = chain.from_iterable(map(_cut_between_buckets, batches))
+        for _, bucket in groupby(slices, key=lambda rows: rows["bucket"][0].as_py()):
+            yield from _search_bucket(pa.concat_batches(list(bucket)), lead, window)
 
-    if buckets > 1:
-        suffixes = suffixes.repartitionByRange(buckets, "suffix", "before", "doc_id", "offset")
-    else:
-        # No pass follows to compare across boundaries, so this one must have none.
-        suffixes = suffixes.repartition(1)
-    return suffixes.mapInArrow(sort_bucket, STRETCH_SCHEMA)
+    return bucketed.mapInArrow(sort_buckets, STRETCH_SCHEMA)
+
+
+def _cut_between_buckets(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    starts = np.flatnonzero(np.diff(batch["bucket"].to_numpy(), prepend=-1))
+    return (batch[start:end] for start, end in pairwise([*starts.tolist(), batch.num_rows]))
 
 
 def _lead_suffixes(batch: pa.RecordBatch, lead: int, window: int) -> Iterator[pa.RecordBatch]:

@@ -8,11 +8,12 @@ from fractions import Fraction
 from itertools import combinations, groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from subtally.llm.exact_dedup import find_exact_copies
 from subtally.llm.jaccard_join import Similarity, count_links, similar_groups, similar_pairs
 from subtally.llm.substring_dedup import doubling_lengths, remove_repeated_words
-from subtally.llm.suffix_dedup import remove_repeated_bytes
+from subtally.llm.suffix_dedup import in_buckets, remove_repeated_bytes
 from tests.compare import assert_rows
 from tests.llm.corpus import awkward_documents, documents, edited, prose, words_of
 
@@ -129,6 +130,25 @@ def test_repeated_bytes(spark, window, bucket_suffixes):
     assert_rows(remove_repeated_bytes(docs, window, bucket_suffixes), _without_repeated_bytes(texts, window))
 
 
+@pytest.mark.parametrize(("window", "bucket_suffixes", "max_ranges"), [(100, 40, 1), (30, 200, 3)])
+def test_repeated_bytes_with_many_buckets_in_a_range(spark, window, bucket_suffixes, max_ranges):
+    docs, texts = awkward_documents(spark, _with_passages())
+    result = remove_repeated_bytes(docs, window, bucket_suffixes, max_ranges)
+    assert_rows(result, _without_repeated_bytes(texts, window))
+
+
+def test_buckets_stay_small_and_in_order_however_large_their_range(spark):
+    """A third of the suffixes are equal, and each range arrives in several batches."""
+    suffix = "unhex(md5(string(if(id % 3 = 0, 0, id)))) AS suffix"
+    suffixes = spark.range(60_000).selectExpr("id AS doc_id", "0L AS offset", "16L AS size", "X'' AS before", suffix)
+    placed = in_buckets(suffixes, 60_000, bucket_suffixes=1000, max_ranges=2)
+    rows = sorted(placed.select("suffix", "doc_id", F.spark_partition_id(), "bucket").collect())
+    buckets = [row[2:] for row in rows]
+    assert len(rows) == 60_000 and buckets == sorted(buckets)
+    assert {partition for partition, _ in buckets} == {0, 1}
+    assert max(Counter(buckets).values()) < 2000
+
+
 def test_repeated_bytes_around_a_line_that_fills_many_buckets(spark):
     chance = random.Random(3)
 
