@@ -24,7 +24,7 @@ def parse_decimal(text: Column | str, to: str = MONEY) -> Column:
 
 def parse_typed_number(text: Column | str, to: str = "double") -> Column:
     """A plain decimal as a person types it: perhaps padded, with a comma or a point."""
-    return parse_decimal(F.translate(strip_whitespace(text), ",", "."), to)
+    return parse_decimal(_with_point(strip_whitespace(text)), to)
 
 
 def parse_spaced_count(text: Column | str) -> Column:
@@ -34,7 +34,11 @@ def parse_spaced_count(text: Column | str) -> Column:
 
 def parse_percent(text: Column | str) -> Column:
     """The figure of a percentage like ``21,5 %``."""
-    return parse_decimal(F.translate(F.regexp_replace(text, r"(?U)[\s%]", ""), ",", "."), PERCENT)
+    return parse_decimal(_with_point(F.regexp_replace(text, r"(?U)[\s%]", "")), PERCENT)
+
+
+def _with_point(text: Column) -> Column:
+    return F.replace(text, F.lit(","), F.lit("."))
 
 
 def sum_money(amount: Column | str) -> Column:

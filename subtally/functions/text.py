@@ -49,7 +49,16 @@ def contains_keyword(text: Column | str, keyword: str) -> Column:
 
 def if_shaped(text: Column | str, pattern: str) -> Column:
     """The text if all of it fits the pattern, otherwise null."""
-    return F.regexp_substr(text, F.lit(rf"\A(?:{pattern})\z"))
+    whole = rf"\A(?:{pattern})\z"
+    # Testing a text is cheaper than extracting it, but would compute anything but a plain column twice.
+    if isinstance(text, str):
+        return F.when(F.col(text).rlike(whole), F.col(text))
+    return F.regexp_substr(text, F.lit(whole))
+
+
+def if_filled(name: str) -> Column:
+    """The text of a column, or null where it is empty."""
+    return F.when(F.col(name) != "", F.col(name))
 
 
 def or_drop_row(parsed: Column | str) -> Column:

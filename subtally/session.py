@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams and report runs repeat more plans than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # The JVM only interprets larger methods, so a stage that outgrows this is faster as separate operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.artifact.isolation.enabled": "false",
 }
 

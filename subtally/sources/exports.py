@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from subtally.functions.dates import parse_russian_date, parse_timestamp
 from subtally.functions.numbers import MONEY, parse_decimal, parse_integer, parse_percent, parse_spaced_count
-from subtally.functions.text import normalize_text, split_fields
+from subtally.functions.text import if_filled, normalize_text, split_fields
 from subtally.operators.merge import stack
 from subtally.sources.tables import PAYMENT_FIELDS
 from subtally.workspace import materialize
@@ -55,6 +55,9 @@ PAYMENT_HEADER = (
     "Промо",
 )
 
+# The column captions of an install log, which also name its fields.
+INSTALL_HEADER = ("tracker_name", "profile_id")
+
 # The column captions of a store-page export, in short and as the store words them for all countries.
 STORE_HEADER = (
     "Date",
@@ -78,7 +81,7 @@ _LONG_STORE_HEADER = (
 )
 
 _READERS: Mapping[str, Reader] = {
-    "string": F.col,
+    "string": if_filled,
     "bigint": parse_integer,
     "int": lambda text: parse_integer(text, "int"),
     MONEY: parse_decimal,
@@ -149,11 +152,11 @@ class Layout:
         The lines must come from :func:`with_headers`.
         """
         fields = (
-            f"nullif(get(cells, coalesce(places[{usual}] - 1, {usual})), '') AS {name}"
+            f"get(cells, coalesce(get(places, {usual}) - 1, {usual})) AS {name}"
             for usual, name in enumerate(self.fields)
         )
         is_data = f"(line_no > {self.header_line} AND line != '')"
-        incomplete = f"WHEN {self.required} IS NULL THEN 'no_{self.required}'" if self.required else ""
+        incomplete = f"WHEN coalesce({self.required}, '') = '' THEN 'no_{self.required}'" if self.required else ""
         reason = f"""
             CASE WHEN line_no = {self.header_line} AND faulty THEN '{UNEXPECTED_HEADER}'
                  WHEN NOT {is_data} THEN NULL
@@ -189,9 +192,7 @@ FLAT_PAYMENTS = Layout(
     telling="payment_id",
     required="payment_id",
 )
-INSTALL_LOG = Layout(
-    "installs", ",", 1, {"tracker_name": F.col, "profile_id": F.col}, [("tracker_name", "profile_id")], "profile_id"
-)
+INSTALL_LOG = Layout("installs", ",", 1, dict.fromkeys(INSTALL_HEADER, if_filled), [INSTALL_HEADER], "profile_id")
 STORE_PAGE = Layout(
     "store_page",
     ",",
@@ -204,7 +205,7 @@ STORE_PAGE = Layout(
         "peer_median": parse_percent,
         "peer_p25": parse_percent,
         "peer_p75": parse_percent,
-        "notes": F.col,
+        "notes": if_filled,
     },
     [STORE_HEADER, _LONG_STORE_HEADER],
     telling="date",
@@ -325,7 +326,9 @@ class ParsedLines:
         text = F.when(F.isnotnull("reason") | F.lit(keep_text), F.col("line")).alias("line")
         common = [*ORIGIN, "kind", "app_id", "exported_on", "reason", text]
         parts = [
-            layout.split(lines).where("is_data OR reason IS NOT NULL").select(*common, *layout.typed_fields)
+            layout.split(lines)
+            .where(f"is_data OR (line_no = {layout.header_line} AND faulty)")
+            .select(*common, *layout.typed_fields)
             for layout in layouts
         ]
         unknown = lines.where((F.col("kind") == UNKNOWN) & (F.col("line") != ""))

@@ -8,10 +8,13 @@ import pytest
 from subtally.periods import Period
 from subtally.plans import attribution, campaigns, cohorts, kpis, lifecycle, store
 from subtally.sources import responses
-from subtally.sources.exports import SECTIONED_PAYMENTS, STORE_PAGE
+from subtally.sources.exports import LAYOUTS, SECTIONED_PAYMENTS, STORE_PAGE, ParsedLines, with_headers
 from subtally.sources.tables import read_table
 from tests.rows import physical_plan
 
+# The JVM only ever interprets a method with more bytes of code than this.
+LARGEST_COMPILED_METHOD = 8000
+
 
 @pytest.fixture
 def read(spark, samples):
@@ -77,3 +80,13 @@ def test_an_export_line_is_split_once_and_never_shuffled(read):
     records = SECTIONED_PAYMENTS.records(read("export_lines"))
     assert (physical_plan(records).count("split("), shuffles(records)) == (1, 0)
     assert "EqualTo(kind,payments_sectioned)" in pushed_filters(records)[0]
+
+
+@pytest.mark.parametrize("kind", LAYOUTS)
+def test_the_code_that_parses_a_line_is_small_enough_to_be_compiled(read, capsys, kind):
+    layouts = [LAYOUTS[kind]]
+    parsed = ParsedLines.of(with_headers(read("export_lines"), layouts), layouts).rows
+    parsed.collect()
+    parsed.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:([0-9]+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= LARGEST_COMPILED_METHOD
