@@ -1,7 +1,8 @@
-"""The corpus queries that shuffle give the same rows when parts of their work are lost and done again."""
+"""The pipeline and the corpus queries that shuffle give the same rows when work is lost and done again."""
 
 import pytest
 
+import corpus_pipeline
 from subtally.llm import queries
 from tests.compare import assert_rows
 from tests.losses import losing_shuffles
@@ -13,6 +14,7 @@ from tests.losses import losing_shuffles
         (queries.shuffled_shards, queries.archived_pages, queries.source_mix),
         (queries.repeated_words_removed, queries.repeated_bytes_removed, queries.quality_scores),
         (queries.exact_copies, queries.near_duplicate_groups),
+        (corpus_pipeline.run,),
     ],
 )
 def test_lost_shuffles_change_no_result(spark, samples, every_big_key_hot, chosen):
