@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtally.llm.exact_dedup import find_exact_copies
-from subtally.llm.jaccard_join import similar_groups
+from subtally.llm.jaccard_join import Similarity, similar_groups
+from subtally.llm.minhash_dedup import find_near_copies
 from subtally.llm.mixing import mix_sources
 from subtally.llm.piece_tokenizer import Vocabulary, decode_documents, encode_documents
 from subtally.llm.quality_classifier import score_documents
@@ -16,11 +17,14 @@ from subtally.llm.quality_rules import judge_documents
 from subtally.llm.sharding import record_size, write_shards
 from subtally.llm.substring_dedup import remove_repeated_words
 from subtally.llm.suffix_dedup import remove_repeated_bytes
+from subtally.llm.token_alignment import align_tokens, rate_links
 from subtally.llm.tokens import WORD_PATTERN
 from subtally.llm.warc import read_archives, resolve_revisits, write_archives
+from subtally.llm.word_encoders import load_tokenizer
 from subtally.workspace import scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_LEVEL_MODEL = "byte_bpe_50k.json"
 SHARDS = 40
 MIX = {"weights": (5, 2, 1), "budget": 1.5, "max_copies": 2}
 
@@ -49,14 +53,15 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_groups(read_corpus(spark, data_dir))
 
 
-NEAR_DUPLICATE_GROUPS_SQL = f"""
+_SIMILAR_GROUPS_SQL = f"""
 WITH RECURSIVE folded AS (
     SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text FROM documents
 ), worded AS (
     SELECT doc_id, {_WORDS_SQL} AS words FROM folded
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 4, 1) + 1), lambda i: array_to_string(words[i:i + 4], ' '))) AS shingle
+        range(1, greatest(len(words) - {{width}} + 1, 1) + 1),
+        lambda i: array_to_string(words[i:i + {{width}} - 1], ' '))) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
@@ -72,6 +77,32 @@ WITH RECURSIVE folded AS (
 )
 SELECT doc_id, size AS n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
+NEAR_DUPLICATE_GROUPS_SQL = _SIMILAR_GROUPS_SQL.format(width=5)
+
+
+def sketched_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of 0.8 or more between two-word shingles, of which the smallest id stays."""
+    return find_near_copies(read_corpus(spark, data_dir), Similarity(width=2))
+
+
+SKETCHED_NEAR_COPIES_SQL = f"SELECT *, doc_id = component_id AS kept FROM ({_SIMILAR_GROUPS_SQL.format(width=2)})"
+
+
+def tokenizer_agreement(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    a, b = (load_tokenizer(os.path.join(folder, name)) for name in (BYTE_LEVEL_MODEL, PIECE_MODEL))
+    summed_up = align_tokens(read_corpus(spark, data_dir), a, b).selectExpr(
+        "doc_id",
+        "bigint(size(a_ids)) AS n_a",
+        "bigint(size(b_ids)) AS n_b",
+        "n_groups",
+        "bigint(size(a_linked)) AS n_links",
+        "if(n_groups > 0, sha2(groups, 256), '') AS groups_sha256",
+        "pairs",
+        "repeats",
+    )
+    return rate_links(summed_up).selectExpr("* EXCEPT (groups_sha256)", "groups_sha256")
 
 
 def piece_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import string
 from collections.abc import Iterable, Sequence
+from fractions import Fraction
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +17,8 @@ DOCUMENT_SCHEMA = "doc_id long, text string, lang string, source string, n_chars
 # Names that the operators use for columns of their own.
 CLASHING = (
     "size offset start end count rank cell digest length label leader piece shingle bucket row id copy shard slot "
-    "place rate tilt target copies kept verdict ids content bins found payload response _values _range _left_salt"
+    "place rate tilt target copies kept verdict ids content bins found payload response _values _range _left_salt "
+    "word node path key rows block wave registers weight root pairs repeats groups"
 ).split()
 
 ODD_TEXTS = [
@@ -52,6 +56,35 @@ def edited(chance: random.Random, words: Sequence[str], edits: int) -> list[str]
     return words
 
 
+def families() -> list[str]:
+    """A large group of near copies, drifting chains, texts made of common passages, and pairs at the threshold."""
+    chance = random.Random(1)
+    base, passages = prose(chance, 90), [prose(chance, 25) for _ in range(5)]
+    texts = [edited(chance, base, chance.randint(0, 4)) for _ in range(90)]
+    for length in (12, 60, 150):
+        chain = [prose(chance, length)]
+        for _ in range(20):
+            chain.append(edited(chance, chain[-1], 1))
+        texts += chain
+    for _ in range(70):
+        texts.append(sum(chance.sample(passages, chance.randint(2, 5)), prose(chance, chance.randint(0, 9))))
+    texts += [prose(chance, chance.randint(3, 60), vocabulary=2) for _ in range(40)]
+    edge = prose(chance, 104)
+    return [" ".join(words) for words in [*texts, edge, edge[:84], edge[21:], [word.capitalize() for word in edge]]]
+
+
+def shingles_of(text: str, width: int) -> frozenset:
+    """The set of a text's shingles, with A to Z lower-cased."""
+    words = words_of(text.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
+    return frozenset(tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words))))
+
+
+def similar_links(sets: dict[int, frozenset], ratio: Fraction) -> list[tuple[int, int, int]]:
+    """Every pair of sets with at least this Jaccard similarity, with the size of its overlap."""
+    pairs = ((one, other, len(sets[one] & sets[other])) for one, other in combinations(sorted(sets), 2))
+    return [link for link in pairs if link[2] and link[2] >= ratio * len(sets[link[0]] | sets[link[1]])]
+
+
 def documents(spark: SparkSession, texts: Iterable[tuple[int | None, str | None]], sources=("a", "b", None)):
     """A documents table of (id, text) pairs; the sources take turns by id."""
     rows = [(key, text, None, sources[(key or 0) % len(sources)], text and len(text) or None) for key, text in texts]

@@ -5,7 +5,7 @@ import random
 import string
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations, groupby
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from subtally.llm.jaccard_join import Similarity, count_links, similar_groups, s
 from subtally.llm.substring_dedup import doubling_lengths, remove_repeated_words
 from subtally.llm.suffix_dedup import in_buckets, remove_repeated_bytes
 from tests.compare import assert_rows
-from tests.llm.corpus import awkward_documents, documents, edited, prose, words_of
+from tests.llm.corpus import awkward_documents, documents, edited, families, prose, shingles_of, similar_links, words_of
 
 
 @pytest.mark.parametrize(("keep", "choose", "fan_in"), [("largest", max, 2), ("smallest", min, 5)])
@@ -29,53 +29,26 @@ def test_exact_copies(spark, every_big_key_hot, keep, choose, fan_in):
     assert_rows(find_exact_copies(docs, keep, fan_in, run_entries=10), expected)
 
 
-def _families() -> list[str]:
-    """A large group of near copies, drifting chains, texts made of common passages, and pairs at the threshold."""
-    chance = random.Random(1)
-    base, passages = prose(chance, 90), [prose(chance, 25) for _ in range(5)]
-    texts = [edited(chance, base, chance.randint(0, 4)) for _ in range(90)]
-    for length in (12, 60, 150):
-        chain = [prose(chance, length)]
-        for _ in range(20):
-            chain.append(edited(chance, chain[-1], 1))
-        texts += chain
-    for _ in range(70):
-        texts.append(sum(chance.sample(passages, chance.randint(2, 5)), prose(chance, chance.randint(0, 9))))
-    texts += [prose(chance, chance.randint(3, 60), vocabulary=2) for _ in range(40)]
-    edge = prose(chance, 104)
-    return [" ".join(words) for words in [*texts, edge, edge[:84], edge[21:], [word.capitalize() for word in edge]]]
-
-
-def _shingles(text: str, width: int) -> frozenset:
-    words = words_of(text.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
-    return frozenset(tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words))))
-
-
-def _links(sets: dict[int, frozenset], ratio: Fraction) -> list[tuple[int, int, int]]:
-    pairs = ((one, other, len(sets[one] & sets[other])) for one, other in combinations(sorted(sets), 2))
-    return [link for link in pairs if link[2] and link[2] >= ratio * len(sets[link[0]] | sets[link[1]])]
-
-
 @pytest.mark.parametrize("similarity", [Similarity(block_shingles=1500), Similarity(2, 0.55, block_shingles=700)])
 def test_similar_groups(spark, every_big_key_hot, similarity):
-    docs, texts = awkward_documents(spark, _families())
-    sets = {key: _shingles(text, similarity.width) for key, text in texts.items()}
+    docs, texts = awkward_documents(spark, families())
+    sets = {key: shingles_of(text, similarity.width) for key, text in texts.items()}
     groups = {key: {key} for key in sets}
-    for one, other, _ in _links(sets, similarity.ratio):
+    for one, other, _ in similar_links(sets, similarity.ratio):
         groups.update(dict.fromkeys(joined := groups[one] | groups[other], joined))
     assert_rows(similar_groups(docs, similarity), [(key, len(sets[key]), min(groups[key])) for key in sets])
 
 
 def test_similar_pairs_lose_no_link_between_blocks(spark):
-    docs, texts = awkward_documents(spark, _families())
-    sets = {key: _shingles(text, 5) for key, text in texts.items()}
+    docs, texts = awkward_documents(spark, families())
+    sets = {key: shingles_of(text, 5) for key, text in texts.items()}
     classes = {key: min(other for other in sets if sets[other] == own) if own else key for key, own in sets.items()}
     links, members = similar_pairs(docs, Similarity(block_shingles=1500))
-    expected = _links({key: sets[key] for key in classes.values()}, Fraction(4, 5))
+    expected = similar_links({key: sets[key] for key in classes.values()}, Fraction(4, 5))
     assert any(5 * overlap == 4 * len(sets[one] | sets[other]) for one, other, overlap in expected)
     assert_rows(links, expected)
     assert_rows(members, [(key, len(sets[key]), classes[key]) for key in sets])
-    partners = Counter(key for link in _links(sets, Fraction(4, 5)) for key in link[:2])
+    partners = Counter(key for link in similar_links(sets, Fraction(4, 5)) for key in link[:2])
     assert_rows(count_links(links, members), [(key, len(sets[key]), classes[key], partners[key]) for key in sets])
 
 

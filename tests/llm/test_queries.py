@@ -22,6 +22,7 @@ WITH_SQL = [
     queries.repetition_verdicts,
     queries.repeated_words_removed,
     queries.exact_copies,
+    queries.sketched_near_copies,
 ]
 WITHOUT_SQL = [
     queries.piece_token_digests,
@@ -30,6 +31,7 @@ WITHOUT_SQL = [
     queries.repeated_bytes_removed,
     queries.archived_pages,
     queries.source_mix,
+    queries.tokenizer_agreement,
 ]
 
 
@@ -104,6 +106,8 @@ def long_dir(spark, tmp_path_factory) -> str:
         (queries.repeated_bytes_removed, "n_removed", [2_399_999, 2_399_999, 2_399_992]),
         (queries.archived_pages, "payload_bytes", [2_399_999] * 3),
         (queries.exact_copies, "keep_id", [1, 1, 2]),
+        (queries.sketched_near_copies, "component_id", [0, 0, 0]),
+        (queries.tokenizer_agreement, "n_b", [2_100_000, 2_100_000, 2_099_994]),
     ],
 )
 def test_very_long_texts_are_taken_whole(spark, long_dir, query, column, expected):

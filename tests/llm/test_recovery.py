@@ -4,16 +4,22 @@ import pytest
 
 import corpus_pipeline
 from subtally.llm import queries
+from subtally.llm.spelling import group_spellings, word_occurrences
 from tests.compare import assert_rows
 from tests.losses import losing_shuffles
 
 
+def _spellings(spark, data_dir):
+    return group_spellings(word_occurrences(queries.read_corpus(spark, data_dir)))
+
+
 @pytest.mark.parametrize(
     "chosen",
     [
         (queries.shuffled_shards, queries.archived_pages, queries.source_mix),
         (queries.repeated_words_removed, queries.repeated_bytes_removed, queries.quality_scores),
         (queries.exact_copies, queries.near_duplicate_groups),
+        (queries.sketched_near_copies, queries.tokenizer_agreement, _spellings),
         (corpus_pipeline.run,),
     ],
 )
