@@ -42,6 +42,17 @@ def parse_timestamp(text: Column | str) -> Column:
     return if_shaped(text, _ISO_DATE + r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}").try_cast("timestamp_ntz")
 
 
+def parse_any_iso_time(text: Column | str) -> Column:
+    """As :func:`parse_timestamp`, but the time may be absent, stop at the hour or minute, or go beyond the second.
+
+    Padding and the compact form ``20250501T1030`` are read too. A zone is ignored, which keeps the wall-clock time.
+    """
+    clock = r"[ T]([0-9]{2})(?::?([0-9]{2})(?::?([0-9]{2})(?:[.,]([0-9]+))?)?)?(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?"
+    shape = rf"({_YEAR})-?([0-9]{{2}})-?([0-9]{{2}})(?:{clock})?"
+    spelled_out = F.regexp_replace(if_shaped(strip_whitespace(text), shape), shape, "$1-$2-$3 $4:$5:$6.$7")
+    return F.regexp_replace(spelled_out, r"(?<=[ :.])(?![0-9])", "00").try_cast("timestamp_ntz")
+
+
 def parse_day_first_date(text: Column | str) -> Column:
     """A hand-typed date: ``d.M.yy`` (in this century), ``d.M.yyyy`` or ``yyyy-MM-dd``, perhaps padded."""
     text = strip_whitespace(text)

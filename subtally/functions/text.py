@@ -17,6 +17,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, which may hold dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def strip_whitespace(text: Column | str) -> Column:
     """The text without whitespace at either end."""
     return F.regexp_replace(text, r"(?U)\A\s++|(?<!\s)\s++\z", "")

@@ -4,17 +4,20 @@ The jobs take a table of lines, such as :func:`subtally.sources.files.read_expor
 lines and headers, and all lines of files that fit no layout, go to ``<output>/rejected`` with their file, line number
 and reason. A file is known by its name and a digest of its lines: loading it again adds nothing, a new export under
 an old name replaces that name's rows, and a stopped job is simply run again. With ``strict``, a file that fits no
-layout or has a missing, repeated or unknown caption stops a job before anything is written.
+layout or has a missing, repeated or unknown caption stops a job before any row of its batch is written.
+
+Given a folder, they first compare its listing with ``<output>/manifest``, and open only new and changed files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from subtally.jobs.manifest import CHANGES_ONLY, Manifest, Scan
 from subtally.jobs.parallel import in_parallel
 from subtally.operators.skew import salted_join
 from subtally.plans.exports import control_totals, current_payments, number_installs
@@ -22,7 +25,6 @@ from subtally.sinks.tables import Table, publish_table
 from subtally.sinks.text import Section, publish_text
 from subtally.sources import exports
 from subtally.sources.exports import ORIGIN, Layout, ParsedLines
-from subtally.sources.files import read_export_folder
 
 _CONTENT = ["file_name", "digest"]
 
@@ -35,6 +37,10 @@ class Arrivals:
     parsed: ParsedLines
     replaced: DataFrame | None
 
+    def stored(self) -> Arrivals:
+        """The same with the lines parsed now, for a job that reads their records several times."""
+        return replace(self, parsed=self.parsed.stored())
+
     def with_related(self, table: Table, records: DataFrame, key: str) -> DataFrame:
         """``records`` and the table's remaining rows that share ``key`` with one of them or with a replaced row."""
         if not table.exists():
@@ -67,18 +73,23 @@ class LoadedFiles:
             others = others.selectExpr("file_name", "kind", "kind AS digest").distinct()
             files = files.unionByName(others.join(self._names(), "file_name", "semi"), allowMissingColumns=True)
         with self.recording(files) as (changed, replaced):
-            yield Arrivals(changed, ParsedLines.of(exports.lines_of_files(lines, changed), layouts).stored(), replaced)
+            yield Arrivals(changed, ParsedLines.of(exports.lines_of_files(lines, changed), layouts), replaced)
 
     @contextmanager
     def recording(self, files: DataFrame) -> Iterator[tuple[DataFrame, DataFrame | None]]:
         """Of the described files, those to load, and if some of their names may have older rows, those names."""
         known = self._names() if self._last_run.exists() else None
-        if self.table.exists():
+        if known is not None:
             # What a stopped run had begun to load may be half stored, so it is loaded again whatever it holds now.
-            unfinished = self._last_run.read().join(self.table.read(), _CONTENT, "anti")
-            settled = self.table.read().join(unfinished, "file_name", "anti")
-            files = files.join(settled, _CONTENT, "anti").select(*files.columns)
-        changed = self._last_run.replace(files)
+            unfinished = self._last_run.read()
+            if self.table.exists():
+                unfinished = unfinished.join(self.table.read(), _CONTENT, "anti")
+                settled = self.table.read().join(unfinished, "file_name", "anti")
+                files = files.join(settled, _CONTENT, "anti").select(*files.columns)
+            # If it is not among these files, its name stays behind without a digest until it comes.
+            waiting = unfinished.select("file_name").join(files, "file_name", "anti")
+            files = files.unionByName(waiting, allowMissingColumns=True)
+        changed = self._last_run.replace(files).where("digest IS NOT NULL")
         replaced = None if known is None else changed.join(known, "file_name", "semi").select("file_name")
         yield changed, None if replaced is None or replaced.isEmpty() else replaced
         self.table.upsert(changed)
@@ -89,20 +100,39 @@ class LoadedFiles:
 
 
 def load_export_folder(
-    spark: SparkSession, folder: str, layout: Layout, output: str, strict: bool = False
+    spark: SparkSession,
+    folder: str,
+    layout: Layout,
+    output: str,
+    strict: bool = False,
+    scan: Scan = CHANGES_ONLY,
+    **leniencies: bool,
+) -> DataFrame:
+    """:func:`load_exports`, with the same ``leniencies``, for the new and changed files of that layout in a folder."""
+    Manifest(spark, output).load(folder, lambda lines: load_exports(lines, layout, output, strict, **leniencies), scan)
+    return _records_table(spark, layout, output).read()
+
+
+def load_exports(
+    lines: DataFrame,
+    layout: Layout,
+    output: str,
+    strict: bool = False,
+    any_iso_time: bool = False,
+    quoted_breaks: bool = False,
 ) -> DataFrame:
-    """:func:`load_exports` for the files of that layout in a folder."""
-    return load_exports(read_export_folder(spark, folder), layout, output, strict)
-
-
-def load_exports(lines: DataFrame, layout: Layout, output: str, strict: bool = False) -> DataFrame:
     """Load the files of one layout into the typed table ``<output>/records``, and return the table.
 
+    ``any_iso_time`` also reads times such as a bare date or one with fractional seconds, and ``quoted_breaks`` quoted
+    fields that hold line breaks. Neither changes the rows of files that are loaded already.
+
     Files of the other layouts are left to their own loads; :class:`subtally.jobs.landing.LandingTables` takes all.
     """
-    spark, path = lines.sparkSession, f"{output}/records"
-    table = installs_table(spark, path) if layout is exports.INSTALL_LOG else Table(spark, path)
-    with LoadedFiles(spark, output).loading(lines, [layout], strict) as arrivals:
+    spark, table = lines.sparkSession, _records_table(lines.sparkSession, layout, output)
+    reading = layout.with_any_iso_time() if any_iso_time else layout
+    lines = layout.rejoin(lines) if quoted_breaks else lines
+    with LoadedFiles(spark, output).loading(lines, [reading], strict) as arrived:
+        arrivals = arrived.stored() if layout is exports.INSTALL_LOG else arrived
         in_parallel(
             spark,
             lambda: store_records(table, arrivals, layout),
@@ -111,6 +141,10 @@ def load_exports(lines: DataFrame, layout: Layout, output: str, strict: bool = F
     return table.read()
 
 
+def _records_table(spark: SparkSession, layout: Layout, output: str) -> Table:
+    return (installs_table if layout is exports.INSTALL_LOG else Table)(spark, f"{output}/records")
+
+
 def installs_table(spark: SparkSession, path: str) -> Table:
     """The table of numbered installs at ``path``."""
     return Table(spark, path, ORIGIN, bucket_by=["profile_id"])
@@ -141,14 +175,21 @@ class PaymentArchive:
     """
 
     def __init__(self, spark: SparkSession, output: str):
+        self.manifest = Manifest(spark, output)
         self.loaded = LoadedFiles(spark, output)
         self.records = Table(spark, f"{output}/records", bucket_by=["payment_id"])
         self.rejected = Table(spark, f"{output}/rejected")
         self.payments = Table(spark, f"{output}/payments", ["payment_id"], bucket_by=["payment_id"])
 
+    def merge_folder(self, folder: str, strict: bool = False, scan: Scan = CHANGES_ONLY) -> DataFrame:
+        """:meth:`merge` the new and changed files below ``folder``, and return all current payments."""
+        self.manifest.load(folder, lambda lines: self.merge(lines, strict), scan)
+        return self.payments.read()
+
     def merge(self, lines: DataFrame, strict: bool = False) -> tuple[Arrivals, DataFrame]:
         """Take in the payment exports among ``lines``; return what was new, and the payments that were written."""
-        with self.loaded.loading(lines, exports.PAYMENT_LAYOUTS, strict) as arrivals:
+        with self.loaded.loading(lines, exports.PAYMENT_LAYOUTS, strict) as arrived:
+            arrivals = arrived.stored()
             incoming = arrivals.parsed.payments()
             # The payments go first: until they are written, the old records tell which a replaced file held.
             revised = current_payments(arrivals.with_related(self.records, incoming, "payment_id"))

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtally.jobs.exports import Arrivals, LoadedFiles, installs_table, store_records
+from subtally.jobs.manifest import CHANGES_ONLY, Manifest, Scan
 from subtally.jobs.parallel import in_parallel
-from subtally.operators.merge import upsert
-from subtally.plans.exports import delivery_actions, fixed_name
+from subtally.operators.merge import first_per_key, upsert
+from subtally.plans.exports import current_contents, delivery_actions, fixed_name
 from subtally.sinks.tables import Table
 from subtally.sources import exports
 from subtally.sources.exports import INSTALL_LOG, STORE_PAGE, ParsedLines
-from subtally.sources.files import read_export_folder
 from subtally.workspace import materialize
 
 
@@ -21,6 +21,7 @@ class LandingTables:
 
     A file is a delivery of its fixed name, which is its own name less a date like ``_2025-06-30`` before ``.csv``.
     The tables hold the newest delivery of each fixed name, under that name, and ``rejected`` its unusable lines.
+    Rows are dated by the first delivery of their file's content, however the deliveries were split into runs.
     ``deliveries`` logs every file with what it did. Taking a file out of the folder withdraws nothing.
     """
 
@@ -31,28 +32,33 @@ class LandingTables:
         self.installs = installs_table(spark, f"{output}/installs")
         self.store_page = Table(spark, f"{output}/store_page")
         self.rejected = Table(spark, f"{output}/rejected")
+        self.manifest = Manifest(spark, output)
         self._loaded = LoadedFiles(spark, output)
 
-    def sync_folder(self, folder: str, strict: bool = False) -> DataFrame:
-        """:meth:`sync` for the files below ``folder``; run it again whenever they change."""
-        return self._sync(read_export_folder(self.spark, folder), strict)
+    def sync_folder(self, folder: str, strict: bool = False, scan: Scan = CHANGES_ONLY) -> DataFrame:
+        """:meth:`sync` for the new and changed files below ``folder``; run it again whenever there are some."""
+        self.manifest.load(folder, lambda lines: self._sync(lines, strict), scan)
+        return self._log()
 
     def sync(self, lines: DataFrame, strict: bool = False) -> DataFrame:
         """Take in the deliveries among ``lines``, recognised by their headers, and return the whole log."""
-        return self._sync(exports.recognise_kinds(lines), strict)
+        self._sync(exports.recognise_kinds(lines), strict)
+        return self._log()
 
-    def _sync(self, lines: DataFrame, strict: bool) -> DataFrame:
+    def _log(self) -> DataFrame:
+        return self.deliveries.read().drop("exported_on", "digest", "overwrote", "since")
+
+    def _sync(self, lines: DataFrame, strict: bool) -> None:
         layouts = list(exports.LAYOUTS.values())
-        files = materialize(self._unlogged(exports.describe_files(lines, layouts)))
+        files = materialize(self._unlogged(exports.held_to_header_width(exports.describe_files(lines, layouts))))
         if strict:
             exports.require_headers(files)
         parsed = ParsedLines.of(exports.lines_of_files(lines, files), layouts).stored()
         counted = files.join(parsed.counts(), "file_name", "left").fillna(0, ["accepted", "rejected"])
         log = materialize(delivery_actions(materialize(self._with_earlier_deliveries(counted))))
-        self._load(files.join(log.where("is_current"), "file_name", "semi"), parsed)
+        self._load(files, current_contents(log), parsed)
         # The log comes last, so the deliveries of a stopped run are still new to the next one.
         self.deliveries.upsert(log)
-        return self.deliveries.read().drop("exported_on", "digest", "overwrote")
 
     def _unlogged(self, files: DataFrame) -> DataFrame:
         if not self.deliveries.exists():
@@ -63,19 +69,28 @@ class LandingTables:
         """The new deliveries and all others of their fixed names."""
         new = files.withColumns({"fixed_name": fixed_name(), "layout": F.col("kind")})
         new = new.select("file_name", "fixed_name", "layout", "accepted", "rejected", "exported_on", "digest")
+        new = new.withColumn("since", F.col("exported_on"))
         logged = self.deliveries.read() if self.deliveries.exists() else new.limit(0)
-        same_file = logged.select("file_name", F.struct("digest", "accepted").alias("overwrote"))
-        new = new.join(same_file, "file_name", "left")
+        same_file = logged.selectExpr("file_name", "struct(digest, accepted) AS overwrote", "since AS known_since")
+        since = F.expr("if(overwrote.digest = digest, least(known_since, since), since)")
+        new = new.join(same_file, "file_name", "left").withColumn("since", since).drop("known_since")
         if not self.deliveries.exists():
             return new
         return upsert(logged.join(new, "fixed_name", "semi").select(*new.columns), new, ["file_name"])
 
-    def _load(self, current: DataFrame, parsed: ParsedLines) -> None:
-        """Store the deliveries that are now current, where they differ from what the tables hold of their names."""
-        named = current.withColumns({"delivery": F.col("file_name"), "file_name": fixed_name()})
+    def _load(self, files: DataFrame, contents: DataFrame, parsed: ParsedLines) -> None:
+        """Store the current contents that ``files`` bring, where they or their dates differ from what is stored."""
+        bringing = files.withColumn("fixed_name", fixed_name()).join(contents, ["fixed_name", "digest"])
+        stored_as = {
+            "delivery": F.col("file_name"),
+            "file_name": F.col("fixed_name"),
+            "digest": F.concat_ws("@", "digest", "since"),
+        }
+        named = first_per_key(bringing, ["fixed_name"], ["file_name"]).withColumns(stored_as).drop("fixed_name")
         with self._loaded.recording(named) as (changed, replaced):
-            rows = parsed.rows.join(changed.selectExpr("delivery AS file_name"), "file_name", "semi")
-            arrivals = Arrivals(changed, ParsedLines(rows.withColumn("file_name", fixed_name())), replaced)
+            rows = parsed.rows.join(changed.selectExpr("delivery AS file_name", "since"), "file_name")
+            rows = rows.withColumns({"file_name": fixed_name(), "exported_on": F.col("since")})
+            arrivals = Arrivals(changed, ParsedLines(rows), replaced)
             in_parallel(
                 self.spark,
                 lambda: self.payments.append(arrivals.parsed.payments(), replaced),

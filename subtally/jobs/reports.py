@@ -20,7 +20,7 @@ from subtally.plans import attribution, conversions, exclusions, tracker_reports
 from subtally.plans.lifecycle import CONVERSION, RENEWAL, Policy, deals
 from subtally.sinks.tables import publish_table
 from subtally.sinks.text import publish_lines, publish_text
-from subtally.sources.exports import FLAT_PAYMENTS, SECTIONED_PAYMENTS
+from subtally.sources.exports import FLAT_PAYMENTS, SECTIONED_BY_POSITION
 from subtally.workspace import materialize
 
 SUMMARY, TEXT = "summary", "text"
@@ -168,7 +168,7 @@ def conversion_report_from_files(
     spark: SparkSession, payments_dir: str, installs_dir: str, output: str, strict: bool = False
 ) -> DataFrame:
     """:func:`monthly_tracker_deals` from the sectioned exports in a folder, with each payment as last exported."""
-    choices = {"layouts": [SECTIONED_PAYMENTS], "strict": strict}
+    choices = {"layouts": [SECTIONED_BY_POSITION], "strict": strict}
     inputs = PaymentInputs.from_export_folders(spark, payments_dir, installs_dir, output, **choices)
     return monthly_tracker_deals(inputs, output)
 

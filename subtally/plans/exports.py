@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from subtally.functions.numbers import MONEY_TOTAL, parse_decimal, parse_integer, sum_money
 from subtally.operators.merge import last_per_key, stack
 from subtally.operators.ordered import LastBefore, look_back, number_rows
-from subtally.sources.exports import ARRIVAL_ORDER, SECTIONED_PAYMENTS, is_accepted, with_headers
+from subtally.sources.exports import ARRIVAL_ORDER, SECTIONED_BY_POSITION, is_accepted, with_headers
 from subtally.workspace import materialize
 
 # The control totals in a sectioned export's preamble: our name, then line number, key and whether it is money.
@@ -65,6 +65,12 @@ def delivery_actions(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def current_contents(deliveries: DataFrame) -> DataFrame:
+    """The ``digest`` of each fixed name's last delivery, and ``since`` when that content has been known."""
+    contents = deliveries.groupBy("fixed_name", "digest")
+    return contents.agg(F.min("since").alias("since"), F.max("is_current").alias("last")).where("last").drop("last")
+
+
 def number_installs(records: DataFrame) -> DataFrame:
     """Add ``install_no``, each install's place among those of its profile; null without a profile."""
     numbered = number_rows(records.where("profile_id IS NOT NULL"), ["profile_id"], ARRIVAL_ORDER, "install_no")
@@ -81,7 +87,7 @@ def control_totals(lines: DataFrame, strict: bool = False) -> DataFrame:
         "refund_sum": sum_money(refund),
     }
     files = (
-        SECTIONED_PAYMENTS.split(with_headers(lines, [SECTIONED_PAYMENTS], strict))
+        SECTIONED_BY_POSITION.split(with_headers(lines, [SECTIONED_BY_POSITION], strict))
         .groupBy("file_name")
         .agg(
             *(F.max(_declared(*place)).alias(name) for name, place in _CONTROL_TOTALS.items()),

@@ -69,16 +69,33 @@ _PAYMENT_FIELDS = rf"""
     p[10] AS cancel_reason, p[11] AS refund, {_decimal("p[12]")} AS refund_amount,
     {_integer("p[13]")} AS subscription_id,
     p[14] AS platform, p[15] AS app, p[16] AS payment_type, {_integer("p[17]", "INT")} AS is_promo"""
-_SECTIONED = f"""(
-    SELECT exported_on, file_name, line_no, {_PAYMENT_FIELDS}
-    FROM (SELECT *, [f[list_position(header, lower(caption))] FOR caption IN {list(exports.PAYMENT_HEADER)}] AS p
-          FROM {_data_lines("payments_sectioned", 11, ";")}
-          JOIN (SELECT file_name, {_captions("line", ";")} AS header FROM export_lines WHERE line_no = 11)
-          USING (file_name))
-    WHERE len(f) = len(header) AND p[1] IS NOT NULL)"""
+
+
+def _payment_lines(kind: str, header_line: int, usual: list[str], positional: bool = True) -> str:
+    """The data lines with ``u``, their fields in the ``usual`` order of captions, or null if the width is wrong."""
+    known = [caption.lower() for caption in usual]
+    misplaced = f"[caption FOR caption, place IN header IF list_position({known}, caption) <> place]"
+    return f"""(
+        SELECT *, CASE WHEN {positional} AND len(f) = {len(usual)} AND coalesce({misplaced}, []) = [] THEN f
+                       WHEN len(f) = len(header) THEN [f[list_position(header, caption)] FOR caption IN {known}]
+                  END AS u
+        FROM {_data_lines(kind, header_line, ";")}
+        LEFT JOIN (SELECT file_name, {_captions("line", ";")} AS header FROM export_lines WHERE line_no = {header_line})
+        USING (file_name))"""
+
+
+def _sectioned(positional: bool) -> str:
+    lines = _payment_lines("payments_sectioned", 11, list(exports.PAYMENT_HEADER), positional)
+    return f"""(
+        SELECT exported_on, file_name, line_no, {_PAYMENT_FIELDS}
+        FROM (SELECT *, u AS p FROM {lines}) WHERE p[1] IS NOT NULL)"""
+
+
+_SECTIONED = _sectioned(positional=True)
+_FLAT_LINES = _payment_lines("payments_flat", 1, ["№", *exports.PAYMENT_HEADER])
 _FLAT = f"""(
-    SELECT exported_on, file_name, line_no, {_integer("f[1]")} AS row_no, {_PAYMENT_FIELDS}
-    FROM (SELECT *, f[2:] AS p FROM {_data_lines("payments_flat", 1, ";")}) WHERE len(f) = 18 AND f[2] IS NOT NULL)"""
+    SELECT exported_on, file_name, line_no, {_integer("u[1]")} AS row_no, {_PAYMENT_FIELDS}
+    FROM (SELECT *, u[2:] AS p FROM {_FLAT_LINES}) WHERE p[1] IS NOT NULL)"""
 
 
 def load_sectioned_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +103,7 @@ def load_sectioned_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir, SECTIONED_PAYMENTS)
 
 
-LOAD_SECTIONED_EXPORTS_SQL = f"SELECT * EXCLUDE exported_on FROM {_SECTIONED}"
+LOAD_SECTIONED_EXPORTS_SQL = f"SELECT * EXCLUDE exported_on FROM {_sectioned(positional=False)}"
 
 
 def load_flat_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,12 +163,17 @@ def rejected_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REJECTED_EXPORT_LINES_SQL = f"""
-    SELECT file_name, line_no, kind, if(len(f) = width, 'no_payment_id', 'wrong_width') AS reason, line FROM (
-        SELECT *, 17 AS width, f[1] IS NULL AS no_id FROM {_data_lines("payments_sectioned", 11, ";")}
-        UNION ALL SELECT *, 18, f[2] IS NULL FROM {_data_lines("payments_flat", 1, ";")}
-        UNION ALL SELECT *, 2, false FROM {_data_lines("installs", 1, ",")}
-        UNION ALL SELECT *, 8, false FROM {_data_lines("store_page", 1, ",")})
-    WHERE len(f) <> width OR no_id"""
+    SELECT file_name, line_no, kind, line_reason AS reason, line FROM (
+        SELECT *, CASE WHEN header IS NULL THEN 'no_header' WHEN u IS NULL THEN 'wrong_width'
+                       WHEN u[1] IS NULL THEN 'no_payment_id' END AS line_reason
+        FROM {_payment_lines("payments_sectioned", 11, list(exports.PAYMENT_HEADER), positional=False)}
+        UNION ALL BY NAME
+        SELECT *, CASE WHEN u IS NULL THEN 'wrong_width' WHEN u[2] IS NULL THEN 'no_payment_id' END AS line_reason
+        FROM {_FLAT_LINES}
+        UNION ALL BY NAME SELECT *, 'wrong_width' AS line_reason
+        FROM (FROM {_data_lines("installs", 1, ",")} WHERE len(f) <> 2
+              UNION ALL FROM {_data_lines("store_page", 1, ",")} WHERE len(f) <> 8))
+    WHERE line_reason IS NOT NULL"""
 
 
 def export_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,7 +282,8 @@ LANDING_FOLDER_SYNC_SQL = rf"""
 def export_files_to_conversion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From sectioned exports and install logs to conversion and renewal revenue by month and tracker."""
     lines, output = _lines(spark, data_dir), scratch_folder(spark)
-    return reports.monthly_tracker_deals(PaymentInputs.from_export_lines(lines, output, [SECTIONED_PAYMENTS]), output)
+    inputs = PaymentInputs.from_export_lines(lines, output, [exports.SECTIONED_BY_POSITION])
+    return reports.monthly_tracker_deals(inputs, output)
 
 
 _LATEST_SECTIONED = f"(FROM {_SECTIONED} QUALIFY row_number() OVER (PARTITION BY payment_id {_LAST_FIRST}) = 1)"

@@ -8,16 +8,17 @@ files nor their length matters.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtally.functions.dates import parse_russian_date, parse_timestamp
+from subtally.functions.dates import parse_any_iso_time, parse_russian_date, parse_timestamp
 from subtally.functions.numbers import MONEY, parse_decimal, parse_integer, parse_percent, parse_spaced_count
 from subtally.functions.text import if_filled, normalize_text, split_fields
 from subtally.operators.merge import stack
+from subtally.sources.quoting import join_broken_lines
 from subtally.sources.tables import PAYMENT_FIELDS
 from subtally.workspace import materialize
 
@@ -31,7 +32,7 @@ ARRIVAL_ORDER = ("exported_on", *ORIGIN)
 UNKNOWN = "unknown"
 UNEXPECTED_HEADER = "unexpected_header"
 
-_HEADER_COLUMNS = ("file_name", "kind", "width", "places", "faulty")
+_HEADER_COLUMNS = ("file_name", "kind", "width", "places", "aligned", "faulty")
 _FILES_NAMED_IN_ERROR = 20
 
 # The column captions of a payment export, in the order of PAYMENT_FIELDS.
@@ -99,10 +100,12 @@ class Layout:
     """One kind of export file.
 
     ``fields`` names the fields in their usual order, each with the reader that types it, and each of ``headers``
-    words their captions. A file is of this kind if its header has the caption of the field ``telling``. A field is
-    read from the first column with its caption, whatever the case and surrounding spaces. If there is none it is
-    null, unless the layout is ``positional`` and its usual column has an unknown caption in a header of the usual
-    width. A line whose ``required`` field is empty is rejected.
+    words their captions. A file is of this kind if its header has the caption of the field ``telling``. Captions match
+    whatever their case and surrounding spaces.
+
+    If the layout is ``positional`` and no known caption is out of its usual place, a line of the usual width is read
+    by position, however damaged the header is otherwise. Any other line must have the header's width, and each field
+    is read from the first column with its caption, or is null. A line whose ``required`` field is empty is rejected.
     """
 
     kind: str
@@ -114,6 +117,16 @@ class Layout:
     required: str | None = None
     positional: bool = True
 
+    def with_any_iso_time(self) -> Layout:
+        """The same layout, reading also times such as a bare date or one with fractional seconds."""
+        readers = {name: parse_any_iso_time if read is parse_timestamp else read for name, read in self.fields.items()}
+        return replace(self, fields=readers)
+
+    def rejoin(self, lines: DataFrame) -> DataFrame:
+        """The lines, with each record of this kind whose quoted fields hold line breaks as one."""
+        is_data = (F.col("kind") == self.kind) & (F.col("line_no") > self.header_line)
+        return lines.where(~is_data).unionByName(join_broken_lines(lines.where(is_data), self.separator))
+
     @cached_property
     def is_header(self) -> Column:
         """Whether a line shows that its file is of this kind."""
@@ -132,14 +145,15 @@ class Layout:
         return F.transform(captions, lambda caption: F.try_element_at(lookup, _plain_caption(caption)))
 
     def places(self, named: Column) -> Column:
-        """Each field's column, from 1 and 0 for none, given the fields that a header's captions name."""
-
-        def place(name: Column, usual: Column) -> Column:
-            guessed = F.lit(self.positional) & (F.size(named) == len(self.fields)) & F.isnull(F.get(named, usual))
-            found = F.array_position(named, name).cast("int")
-            return F.when((found == 0) & guessed, usual + 1).otherwise(F.coalesce(found, F.lit(0)))
+        """Each field's column, from 0 and -1 for none, given the fields that a header's captions name."""
+        usual = F.lit(list(self.fields))
+        return F.transform(usual, lambda name: F.coalesce(F.array_position(named, name).cast("int"), F.lit(0)) - 1)
 
-        return F.transform(F.lit(list(self.fields)), place)
+    def aligned(self, named: Column) -> Column:
+        """Whether lines of the usual width are read by position under such a header."""
+        usual = F.lit(list(self.fields))
+        in_place = F.zip_with(named, usual, lambda name, expected: name.isNull() | name.eqNullSafe(expected))
+        return F.lit(self.positional) & F.array_min(in_place)
 
     def missing_captions(self, named: Column) -> Column:
         """The usual captions of the fields that a header does not name."""
@@ -151,19 +165,19 @@ class Layout:
 
         The lines must come from :func:`with_headers`.
         """
-        fields = (
-            f"get(cells, coalesce(get(places, {usual}) - 1, {usual})) AS {name}"
-            for usual, name in enumerate(self.fields)
-        )
+        fields = (f"get(cells, get(columns, {usual})) AS {name}" for usual, name in enumerate(self.fields))
+        by_position = f"(aligned <=> true AND size(cells) = {len(self.fields)})"
         is_data = f"(line_no > {self.header_line} AND line != '')"
         incomplete = f"WHEN coalesce({self.required}, '') = '' THEN 'no_{self.required}'" if self.required else ""
         reason = f"""
             CASE WHEN line_no = {self.header_line} AND faulty THEN '{UNEXPECTED_HEADER}'
                  WHEN NOT {is_data} THEN NULL
                  WHEN faulty AND width IS NULL THEN 'no_header'
-                 WHEN size(cells) != coalesce(width, {len(self.fields)}) THEN 'wrong_width'
+                 WHEN size(cells) != coalesce(width, {len(self.fields)}) AND NOT {by_position} THEN 'wrong_width'
                  {incomplete} END"""
         cut = lines.where(F.col("kind") == self.kind).select("*", self._cells)
+        usual_places = f"sequence(0, {len(self.fields) - 1})"
+        cut = cut.selectExpr("*", f"if(places IS NULL OR {by_position}, {usual_places}, places) AS columns")
         return cut.selectExpr("*", *fields).selectExpr("*", f"{is_data} AS is_data", f"{reason} AS reason")
 
     @cached_property
@@ -183,6 +197,8 @@ class Layout:
 SECTIONED_PAYMENTS = Layout(
     "payments_sectioned", ";", 11, _PAYMENT_READERS, [PAYMENT_HEADER], "payment_id", "payment_id", positional=False
 )
+# For the jobs that total or merge payments, which must not lose any to a damaged header.
+SECTIONED_BY_POSITION = replace(SECTIONED_PAYMENTS, positional=True)
 FLAT_PAYMENTS = Layout(
     "payments_flat",
     ";",
@@ -210,9 +226,9 @@ STORE_PAGE = Layout(
     [STORE_HEADER, _LONG_STORE_HEADER],
     telling="date",
 )
-PAYMENT_LAYOUTS = (FLAT_PAYMENTS, SECTIONED_PAYMENTS)
+PAYMENT_LAYOUTS = (FLAT_PAYMENTS, SECTIONED_BY_POSITION)
 # In the order in which they are tried on a file.
-LAYOUTS = {layout.kind: layout for layout in (*PAYMENT_LAYOUTS, INSTALL_LOG, STORE_PAGE)}
+LAYOUTS = {layout.kind: layout for layout in (FLAT_PAYMENTS, SECTIONED_PAYMENTS, INSTALL_LOG, STORE_PAGE)}
 
 
 def _plain_caption(caption: Column) -> Column:
@@ -236,8 +252,8 @@ def describe_files(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """A row per file of these layouts or of none: its ``kind``, latest ``exported_on``, ``digest`` and header.
 
     The digest stands for all numbered lines. Of the header, the row holds its ``width``, the ``places`` of the
-    fields, and its missing, repeated and unknown captions. A file is ``faulty`` if it has any of these or fits no
-    layout, and ``regular`` if all is as usual.
+    fields, whether it is ``aligned`` with the usual one, and its missing, repeated and unknown captions. A file is
+    ``faulty`` if it has any such caption or fits no layout, and ``regular`` if all is as usual.
     """
     header, captions, named, findings = _header_readers(*layouts)
     faults = (f"size({fault}_captions) > 0" for fault in ("missing", "repeated", "unknown"))
@@ -276,6 +292,7 @@ def _header_readers(*layouts: Layout) -> tuple[Column, Column, Column, tuple[Col
         (
             F.expr("array_size(named) AS width"),
             by_kind(lambda layout: layout.places(F.col("named"))).alias("places"),
+            by_kind(lambda layout: layout.aligned(F.col("named"))).alias("aligned"),
             by_kind(lambda layout: layout.missing_captions(F.col("named"))).alias("missing_captions"),
             F.expr("filter(captions, (caption, at) -> array_position(named, named[at]) <= at) AS repeated_captions"),
             F.expr("filter(captions, (caption, at) -> named[at] IS NULL) AS unknown_captions"),
@@ -283,6 +300,11 @@ def _header_readers(*layouts: Layout) -> tuple[Column, Column, Column, tuple[Col
     )
 
 
+def held_to_header_width(files: DataFrame) -> DataFrame:
+    """The rows of :func:`describe_files`, such that only lines as wide as their header are accepted."""
+    return files.withColumn("aligned", F.expr("aligned AND width = size(places)"))
+
+
 def require_headers(files: DataFrame) -> None:
     """Fail, naming files, if any of :func:`describe_files` is faulty; columns may be in any order."""
     wrong = files.where("faulty").select("file_name")

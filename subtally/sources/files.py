@@ -14,15 +14,13 @@ from pyspark.sql import functions as F
 
 from subtally.functions.dates import parse_iso_date
 from subtally.functions.numbers import parse_integer
-from subtally.operators.ordered import CountBefore, LastBefore, look_back
 from subtally.operators.skew import salted_join
 from subtally.sources.exports import recognise_kinds
+from subtally.sources.quoting import number_records
 from subtally.sources.tables import NEVER_TOO_OLD
 from subtally.workspace import Folder, literal_path, materialize
 
-# A line of a sheet that ends inside a quoted cell. Only a quote at the start of a cell opens one.
-_QUOTED_TEXT = r'"(?:[^"]++|"")*+'
-_ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^;]*+;)*+{_QUOTED_TEXT}\z'
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class SheetError(ValueError):
@@ -38,8 +36,7 @@ def read_export_folder(
     on which the file was last modified. Unless it is given, ``app_id`` comes from a subfolder like ``app42``.
     ``kind`` comes from the file's header, so that one folder may hold all kinds; it is ``unknown`` if none fits.
     """
-    root = re.escape(Folder(spark, folder).absolute_path().rstrip("/"))
-    name = F.regexp_replace("path", rf"\A[^/]*(?://[^/]*)?{root}/|\A.*/", "")
+    name = _name_below(spark, folder)
     named_date = parse_iso_date(F.regexp_extract(name, r".*([0-9]{4}-[0-9]{2}-[0-9]{2})", 1))
     exported_on = F.coalesce(named_date, F.to_date("modified")).alias("exported_on")
     about_file = [name.alias("file_name"), _app_of_file(app_id), exported_on]
@@ -47,10 +44,20 @@ def read_export_folder(
     return lines.select("file_name", "line_no", "kind", "app_id", "exported_on", "line")
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name``, ``path``, ``length`` and ``modified`` of each file below ``folder``; none is opened.
+
+    As for all of Spark's readers, empty files and names that begin with a dot or an underscore don't count.
+    """
+    reader = spark.read.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
+    name, modified = _name_below(spark, folder).alias("file_name"), F.col("modificationTime").alias("modified")
+    return reader.load(literal_path(folder)).select(name, "path", "length", modified)
+
+
 def stream_file_paths(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The ``path`` of each file that lands below ``folder``, as a stream; the files themselves are not read."""
     reader = spark.readStream.format("binaryFile").options(**NEVER_TOO_OLD)
-    reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
+    reader = reader.schema(_FILE_SCHEMA)
     reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
     return reader.load(literal_path(folder)).select("path")
 
@@ -62,26 +69,8 @@ def read_sheet_folder(spark: SparkSession, folder: str, app_id: int | None = Non
     line breaks. Files outside such a subfolder, and a sheet that ends inside a quoted cell, are errors.
     """
     order = ["path", "line_no"]
-    lines = _numbered_lines(spark, [folder], [_app_of_file(app_id)], lineSep="\n").select(
-        "app_id",
-        *order,
-        "line",
-        F.col("line").rlike(_ENDS_IN_QUOTES).alias("opens"),
-        F.concat(F.lit('"'), "line").rlike(_ENDS_IN_QUOTES).alias("keeps_open"),
-    )
-    # A line leaves the quoting as it was, flips it, or settles it whatever it was. So whether a line continues a
-    # cell follows from the last line that settled it and the number of flips since, without walking the sheet.
-    continues = "(coalesce(settled, false) != (flips % 2 = 1))"
-    counted = look_back(
-        lines,
-        ["app_id"],
-        order,
-        {"flips": CountBefore(F.expr("opens AND NOT keeps_open"))},
-        {"settled": LastBefore(F.expr("if(opens = keeps_open, opens != (flips % 2 = 1), NULL)"))},
-        {"earlier_rows": CountBefore(F.expr(f"NOT {continues}"))},
-    )
-    row_no, ends_open = f"int(earlier_rows + int(NOT {continues}))", f"if({continues}, keeps_open, opens)"
-    counted = materialize(counted.selectExpr("app_id", *order, "line", f"{row_no} AS row_no", f"{ends_open} AS open"))
+    lines = _numbered_lines(spark, [folder], [_app_of_file(app_id)], lineSep="\n").select("app_id", *order, "line")
+    counted = number_records(lines, ["app_id"], order, ";").withColumn("row_no", F.col("record_no").cast("int"))
 
     last_lines = counted.groupBy("app_id").agg(F.max(F.struct(*order, "open")).alias("last")).select("app_id", "last.*")
     if wrong := last_lines.where("app_id IS NULL OR open").first():
@@ -119,6 +108,11 @@ def _numbered_lines(
     return salted_join(lines, files, ["uri", "split"]).withColumn("line_no", F.expr("serial + offset"))
 
 
+def _name_below(spark: SparkSession, folder: str) -> Column:
+    root = re.escape(Folder(spark, folder).absolute_path().rstrip("/"))
+    return F.regexp_replace("path", rf"\A[^/]*(?://[^/]*)?{root}/|\A.*/", "")
+
+
 def _app_of_file(given: int | None) -> Column:
     in_path = parse_integer(F.regexp_extract("path", r".*/app(?:_id=)?(-?[0-9]+)/", 1))
     return (in_path if given is None else F.lit(given).cast("bigint")).alias("app_id")

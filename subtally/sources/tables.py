@@ -28,6 +28,8 @@ PAYMENT_FIELDS = {
 SCHEMAS = {
     "payments": ", ".join(f"{name} {kind}" for name, kind in PAYMENT_FIELDS.items()) + ", exported_on date",
     "installs": "install_seq bigint, tracker_name string, profile_id string",
+    "install_times": "install_seq bigint, installed_at timestamp_ntz",
+    "tracker_spend": "spend_id bigint, date date, tracker_name string, amount decimal(18,2)",
     "billing_records": """
         id bigint, order_id string, price decimal(18,2), status string, created_date timestamp_ntz,
         pack_id bigint, pack_identifier_id bigint, user_id bigint, email string, device string,

@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from subtally.sources.tables import PAYMENT_FIELDS
-from tests.rows import AUTOPAY, CANCELLED, OK, PRIMARY, flat, response, sectioned, table
+from tests.rows import AUTOPAY, CANCELLED, OK, PRIMARY, export_line, flat, response, sectioned, table
 
 NBSP = "\N{NO-BREAK SPACE}"
 EMAILS = ["guest@example.com"] * 8 + [f"{name}@example.com" for name in "aAbcdefgя😀ｚ"] + ["", None]
@@ -38,6 +38,8 @@ def write_awkward_tables(spark: SparkSession, folder: Path, seed: int) -> str:
         "grid_cells": _grid_cells(chance),
         "daily_history": [_daily_record(chance, app, day) for app in (1, 2, 4) for day in range(20, 27, app)],
         "campaign_history": [(1, "2025-06-23", name, chance.choice([0, None]), 0, 0) for name in CAMPAIGNS[:-1]] * 2,
+        "install_times": [(number, chance.choice([_moment(chance)] * 3 + [None])) for number in range(-3, 17)],
+        "tracker_spend": _with_copies(chance, [_charge(chance, number) for number in range(30)]),
     }
     for name, rows in tables.items():
         table(spark, name, rows).coalesce(2).write.parquet(f"{folder}/{name}.parquet")
@@ -86,6 +88,11 @@ def _billing_record(chance: random.Random, number: int) -> dict:
     }
 
 
+def _charge(chance: random.Random, number: int) -> tuple:
+    day = chance.choice([_moment(chance).date()] * 5 + [None])
+    return number, day, chance.choice(TRACKERS), chance.choice(["349.00", "698.00", "9000.00", "-400.00", "0", None])
+
+
 def _event(chance: random.Random, number: int) -> dict:
     """A row with the columns of all three event logs."""
     pick, moment = chance.choice, _moment(chance)
@@ -159,4 +166,23 @@ def _export_lines(chance: random.Random) -> list[tuple]:
         for name, app_id in zip("aBя😀", (1, 1, 2, None)):
             described = (kind, app_id if kind == "store_page" else None, pick(["2025-06-01", "2025-06-02"]))
             rows += [(f"{name}/{kind}.csv", number, *described, text) for number, text in enumerate(make(), 1)]
+    return rows + _damaged_exports()
+
+
+def _damaged_exports() -> list[tuple]:
+    """Payment exports whose header is too wide, cut, garbled or reordered, each with lines of several widths."""
+    damages = {
+        "wide": lambda captions: [*captions, ""],
+        "cut": lambda captions: captions[:-1],
+        "garbled": lambda captions: [*captions[:2], "?"],
+        "swapped": lambda captions: [*captions[:-2], captions[-1], captions[-2]],
+        "doubled": lambda captions: [*captions, captions[2]],
+    }
+    rows = []
+    for kind, make, header in (("payments_flat", flat, 0), ("payments_sectioned", sectioned, 10)):
+        for name, damage in damages.items():
+            paid = export_line(f"{name} {kind}", payment_type="7", is_promo="1")
+            lines = make(paid, paid + ";", paid.rpartition(";")[0])
+            lines[header] = ";".join(damage(lines[header].split(";")))
+            rows += [(f"{name}/{kind}.csv", at, kind, None, "2025-06-02", text) for at, text in enumerate(lines, 1)]
     return rows

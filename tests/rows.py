@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -143,3 +143,14 @@ def published_text(spark: SparkSession, path: Path | str, subfolder: str = "") -
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark would run, or has run."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many rows all the stages of ``job`` take from files or databases; nothing else may be running."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().numTotalJobs()
+    job()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    stages = {stage for found in jobs for stage in found.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)

@@ -14,9 +14,10 @@ from subtally.queries.exports import EXPORT_FILES_TO_CONVERSION_REPORT_SQL, EXPO
 from subtally.sinks.tables import Table
 from subtally.sources import exports
 from subtally.sources.files import read_export_folder
+from subtally.sources.quoting import join_broken_lines
 from subtally.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_rows
-from tests.rows import CANCELLED, export_line, flat, published_text, sectioned, write_files
+from tests.rows import CANCELLED, export_line, flat, published_text, sectioned, table, write_files
 
 
 def unpack(lines, folder):
@@ -109,6 +110,58 @@ def test_an_unknown_caption_in_its_usual_place_is_read_by_position(spark, tmp_pa
     assert_rows(Table(spark, f"{tmp_path}/out/rejected").read().select("reason"), [("unexpected_header",)])
 
 
+@pytest.mark.parametrize(
+    ("layout", "lines"),
+    [
+        (exports.SECTIONED_BY_POSITION, sectioned(PAID)[:12]),
+        (exports.FLAT_PAYMENTS, flat(PAID)),
+        (exports.INSTALL_LOG, ["tracker_name,profile_id", "ads,007"]),
+        (exports.STORE_PAGE, STORE_LINES),
+    ],
+    ids=lambda value: getattr(value, "kind", ""),
+)
+def test_a_trailing_separator_in_the_header_loses_no_line(spark, layout, lines):
+    *before, header, line = lines
+    files = {"whole": [*lines, line], "damaged": [*before, header + layout.separator, line, line + layout.separator]}
+    rows = [(name, at, layout.kind, 1, "2025-05-01", text) for name in files for at, text in enumerate(files[name], 1)]
+    records = layout.records(table(spark, "export_lines", rows)).select(*layout.fields).collect()
+    assert len(records) == 4 and len(set(records)) == 1
+
+
+def test_other_iso_times_are_read_on_request(spark, tmp_path):
+    times = {
+        "2025-05-01": datetime(2025, 5, 1),
+        "2025-05-01T10": datetime(2025, 5, 1, 10),
+        " 2025-03-09 02:30 ": datetime(2025, 3, 9, 2, 30),
+        "2025-05-01 10:00:07.25": datetime(2025, 5, 1, 10, 0, 7, 250_000),
+        "20250501T100007,000001Z": datetime(2025, 5, 1, 10, 0, 7, 1),
+        "2025-05-01T23:59:59-03:00": datetime(2025, 5, 1, 23, 59, 59),
+        **dict.fromkeys(["2025-02-30", "2025-05-01 25:00", "2025-05", "01.05.2025", "today"]),
+    }
+    folder = write_files(tmp_path / "in", {"a.csv": flat(*(export_line(text, paid_at=text) for text in times))})
+    loaded = jobs.load_export_folder(spark, folder, exports.FLAT_PAYMENTS, f"{tmp_path}/out", any_iso_time=True)
+    assert_rows(loaded.select("payment_id", "paid_at"), times.items())
+    assert exports.FLAT_PAYMENTS.records(read_export_folder(spark, folder)).where("paid_at IS NOT NULL").isEmpty()
+
+
+def test_quoted_line_breaks_are_read_on_request(spark, either_path, tmp_path):
+    texts = {"p1": ('a;\n\n"b"', "c\nd"), "p2": ("one line", None), "p3": ("\n", None)}
+    quoted = {key: ['"' + (text or "").replace('"', '""') + '"' for text in texts[key]] for key in texts}
+    lines = [export_line(key, pack_name=name, cancel_reason=reason) for key, (name, reason) in quoted.items()]
+    lines += [export_line("p4", pack_name='TV 55"'), 'p5;"never closed', export_line("p6")]
+    folder, output = write_files(tmp_path / "in", {"a.csv": flat(*lines)}), f"{tmp_path}/out"
+    loaded = jobs.load_export_folder(spark, folder, exports.FLAT_PAYMENTS, output, quoted_breaks=True)
+    expected = [(2, *texts["p1"]), (6, *texts["p2"]), (7, *texts["p3"]), (9, 'TV 55"', None), (11, None, None)]
+    assert_rows(loaded.select("line_no", "pack_name", "cancel_reason"), expected)
+    assert_rows(Table(spark, f"{output}/rejected").read().select("line_no", "reason"), [(10, "wrong_width")])
+
+
+def test_a_quote_that_stays_open_too_long_swallows_nothing(spark):
+    texts = ['"a', "b", 'c"', '"d', "e", "f", 'g"']
+    lines = table(spark, "export_lines", [("f", at, "k", None, "2025-05-01", text) for at, text in enumerate(texts)])
+    assert_rows(join_broken_lines(lines, ";", most_lines=3).select("line"), zip(['"a\nb\nc"', *texts[3:]]))
+
+
 def test_files_are_recognised_by_their_header_and_none_vanishes(spark, tmp_path):
     files = {
         "titled.csv": ["Report, May", *sectioned(PAID)[1:]],
@@ -238,6 +291,21 @@ def test_a_mixed_folder_is_kept_in_step_as_its_files_are_overwritten(spark, tmp_
     assert_rows(tables.rejected.read().select(*exports.ORIGIN), [("notes.txt", 1), ("notes.txt", 3)])
 
 
+@pytest.mark.parametrize("runs", ["123", "12 3", "23 1"])
+def test_the_first_install_does_not_depend_on_how_deliveries_are_split_into_runs(spark, tmp_path, runs):
+    tables, logs = LandingTables(spark, str(tmp_path)), dict(zip("123", "aba"))
+    for run in runs.split():
+        files = {day: enumerate(["tracker_name,profile_id", f"{logs[day]},007"], 1) for day in run}
+        rows = [
+            (f"{logs[day]}_2025-05-0{day}.csv", at, "installs", None, f"2025-05-0{day}", line)
+            for day in files
+            for at, line in files[day]
+        ]
+        tables.sync(table(spark, "export_lines", rows))
+    installs = tables.installs.read().select("tracker_name", "exported_on", "install_no")
+    assert_rows(installs, [("a", date(2025, 5, 1), 1), ("b", date(2025, 5, 2), 2)])
+
+
 def test_a_merge_that_stopped_halfway_is_finished_by_running_it_again(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise RuntimeError("stopped")
