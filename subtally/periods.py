@@ -38,6 +38,18 @@ class Period:
         monday = as_of - timedelta(days=as_of.weekday())
         return cls(monday - timedelta(weeks=1), monday)
 
+    @classmethod
+    def spanning(cls, rows: DataFrame, column: str) -> Period:
+        """From the first to the last date of a column; it holds no day if there is none."""
+        first, last = rows.agg(F.min(column), F.max(column)).first()
+        if first is None:
+            return cls(date.min, date.min)
+        return cls(first, last + timedelta(days=1) if last < date.max else None)
+
+    def days(self) -> list[date]:
+        """Every day of a period that is closed on both sides."""
+        return [self.start + timedelta(days=number) for number in range((self.end - self.start).days)]
+
     def select(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose date or time lies in the period, by comparisons that reach the scan."""
         column_type = rows.schema[column].dataType

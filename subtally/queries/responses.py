@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from subtally.jobs import acquisition, dashboards
+from subtally.periods import Period
 from subtally.plans import kpis
 from subtally.plans.dashboard import COST_RATIO_ROWS
 from subtally.queries.dashboards import COST_INPUTS_SQL
@@ -159,6 +160,23 @@ DAILY_KPI_REFRESH_SQL = f"""
     UNION ALL SELECT *, 'kept' FROM daily_history ANTI JOIN computed USING (app_id, date)"""
 
 
+def incremental_kpi_refresh(spark: SparkSession, data_dir: str, night: date = date(2025, 6, 23)) -> DataFrame:
+    """Store the daily history in month folders, merge ``night``, then the days before and after; return the history.
+
+    Each merge opens only the folders of its own days.
+    """
+    responses, days = read_tables(spark, data_dir, "report_responses", "daily_history")
+    output = scratch_folder(spark)
+    history = acquisition.history_table(spark, "daily_history", f"{output}/history")
+    history.replace(days)
+    for period in (Period.day(night), Period(end=night), Period(night + timedelta(days=1))):
+        acquisition.refresh_daily_history(responses, history, output, period)
+    return history.read()
+
+
+INCREMENTAL_KPI_REFRESH_SQL = f"SELECT * EXCLUDE action FROM ({DAILY_KPI_REFRESH_SQL})"
+
+
 CAMPAIGN_RUN_ROWS_SQL = f"""
     WITH latest AS {_LATEST},
     named AS (

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import copy
 from collections.abc import Sequence
-from typing import Protocol
+from dataclasses import dataclass
+from typing import Literal, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from subtally.operators import merge
+from subtally.periods import Period
 from subtally.sinks.versions import Holds, Version, Versions
 from subtally.workspace import Folder, literal_path, write_parquet
 
@@ -23,6 +25,7 @@ ROW_GROUP_ROWS = 50_000
 BUCKETS = 1 << 16
 
 _BUCKET = "_bucket"
+_LAYOUT_COLUMNS = (_BUCKET, "_day", "_week", "_month")
 _WITHDRAWN = "_withdrawn/keys"
 
 
@@ -32,10 +35,39 @@ class KeyedTable(Protocol):
     def read(self) -> DataFrame:
         """The rows of the table."""
 
+    def during(self, period: Period, column: str = "date") -> DataFrame:
+        """The rows whose date lies in ``period``."""
+
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert ``rows`` or put them in place of those with the same keys; return them."""
 
 
+@dataclass(frozen=True)
+class DateFolders:
+    """Spark's partition folders, one for each day, week or month of a date ``column``, like ``_month=2025-06-01``."""
+
+    column: str = "date"
+    per: Literal["day", "week", "month"] = "month"
+
+    @property
+    def name(self) -> str:
+        """The partition column."""
+        return f"_{self.per}"
+
+    def of(self, day: Column) -> Column:
+        """The first day of a day's folder."""
+        return day if self.per == "day" else F.trunc(day, self.per)
+
+    def overlap(self, period: Period) -> Column:
+        """A filter for the folders with days of ``period``, and for all that was written without folders."""
+        folder, wanted = F.col(self.name), F.lit(True)
+        if period.start:
+            wanted &= folder >= self.of(F.lit(period.start.isoformat()).cast("date"))
+        if period.end:
+            wanted &= folder < F.lit(period.end.isoformat()).cast("date")
+        return wanted | folder.isNull()
+
+
 class Table:
     """The table at ``path``.
 
@@ -43,8 +75,9 @@ class Table:
     table. ``initial`` is what the table holds until it is first written, such as a history kept elsewhere so
     far.
 
-    Two layouts let readers skip most of a table. Files sorted by ``sort_by`` serve filters on those columns, and
-    rows gathered by a hash of ``bucket_by`` serve ``read(near=...)``. An upsert must not change a row's bucket.
+    Three layouts let readers skip most of a table. Date ``folders`` serve :meth:`during`, files sorted by ``sort_by``
+    serve filters on those columns, and rows gathered by a hash of ``bucket_by`` serve ``read(near=...)``. An upsert
+    must change neither a row's folder nor its bucket.
     """
 
     def __init__(
@@ -55,13 +88,15 @@ class Table:
         initial: DataFrame | None = None,
         bucket_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        folders: DateFolders | None = None,
     ):
         self.spark = spark
         self.keys = list(keys)
         self.versions = Versions(spark, path)
         self._initial = initial
-        self._bucket_by, self._sort_by = bucket_by, sort_by
-        self._schema: StructType | None = None
+        self._bucket_by, self._sort_by, self._folders = bucket_by, sort_by, folders
+        # Where the columns are known, no file of another period is opened to learn them.
+        self._schema = initial.schema if folders and initial is not None and not bucket_by else None
         self._open_batch: int | None = None
         self._pinned: list[Version] | None = None
 
@@ -91,17 +126,19 @@ class Table:
         With ``near``, only the buckets of those rows are read. They hold every row that agrees with one of them
         in ``bucket_by``, and some others.
         """
-        current = self._current()
-        if not current:
-            if self._initial is None:
-                raise FileNotFoundError(f"No table has been written at {self.versions.path}.")
-            return self._initial
-        full, *later = self._scans(current, None if near is None else self._in_buckets_of(near))
-        if all(version.kind is Holds.ADDED for version in current[1:]):
-            return merge.stack([full, *later])
-        if not self.keys:
-            raise ValueError(f"The table at {self.versions.path} has upserts; open it with its keys.")
-        return merge.upsert(full, self._combined(later), self.keys)
+        return self._read(None if near is None or not self._current() else self._in_buckets_of(near))
+
+    def during(self, period: Period, column: str = "date") -> DataFrame:
+        """The rows whose date lies in ``period``. With folders of that date, no file of another folder is opened."""
+        prunable = self._folders and self._folders.column == column
+        return period.select(self._read(self._folders.overlap(period) if prunable else None), column)
+
+    def upserted_since(self, version: int) -> DataFrame | None:
+        """At least the rows upserted after an earlier version, unless more than upserts has happened since."""
+        later = [one for one in self._current() if one.number > version]
+        if any(one.kind in (Holds.FULL, Holds.ADDED) or self._withdrawn_by(one) is not None for one in later):
+            return None
+        return self._combined(self._scans(later))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -130,6 +167,19 @@ class Table:
         self.replace(merge.upsert(_without(self._initial, withdraw), rows, self.keys))
         return rows
 
+    def _read(self, wanted: Column | None) -> DataFrame:
+        current = self._current()
+        if not current:
+            if self._initial is None:
+                raise FileNotFoundError(f"No table has been written at {self.versions.path}.")
+            return self._initial
+        full, *later = self._scans(current, wanted)
+        if all(version.kind is Holds.ADDED for version in current[1:]):
+            return merge.stack([full, *later])
+        if not self.keys:
+            raise ValueError(f"The table at {self.versions.path} has upserts; open it with its keys.")
+        return merge.upsert(full, self._combined(later), self.keys)
+
     def _current(self) -> list[Version]:
         return self.versions.current(without_batch=self._open_batch) if self._pinned is None else self._pinned
 
@@ -151,9 +201,13 @@ class Table:
     def _scans(self, versions: Sequence[Version], wanted: Column | None = None) -> list[DataFrame]:
         """The rows of each version, less those that a later one has withdrawn."""
         withdrawn, scans = list(map(self._withdrawn_by, versions)), []
+        schema = self._stored_schema()
+        if self._folders and self._folders.name not in schema.names:
+            schema = StructType(list(schema)).add(self._folders.name, DateType())
         for later, version in enumerate(versions, 1):
-            rows = self.spark.read.schema(self._stored_schema()).parquet(literal_path(version.path))
-            scans.append(_without(rows if wanted is None else rows.where(wanted), *withdrawn[later:]).drop(_BUCKET))
+            rows = self.spark.read.schema(schema).parquet(literal_path(version.path))
+            rows = rows if wanted is None else rows.where(wanted)
+            scans.append(_without(rows, *withdrawn[later:]).drop(*_LAYOUT_COLUMNS))
         return scans
 
     def _withdrawn_by(self, version: Version) -> DataFrame | None:
@@ -192,22 +246,31 @@ class Table:
 
     def _laid_out(self, rows: DataFrame) -> tuple[DataFrame, dict[str, int]]:
         """The rows in the table's layout, and the options for their writer."""
-        order, options = list(self._sort_by), {"parquet.block.row.count.limit": ROW_GROUP_ROWS}
+        gathered, options = {}, {"parquet.block.row.count.limit": ROW_GROUP_ROWS}
+        if self._folders:
+            gathered[self._folders.name] = self._folders.of(F.col(self._folders.column))
         if self._bucket_by:
-            rows, order = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET), [_BUCKET, *order]
+            gathered[_BUCKET] = self._bucket()
             # A list of buckets skips a row group by its dictionary or, if it has none, by this Bloom filter.
             options[f"parquet.bloom.filter.expected.ndv#{_BUCKET}"] = ROW_GROUP_ROWS
+        if gathered:
+            rows = rows.withColumns(gathered).hint("rebalance", *gathered)
+        order = [*gathered, *self._sort_by]
         return (rows.sortWithinPartitions(*order), options) if order else (rows, {})
 
     def _publish(self, rows: DataFrame, kind: Holds, *withdraw: DataFrame | None, **notes: int | None) -> DataFrame:
         rows, options = self._laid_out(rows)
+        partitions = [self._folders.name] if self._folders else []
         with self.versions.publishing(kind, **notes) as folder:
-            stored = write_parquet(rows, folder, self.spark, **options)
+            stored = write_parquet(rows, folder, self.spark, partitions, **options)
+            if partitions and not Folder(self.spark, folder).glob("*=*"):
+                # Without rows Spark makes no folder, and so no file that tells readers the columns.
+                rows.limit(0).drop(*partitions).write.parquet(f"{folder}/{self._folders.name}=1970-01-01")
             if keys := [keys for keys in withdraw if keys is not None]:
                 merge.stack(keys).write.parquet(f"{folder}/{_WITHDRAWN}")
         if kind is Holds.FULL:
             self._schema = rows.schema
-        return stored.drop(_BUCKET)
+        return stored.drop(*_LAYOUT_COLUMNS)
 
 
 def _without(rows: DataFrame, *withdrawn: DataFrame | None) -> DataFrame:

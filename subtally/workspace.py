@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -35,6 +35,10 @@ class Folder:
         """The path of the folder from the root of its file system."""
         return self._path.toUri().getPath()
 
+    def address(self) -> str:
+        """The full address of the folder, with its file system."""
+        return self._path.toString()
+
     def glob(self, pattern: str) -> list[str]:
         """The paths below the folder that match ``pattern``."""
         found = self._files.globStatus(self._path_type(literal_path(self._path.toString()), pattern))
@@ -111,7 +115,9 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return write_parquet(rows, f"{scratch_folder(rows.sparkSession)}/rows", spark)
 
 
-def write_parquet(rows: DataFrame, path: str, spark: SparkSession | None = None, **options: object) -> DataFrame:
-    """Write ``rows`` to the new folder ``path``, and return them as read from there."""
-    rows.write.options(**options).parquet(path)
+def write_parquet(
+    rows: DataFrame, path: str, spark: SparkSession | None = None, partitions: Sequence[str] = (), **options: object
+) -> DataFrame:
+    """Write ``rows`` to the new folder ``path``, in subfolders by ``partitions``; return them as read from there."""
+    rows.write.options(**options).parquet(path, partitionBy=list(partitions) or None)
     return (spark or rows.sparkSession).read.schema(rows.schema).parquet(literal_path(path))
