@@ -9,6 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subtally.functions.dates import column_header
+from subtally.jobs.grid_index import GridIndex
 from subtally.jobs.parallel import in_parallel
 from subtally.operators.skew import salted_join, task_count
 from subtally.periods import ALL_DATES, Period
@@ -67,8 +69,10 @@ def publish_kpis(
     """Write the days of ``period`` into the grid, and with ``cost_ratios`` the ratios that follow, in one update.
 
     New columns are listed in ``<output>/appended_columns``, and the days that got none in ``unpublished_days``.
+    The columns are found in the grid's index, so the work grows with the days, not with the grid.
     """
-    days, cells = period.select(daily, "date"), grid.read()
+    days, before = period.select(daily, "date"), grid.read()
+    cells = GridIndex(grid).cells_for(days.select(column_header("date").alias("header")))
     if missing is MissingDates.FAIL:
         require_dates(days, cells)
     placed = dashboard.assign_columns(days, cells)
@@ -87,7 +91,7 @@ def publish_kpis(
         lambda: publish_table(shown.where("appended").select(*day, "col_no"), f"{output}/appended_columns"),
         lambda: publish_table(placed.where(left_out).select(*day), f"{output}/unpublished_days"),
     )
-    return PublishedDays(placed, dashboard.overlay(cells, written))
+    return PublishedDays(placed, dashboard.overlay(before, written))
 
 
 def publish_cost_ratios(grid: Table) -> DataFrame:

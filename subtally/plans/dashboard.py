@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from subtally.functions.dates import column_header, parse_day_first_date, week_start
 from subtally.functions.numbers import decimal_comma, parse_typed_number
 from subtally.functions.text import or_drop_row
-from subtally.operators.merge import upsert
+from subtally.operators.merge import stack, upsert
 from subtally.operators.skew import salted_join
 from subtally.plans.kpis import KPI_RATES
 
@@ -32,6 +32,8 @@ COST_RATIO_ROWS = {"cost_per_install": 4, "cost_per_payer": 5}
 COST_INPUT_ROWS = {"spend": 11, "paid_installs": 3, "payers": 7}
 STORE_CONVERSION_ROW = 10
 CAPTION_COLUMN = 1
+# The rows that publishing a day reads.
+OUTLINE_ROWS = (HEADER_ROW, COST_INPUT_ROWS["spend"], COST_INPUT_ROWS["payers"])
 
 _COLUMN = ["app_id", "col_no"]
 _WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
@@ -108,6 +110,18 @@ def weekly_pages(daily: DataFrame) -> DataFrame:
     return weeks.selectExpr("app_id", "week_start", page)
 
 
+def outline(cells: DataFrame) -> DataFrame:
+    """The few cells that decide where a day is published and what it cost, each with the ``header`` of its column.
+
+    They are those of ``OUTLINE_ROWS`` in the first column of each header. Besides, a cell without row, text or header
+    marks the last column of each app.
+    """
+    headers = cells_of_rows(cells, HEADER_ROW).where("cell_text IS NOT NULL")
+    firsts = headers.groupBy("app_id", F.col("cell_text").alias("header")).agg(F.min("col_no").alias("col_no"))
+    headed = cells_of_rows(cells, *OUTLINE_ROWS).join(firsts, _COLUMN).select(*CELL_KEYS, "cell_text", "header")
+    return stack([headed, cells.groupBy("app_id").agg(F.max("col_no").alias("col_no"))])
+
+
 def locate_dates(daily: DataFrame, cells: DataFrame) -> DataFrame:
     """Add each day's ``header``, the number of columns headed exactly so, and the first as ``col_no``."""
     headers = (

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from subtally.jobs import dashboards
-from subtally.plans import dashboard
+from subtally.periods import Period
+from subtally.plans import dashboard, wide
 from subtally.queries.sql_parts import half_even, stripped
 from subtally.sources.tables import read_table, read_tables
 from subtally.workspace import scratch_folder
@@ -98,6 +102,18 @@ PIVOT_METRIC_GRID_SQL = f"""
     GROUP BY ALL"""
 
 
+def wide_kpi_dashboard(spark: SparkSession, data_dir: str, dates: Sequence[date] | None = None) -> DataFrame:
+    """The daily history with metrics down and a column for each of ``dates``, or for every date that it holds."""
+    return wide.wide_kpis(read_table(spark, data_dir, "daily_history"), dates)
+
+
+WIDE_KPI_DASHBOARD_SQL = f"""
+    PIVOT (SELECT app_id, unnest({_MEASURES}) AS metric, unnest([2, 3, 15, 16, 18, 19, 20]) AS row_no,
+                  strftime(date, '%d.%m.%y') AS header, unnest([{", ".join(_MEASURES)}]) AS value
+           FROM daily_history)
+    ON header IN (SELECT strftime(date, '%d.%m.%y') FROM daily_history GROUP BY date ORDER BY date) USING max(value)"""
+
+
 def grid_date_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The dashboard column of every KPI date; with ``strict``, a date without one is an error."""
     daily, cells = read_tables(spark, data_dir, "daily_history", "grid_cells")
@@ -139,6 +155,22 @@ DAILY_KPI_GRID_PUBLISH_SQL = f"""
     {_WITH_OTHER_CELLS}"""
 
 
+def incremental_grid_publish(spark: SparkSession, data_dir: str, night: date = date(2025, 6, 24)) -> DataFrame:
+    """Publish the days before ``night``, then that day alone and then the later ones; return all cells.
+
+    The second step builds the grid's index, and the third finds its columns there without reading the grid.
+    """
+    daily, cells = read_tables(spark, data_dir, "daily_history", "grid_cells")
+    output = scratch_folder(spark)
+    grid = dashboards.grid_table(spark, f"{output}/grid", cells)
+    for period in (Period(end=night), Period.day(night), Period(night + timedelta(days=1))):
+        dashboards.publish_kpis(daily, grid, output, period)
+    return grid.read()
+
+
+INCREMENTAL_GRID_PUBLISH_SQL = f"SELECT * EXCLUDE written FROM ({DAILY_KPI_GRID_PUBLISH_SQL})"
+
+
 def dashboard_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stale, mistyped and missing dashboard figures that the next publish would overwrite."""
     return dashboard.drift(*read_tables(spark, data_dir, "daily_history", "grid_cells"))

@@ -2,13 +2,16 @@
 
 import random
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from subtally.jobs import acquisition
+from subtally.jobs import acquisition, dashboards
+from subtally.jobs.grid_index import GridIndex
 from subtally.jobs.labels import LiveLabels
 from subtally.periods import Period
+from subtally.plans.dashboard import outline
 from subtally.plans.lifecycle import Policy, label_payments
 from subtally.sinks import tables
 from subtally.sinks.tables import Table
@@ -17,7 +20,7 @@ from subtally.streaming import exports, payments
 from subtally.streaming.acquisition import maintain_visitor_kpis
 from subtally.streaming.runner import Schedule
 from tests.compare import assert_rows
-from tests.rows import export_line, flat, payment, table
+from tests.rows import export_line, flat, frame, payment, response, rows_read, table
 
 GROUP_ROWS = 200
 
@@ -82,6 +85,80 @@ def test_one_day_of_a_history_is_read_without_the_others(spark, tmp_path):
     assert 50 <= rows_scanned(Period.day(rows[7][1]).select(history.read(), "date")) <= 2 * GROUP_ROWS
 
 
+@pytest.mark.parametrize(("per", "own"), [("month", "2025-06-01"), ("week", "2025-06-02"), ("day", "2025-06-04")])
+def test_a_one_day_refresh_opens_only_the_files_of_its_period(spark, tmp_path, per, own):
+    def history():
+        return acquisition.history_table(spark, "daily_history", f"{tmp_path}/history", folder_per=per)
+
+    days = ["2024-06-04", "2025-05-31", "2025-06-01", "2025-06-03", "2025-06-04", "2025-06-09", "2025-07-01"]
+    for app in (1, 2):
+        history().upsert(table(spark, "daily_history", [{"app_id": app, "date": day, "new_users": 9} for day in days]))
+    others = {file: file.read_bytes() for file in tmp_path.rglob("*.parquet") if file.parent.name != f"_{per}={own}"}
+    for file, content in others.items():
+        # Damaged on purpose, so that opening it would fail the refresh.
+        file.write_bytes(bytes(len(content)))
+
+    fetched = table(spark, "report_responses", [response(1, "installs", days[4]), response(2, "web", days[4])])
+    merged = acquisition.refresh_daily_history(fetched, history(), str(tmp_path), Period.day(date(2025, 6, 4)))
+    assert others and [row.action for row in merged.collect()] == ["updated"]
+    for file, content in others.items():
+        file.write_bytes(content)
+    expected = [(app, day, 0 if (app, day) == (1, days[4]) else 9) for app in (1, 2) for day in days]
+    plainly_opened = Table(spark, f"{tmp_path}/history", ["app_id", "date"]).read()
+    assert plainly_opened.columns == history().read().columns
+    assert_rows(plainly_opened.selectExpr("app_id", "string(date)", "new_users"), expected)
+
+
+def test_a_history_stays_whole_when_it_starts_empty_and_its_folders_change(spark, tmp_path):
+    def history(per):
+        return acquisition.history_table(spark, "daily_history", str(tmp_path), folder_per=per)
+
+    plain, rows = Table(spark, str(tmp_path), ["app_id", "date"]), []
+    history("month").upsert(table(spark, "daily_history", []))
+    assert plain.read().isEmpty()
+    for app, writer in enumerate([plain, history("day"), history("month")]):
+        rows.append({"app_id": app, "date": "2025-06-04"})
+        writer.upsert(table(spark, "daily_history", [rows[-1], {"app_id": app, "date": "2025-06-05"}]))
+    for per in ("month", "week"):
+        assert_rows(history(per).during(Period.day(date(2025, 6, 4))), table(spark, "daily_history", rows))
+
+
+def test_a_one_day_publish_reads_no_more_of_ten_times_the_grid(spark, tmp_path):
+    def publish(grid, *days):
+        daily = [{"app_id": app, "date": day, "app_non_organic": 2} for app in range(5) for day in days]
+        return dashboards.publish_kpis(table(spark, "daily_history", daily), grid, f"{tmp_path}/out", cost_ratios=True)
+
+    read = []
+    for width in (100, 1000):
+        places = ["id % 5 AS app_id", "int(id div 5 % 20 + 1) AS row_no", "int(id div 100 + 1) AS col_no"]
+        text = "if(row_no = 1, date_format(DATE '2025-06-01' - col_no, 'dd.MM.yy'), string(row_no)) AS cell_text"
+        cells = spark.range(100 * width).selectExpr(*places).selectExpr("*", text)
+        grid = dashboards.grid_table(spark, f"{tmp_path}/{width}")
+        grid.replace(cells)
+        publish(grid, "2025-06-01")
+        read.append(rows_read(spark, partial(publish, grid, "2025-05-31", "2025-06-02")))
+        changed = grid.read().where(f"app_id = 0 AND (col_no = 1 AND row_no = 4 OR col_no > {width} AND row_no = 1)")
+        expected = [(1, "5,50"), (width + 1, "01.06.25"), (width + 2, "02.06.25")]
+        assert_rows(changed.select("col_no", "cell_text"), expected)
+    assert 0 < min(read) and max(read) <= 15 * GROUP_ROWS
+
+
+def test_the_grid_index_follows_whatever_is_written_to_the_grid(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_SEPARATE_WRITES", 2)
+    monkeypatch.setattr(tables, "REWRITE_SHARE", 100)
+    grid, headers = dashboards.grid_table(spark, str(tmp_path)), frame(spark, "header string", zip("abc"))
+    writes = [
+        (grid.upsert, [(1, 1, 1, "a"), (1, 1, 2, "a"), (1, 11, 1, "5"), (1, 11, 2, "6"), (2, 9, 4, None)]),
+        (grid.upsert, [(1, 1, 3, "b"), (1, 7, 3, "2"), (1, 1, 4, "a"), (2, 2, 1, "x"), (3, 1, 1, "c")]),
+        (grid.upsert, [(1, 1, 1, None)]),
+        (grid.upsert, [(1, 11, 3, "7"), (2, 1, 5, "b")]),
+        (grid.replace, [(1, 1, 2, "c")]),
+    ]
+    for write, cells in writes:
+        write(table(spark, "grid_cells", cells))
+        assert_rows(GridIndex(grid).cells_for(headers), outline(grid.read()).drop("header"))
+
+
 @pytest.mark.parametrize("policy", Policy)
 def test_milestones_give_the_labels_of_whole_histories(spark, awkward_dir, tmp_path, policy):
     """Payments arrive roughly in time order, some twice, so both settled and reopened histories occur."""
