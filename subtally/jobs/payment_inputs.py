@@ -41,7 +41,8 @@ REPORTED_FIELDS = (
 class PaymentInputs:
     """Payments, and the installs and exclusion notes for the reports that need them.
 
-    ``labelled`` may hold payments that are already labelled under some policies, for reports to share.
+    ``labelled`` may hold payments that are already labelled under some policies, and ``first_installs`` the table
+    of :mod:`subtally.jobs.first_installs` for the same installs, for reports to share.
     """
 
     payments: DataFrame
@@ -49,6 +50,7 @@ class PaymentInputs:
     exclusion_notes: DataFrame | None = None
     exclusion_domain: str = EXCLUSION_DOMAIN
     labelled: Mapping[Policy, DataFrame] = field(default_factory=dict)
+    first_installs: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, *also: str) -> PaymentInputs:
@@ -101,7 +103,7 @@ class PaymentInputs:
         """The install log, prepared once for all reports."""
         if self.installs is None:
             raise ValueError("This report needs the installs.")
-        return Attribution(self.installs, self.payments, hot_devices=self._hot_keys[1])
+        return Attribution(self.installs, self.payments, self._hot_keys[1], self.first_installs)
 
     def excluded_pairs(self) -> DataFrame:
         """The e-mail and device pairs that the notes name."""

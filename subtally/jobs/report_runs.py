@@ -1,15 +1,15 @@
 """The monthly and the weekly batch of reports, each over one snapshot of its inputs.
 
 A run lives in its folder. It first copies the columns that it needs, so that all its reports agree even if the
-tables change meanwhile, then labels the payments once, and then publishes each report in a subfolder. Started
-again on the same folder, it carries on from the snapshot and skips what is finished. Use a new folder for
-each new run.
+tables change meanwhile. Then it labels the payments and finds the first installs once, and publishes each report in a
+subfolder. Started again on the same folder, it carries on from the snapshot and skips what is finished. Use a new
+folder for each new run.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from subtally.jobs import reports
 from subtally.jobs.billing import publish_row_count
+from subtally.jobs.first_installs import first_installs_table, index_installs
 from subtally.jobs.parallel import in_parallel
 from subtally.jobs.payment_inputs import REPORTED_FIELDS, PaymentInputs
 from subtally.operators.merge import stack
@@ -73,9 +74,8 @@ def run_monthly_reports(inputs: PaymentInputs, folder: str) -> DataFrame:
     if inputs.exclusion_notes is None:
         raise ValueError("The monthly run needs the exclusion notes.")
     snapshot = _snapshot(inputs, folder, exclusion_notes=inputs.exclusion_notes)
-    labelled = _label_once(snapshot["payments"], [Policy.AFTER_PROMO, Policy.FIRST_AUTOPAY], folder)
-    pinned = PaymentInputs(**snapshot, exclusion_domain=inputs.exclusion_domain, labelled=labelled)
-    return _run_steps(pinned, MONTHLY_STEPS, folder)
+    pinned = PaymentInputs(**snapshot, exclusion_domain=inputs.exclusion_domain)
+    return _run_steps(_prepared(pinned, [Policy.AFTER_PROMO, Policy.FIRST_AUTOPAY], folder), MONTHLY_STEPS, folder)
 
 
 def run_weekly_reports(
@@ -84,10 +84,10 @@ def run_weekly_reports(
     """Publish the billing row count and ``WEEKLY_STEPS``, and return the figures of all their summaries."""
     snapshot = _snapshot(inputs, folder, billing=of_apps(billing, app_ids).select("id"))
     billed = snapshot.pop("billing")
-    labelled = _label_once(snapshot["payments"], [Policy.AFTER_PROMO, Policy.PROMO_OR_PRIMARY], folder)
+    pinned = _prepared(PaymentInputs(**snapshot), [Policy.AFTER_PROMO, Policy.PROMO_OR_PRIMARY], folder)
     row_count = Step(lambda _, output: publish_row_count(billed, output), ("NULL", "NULL", "rows", "NULL"))
     steps = {"billing_row_count": row_count, **WEEKLY_STEPS}
-    return _run_steps(PaymentInputs(**snapshot, labelled=labelled), steps, folder)
+    return _run_steps(pinned, steps, folder)
 
 
 def _snapshot(inputs: PaymentInputs, folder: str, **more: DataFrame) -> dict[str, DataFrame]:
@@ -104,6 +104,18 @@ def _snapshot(inputs: PaymentInputs, folder: str, **more: DataFrame) -> dict[str
     return {name: spark.read.schema(rows.schema).parquet(f"{copy}/{name}") for name, rows in sources.items()}
 
 
+def _prepared(inputs: PaymentInputs, policies: Sequence[Policy], folder: str) -> PaymentInputs:
+    """The inputs with the stored labels and first installs that the run's reports share."""
+    spark, path = inputs.payments.sparkSession, f"{folder}/first_installs"
+    table = first_installs_table(spark, path)
+    labelled, first_installs = in_parallel(
+        spark,
+        lambda: _label_once(inputs.payments, policies, folder),
+        lambda: table.read() if table.exists() else index_installs(inputs.installs, path),
+    )
+    return replace(inputs, labelled=labelled, first_installs=first_installs)
+
+
 def _label_once(payments: DataFrame, policies: Sequence[Policy], folder: str) -> dict[Policy, DataFrame]:
     """The conversions and renewals under each policy, from a single pass over the histories."""
     table = Table(payments.sparkSession, f"{folder}/labelled")

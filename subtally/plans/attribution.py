@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from subtally.functions.numbers import MONEY_TOTAL, sum_counts, sum_money
 from subtally.functions.payments import is_successful
+from subtally.operators.lookup import lookup_join
 from subtally.operators.merge import first_per_key
 from subtally.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, salted_join
 from subtally.vocabulary import UNKNOWN_TRACKER
@@ -16,22 +17,39 @@ from subtally.vocabulary import UNKNOWN_TRACKER
 DEVICE = ["device_id"]
 
 
-def _tracker() -> Column:
+def named_tracker() -> Column:
+    """The ``tracker_name``, or ``unknown`` where there is none."""
     return F.coalesce("tracker_name", F.lit(UNKNOWN_TRACKER))
 
 
+def device_installs(installs: DataFrame) -> DataFrame:
+    """The installs that name a profile, which is a payment's ``device_id``."""
+    return installs.where("profile_id IS NOT NULL").selectExpr("profile_id AS device_id", "install_seq", "tracker_name")
+
+
+def first_installs(installs: DataFrame) -> DataFrame:
+    """The first of each device's :func:`device_installs`, even if only a later one names a tracker."""
+    return first_per_key(device_installs(installs), DEVICE, ["install_seq"])
+
+
 class Attribution:
     """The install log, ready to be joined by ``device_id`` to ``payments`` or anything derived from them.
 
     Every join adds the install's ``tracker_name`` as it is, and ``tracker``, which is ``unknown`` where that
     is null or there is no install. Null devices match nothing. ``payments`` are only sampled, at the first join,
     to learn which devices need salting, and not at all if ``hot_devices`` says so already.
+
+    ``first_installs`` are those of the same log as stored in buckets, if they are; joining them shuffles no install.
     """
 
-    def __init__(self, installs: DataFrame, payments: DataFrame, hot_devices: HotKeys | None = None):
-        self._installs = installs.where("profile_id IS NOT NULL").selectExpr(
-            "profile_id AS device_id", "install_seq", "tracker_name"
-        )
+    def __init__(
+        self,
+        installs: DataFrame,
+        payments: DataFrame,
+        hot_devices: HotKeys | None = None,
+        first_installs: DataFrame | None = None,
+    ):
+        self._log, self._installs, self._stored_firsts = installs, device_installs(installs), first_installs
         self._payments, self._known_hot = payments, hot_devices
 
     @cached_property
@@ -40,11 +58,14 @@ class Attribution:
 
     def devices(self) -> DataFrame:
         """Every installed device with the ``tracker`` of its first install."""
-        return self._first_installs().withColumn("tracker", _tracker())
+        return self._first_installs().withColumn("tracker", named_tracker())
 
     def first_install(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Credit each row once, to its device's first install, even if only a later one names a tracker."""
-        return self._join(rows, self._first_installs(), how)
+        if self._stored_firsts is None:
+            return self._join(rows, self._first_installs(), how)
+        joined = lookup_join(rows, self._stored_firsts, "device_id", how, self._hot_devices)
+        return joined.withColumn("tracker", named_tracker())
 
     def each_tracker(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Credit each row to all its device's installs, as one row per tracker weighted by ``credits``.
@@ -59,10 +80,10 @@ class Attribution:
         return self._join(rows, self._installs, how, find_hot_keys(self._installs, DEVICE))
 
     def _first_installs(self) -> DataFrame:
-        return first_per_key(self._installs, DEVICE, ["install_seq"])
+        return first_installs(self._log) if self._stored_firsts is None else self._stored_firsts
 
     def _join(self, rows: DataFrame, installs: DataFrame, how: str, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
-        return salted_join(rows, installs, DEVICE, how, self._hot_devices, hot).withColumn("tracker", _tracker())
+        return salted_join(rows, installs, DEVICE, how, self._hot_devices, hot).withColumn("tracker", named_tracker())
 
 
 def times_credited(attributed: DataFrame) -> Column:
@@ -84,7 +105,7 @@ def device_lookup(installs: DataFrame) -> DataFrame:
     )
     return per_tracker.groupBy("profile_id").agg(
         F.min("first_seq").alias("install_seq"),
-        F.min_by(_tracker(), "first_seq").alias("tracker"),
+        F.min_by(named_tracker(), "first_seq").alias("tracker"),
         F.sum("rows").alias("installs"),
         F.count("tracker_name").alias("trackers"),
     )

@@ -5,19 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from subtally.jobs import reports
+from subtally.jobs.first_installs import index_installs
 from subtally.jobs.payment_inputs import PaymentInputs
-from subtally.plans import attribution, exclusions, tracker_reports
+from subtally.plans import attribution, exclusions, install_timing, tracker_reports
 from subtally.queries.sql_parts import (
     DISTINCT_PAYMENTS,
     FIRST_INSTALLS,
     PAYMENT_LABEL,
+    REAL_DEVICE,
     SPACE,
     SUCCESSFUL,
     attributed,
     labelled,
     money,
 )
-from subtally.sources.tables import read_table
+from subtally.sources.tables import read_table, read_tables
 from subtally.workspace import scratch_folder
 
 
@@ -44,6 +46,17 @@ ATTRIBUTE_PAYMENTS_SQL = f"""
     SELECT payment_id, paid_at, amount, device_id, tracker, install_seq FROM {attributed("payments")}"""
 
 
+def attribute_from_install_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`attribute_payments`, from first installs that are stored in buckets for many reports to share."""
+    payments, installs = read_tables(spark, data_dir, "payments", "installs")
+    credit = attribution.Attribution(installs, payments, first_installs=index_installs(installs, scratch_folder(spark)))
+    payments = payments.select("payment_id", "paid_at", "amount", "device_id")
+    return credit.first_install(payments).select(*payments.columns, "tracker", "install_seq")
+
+
+ATTRIBUTE_FROM_INSTALL_INDEX_SQL = ATTRIBUTE_PAYMENTS_SQL
+
+
 def matched_payment_installs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment beside every install of its device."""
     inputs = PaymentInputs.from_tables(spark, data_dir, "installs")
@@ -192,3 +205,61 @@ REMAINING_PAYMENTS_REPORT_SQL = f"""
     SELECT date_trunc('month', paid_at)::DATE AS month_start, tracker, strftime(paid_at, '%B %Y') AS month_label,
            count(DISTINCT email) AS payers, {money("sum(amount)")} AS revenue
     FROM {_REMAINING} WHERE paid_at IS NOT NULL AND tracker IS NOT NULL GROUP BY ALL"""
+
+
+def attribution_timing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue credited to installs that came after the payment or weren't the earliest, and where it belongs."""
+    return install_timing.timing_audit(*read_tables(spark, data_dir, "payments", "installs", "install_times"))
+
+
+_TIMED_INSTALLS = """(
+    SELECT profile_id AS device_id, install_seq, installed_at, coalesce(tracker_name, 'unknown') AS tracker
+    FROM installs LEFT JOIN install_times USING (install_seq))"""
+ATTRIBUTION_TIMING_AUDIT_SQL = f"""
+    WITH paid AS (
+        SELECT payment_id, paid_at, amount, first(i ORDER BY install_seq) AS credited,
+               first(i ORDER BY installed_at, install_seq) FILTER (installed_at <= paid_at) AS earlier
+        FROM {DISTINCT_PAYMENTS} JOIN {_TIMED_INSTALLS} i USING (device_id)
+        WHERE {SUCCESSFUL} AND paid_at IS NOT NULL GROUP BY ALL)
+    SELECT date_trunc('month', paid_at)::DATE AS month_start, credited.tracker AS credited_tracker,
+           earlier.tracker AS prior_tracker,
+           CASE WHEN credited.installed_at IS NULL THEN 'undated' WHEN earlier IS NULL THEN 'paid_before_install'
+                WHEN credited.install_seq = earlier.install_seq THEN 'confirmed' ELSE 'earlier_install' END AS outcome,
+           count(*) AS payments, {money("sum(amount)")} AS revenue
+    FROM paid GROUP BY ALL"""
+
+
+def tracker_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tracker's spend against the revenue so far of its monthly install cohorts, and when it pays back."""
+    tables = read_tables(spark, data_dir, "payments", "installs", "install_times", "tracker_spend")
+    return install_timing.payback(*tables)
+
+
+TRACKER_PAYBACK_SQL = f"""
+    WITH acquired AS (
+        SELECT *, date_trunc('month', installed_at)::DATE AS cohort_month FROM {_TIMED_INSTALLS}
+        WHERE {REAL_DEVICE} AND installed_at IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY installed_at, install_seq) = 1),
+    cohorts AS (
+        SELECT tracker, cohort_month, coalesce(devices, 0) AS devices, {money("spend")} AS spend
+        FROM (SELECT tracker, cohort_month, count(*) AS devices FROM acquired GROUP BY ALL)
+        FULL JOIN (SELECT coalesce(tracker_name, 'unknown') AS tracker, date_trunc('month', date)::DATE AS cohort_month,
+                          sum(amount) AS spend
+                   FROM (SELECT DISTINCT * FROM tracker_spend) WHERE date IS NOT NULL GROUP BY ALL)
+        USING (tracker, cohort_month)),
+    months AS (
+        SELECT tracker, cohort_month, month, {money("sum(amount)")} AS revenue
+        FROM (SELECT tracker, cohort_month, date_trunc('month', paid_at)::DATE AS month, amount
+              FROM {DISTINCT_PAYMENTS} JOIN acquired USING (device_id) WHERE {SUCCESSFUL} AND paid_at >= installed_at
+              UNION ALL SELECT tracker, cohort_month, cohort_month, NULL FROM cohorts)
+        GROUP BY ALL),
+    paid_back AS (
+        SELECT tracker, min(month) AS tracker_payback_month
+        FROM months m JOIN (SELECT tracker, sum(spend) AS spend FROM cohorts GROUP BY tracker) USING (tracker)
+        WHERE spend > 0 AND spend <= (SELECT sum(revenue) FROM months WHERE tracker = m.tracker AND month <= m.month)
+        GROUP BY tracker)
+    SELECT tracker, cohort_month, month, devices, spend, revenue, {money("so_far")} AS cumulative_revenue,
+           min(month) FILTER (spend > 0 AND so_far >= spend) OVER (PARTITION BY tracker, cohort_month) AS payback_month,
+           tracker_payback_month
+    FROM (SELECT *, sum(revenue) OVER (PARTITION BY tracker, cohort_month ORDER BY month) AS so_far FROM months)
+    JOIN cohorts USING (tracker, cohort_month) LEFT JOIN paid_back USING (tracker)"""
