@@ -7,7 +7,7 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +16,13 @@ from pyspark.sql.types import StructType
 
 from subtally import vocabulary
 from subtally.jobs import acquisition, billing, dashboards, exports, report_runs, reports
+from subtally.jobs.app_database import AppDatabase, AppTable
+from subtally.jobs.first_installs import first_installs_table, index_installs
 from subtally.jobs.landing import LandingTables
+from subtally.jobs.manifest import Manifest, Scan
 from subtally.jobs.payment_inputs import PaymentInputs
 from subtally.periods import ALL_DATES, Period
+from subtally.plans import wide
 from subtally.plans.campaigns import PushCampaign
 from subtally.plans.lifecycle import Policy
 from subtally.queries.catalog import named_queries
@@ -32,7 +36,7 @@ from subtally.streaming import acquisition as acquisition_streams
 from subtally.streaming import payments as payment_streams
 from subtally.streaming.exports import ingest_export_folder
 from subtally.streaming.runner import Schedule
-from subtally.workspace import Folder
+from subtally.workspace import Folder, literal_path
 
 Arguments = argparse.Namespace
 
@@ -76,6 +80,10 @@ def _database(path: str) -> Database:
     return Database(**json.loads(Path(path).read_text(encoding="utf-8")))
 
 
+def _app_tables(path: str) -> dict[str, AppTable]:
+    return {role: AppTable(**table) for role, table in json.loads(Path(path).read_text(encoding="utf-8")).items()}
+
+
 _OPTIONS = {
     "query": dict(choices=sorted(named_queries()), metavar="QUERY", help="one of %(choices)s"),
     "report": dict(choices=REPORTS, metavar="REPORT", help="one of %(choices)s"),
@@ -102,6 +110,15 @@ _OPTIONS = {
     "--grid": dict(help="the table of dashboard cells (default: <output>/grid)"),
     "--missing": dict(choices=[way.value for way in dashboards.MissingDates], default="append", help="for new dates"),
     "--strict": dict(action="store_true", help="stop at a file that fits no layout or has a faulty header"),
+    "--recheck": dict(action="store_true", help="read all files, not only those whose length or time has changed"),
+    "--any-iso-time": dict(action="store_true", help="also read bare dates, fractional seconds and the like"),
+    "--quoted-breaks": dict(action="store_true", help="also read quoted fields that hold line breaks"),
+    "--first-installs": dict(help="the output of index-installs for the same installs, to credit payments from"),
+    "--add": dict(action="store_true", help="the installs are only new ones, to be added to those indexed before"),
+    "--folder-per": dict(choices=["day", "week", "month"], default="month", help="how the history is partitioned"),
+    "--tables": dict(type=_app_tables, default={}, help='JSON file that describes the "days" and "campaigns" tables'),
+    "--between": dict(type=date.fromisoformat, nargs=2, metavar="DAY", help="a column for each of these days"),
+    "--ids": dict(nargs="+", default=["app_id", "metric"], help="the columns that identify a row of the wide table"),
     "--every": dict(help="keep running, with a batch every such interval; otherwise catch up and end"),
 }
 
@@ -118,7 +135,8 @@ def _report(spark: SparkSession, args: Arguments) -> None:
     choices = {name: value for name, value in given.items() if value}
     if fixed := sorted(choices.keys() - inspect.signature(report).parameters.keys()):
         raise SystemExit(f"{args.report} offers no choice of {' or '.join(fixed)}")
-    report(_payment_inputs(spark, args), args.output, **choices)
+    stored = args.first_installs and first_installs_table(spark, args.first_installs).read()
+    report(replace(_payment_inputs(spark, args), first_installs=stored), args.output, **choices)
 
 
 def _monthly_run(spark: SparkSession, args: Arguments) -> None:
@@ -144,12 +162,24 @@ def _extract_billing(spark: SparkSession, args: Arguments) -> None:
 
 def _load_exports(spark: SparkSession, args: Arguments) -> None:
     """Add export files of one layout to a typed table."""
-    exports.load_export_folder(spark, args.folder, LAYOUTS[args.layout], args.output, args.strict)
+    layout, leniencies = LAYOUTS[args.layout], {"any_iso_time": args.any_iso_time, "quoted_breaks": args.quoted_breaks}
+    exports.load_export_folder(spark, args.folder, layout, args.output, args.strict, Scan(args.recheck), **leniencies)
+
+
+def _pending_files(spark: SparkSession, args: Arguments) -> None:
+    """Show which files of a folder the next load into the output would read, without opening any."""
+    due = Manifest(spark, args.output).survey(args.folder).where("state != 'unchanged'")
+    due.select("state", "file_name", "length", "modified").orderBy("file_name").show(100, truncate=False)
+
+
+def _index_installs(spark: SparkSession, args: Arguments) -> None:
+    """Store each device's first install in buckets, for reports to share."""
+    index_installs(_table(spark, args, "installs"), args.output, args.add)
 
 
 def _merge_exports(spark: SparkSession, args: Arguments) -> None:
     """Merge overlapping payment exports into one current row per payment."""
-    exports.PaymentArchive(spark, args.output).merge(read_export_folder(spark, args.folder), args.strict)
+    exports.PaymentArchive(spark, args.output).merge_folder(args.folder, args.strict, Scan(args.recheck))
 
 
 def _check_exports(spark: SparkSession, args: Arguments) -> None:
@@ -164,7 +194,7 @@ def _watch_exports(spark: SparkSession, args: Arguments) -> None:
 
 def _sync_landing(spark: SparkSession, args: Arguments) -> None:
     """Keep typed tables in step with a mixed folder whose exports are overwritten."""
-    LandingTables(spark, args.output).sync_folder(args.folder, args.strict)
+    LandingTables(spark, args.output).sync_folder(args.folder, args.strict, Scan(args.recheck))
 
 
 def _refresh_dashboards(spark: SparkSession, args: Arguments) -> None:
@@ -189,6 +219,14 @@ def _refresh_campaigns(spark: SparkSession, args: Arguments) -> None:
         acquisition.refresh_campaigns(responses, history, args.output, push=push)
 
 
+def _sync_app_database(spark: SparkSession, args: Arguments) -> None:
+    """Merge one app's KPIs and campaign days into its own database tables, which have no app column."""
+    if not args.database or args.app_id is None:
+        raise SystemExit("sync-app-database needs --database and --app-id")
+    responses, push = _table(spark, args, "report_responses"), PushCampaign(args.campaign, args.keyword)
+    AppDatabase(spark, args.database, args.app_id, **args.tables).sync(responses, args.output, args.as_of, push)
+
+
 def _publish_kpis(spark: SparkSession, args: Arguments) -> None:
     """Write the daily history into the dashboards."""
     daily, missing = _table(spark, args, "daily_history"), dashboards.MissingDates(args.missing)
@@ -202,7 +240,7 @@ def _publish_costs(spark: SparkSession, args: Arguments) -> None:
 
 def _sync_store(spark: SparkSession, args: Arguments) -> None:
     """Correct the dashboards' store-page conversions from store exports."""
-    dashboards.sync_store_folder(args.folder, _grid(spark, args), args.output, args.app_id)
+    dashboards.sync_store_folder(args.folder, _grid(spark, args), args.output, args.app_id, args.strict)
 
 
 def _export_sheets(spark: SparkSession, args: Arguments) -> None:
@@ -215,6 +253,19 @@ def _import_sheets(spark: SparkSession, args: Arguments) -> None:
     dashboards.import_sheets(args.folder, _grid(spark, args), args.app_id)
 
 
+def _export_wide(spark: SparkSession, args: Arguments) -> None:
+    """Publish the daily history as a table with metrics down and a column per date."""
+    dates = args.between and Period(args.between[0], args.between[1] + timedelta(days=1)).days()
+    publish_table(wide.wide_kpis(_table(spark, args, "daily_history"), dates), f"{args.output}/wide")
+
+
+def _import_wide(spark: SparkSession, args: Arguments) -> None:
+    """Publish a Parquet table with a column per date as a row per figure."""
+    published = Table(spark, args.folder)
+    rows = published.read() if published.exists() else spark.read.parquet(literal_path(args.folder))
+    publish_table(wide.unpivot_dates(rows, args.ids, as_numbers=True), f"{args.output}/long")
+
+
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current as Parquet files land in the folders of the warehouse tables."""
     start, streamed, whole = STREAMS[args.stream]
@@ -224,27 +275,33 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 
 _PAYMENT_OPTIONS = "--data --from --payment-files --payment-layout --install-files --strict --exclusion-domain".split()
-_HISTORY_OPTIONS = ["--data", "--database", "--table", "--as-of"]
+_HISTORY_OPTIONS = ["--data", "--database", "--table", "--folder-per", "--as-of"]
+_APP_DATABASE_OPTIONS = ["--data", "--database", "--app-id", "--tables", "--as-of"]
 _DASHBOARD_OPTIONS = ["--data", "--grid", "--date", "--as-of"]
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], list[str]]] = {
     "query": (_query, ["query", "--data"]),
-    "report": (_report, ["report", *_PAYMENT_OPTIONS, "--policy", "--all-installs"]),
+    "report": (_report, ["report", *_PAYMENT_OPTIONS, "--policy", "--all-installs", "--first-installs"]),
+    "index-installs": (_index_installs, ["--data", "--from", "--add"]),
     "monthly-run": (_monthly_run, _PAYMENT_OPTIONS),
     "weekly-run": (_weekly_run, [*_PAYMENT_OPTIONS, "--database", "--app-ids"]),
     "extract-billing": (_extract_billing, ["--database", "--app-ids"]),
-    "load-exports": (_load_exports, ["layout", "folder", "--strict"]),
-    "merge-exports": (_merge_exports, ["folder", "--strict"]),
+    "load-exports": (_load_exports, ["layout", "folder", "--strict", "--recheck", "--any-iso-time", "--quoted-breaks"]),
+    "pending-files": (_pending_files, ["folder"]),
+    "merge-exports": (_merge_exports, ["folder", "--strict", "--recheck"]),
     "check-exports": (_check_exports, ["folder", "--strict"]),
     "watch-exports": (_watch_exports, ["folder", "--every", "--strict"]),
-    "sync-landing": (_sync_landing, ["folder", "--strict"]),
+    "sync-landing": (_sync_landing, ["folder", "--strict", "--recheck"]),
     "refresh-kpis": (_refresh_kpis, [*_HISTORY_OPTIONS, "--grid", "--date"]),
     "refresh-dashboards": (_refresh_dashboards, _DASHBOARD_OPTIONS),
     "refresh-campaigns": (_refresh_campaigns, [*_HISTORY_OPTIONS, "--campaign", "--keyword"]),
+    "sync-app-database": (_sync_app_database, [*_APP_DATABASE_OPTIONS, "--campaign", "--keyword"]),
     "publish-kpis": (_publish_kpis, [*_DASHBOARD_OPTIONS, "--from", "--missing", "--cost-ratios"]),
     "publish-costs": (_publish_costs, ["--data", "--grid"]),
     "sync-store": (_sync_store, ["folder", "--data", "--grid", "--app-id", "--strict"]),
     "export-sheets": (_export_sheets, ["--data", "--grid"]),
     "import-sheets": (_import_sheets, ["folder", "--data", "--grid", "--app-id"]),
+    "export-wide": (_export_wide, ["--data", "--from", "--between"]),
+    "import-wide": (_import_wide, ["folder", "--ids"]),
     "stream": (_stream, ["stream", "--data", "--from", "--every"]),
 }
 
@@ -282,7 +339,8 @@ def _payment_inputs(spark: SparkSession, args: Arguments) -> PaymentInputs:
 def _history(spark: SparkSession, args: Arguments, name: str) -> KeyedTable:
     if args.database:
         return acquisition.history_in_database(spark, name, args.database, args.table)
-    return acquisition.history_table(spark, name, f"{args.output}/{name}", _optional_table(spark, args, name))
+    initial = _optional_table(spark, args, name)
+    return acquisition.history_table(spark, name, f"{args.output}/{name}", initial, args.folder_per)
 
 
 def _grid(spark: SparkSession, args: Arguments) -> Table:

@@ -38,6 +38,7 @@ def run(spark, samples, tmp_path):
         ("query campaign_funnel --data DATA", ""),
         ("report tracker_revenue --data DATA --all-installs", "matched"),
         ("load-exports installs FILES --strict", "records"),
+        ("load-exports payments_sectioned FILES --recheck --any-iso-time --quoted-breaks", "manifest"),
         ("merge-exports FILES", "payments"),
         ("check-exports FILES", "totals"),
         ("watch-exports FILES", "files"),
@@ -96,3 +97,32 @@ def test_a_stream_catches_up_and_ends(spark, samples, run, tmp_path):
 def test_contradictory_options_are_refused(run, command, complaint):
     with pytest.raises(SystemExit, match=complaint):
         run(command)
+
+
+def test_pending_files_are_listed(run, capsys):
+    run("pending-files FILES")
+    assert "new  |app1000000/store.csv" in capsys.readouterr().out
+
+
+def test_a_wide_table_goes_out_and_comes_back(spark, run):
+    output = run("export-wide --data DATA --between 2024-06-03 2024-12-31")
+    assert Table(spark, f"{output}/wide").read().columns[-1] == "31.12.24"
+    run(f"import-wide {output}/wide")
+    assert Table(spark, f"{output}/long").read().columns == ["app_id", "metric", "date", "header", "value"]
+
+
+def test_a_report_from_indexed_installs_is_the_same(spark, run):
+    plain = published_text(spark, run("report tracker_revenue --data DATA") / "text")
+    index = run("index-installs --data DATA")
+    assert published_text(spark, run(f"report tracker_revenue --data DATA --first-installs {index}") / "text") == plain
+
+
+def test_an_apps_database_is_synced_as_described(spark, samples, run, tmp_path):
+    url = json.loads((tmp_path / "database.json").read_text())["url"]
+    for name, types in (("daily_history", "date DATE"), ("campaign_history", "campaign VARCHAR(500)")):
+        empty = read_table(spark, str(samples / "sf0.001"), name).drop("app_id").limit(0)
+        empty.write.option("createTableColumnTypes", types).jdbc(url, name)
+    described = tmp_path / "tables.json"
+    described.write_text(json.dumps({"days": {"name": "daily_history"}, "campaigns": {"name": "campaign_history"}}))
+    run(f"sync-app-database --data DATA --database DATABASE --app-id 1000000 --tables {described}")
+    assert not any(spark.read.jdbc(url, name).isEmpty() for name in ("daily_history", "campaign_history"))
