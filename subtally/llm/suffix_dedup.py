@@ -32,12 +32,15 @@ from subtally.llm.frames import join_findings, map_batches, one_row_per_id, stor
 from subtally.llm.stretches import STRETCH_SCHEMA, Bundles, find_bundles, narrow
 from subtally.llm.suffix_sort import sort_strings
 from subtally.llm.tokens import Bytes, prefix_sums
+from subtally.operators.skew import task_count
 
 # A row without a suffix is a span that is already known to repeat.
 _SUFFIX_SCHEMA = "doc_id long, offset long, size long, before binary, suffix binary"
 _ORDER = ["suffix", "before", "doc_id", "offset"]
 _PIECE_BYTES = 1 << 20
 _SAMPLES_PER_BUCKET = 64
+# A range of fewer suffixes would pass on too many of them as its boundaries.
+_LEAST_IN_RANGE = 64
 
 
 def remove_repeated_bytes(
@@ -79,14 +82,20 @@ def _repeated_spans(stretches: DataFrame, lead: int, window: int, bucket_suffixe
     """Spans that together cover just the repeated windows of the stretches."""
     found, last_count = [], math.inf
     while True:
-        suffixes = map_batches(stretches, _lead_suffixes, _SUFFIX_SCHEMA, lead=lead, window=window)
-        count = suffixes.count()
-        if count > max(bucket_suffixes, last_count / 2) and lead < window:
-            lead, last_count = window - (window - lead) // 4, math.inf
-            continue
-        outcome = store(_search_buckets(in_buckets(suffixes, count, bucket_suffixes, max_ranges), lead, window))
+        with working_tables(stretches.sparkSession) as keep:
+            suffixes = store(map_batches(stretches, _lead_suffixes, _SUFFIX_SCHEMA, lead=lead, window=window))
+            count = suffixes.count()
+            if count > max(bucket_suffixes, last_count / 2) and lead < window:
+                lead, last_count = window - (window - lead) // 4, math.inf
+                continue
+            # What earlier passes left at their boundaries is compared without any, once it fits into one bucket.
+            if is_last := bool(found) and count <= bucket_suffixes:
+                bucketed = suffixes.repartition(1).withColumn("bucket", F.lit(0))
+            else:
+                bucketed = in_buckets(suffixes, count, bucket_suffixes, max_ranges)
+            outcome = keep(_search_buckets(bucketed, lead, window))
         found.append(outcome.where(F.col("text").isNull()))
-        if count <= bucket_suffixes:
+        if is_last:
             return reduce(DataFrame.unionByName, found)
         stretches, last_count = outcome.where(F.col("text").isNotNull()), count
 
@@ -97,9 +106,8 @@ def in_buckets(suffixes: DataFrame, count: int, bucket_suffixes: int, max_ranges
     A task reads its sample first, and leaves it to Spark's spilling sort to gather the buckets by their numbers. So it
     never holds its whole range.
     """
-    if count <= bucket_suffixes:
-        # No pass follows to compare across boundaries, so this one must have none.
-        return suffixes.repartition(1).withColumn("bucket", F.lit(0))
+    busy_tasks = min(task_count(suffixes.sparkSession), count // _LEAST_IN_RANGE)
+    ranges = min(max(math.ceil(count / bucket_suffixes), busy_tasks, 2), max_ranges)
     stride = max(1, bucket_suffixes // _SAMPLES_PER_BUCKET)
 
     def number_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +125,7 @@ def in_buckets(suffixes: DataFrame, count: int, bucket_suffixes: int, max_ranges
             yield batch.drop_columns("sampled").append_column("bucket", pa.array(numbers, pa.int32()))
 
     return (
-        suffixes.repartitionByRange(min(math.ceil(count / bucket_suffixes), max_ranges), *_ORDER)
+        suffixes.repartitionByRange(ranges, *_ORDER)
         .withColumn("sampled", F.xxhash64("doc_id", "offset") % stride == 0)
         .sortWithinPartitions(F.desc("sampled"))
         .mapInArrow(number_buckets, f"{_SUFFIX_SCHEMA}, bucket int")

@@ -10,6 +10,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from subtally.llm import queries, suffix_dedup
 from subtally.llm.exact_dedup import find_exact_copies
 from subtally.llm.jaccard_join import Similarity, count_links, similar_groups, similar_pairs
 from subtally.llm.substring_dedup import doubling_lengths, remove_repeated_words
@@ -110,6 +111,23 @@ def test_repeated_bytes_with_many_buckets_in_a_range(spark, window, bucket_suffi
     assert_rows(result, _without_repeated_bytes(texts, window))
 
 
+def test_the_query_of_repeated_bytes_compares_across_ranges_even_on_a_small_sample(spark, samples, monkeypatch):
+    def counting(*arguments):
+        placed = in_buckets(*arguments)
+        ranges.append(placed.select(F.spark_partition_id()).distinct().count())
+        return placed
+
+    ranges, sample_dir = [], str(samples / "sf0.01")
+    monkeypatch.setattr(suffix_dedup, "in_buckets", counting)
+    texts = dict(queries.read_corpus(spark, sample_dir).select("doc_id", "text").collect())
+    expected = [
+        (key, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for key, size, spans, kept in _without_repeated_bytes(texts, 400)
+    ]
+    assert_rows(queries.repeated_bytes_removed(spark, sample_dir), expected)
+    assert ranges == [8]
+
+
 def test_buckets_stay_small_and_in_order_however_large_their_range(spark):
     """A third of the suffixes are equal, and each range arrives in several batches."""
     suffix = "unhex(md5(string(if(id % 3 = 0, 0, id)))) AS suffix"
