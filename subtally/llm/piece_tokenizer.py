@@ -48,6 +48,8 @@ class Vocabulary:
     def load(cls, model_file: str) -> Vocabulary:
         """Read a merge-type model that falls back on bytes, keeps text as it is and has no piece across words."""
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+        if _is_unigram(model):
+            raise ValueError(f"{model_file} is a unigram model, whose pieces are not found by merging.")
         pieces = [model.id_to_piece(number) for number in range(model.get_piece_size())]
         scores, byte_ids, surfaces = {}, {}, []
         for number, piece in enumerate(pieces):
@@ -222,6 +224,15 @@ def _stay_apart(left_merges: list[_Merge], right_merges: list[_Merge], scores: d
     return True
 
 
+def _is_unigram(model: sentencepiece.SentencePieceProcessor) -> bool:
+    """The library does not tell a model's type, but only unigram models can list several encodings of a text."""
+    try:
+        model.nbest_encode("a", nbest_size=2)
+    except (RuntimeError, ValueError):
+        return False
+    return True
+
+
 def _escaped(text: str) -> str:
     return text and SPACE + text.replace(" ", SPACE)
 

@@ -51,3 +51,10 @@ def test_decoding_ids_that_no_text_gives(spark, library, vocabulary):
     lists = [[1, *word, 2], [0, *word], [*stray, *word], stray[2:], [1, 2], None]
     decoded = decode_documents(spark.createDataFrame(list(enumerate(lists)), "doc_id int, ids array<long>"), vocabulary)
     assert_rows(decoded, [(key, ids, library.decode(ids or [])) for key, ids in enumerate(lists)])
+
+
+def test_a_unigram_model_is_refused(library, tmp_path):
+    # A later field of the file overrides an earlier one; this sets the trainer's model type to unigram.
+    (tmp_path / "unigram.model").write_bytes(library.serialized_model_proto() + b"\x12\x02\x18\x01")
+    with pytest.raises(ValueError, match="unigram model"):
+        Vocabulary.load(str(tmp_path / "unigram.model"))
