@@ -124,11 +124,16 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's word counts, and whether it passes the base rules and the limits on repetition."""
-    verdicts = judge_documents(read_corpus(spark, data_dir))
-    return verdicts.select([name for name in verdicts.columns if not name.endswith("_coverage")])
+    """Each document's word counts, whether it passes the base rules and the limits on repetition, and its coverages."""
+    return judge_documents(read_corpus(spark, data_dir))
 
 
+_LINE_CHARS_SQL = "(SELECT coalesce(sum(later * chars), 0) FROM lines l WHERE l.doc_id = m.doc_id)"
+_NGRAM_COVERAGES_SQL = ", ".join(
+    f"""(SELECT coalesce(sum(chars), 0) FROM coverage c WHERE c.doc_id = m.doc_id AND n = {n})
+        / greatest(word_chars, 1) AS dup_{n}gram_coverage"""
+    for n in range(5, 11)
+)
 REPETITION_VERDICTS_SQL = f"""
 WITH worded AS (
     SELECT doc_id, coalesce(text, '') AS text, {_WORDS_SQL} AS words FROM documents
@@ -159,8 +164,9 @@ WITH worded AS (
 )
 SELECT *, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed,
     NOT base_failed
-    AND (SELECT 100 * coalesce(sum(later * chars), 0) FROM lines l WHERE l.doc_id = m.doc_id) <= 20 * word_chars
-    AND NOT EXISTS (FROM coverage c WHERE c.doc_id = m.doc_id AND 100 * chars > (20 - n) * word_chars) AS kept
+    AND 100 * {_LINE_CHARS_SQL} <= 20 * word_chars
+    AND NOT EXISTS (FROM coverage c WHERE c.doc_id = m.doc_id AND 100 * chars > (20 - n) * word_chars) AS kept,
+    {_LINE_CHARS_SQL} / greatest(word_chars, 1) AS dup_line_coverage, {_NGRAM_COVERAGES_SQL}
 FROM measured m
 """
 
