@@ -20,7 +20,7 @@ class Groups:
     """The groups of at least ``least_rows`` rows of a stored table.
 
     ``summary`` holds each one's number of ``rows`` and its ``aggregates``, which are SQL. Since the sizes are exact,
-    keys are salted by their share alone, and so in the same way at every size of the table.
+    keys are ``hot`` by their share alone, and so in the same way at every size of the table.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], least_rows: int = 1, **aggregates: str):
@@ -29,7 +29,7 @@ class Groups:
         self.summary = store(rows.groupBy(*keys).agg(*values).where(F.col("rows") >= least_rows))
         share = rows.count() / task_count(rows.sparkSession)
         hot = self.summary.where(F.col("rows") > max(1, share / _HOT_KEYS_PER_TASK)).select(F.xxhash64(*keys), "rows")
-        self._hot = HotKeys({key: min(size, math.ceil(_PIECES_PER_TASK * size / share)) for key, size in hot.collect()})
+        self.hot = HotKeys({key: min(size, math.ceil(_PIECES_PER_TASK * size / share)) for key, size in hot.collect()})
 
     def annotate(self, rows: DataFrame) -> DataFrame:
         """Those of the table's ``rows`` that are in a group, each with its summary."""
@@ -37,4 +37,4 @@ class Groups:
 
     def join(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
         """Join some of the table's ``rows`` to narrow rows about their keys, which may be too many to broadcast."""
-        return salted_join(rows, per_key.hint("shuffle_hash"), self._keys, how, self._hot)
+        return salted_join(rows, per_key.hint("shuffle_hash"), self._keys, how, self.hot)

@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 
 from subtally.llm.divide_skip import InvertedIndex
 from subtally.llm.frames import join_findings, map_batches, one_row_per_id, store, working_tables
+from subtally.llm.groups import Groups
 from subtally.llm.tokens import RollingHash, Words, list_column, list_values, owners, prefix_sums
 from subtally.operators.components import connected_components
 from subtally.operators.merge import stack
-from subtally.operators.skew import HotKeys, find_hot_keys, salted_join
+from subtally.operators.skew import HotKeys, salted_join
 
 # The screened part of the hash range, as a multiple of the share of its shingles that a linked set may have alone.
 _SCREEN_MARGIN = Fraction(3, 2)
@@ -110,7 +111,7 @@ def _join(docs: DataFrame, similarity: Similarity, every_link: bool) -> tuple[Da
     sets = store(map_batches(suspects, _whole_sets, schema, width=similarity.width))
 
     postings = store(_short_lists(sets, similarity.ratio))
-    hot = find_hot_keys(postings, ["shingle"])
+    hot = Groups(postings, ["shingle"], least_rows=2).hot
     followers = _in_pieces(store(_follow_leaders(postings, hot)), ["leader"], "piece", similarity)
     seated = (
         followers.select(*_BLOCK, F.posexplode(F.array("doc_id", "leader")).alias("seat", "doc_id"))
