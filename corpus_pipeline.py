@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, drop exact and near copies, mix the sources and tokenize.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return the
-columns of the documents table, and no others. A null text is empty, and an empty table gives an empty result.
+columns of the documents table, and no others. A null text is empty, and an empty table gives an empty result. Every
+stage takes a text whole, however long it is; one text has to fit in a task's memory.
 """
 
 from __future__ import annotations
@@ -42,7 +43,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, copies included, with digests of them and of the text that they decode to."""
+    """The token ids of every row, copies included, with digests of them and of the text that they decode to.
+
+    A null or empty text has no ids, rows without an id are encoded too, and other columns are ignored.
+    """
     return tokenized(docs)
 
 

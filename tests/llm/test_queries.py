@@ -140,3 +140,15 @@ def test_stages_take_odd_rows_unfiltered(spark, name, stage):
     rows = result.collect()
     assert result.columns == ["doc_id", *corpus_pipeline.VALUES]
     assert rows and all((row.text or "") == texts[row.doc_id] for row in rows)
+
+
+def test_the_last_stage_takes_odd_rows_unfiltered(spark):
+    docs, _ = awkward_documents(spark, ["first text", "second text", "third text"])
+    expected = [(row.doc_id, _sha256(row.text or "")) for row in docs.collect()]
+    assert_rows(corpus_pipeline.tokenize(spark, docs, "unused").select("doc_id", "decoded_sha256"), expected)
+
+
+def test_a_very_long_text_comes_through_all_stages_whole(spark, long_dir):
+    [text] = queries.read_corpus(spark, long_dir).where("doc_id = 1").select("text").first()
+    tokenized = corpus_pipeline.run(spark, long_dir).select("doc_id", "n_tokens", "decoded_sha256")
+    assert_rows(tokenized.distinct(), [(1, 2_100_000, _sha256(text))])
