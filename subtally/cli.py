@@ -118,6 +118,7 @@ _OPTIONS = {
     "--folder-per": dict(choices=["day", "week", "month"], default="month", help="how the history is partitioned"),
     "--tables": dict(type=_app_tables, default={}, help='JSON file that describes the "days" and "campaigns" tables'),
     "--between": dict(type=date.fromisoformat, nargs=2, metavar="DAY", help="a column for each of these days"),
+    "--cells": dict(action="store_true", help="the wide table is that of the dashboards' own cells"),
     "--ids": dict(nargs="+", default=["app_id", "metric"], help="the columns that identify a row of the wide table"),
     "--every": dict(help="keep running, with a batch every such interval; otherwise catch up and end"),
 }
@@ -162,8 +163,8 @@ def _extract_billing(spark: SparkSession, args: Arguments) -> None:
 
 def _load_exports(spark: SparkSession, args: Arguments) -> None:
     """Add export files of one layout to a typed table."""
-    layout, leniencies = LAYOUTS[args.layout], {"any_iso_time": args.any_iso_time, "quoted_breaks": args.quoted_breaks}
-    exports.load_export_folder(spark, args.folder, layout, args.output, args.strict, Scan(args.recheck), **leniencies)
+    layout, scan = LAYOUTS[args.layout], Scan(args.recheck)
+    exports.load_export_folder(spark, args.folder, layout, args.output, args.strict, scan, **_leniencies(args))
 
 
 def _pending_files(spark: SparkSession, args: Arguments) -> None:
@@ -179,7 +180,8 @@ def _index_installs(spark: SparkSession, args: Arguments) -> None:
 
 def _merge_exports(spark: SparkSession, args: Arguments) -> None:
     """Merge overlapping payment exports into one current row per payment."""
-    exports.PaymentArchive(spark, args.output).merge_folder(args.folder, args.strict, Scan(args.recheck))
+    archive = exports.PaymentArchive(spark, args.output)
+    archive.merge_folder(args.folder, args.strict, Scan(args.recheck), **_leniencies(args))
 
 
 def _check_exports(spark: SparkSession, args: Arguments) -> None:
@@ -254,16 +256,23 @@ def _import_sheets(spark: SparkSession, args: Arguments) -> None:
 
 
 def _export_wide(spark: SparkSession, args: Arguments) -> None:
-    """Publish the daily history as a table with metrics down and a column per date."""
+    """Publish the daily history, or the dashboards, as a table with metrics down and a column per date."""
     dates = args.between and Period(args.between[0], args.between[1] + timedelta(days=1)).days()
-    publish_table(wide.wide_kpis(_table(spark, args, "daily_history"), dates), f"{args.output}/wide")
+    if args.cells:
+        rows = wide.wide_cells(_grid(spark, args).read(), dates)
+    else:
+        rows = wide.wide_kpis(_table(spark, args, "daily_history"), dates)
+    publish_table(rows, f"{args.output}/wide")
 
 
 def _import_wide(spark: SparkSession, args: Arguments) -> None:
-    """Publish a Parquet table with a column per date as a row per figure."""
+    """Publish a Parquet table with a column per date as a row per figure, or write its edits into the dashboards."""
     published = Table(spark, args.folder)
     rows = published.read() if published.exists() else spark.read.parquet(literal_path(args.folder))
-    publish_table(wide.unpivot_dates(rows, args.ids, as_numbers=True), f"{args.output}/long")
+    if args.cells:
+        dashboards.apply_wide_edits(rows, _grid(spark, args), args.output)
+    else:
+        publish_table(wide.unpivot_dates(rows, args.ids, as_numbers=True), f"{args.output}/long")
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -274,7 +283,9 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     start(*streams, *tables, args.output, Schedule(args.every)).wait()
 
 
-_PAYMENT_OPTIONS = "--data --from --payment-files --payment-layout --install-files --strict --exclusion-domain".split()
+_PARSING_OPTIONS = ["--strict", "--any-iso-time", "--quoted-breaks"]
+_PAYMENT_OPTIONS = "--data --from --payment-files --payment-layout --install-files --exclusion-domain".split()
+_PAYMENT_OPTIONS += _PARSING_OPTIONS
 _HISTORY_OPTIONS = ["--data", "--database", "--table", "--folder-per", "--as-of"]
 _APP_DATABASE_OPTIONS = ["--data", "--database", "--app-id", "--tables", "--as-of"]
 _DASHBOARD_OPTIONS = ["--data", "--grid", "--date", "--as-of"]
@@ -285,9 +296,9 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], list[str]]
     "monthly-run": (_monthly_run, _PAYMENT_OPTIONS),
     "weekly-run": (_weekly_run, [*_PAYMENT_OPTIONS, "--database", "--app-ids"]),
     "extract-billing": (_extract_billing, ["--database", "--app-ids"]),
-    "load-exports": (_load_exports, ["layout", "folder", "--strict", "--recheck", "--any-iso-time", "--quoted-breaks"]),
+    "load-exports": (_load_exports, ["layout", "folder", "--recheck", *_PARSING_OPTIONS]),
     "pending-files": (_pending_files, ["folder"]),
-    "merge-exports": (_merge_exports, ["folder", "--strict", "--recheck"]),
+    "merge-exports": (_merge_exports, ["folder", "--recheck", *_PARSING_OPTIONS]),
     "check-exports": (_check_exports, ["folder", "--strict"]),
     "watch-exports": (_watch_exports, ["folder", "--every", "--strict"]),
     "sync-landing": (_sync_landing, ["folder", "--strict", "--recheck"]),
@@ -300,8 +311,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], list[str]]
     "sync-store": (_sync_store, ["folder", "--data", "--grid", "--app-id", "--strict"]),
     "export-sheets": (_export_sheets, ["--data", "--grid"]),
     "import-sheets": (_import_sheets, ["folder", "--data", "--grid", "--app-id"]),
-    "export-wide": (_export_wide, ["--data", "--from", "--between"]),
-    "import-wide": (_import_wide, ["folder", "--ids"]),
+    "export-wide": (_export_wide, ["--data", "--from", "--between", "--cells", "--grid"]),
+    "import-wide": (_import_wide, ["folder", "--ids", "--cells", "--data", "--grid"]),
     "stream": (_stream, ["stream", "--data", "--from", "--every"]),
 }
 
@@ -327,7 +338,8 @@ def _payment_inputs(spark: SparkSession, args: Arguments) -> PaymentInputs:
     if args.payment_files:
         layouts = [LAYOUTS[args.payment_layout]] if args.payment_layout else PAYMENT_LAYOUTS
         folders = args.payment_files, args.install_files, args.output
-        inputs = PaymentInputs.from_export_folders(spark, *folders, layouts=layouts, strict=args.strict)
+        choices = {"layouts": layouts, "strict": args.strict, **_leniencies(args)}
+        inputs = PaymentInputs.from_export_folders(spark, *folders, **choices)
     elif args.install_files:
         raise SystemExit("--install-files goes with --payment-files")
     else:
@@ -336,6 +348,10 @@ def _payment_inputs(spark: SparkSession, args: Arguments) -> PaymentInputs:
     return replace(inputs, exclusion_notes=notes, exclusion_domain=args.exclusion_domain)
 
 
+def _leniencies(args: Arguments) -> dict[str, bool]:
+    return {"any_iso_time": args.any_iso_time, "quoted_breaks": args.quoted_breaks}
+
+
 def _history(spark: SparkSession, args: Arguments, name: str) -> KeyedTable:
     if args.database:
         return acquisition.history_in_database(spark, name, args.database, args.table)

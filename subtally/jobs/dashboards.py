@@ -14,7 +14,7 @@ from subtally.jobs.grid_index import GridIndex
 from subtally.jobs.parallel import in_parallel
 from subtally.operators.skew import salted_join, task_count
 from subtally.periods import ALL_DATES, Period
-from subtally.plans import dashboard, sheets, store
+from subtally.plans import dashboard, sheets, store, wide
 from subtally.sinks.tables import Table, publish_table
 from subtally.sinks.text import publish_lines
 from subtally.sources.exports import STORE_PAGE, ParsedLines, with_headers
@@ -148,3 +148,14 @@ def import_sheets(folder: str, grid: Table, app_id: int | None = None) -> DataFr
     lines = materialize(read_sheet_folder(grid.spark, folder, app_id))
     other_apps = salted_join(grid.read(), lines.select("app_id").distinct(), ["app_id"], "anti")
     return grid.replace(other_apps.unionByName(sheets.sheet_cells(lines)))
+
+
+def apply_wide_edits(edited: DataFrame, grid: Table, output: str) -> DataFrame:
+    """Write what differs in an edited :func:`subtally.plans.wide.wide_cells` table into the grid, and nothing else.
+
+    The table may hold only some rows and dates. The edits are returned and published as ``<output>/edits``, those
+    under a date that the app has no column for without a ``col_no``; these are not written.
+    """
+    edits = publish_table(wide.cell_edits(edited, grid.read()), f"{output}/edits")
+    grid.upsert(edits.where("col_no IS NOT NULL").select(*dashboard.CELL_KEYS, "cell_text"))
+    return edits

@@ -113,25 +113,15 @@ def load_export_folder(
     return _records_table(spark, layout, output).read()
 
 
-def load_exports(
-    lines: DataFrame,
-    layout: Layout,
-    output: str,
-    strict: bool = False,
-    any_iso_time: bool = False,
-    quoted_breaks: bool = False,
-) -> DataFrame:
+def load_exports(lines: DataFrame, layout: Layout, output: str, strict: bool = False, **leniencies: bool) -> DataFrame:
     """Load the files of one layout into the typed table ``<output>/records``, and return the table.
 
-    ``any_iso_time`` also reads times such as a bare date or one with fractional seconds, and ``quoted_breaks`` quoted
-    fields that hold line breaks. Neither changes the rows of files that are loaded already.
+    ``leniencies`` are those of :func:`subtally.sources.exports.made_lenient`; they don't change files loaded before.
 
     Files of the other layouts are left to their own loads; :class:`subtally.jobs.landing.LandingTables` takes all.
     """
     spark, table = lines.sparkSession, _records_table(lines.sparkSession, layout, output)
-    reading = layout.with_any_iso_time() if any_iso_time else layout
-    lines = layout.rejoin(lines) if quoted_breaks else lines
-    with LoadedFiles(spark, output).loading(lines, [reading], strict) as arrived:
+    with LoadedFiles(spark, output).loading(*exports.made_lenient(lines, [layout], **leniencies), strict) as arrived:
         arrivals = arrived.stored() if layout is exports.INSTALL_LOG else arrived
         in_parallel(
             spark,
@@ -181,14 +171,15 @@ class PaymentArchive:
         self.rejected = Table(spark, f"{output}/rejected")
         self.payments = Table(spark, f"{output}/payments", ["payment_id"], bucket_by=["payment_id"])
 
-    def merge_folder(self, folder: str, strict: bool = False, scan: Scan = CHANGES_ONLY) -> DataFrame:
+    def merge_folder(self, folder: str, strict: bool = False, scan: Scan = CHANGES_ONLY, **leniencies) -> DataFrame:
         """:meth:`merge` the new and changed files below ``folder``, and return all current payments."""
-        self.manifest.load(folder, lambda lines: self.merge(lines, strict), scan)
+        self.manifest.load(folder, lambda lines: self.merge(lines, strict, **leniencies), scan)
         return self.payments.read()
 
-    def merge(self, lines: DataFrame, strict: bool = False) -> tuple[Arrivals, DataFrame]:
+    def merge(self, lines: DataFrame, strict: bool = False, **leniencies: bool) -> tuple[Arrivals, DataFrame]:
         """Take in the payment exports among ``lines``; return what was new, and the payments that were written."""
-        with self.loaded.loading(lines, exports.PAYMENT_LAYOUTS, strict) as arrived:
+        lines, layouts = exports.made_lenient(lines, exports.PAYMENT_LAYOUTS, **leniencies)
+        with self.loaded.loading(lines, layouts, strict) as arrived:
             arrivals = arrived.stored()
             incoming = arrivals.parsed.payments()
             # The payments go first: until they are written, the old records tell which a replaced file held.

@@ -65,12 +65,15 @@ class PaymentInputs:
         layouts: Sequence[exports.Layout] = exports.PAYMENT_LAYOUTS,
         latest_only: bool = True,
         strict: bool = False,
+        **leniencies: bool,
     ) -> PaymentInputs:
         """Parse payment exports of ``layouts`` and install logs, setting bad lines aside in ``<output>/rejected``.
 
         With ``latest_only``, a payment that several exports hold counts once, as it was exported last. With
-        ``strict``, a file that fits no layout or has a faulty header is an error.
+        ``strict``, a file that fits no layout or has a faulty header is an error. ``leniencies`` are those of
+        :func:`subtally.sources.exports.made_lenient`, and apply to the payments.
         """
+        lines, layouts = exports.made_lenient(lines, layouts, **leniencies)
         layouts = [*layouts, exports.INSTALL_LOG]
         parsed = exports.ParsedLines.of(exports.with_headers(lines, layouts, strict), layouts).stored()
         records = parsed.payments().select(*REPORTED_FIELDS, *exports.ARRIVAL_ORDER)

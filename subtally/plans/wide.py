@@ -12,7 +12,8 @@ from pyspark.sql.types import NullType, NumericType
 from subtally.functions.dates import parse_day_first_date
 from subtally.functions.numbers import parse_typed_number
 from subtally.functions.text import column_named
-from subtally.plans.dashboard import KPI_ROWS
+from subtally.operators.skew import salted_join
+from subtally.plans.dashboard import CELL_KEYS, HEADER_ROW, KPI_ROWS, dated_columns, metric_values
 
 # The most columns that spreadsheet programs open. Text sheets, in :mod:`subtally.plans.sheets`, have no such limit.
 MOST_DATE_COLUMNS = 16_384
@@ -33,10 +34,7 @@ def pivot_dates(
     Without ``dates``, all that occur are taken in ascending order, which costs a scan. A date without rows gives an
     empty column, and ids without any of the dates an empty row. Of two values for one cell, the greater shows.
     """
-    if dates is None:
-        occurring = rows.select("date").dropna().distinct().orderBy("date")
-        dates = [day for (day,) in occurring.take(MOST_DATE_COLUMNS + 1)]
-    dates = list(dict.fromkeys(dates))
+    dates = list(dict.fromkeys(_occurring_dates(rows) if dates is None else dates))
     if len(dates) > MOST_DATE_COLUMNS:
         raise ValueError(f"A wide table has at most {MOST_DATE_COLUMNS} dates; export the dashboards as sheets.")
     keys = list(map(column_named, ids))
@@ -45,10 +43,21 @@ def pivot_dates(
     numbers = [(day - date(1970, 1, 1)).days for day in dates]
     names = [f"id_{place}" for place in range(len(ids))]
     cells = rows.select(*keys, F.unix_date("date"), column_named(value)).toDF(*names, "day", "value")
-    wide = cells.groupBy(*names).pivot("day", numbers).agg(F.max("value"))
+    if isinstance(cells.schema["value"].dataType, NumericType):
+        wide = cells.groupBy(*names).pivot("day", numbers).agg(F.max("value"))
+    else:
+        # For other types, pivot tests every row against every date. A row's cells, one per date, make a map instead.
+        day = F.when(F.expr(f"day IN ({', '.join(map(str, numbers))})"), F.col("day").cast("string")).otherwise("other")
+        once = cells.groupBy(*names, day.alias("day")).agg(F.max("value").alias("value"))
+        mapped = once.groupBy(*names).agg(F.map_from_entries(F.collect_list(F.struct("day", "value"))).alias("cells"))
+        wide = mapped.selectExpr(*names, *(f"cells['{number}']" for number in numbers))
     return wide.toDF(*ids, *map(date_header, dates))
 
 
+def _occurring_dates(rows: DataFrame) -> list[date]:
+    return [day for (day,) in rows.select("date").dropna().distinct().orderBy("date").take(MOST_DATE_COLUMNS + 1)]
+
+
 def wide_kpis(daily: DataFrame, dates: Iterable[date] | None = None) -> DataFrame:
     """The KPI history with a row per app and ``metric``, its ``row_no`` in the dashboard, and dates across."""
     figures = daily.select("app_id", "date", *(F.col(name).cast("double") for name in KPI_ROWS))
@@ -57,6 +66,26 @@ def wide_kpis(daily: DataFrame, dates: Iterable[date] | None = None) -> DataFram
     return pivot_dates(long, ["app_id", "metric", "row_no"], dates)
 
 
+def wide_cells(cells: DataFrame, dates: Iterable[date] | None = None) -> DataFrame:
+    """The dashboards as their readers see them: a row per app and ``row_no`` with its ``caption``, and dates across."""
+    dates = _occurring_dates(dated_columns(cells)) if dates is None else dates
+    return pivot_dates(metric_values(cells), ["app_id", "row_no", "caption"], dates, "cell_text")
+
+
+def cell_edits(edited: DataFrame, cells: DataFrame) -> DataFrame:
+    """Where a table like :func:`wide_cells` differs from the dashboards, as ``old_text`` and new ``cell_text``.
+
+    A null changes nothing, so an empty text is what clears a cell. ``col_no`` is null where the app has no column for
+    the ``date``. The dates in row 1 cannot be edited, and of two rows for one cell the greater text counts.
+    """
+    figures = unpivot_dates(edited, ["app_id", "row_no"]).where(F.col("row_no") > HEADER_ROW)
+    place = F.col("app_id").cast("bigint").alias("app_id"), F.col("row_no").cast("int").alias("row_no"), "date"
+    texts = figures.groupBy(*place).agg(F.max(F.col("value").cast("string")).alias("cell_text"))
+    placed = salted_join(texts, dated_columns(cells), ["app_id", "date"], "left")
+    compared = placed.join(cells.withColumnRenamed("cell_text", "old_text"), list(CELL_KEYS), "left")
+    return compared.where("cell_text IS DISTINCT FROM old_text").select(*CELL_KEYS, "date", "old_text", "cell_text")
+
+
 def unpivot_dates(wide: DataFrame, ids: Sequence[str], as_numbers: bool = False) -> DataFrame:
     """A row of ``ids``, ``date``, ``header`` and ``value`` for each non-null cell under a date, by column names alone.
 

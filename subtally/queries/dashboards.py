@@ -47,6 +47,18 @@ READ_METRIC_GRID_SQL = f"""
     WHERE row_no > 1"""
 
 
+def wide_metric_grid(spark: SparkSession, data_dir: str, dates: Sequence[date] | None = None) -> DataFrame:
+    """All dashboards in one table, with their own texts in a column for each of ``dates``, or for every date."""
+    return wide.wide_cells(read_table(spark, data_dir, "grid_cells"), dates)
+
+
+WIDE_METRIC_GRID_SQL = f"""
+    PIVOT (SELECT app_id, row_no, caption, strftime(date, '%d.%m.%y') AS header, cell_text
+           FROM ({READ_METRIC_GRID_SQL}))
+    ON header IN (SELECT strftime(date, '%d.%m.%y') FROM ({DATED_COLUMNS_SQL}) GROUP BY date ORDER BY date)
+    USING max(cell_text)"""
+
+
 def grid_cost_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dashboard's cost per paid install and per payer, for every date."""
     return dashboard.cost_ratios(read_table(spark, data_dir, "grid_cells")).drop("col_no")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cache, cached_property
+from functools import cached_property, lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -240,6 +240,19 @@ def _computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def made_lenient(
+    lines: DataFrame, layouts: Sequence[Layout], any_iso_time: bool = False, quoted_breaks: bool = False
+) -> tuple[DataFrame, list[Layout]]:
+    """The lines and layouts to parse, for exports that stray from the usual form.
+
+    ``any_iso_time`` also reads times such as a bare date or one with fractional seconds, and ``quoted_breaks`` quoted
+    fields that hold line breaks. The second costs a shuffle of the lines.
+    """
+    if quoted_breaks:
+        lines = reduce(lambda rows, layout: layout.rejoin(rows), layouts, lines)
+    return lines, [layout.with_any_iso_time() if any_iso_time else layout for layout in layouts]
+
+
 def recognise_kinds(lines: DataFrame) -> DataFrame:
     """The lines with the ``kind`` that each file's header shows, whatever kind they had."""
     fitting = (F.when(layout.is_header, rank) for rank, layout in enumerate(LAYOUTS.values()))
@@ -278,7 +291,7 @@ def describe_files(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     )
 
 
-@cache
+@lru_cache
 def _header_readers(*layouts: Layout) -> tuple[Column, Column, Column, tuple[Column, ...]]:
     """A file's ``header``, its ``captions``, the fields ``named`` by them and the findings, each from the last."""
 

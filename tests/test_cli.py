@@ -126,3 +126,9 @@ def test_an_apps_database_is_synced_as_described(spark, samples, run, tmp_path):
     described.write_text(json.dumps({"days": {"name": "daily_history"}, "campaigns": {"name": "campaign_history"}}))
     run(f"sync-app-database --data DATA --database DATABASE --app-id 1000000 --tables {described}")
     assert not any(spark.read.jdbc(url, name).isEmpty() for name in ("daily_history", "campaign_history"))
+
+
+def test_an_unedited_wide_dashboard_changes_no_cell(spark, run):
+    output = run("export-wide --cells --data DATA --between 2025-06-01 2025-06-29")
+    run(f"import-wide {output}/wide --cells --data DATA")
+    assert Table(spark, f"{output}/edits").read().isEmpty()

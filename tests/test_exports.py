@@ -9,6 +9,7 @@ import pytest
 from subtally.jobs import exports as jobs
 from subtally.jobs import reports
 from subtally.jobs.landing import LandingTables
+from subtally.jobs.payment_inputs import PaymentInputs
 from subtally.plans.exports import payment_revisions
 from subtally.queries.exports import EXPORT_FILES_TO_CONVERSION_REPORT_SQL, EXPORT_FILES_TO_TRACKER_REVENUE_SQL
 from subtally.sinks.tables import Table
@@ -156,6 +157,14 @@ def test_quoted_line_breaks_are_read_on_request(spark, either_path, tmp_path):
     assert_rows(Table(spark, f"{output}/rejected").read().select("line_no", "reason"), [(10, "wrong_width")])
 
 
+def test_reports_read_lenient_exports_of_both_layouts(spark, tmp_path):
+    one, other = (export_line(key, pack_name='"a\nb"', paid_at="2025-05-01") for key in ("p1", "p2"))
+    folder = write_files(tmp_path / "in", {"a.csv": flat(one), "b.csv": sectioned(other)})
+    choices = {"any_iso_time": True, "quoted_breaks": True}
+    payments = PaymentInputs.from_export_folders(spark, folder, None, f"{tmp_path}/out", **choices).payments
+    assert_rows(payments.select("pack_name", "paid_at"), [("a\nb", datetime(2025, 5, 1))] * 2)
+
+
 def test_a_quote_that_stays_open_too_long_swallows_nothing(spark):
     texts = ['"a', "b", 'c"', '"d', "e", "f", 'g"']
     lines = table(spark, "export_lines", [("f", at, "k", None, "2025-05-01", text) for at, text in enumerate(texts)])

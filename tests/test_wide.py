@@ -4,11 +4,13 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from subtally.jobs import dashboards
 from subtally.periods import Period
 from subtally.plans import wide
 from subtally.plans.dashboard import KPI_ROWS
-from subtally.sources.tables import read_table
+from subtally.sources.tables import SCHEMAS, read_table
 from tests.compare import assert_rows
 from tests.rows import frame, physical_plan
 
@@ -68,3 +70,18 @@ def test_a_table_without_dates_gives_no_rows_and_unusable_ids_are_an_error(spark
     for name in ("value", "twice", "absent"):
         with pytest.raises(ValueError, match=name):
             wide.unpivot_dates(table, [name])
+
+
+def test_edits_of_a_wide_dashboard_reach_only_their_own_cells(spark, tmp_path):
+    sheet = [[None, "1.6.25", "Итого", "02.06.25", "2025-06-01"], ["spend", "old", "9", "5", "4"], ["payers", "1"]]
+    cells = {(1, row, column): text for row, texts in enumerate(sheet, 1) for column, text in enumerate(texts, 1)}
+    initial = frame(spark, SCHEMAS["grid_cells"], [(*place, text) for place, text in cells.items()])
+    grid = dashboards.grid_table(spark, f"{tmp_path}/grid", initial)
+    table = wide.wide_cells(grid.read(), [JUNE[1], JUNE[3]])
+    assert_rows(table, [(1, 2, "spend", "4", None)])
+
+    edited = table.select("*", F.lit("5,5").alias("2.6.25"), F.lit("7").alias("9.6.25"))
+    undated = (1, 2, None, JUNE[9], None, "7")
+    for expected in ([(1, 2, 4, JUNE[2], "5", "5,5"), undated], [undated]):
+        assert_rows(dashboards.apply_wide_edits(edited, grid, str(tmp_path)), expected)
+        assert_rows(grid.read(), [(*place, text) for place, text in {**cells, (1, 2, 4): "5,5"}.items()])
