@@ -16,6 +16,7 @@ import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +43,8 @@ class CoTraining:
     """How the models are fitted. No more than ``max_labelled + 2 * exchanges * (growth + 1)`` rows are collected.
 
     In each exchange a view hands over about ``growth`` documents, in the proportion of the classes, of those that it
-    gives a calibrated probability of at least ``confidence``.
+    gives a calibrated probability of at least ``confidence`` and that the other does not as confidently contradict.
+    Together they weigh at most ``pseudo_weight`` times the real labels, so the weaker view cannot talk those down.
     """
 
     max_labelled: int = 20_000
@@ -51,6 +53,7 @@ class CoTraining:
     confidence: float = 0.9
     ridge: float = 0.01
     seed: int = 0
+    pseudo_weight: float = 0.2
 
 
 @dataclass(frozen=True)
@@ -150,11 +153,11 @@ def _most_confident(log_odds: DataFrame, positive_share: float, training: CoTrai
     """Each view's surest documents of each class, with their ``label`` and that view as ``teacher``."""
     least = math.log(training.confidence / (1 - training.confidence))
     picks = [
-        log_odds.where(sign * F.col(view) >= least)
+        log_odds.where((sign * F.col(view) >= least) & (sign * F.col(other) > -least))
         .orderBy(F.floor(-sign * 1e6 * F.col(view)), F.xxhash64(F.lit(training.seed), "doc_id"))
         .limit(math.ceil(share * training.growth))
         .select("doc_id", F.lit(label).alias("label"), F.lit(view).alias("teacher"))
-        for view in VIEW_WIDTHS
+        for view, other in permutations(VIEW_WIDTHS)
         for label, sign, share in ((1, 1, positive_share), (0, -1, 1 - positive_share))
     ]
     teacher = F.when(F.count("*") > 1, "both").otherwise(F.min("teacher"))
@@ -170,8 +173,10 @@ def _fit_views(rows: pa.Table, held_out: pa.Table, training: CoTraining) -> dict
     """Each view's calibrated model. A view does not learn from the labels that it gave itself."""
     models = {}
     for view in VIEW_WIDTHS:
-        lessons = rows.select([view, "label"]).filter(rows["teacher"].to_numpy() != view)
-        model = fit_logistic(_matrix(lessons, view), lessons["label"].to_numpy(), training.ridge)
+        lessons = rows.select([view, "label", "teacher"]).filter(rows["teacher"].to_numpy() != view)
+        real = lessons["teacher"].to_numpy() == "labels"
+        weights = np.where(real, 1, min(1, training.pseudo_weight * real.sum() / max(1, (~real).sum())))
+        model = fit_logistic(_matrix(lessons, view), lessons["label"].to_numpy(), training.ridge, row_weights=weights)
         raw = model.log_odds(_matrix(held_out, view))
         models[view] = model.then(_calibration(raw[:, None], held_out["label"].to_numpy()))
     return models
@@ -184,20 +189,23 @@ def _calibration(log_odds: np.ndarray, labels: np.ndarray) -> Logistic:
     return fit_logistic(log_odds, targets, ridge=1.0, prior=1 / log_odds.shape[1])
 
 
-def fit_logistic(features: np.ndarray, targets: np.ndarray, ridge: float, prior: float = 0.0) -> Logistic:
+def fit_logistic(
+    features: np.ndarray, targets: np.ndarray, ridge: float, prior: float = 0.0, row_weights: np.ndarray | float = 1.0
+) -> Logistic:
     """Logistic regression by damped Newton steps, with the weights drawn towards ``prior`` and the bias towards 0."""
     design = np.column_stack([features, np.ones(len(features))])
     centre = np.append(np.full(features.shape[1], prior), 0.0)
 
     def loss(point: np.ndarray) -> float:
         log_odds = design @ point
-        return np.sum(np.logaddexp(0, log_odds) - targets * log_odds) + ridge / 2 * np.sum((point - centre) ** 2)
+        misfit = np.logaddexp(0, log_odds) - targets * log_odds
+        return np.sum(row_weights * misfit) + ridge / 2 * np.sum((point - centre) ** 2)
 
     point, scaled = centre, np.empty_like(design)
     while True:
         chances = (1 + np.tanh(design @ point / 2)) / 2
-        gradient = design.T @ (chances - targets) + ridge * (point - centre)
-        np.multiply(design, np.sqrt(chances * (1 - chances))[:, None], out=scaled)
+        gradient = design.T @ (row_weights * (chances - targets)) + ridge * (point - centre)
+        np.multiply(design, np.sqrt(row_weights * chances * (1 - chances))[:, None], out=scaled)
         step = np.linalg.solve(scaled.T @ scaled + ridge * np.eye(len(point)), gradient)
         before = loss(point)
         while (after := loss(point - step)) > before:
