@@ -3,7 +3,7 @@
 Documents are rows with an integer ``doc_id`` and a ``text``. All operators treat odd input alike:
 
 - A null text is an empty text. Texts are processed whole; one text has to fit in a task's memory.
-- Operators that look at one row at a time, and sharding, give every row a result, whatever its id.
+- Operators that look at one row at a time, sharding and the count of spellings take every row, whatever its id.
 - Operators that relate documents to each other name them by id. They leave out rows without an id, and rows that
   share an id are one document, that with the greatest text.
 - Columns that an operator does not name are not read, so their names cannot clash with its own.
