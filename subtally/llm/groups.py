@@ -27,14 +27,15 @@ class Groups:
         self._keys = list(keys)
         values = (F.expr(value).alias(name) for name, value in {"rows": "count(*)", **aggregates}.items())
         self.summary = store(rows.groupBy(*keys).agg(*values).where(F.col("rows") >= least_rows))
-        share = rows.count() / task_count(rows.sparkSession)
-        hot = self.summary.where(F.col("rows") > max(1, share / _HOT_KEYS_PER_TASK)).select(F.xxhash64(*keys), "rows")
-        self.hot = HotKeys({key: min(size, math.ceil(_PIECES_PER_TASK * size / share)) for key, size in hot.collect()})
+        self._task_share = rows.count() / task_count(rows.sparkSession)
+        self.hot = self.hot_under(keys)
 
-    def annotate(self, rows: DataFrame) -> DataFrame:
-        """Those of the table's ``rows`` that are in a group, each with its summary."""
-        return self.join(rows, self.summary)
+    def hot_under(self, names: Sequence[str]) -> HotKeys:
+        """The hot groups, for a join on other columns of the summary that name them; at most four per task."""
+        crowded = self.summary.where(F.col("rows") > max(1, self._task_share / _HOT_KEYS_PER_TASK))
+        sizes = crowded.select(F.xxhash64(*names), "rows").collect()
+        return HotKeys({key: min(size, math.ceil(_PIECES_PER_TASK * size / self._task_share)) for key, size in sizes})
 
-    def join(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
-        """Join some of the table's ``rows`` to narrow rows about their keys, which may be too many to broadcast."""
-        return salted_join(rows, per_key.hint("shuffle_hash"), self._keys, how, self.hot)
+    def annotate(self, rows: DataFrame) -> DataFrame:
+        """Those of the table's ``rows`` that are in a group, each with its summary, which is never broadcast."""
+        return salted_join(rows, self.summary.hint("shuffle_hash"), self._keys, "inner", self.hot)

@@ -4,9 +4,9 @@ Two sets are compared if their sketches agree in a band, that is, if they share
 leaves room for a link, it is confirmed on the full sets. No bin is capped, and none is expanded into its pairs:
 
 1. Documents with equal sets are represented by one of them.
-2. The sets that share any bin are packed into blocks of bounded size, in the order of their fullest bins.
-3. Each set visits the first block of each of its bins, and is compared with its residents. That settles small bins,
-   and joins a group of near copies of any size at about one visit per member.
+2. The sets that share any bin live in blocks of bounded size, each with others of its fullest bin.
+3. Each set visits the first block of each of its bins, blocks of fuller bins coming first, and is compared with its
+   residents. That settles small bins, and joins a group of near copies of any size at about one visit per member.
 4. In the bins that still hold different groups, the members of the smaller ones visit the blocks of the larger. A
    set for which fewer blocks hold one of its rarest shingles goes only to those, as every similar set has one. So
    pages that share a template, and little else, do not search each other.
@@ -25,23 +25,20 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from subtally.llm.frames import (
-    join_findings,
-    map_batches,
-    one_row_per_id,
-    running_total,
-    store,
-    working_tables,
-)
+from subtally.llm.frames import join_findings, map_batches, one_row_per_id, store, working_tables
 from subtally.llm.groups import Groups
 from subtally.llm.hyperminhash import HyperMinHash
 from subtally.llm.jaccard_join import Similarity, shingle_sets
-from subtally.llm.tokens import Bytes, text_column
+from subtally.llm.tokens import Bytes, owners, text_column
 from subtally.operators.components import connected_components
+from subtally.operators.skew import HotKeys, salted_join
 
 _DIGEST = ["high", "low"]
-# What a set weighs in a block beyond its shingles, for its sketch.
+# In a block, a set weighs as much as its shingles or its text, at so many bytes for a shingle, and its sketch besides.
+_SHINGLE_BYTES = 8
 _SKETCH_WEIGHT = 200
+# A block's number begins with how full its bin is, and ends in so many bits of a hash.
+_BLOCK_BITS = 28
 _EXTREMES = {"top_rank": "max(rank)", "least_size": "min(size)", "most_reach": "max(reach)"}
 _SIZES_FIT = "least_size <= reach AND size <= most_reach"
 
@@ -61,8 +58,8 @@ def find_near_copies(
         later = search.links(search.remaining_visits(roots))
         if not later.isEmpty():
             roots = _connected(later.unionByName(roots))
-        classes = Groups(search.members, ["class_id"])
-        grouped = classes.join(search.members, roots.withColumnRenamed("doc_id", "class_id"), "left")
+        components = roots.withColumnRenamed("doc_id", "class_id").hint("shuffle_hash")
+        grouped = salted_join(search.members, components, ["class_id"], "left", search.hot_classes)
         component = F.coalesce("other_id", "class_id")
         kept = (component == F.col("doc_id")).alias("kept")
         return keep(grouped.select("doc_id", "n_shingles", component.alias("component_id"), kept))
@@ -79,133 +76,117 @@ class BandedSearch:
     similarity: Similarity
     sketcher: HyperMinHash
     members: DataFrame
+    hot_classes: HotKeys
     residents: DataFrame
     seats: DataFrame
 
     @classmethod
     def of(cls, docs: DataFrame, similarity: Similarity, sketcher: HyperMinHash) -> BandedSearch:
-        """Sketch and band the documents, and pack those that share a bin into blocks."""
+        """Sketch and band the documents, and deal those that share a bin into blocks."""
         docs = one_row_per_id(docs)
-        schema = "doc_id long, size long, high long, low long, registers binary"
+        schema = "doc_id long, size long, weight long, high long, low long, registers binary"
         sketches = store(map_batches(docs, _sketches, schema, width=similarity.width, sketcher=sketcher))
-        digests = sketches.drop("registers")
-        classes = Groups(digests, _DIGEST, first_id="min(doc_id)")
+        classes = Groups(sketches, _DIGEST, first_id="min(doc_id)")
         class_id = "if(size > 0, first_id, doc_id) AS class_id"
-        members = store(classes.annotate(digests).selectExpr("doc_id", "size AS n_shingles", class_id))
-        sets = join_findings(sketches.drop(*_DIGEST), members.where("doc_id = class_id AND n_shingles > 0"), "semi")
+        members = classes.annotate(sketches.drop("registers")).selectExpr("doc_id", "size AS n_shingles", class_id)
+        sets = sketches.where("size > 0").drop(*_DIGEST)
 
         with working_tables(docs.sparkSession) as keep:
-            banded = store(map_batches(sets, _bands, "doc_id long, key long", sketcher=sketcher))
-            seats = keep(Groups(banded, ["key"], least_rows=2).annotate(banded))
-        fullest = seats.groupBy("doc_id").agg(F.min(F.struct((-F.col("rows")).alias("lack"), "key")).alias("bin"))
-        weighed = join_findings(fullest, digests, "inner").selectExpr(
-            "doc_id", "size", "bin.*", f"size + {_SKETCH_WEIGHT} AS weight"
-        )
-        packed = running_total(store(weighed), [], ["lack", "key", "doc_id"], "weight", "before")
-        homes = store(packed.selectExpr("doc_id", "size", "weight", f"before div {similarity.block_shingles} AS block"))
-        registered = join_findings(sketches.select("doc_id", "registers"), homes, "inner")
-        residents = store(join_findings(docs, registered, "inner"))
-
-        seats = store(join_findings(seats.drop("rows"), homes.drop("weight"), "inner"))
+            representatives = join_findings(sets, classes.summary.selectExpr("first_id AS doc_id"), "semi")
+            banded = store(map_batches(representatives, _bands, "doc_id long, key long", sketcher=sketcher))
+            binned = (
+                Groups(banded, ["key"], least_rows=2)
+                .annotate(banded)
+                .groupBy("doc_id")
+                .agg(F.collect_list("key").alias("bins"), F.max(F.struct("rows", "key")).alias("fullest"))
+            )
+            # Each set picks among as many blocks as its bin would fill with its like, so none expects too much weight.
+            piece = f"pmod(xxhash64(doc_id), ceil(fullest.rows * weight / {similarity.block_shingles}))"
+            block = f"pmod(xxhash64(fullest.key, {piece}), {1 << _BLOCK_BITS}) - shiftleft(fullest.rows, {_BLOCK_BITS})"
+            housed = join_findings(sets, binned, "inner").withColumn("block", F.expr(block)).drop("fullest")
+            residents = keep(join_findings(docs, housed, "inner"))
+
+        seats = residents.select("doc_id", "size", "weight", "block", F.explode("bins").alias("key"))
         seats = store(Groups(seats, ["key"], first_block="min(block)").annotate(seats).drop("rows"))
-        return cls(similarity, sketcher, members, residents, seats)
+        return cls(similarity, sketcher, members, classes.hot_under(["first_id"]), residents, seats)
 
     def first_visits(self) -> DataFrame:
-        """Each set's ``doc_id`` with the first ``block`` of each of its bins."""
-        return self.seats.selectExpr("doc_id", "first_block AS block").distinct()
+        """Each set's ``doc_id`` and ``weight`` with the first ``block`` of each of its bins."""
+        return self.seats.selectExpr("doc_id", "weight", "first_block AS block").distinct()
 
     def remaining_visits(self, roots: DataFrame) -> DataFrame:
         """The visits that find every link still missing, given each set's group so far as its ``other_id``.
 
-        Groups are ranked by size, and of two sets that of the lower rank looks for the other.
+        Groups are ranked by size, and of two sets that of the lower rank looks for the other. It goes by its bins or
+        by its rarest shingles, whichever fewer sets share.
         """
-        seats = self.seats.where("block > first_block").drop("first_block")
+        seats, none = self.seats.where("block > first_block").drop("first_block"), self.first_visits().limit(0)
         if seats.isEmpty():
-            return seats.select("doc_id", "block")
-        sets = join_findings(self.residents.select("doc_id"), roots, "left")
-        sets = store(sets.selectExpr("doc_id", "coalesce(other_id, doc_id) AS root"))
-        rank = f"CAST(rows AS decimal(17)) * {1 << 64} + root AS rank"
-        ranks = Groups(sets, ["root"]).annotate(sets).selectExpr("doc_id", rank)
-        ratio = self.similarity.ratio
-        reach = F.expr(f"size * {ratio.denominator} div {ratio.numerator}")
-        by_bins = _Route.of(store(join_findings(seats, ranks, "inner").withColumn("reach", reach)))
-        if by_bins.seekers.isEmpty():
-            return by_bins.seekers.select("doc_id", "block")
-
-        by_shingles = _Route.of(store(self._rarest_shingles(by_bins.seats.select("doc_id", "rank").distinct())))
-        costs = join_findings(by_bins.costs("bins"), by_shingles.costs("shingles"), "inner")
-        choice = store(costs.selectExpr("doc_id", "bins <= shingles AS by_bins"))
-        return by_bins.visits(choice.where("by_bins")).union(by_shingles.visits(choice.where("NOT by_bins")))
+            return none
+        groups = Groups(roots, ["other_id"])
+        sized = groups.annotate(roots).unionByName(groups.summary.withColumn("doc_id", F.col("other_id")))
+        rank = f"CAST(coalesce(rows, 0) AS decimal(17)) * {1 << 64} + coalesce(other_id, doc_id) AS rank"
+        reach = f"size * {self.similarity.ratio.denominator} div {self.similarity.ratio.numerator} AS reach"
+        by_bins, hot_bins = _contested(join_findings(seats, sized, "left").selectExpr(*seats.columns, rank, reach))
+        if by_bins.where("rank < top_rank").isEmpty():
+            return none
+
+        by_shingles, hot_shingles = _contested(self._rarest_shingles(by_bins))
+        both = by_bins.withColumn("way", F.lit(1)).unionByName(by_shingles.withColumn("way", F.lit(-1)))
+        cheaper_way = F.expr("if(sum(way * rows) OVER (PARTITION BY doc_id) > 0, -1, 1)")
+        seekers = both.where("rank < top_rank").withColumn("cheaper", cheaper_way).where("way = cheaper")
+        stops = both.groupBy("key", "block").agg(*(F.expr(value).alias(name) for name, value in _EXTREMES.items()))
+        hot = HotKeys({**hot_bins.pieces, **hot_shingles.pieces})
+        found = salted_join(seekers.drop("block", "top_rank"), stops.hint("shuffle_hash"), ["key"], "inner", hot)
+        return found.where(f"rank < top_rank AND {_SIZES_FIT}").select(*none.columns).distinct()
 
     def links(self, visits: DataFrame) -> DataFrame:
-        """Enough confirmed links, from ``doc_id`` to ``other_id``, to connect each visitor with the similar residents.
+        """Compare each visitor with a block's residents, and tie each ``doc_id`` to an ``other_id`` of its group.
 
         A block's visitors come in waves of about its own size, each of which meets a copy of the residents.
         """
-        guests = store(join_findings(visits, self.residents.select("doc_id", "weight"), "inner"))
+        guests = store(visits)
         if guests.isEmpty():
             return guests.selectExpr("doc_id", "doc_id AS other_id")
         crowds = Groups(guests, ["block"], waves=f"ceil(sum(weight) / {self.similarity.block_shingles})")
-        guests = crowds.annotate(guests).selectExpr("doc_id", "block", "pmod(xxhash64(doc_id), waves) AS wave")
-        hosts = join_findings(self.residents.select("doc_id", "block"), crowds.summary, "inner", ["block"])
-        hosts = hosts.selectExpr("doc_id", "block", "explode(sequence(0, waves - 1)) AS wave")
+        hosts = self.residents.selectExpr("doc_id", "block", "false AS visiting")
+        waves = F.expr("if(visiting, array(pmod(xxhash64(block, doc_id), waves)), sequence(0, waves - 1))")
         roles = (
-            hosts.withColumn("visiting", F.lit(False))
-            .unionByName(guests.withColumn("visiting", F.lit(True)))
+            crowds.annotate(hosts.union(guests.selectExpr("doc_id", "block", "true")))
+            .withColumn("wave", F.explode(waves))
             .groupBy("doc_id", "block", "wave")
             .agg(F.max("visiting").alias("visiting"), (~F.min("visiting")).alias("resident"))
         )
         similarity, sketcher = self.similarity, self.sketcher
 
         def compare_wave(rows):
-            return _confirmed_links(rows.combine_chunks().to_batches()[0], similarity, sketcher)
+            return _confirmed_groups(rows.combine_chunks().to_batches()[0], similarity, sketcher)
 
         meetings = join_findings(self.residents.select("doc_id", "text", "registers"), roles, "inner")
         return store(meetings.groupBy("block", "wave").applyInArrow(compare_wave, "doc_id long, other_id long"))
 
-    def _rarest_shingles(self, ranked: DataFrame) -> DataFrame:
+    def _rarest_shingles(self, seats: DataFrame) -> DataFrame:
         """Seats whose ``key`` is a shingle that could be the rarest which a set shares with a similar one of these.
 
         The overlap is then at most the set's shingles from that one on, which limits the other's size to ``reach``.
         """
-        ratio = self.similarity.ratio
-        sets = store(join_findings(self.residents.drop("registers", "weight"), ranked, "inner"))
-        held = store(map_batches(sets, _shingles, "doc_id long, key long", width=self.similarity.width))
+        ratio, ranked = self.similarity.ratio, seats.groupBy("doc_id").agg(F.max("rank").alias("rank"))
+        sets = join_findings(self.residents.drop("registers", "bins"), ranked, "inner")
+        schema = sets.drop("text").withColumn("key", F.col("doc_id")).schema
+        held = store(map_batches(sets, _shingles, schema, width=self.similarity.width))
         rest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("rows"), "key")).cast("long")
         shared = Groups(held, ["key"], least_rows=2).annotate(held).withColumn("rest", rest).drop("rows")
         reach = F.expr(f"rest * {ratio.numerator + ratio.denominator} div {ratio.numerator} - size")
         enough = f"rest * {ratio.denominator} >= size * {ratio.numerator}"
-        return join_findings(shared, sets.drop("text"), "inner").where(enough).withColumn("reach", reach).drop("rest")
+        return shared.where(enough).withColumn("reach", reach).drop("rest")
 
 
-@dataclass(frozen=True)
-class _Route:
-    """One way to the blocks that may hold a similar set: by the keys that different groups share.
-
-    ``seats`` are the sets on such keys, ``seekers`` those below a higher rank, and ``stops`` the blocks of each key.
-    """
-
-    seats: DataFrame
-    seekers: DataFrame
-    stops: DataFrame
-    keys: Groups
-
-    @classmethod
-    def of(cls, seats: DataFrame) -> _Route:
-        keys = Groups(seats, ["key"], least_rows=2, mixed="min(rank) < max(rank)", **_EXTREMES)
-        fitting = store(keys.annotate(seats).where(f"mixed AND {_SIZES_FIT}").select(*seats.columns, "top_rank"))
-        stops = fitting.groupBy("key", "block").agg(*(F.expr(value).alias(name) for name, value in _EXTREMES.items()))
-        return cls(fitting, fitting.where("rank < top_rank").drop("top_rank"), store(stops), keys)
-
-    def costs(self, name: str) -> DataFrame:
-        """How many stops each seeker would have to consider."""
-        counted = self.keys.join(self.seekers, self.stops.groupBy("key").count())
-        return counted.groupBy("doc_id").agg(F.sum("count").alias(name))
-
-    def visits(self, chosen: DataFrame) -> DataFrame:
-        seekers = join_findings(self.seekers.drop("block"), chosen, "semi")
-        found = self.keys.join(seekers, self.stops).where(f"rank < top_rank AND {_SIZES_FIT}")
-        return found.select("doc_id", "block").distinct()
+def _contested(seats: DataFrame) -> tuple[DataFrame, HotKeys]:
+    """The seats that could meet another group on their key, with its ``rows`` and ``top_rank``; and the hot keys."""
+    seats = store(seats)
+    keys = Groups(seats, ["key"], least_rows=2, mixed="min(rank) < max(rank)", **_EXTREMES)
+    contested = keys.annotate(seats).where(f"mixed AND {_SIZES_FIT}")
+    return store(contested.select(*seats.columns, "rows", "top_rank")), keys.hot
 
 
 def _connected(links: DataFrame) -> DataFrame:
@@ -216,11 +197,12 @@ def _connected(links: DataFrame) -> DataFrame:
 def _sketches(batch: pa.RecordBatch, width: int, sketcher: HyperMinHash) -> Iterator[pa.RecordBatch]:
     shingles, offsets = shingle_sets(batch["text"], width)
     digests = b"".join(map(xxhash.xxh3_128_digest, np.split(shingles, offsets[1:-1])))
-    registers = sketcher.sketch(shingles, offsets)
+    registers, sizes = sketcher.sketch(shingles, offsets), np.diff(offsets)
     yield pa.record_batch(
         {
             "doc_id": batch["doc_id"],
-            "size": np.diff(offsets),
+            "size": sizes,
+            "weight": np.maximum(sizes, np.diff(Bytes(batch["text"]).offsets) // _SHINGLE_BYTES) + _SKETCH_WEIGHT,
             **dict(zip(_DIGEST, np.frombuffer(digests, np.int64).reshape(-1, 2).T)),
             "registers": text_column(registers.ravel(), np.arange(len(offsets)) * registers[0].nbytes),
         }
@@ -238,18 +220,22 @@ def _bands(batch: pa.RecordBatch, sketcher: HyperMinHash) -> Iterator[pa.RecordB
 
 def _shingles(batch: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
     shingles, offsets = shingle_sets(batch["text"], width)
-    yield pa.record_batch({"doc_id": batch["doc_id"].to_numpy().repeat(np.diff(offsets)), "key": shingles})
+    yield batch.drop_columns("text").take(owners(offsets)).append_column("key", pa.array(shingles))
+
 
+def _confirmed_groups(rows: pa.RecordBatch, similarity: Similarity, sketcher: HyperMinHash) -> pa.Table:
+    """Compare each visitor with the residents of its bins that it is not connected with yet, likeliest first.
 
-def _confirmed_links(rows: pa.RecordBatch, similarity: Similarity, sketcher: HyperMinHash) -> pa.Table:
-    """Compare each visitor with the residents of its bins that it is not connected with yet, likeliest first."""
+    Each set that confirmed links connect with a smaller id comes back with the smallest.
+    """
+    rows = rows.sort_by("doc_id")
     ids, registers, ratio = rows["doc_id"].to_numpy(), _registers(rows), similarity.ratio
     visitors, residents = (np.flatnonzero(rows[role].to_numpy(False)) for role in ("visiting", "resident"))
     keys = sketcher.band_keys(registers)
     resident_keys = keys[residents]
     shingles, offsets = shingle_sets(rows["text"], similarity.width)
     sets = np.split(np.unique(shingles, return_inverse=True)[1], offsets[1:-1])
-    sizes, held, roots, links = np.diff(offsets), np.zeros(len(shingles), bool), np.arange(len(ids)), []
+    sizes, held, roots = np.diff(offsets), np.zeros(len(shingles), bool), np.arange(len(ids))
     for visitor in visitors:
         apart = np.flatnonzero(roots[residents] != roots[visitor])
         others = residents[apart[(resident_keys[apart] == keys[visitor]).any(axis=1)]]
@@ -262,8 +248,7 @@ def _confirmed_links(rows: pa.RecordBatch, similarity: Similarity, sketcher: Hyp
             if roots[other] != roots[visitor]:
                 overlap = np.count_nonzero(held[sets[other]])
                 if overlap * ratio.denominator >= (len(sets[visitor]) + len(sets[other]) - overlap) * ratio.numerator:
-                    links.append((visitor, other))
-                    roots[roots == roots[visitor]] = roots[other]
+                    earlier, later = sorted(roots[[visitor, other]])
+                    roots[roots == later] = earlier
         held[sets[visitor]] = False
-    ends = ids[np.array(links, int).reshape(-1, 2)]
-    return pa.table({"doc_id": ends[:, 0], "other_id": ends[:, 1]})
+    return pa.table({"doc_id": ids, "other_id": ids[roots]}).filter(ids != ids[roots])
