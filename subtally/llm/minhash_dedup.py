@@ -8,8 +8,8 @@ leaves room for a link, it is confirmed on the full sets. No bin is capped, and
 3. Each set visits the first block of each of its bins, blocks of fuller bins coming first, and is compared with its
    residents. That settles small bins, and joins a group of near copies of any size at about one visit per member.
 4. In the bins that still hold different groups, the members of the smaller ones visit the blocks of the larger. A
-   set for which fewer blocks hold one of its rarest shingles goes only to those, as every similar set has one. So
-   pages that share a template, and little else, do not search each other.
+   set whose rarest shingles are less crowded than its bins goes only where those are, as every similar set has one.
+   So pages that share a template, and little else, do not search each other.
 
 Shingles are compared by 64-bit hashes. A link is missed only if the sketches fail; see :class:`HyperMinHash`.
 """
@@ -17,7 +17,7 @@ Shingles are compared by 64-bit hashes. A link is missed only if the sketches fa
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ from subtally.llm.hyperminhash import HyperMinHash
 from subtally.llm.jaccard_join import Similarity, shingle_sets
 from subtally.llm.tokens import Bytes, owners, text_column
 from subtally.operators.components import connected_components
-from subtally.operators.skew import HotKeys, salted_join
+from subtally.operators.skew import HotKeys, salted_join, task_count
 
 _DIGEST = ["high", "low"]
 # In a block, a set weighs as much as its shingles or its text, at so many bytes for a shingle, and its sketch besides.
@@ -39,6 +39,8 @@ _SHINGLE_BYTES = 8
 _SKETCH_WEIGHT = 200
 # A block's number begins with how full its bin is, and ends in so many bits of a hash.
 _BLOCK_BITS = 28
+# Blocks are hashed to tasks, which evens out only if they are much smaller than a task's share of all sets.
+_BLOCKS_PER_TASK = 8
 _EXTREMES = {"top_rank": "max(rank)", "least_size": "min(size)", "most_reach": "max(reach)"}
 _SIZES_FIT = "least_size <= reach AND size <= most_reach"
 
@@ -90,6 +92,8 @@ class BandedSearch:
         class_id = "if(size > 0, first_id, doc_id) AS class_id"
         members = classes.annotate(sketches.drop("registers")).selectExpr("doc_id", "size AS n_shingles", class_id)
         sets = sketches.where("size > 0").drop(*_DIGEST)
+        task_share = (sets.agg(F.sum("weight")).first()[0] or 0) // task_count(docs.sparkSession)
+        block_weight = min(similarity.block_shingles, task_share // _BLOCKS_PER_TASK + 1)
 
         with working_tables(docs.sparkSession) as keep:
             representatives = join_findings(sets, classes.summary.selectExpr("first_id AS doc_id"), "semi")
@@ -101,13 +105,14 @@ class BandedSearch:
                 .agg(F.collect_list("key").alias("bins"), F.max(F.struct("rows", "key")).alias("fullest"))
             )
             # Each set picks among as many blocks as its bin would fill with its like, so none expects too much weight.
-            piece = f"pmod(xxhash64(doc_id), ceil(fullest.rows * weight / {similarity.block_shingles}))"
+            piece = f"pmod(xxhash64(doc_id), ceil(fullest.rows * weight / {block_weight}))"
             block = f"pmod(xxhash64(fullest.key, {piece}), {1 << _BLOCK_BITS}) - shiftleft(fullest.rows, {_BLOCK_BITS})"
             housed = join_findings(sets, binned, "inner").withColumn("block", F.expr(block)).drop("fullest")
             residents = keep(join_findings(docs, housed, "inner"))
 
         seats = residents.select("doc_id", "size", "weight", "block", F.explode("bins").alias("key"))
         seats = store(Groups(seats, ["key"], first_block="min(block)").annotate(seats).drop("rows"))
+        similarity = replace(similarity, block_shingles=block_weight)
         return cls(similarity, sketcher, members, classes.hot_under(["first_id"]), residents, seats)
 
     def first_visits(self) -> DataFrame:
