@@ -14,14 +14,17 @@ from subtally.operators.skew import HotKeys, find_hot_keys, salted_join
 from subtally.workspace import materialize
 
 
-def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame:
-    """Map each ``node`` to the lowest node of its ``component``. The lowest nodes themselves have no row."""
+def connected_components(edges: DataFrame, first: str, second: str, exact_hubs: bool = False) -> DataFrame:
+    """Map each ``node`` to the lowest node of its ``component``. The lowest nodes themselves have no row.
+
+    Nodes with many links are salted. They are found in a sample or, with ``exact_hubs``, by counting all links.
+    """
     links = edges.where(F.col(first) != F.col(second)).select(
         F.greatest(first, second).alias("node"), F.least(first, second).alias("neighbour")
     )
     links = materialize(links.distinct())
     while not _only_stars(links):
-        hubs = find_hot_keys(_ends(links), ["node"])
+        hubs = find_hot_keys(_ends(links), ["node"], exact_hubs)
         links = materialize(_small_star(_large_star(links, hubs), hubs))
     return links.withColumnRenamed("neighbour", "component")
 

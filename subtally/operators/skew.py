@@ -51,19 +51,20 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], exact: bool = False) -> HotKeys:
     """Estimate from a thin sample of the key columns which keys would overload a task.
 
     A key is hot if it has more rows than ``spark.subtally.hotKeyRows`` and more than half of a task's fair
-    share. So at most two hashes per task are collected, whatever the size of the table.
+    share. So at most two hashes per task are collected, whatever the size of the table. If ``exact``, all
+    rows are counted, and the share alone decides.
     """
-    return find_hot_keys_of(rows, keys)[0]
+    return find_hot_keys_of(rows, keys, exact=exact)[0]
 
 
-def find_hot_keys_of(rows: DataFrame, *groupings: Sequence[str]) -> list[HotKeys]:
+def find_hot_keys_of(rows: DataFrame, *groupings: Sequence[str], exact: bool = False) -> list[HotKeys]:
     """:func:`find_hot_keys` for several sets of key columns, from one scan."""
     spark = rows.sparkSession
-    least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    least_rows = 1 if exact else int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     tasks = task_count(spark)
     hashes = F.array(*(F.xxhash64(*keys) for keys in groupings))
     frequent = (
