@@ -57,7 +57,7 @@ def find_near_copies(
     with working_tables(docs.sparkSession) as keep:
         search = BandedSearch.of(docs, similarity, sketcher)
         roots = _connected(search.links(search.first_visits()))
-        later = search.links(search.remaining_visits(roots))
+        later = search.links(search.remaining_visits(roots), roots)
         if not later.isEmpty():
             roots = _connected(later.unionByName(roots))
         components = roots.withColumnRenamed("doc_id", "class_id").hint("shuffle_hash")
@@ -145,10 +145,11 @@ class BandedSearch:
         found = salted_join(seekers.drop("block", "top_rank"), stops.hint("shuffle_hash"), ["key"], "inner", hot)
         return found.where(f"rank < top_rank AND {_SIZES_FIT}").select(*none.columns).distinct()
 
-    def links(self, visits: DataFrame) -> DataFrame:
+    def links(self, visits: DataFrame, roots: DataFrame | None = None) -> DataFrame:
         """Compare each visitor with a block's residents, and tie each ``doc_id`` to an ``other_id`` of its group.
 
-        A block's visitors come in waves of about its own size, each of which meets a copy of the residents.
+        A block's visitors come in waves of about its own size, each of which meets a copy of the residents. Sets that
+        ``roots`` has in one group already are not compared, and new ties are between the groups' smallest ids.
         """
         guests = store(visits)
         if guests.isEmpty():
@@ -167,7 +168,10 @@ class BandedSearch:
         def compare_wave(rows):
             return _confirmed_groups(rows.combine_chunks().to_batches()[0], similarity, sketcher)
 
-        meetings = join_findings(self.residents.select("doc_id", "text", "registers"), roles, "inner")
+        sets = self.residents.selectExpr("doc_id", "text", "registers", "doc_id AS label")
+        if roots is not None:
+            sets = join_findings(sets, roots, "left").withColumn("label", F.coalesce("other_id", "label"))
+        meetings = join_findings(sets, roles, "inner")
         return store(meetings.groupBy("block", "wave").applyInArrow(compare_wave, "doc_id long, other_id long"))
 
     def _rarest_shingles(self, seats: DataFrame) -> DataFrame:
@@ -196,7 +200,7 @@ def _contested(seats: DataFrame) -> tuple[DataFrame, HotKeys]:
 
 def _connected(links: DataFrame) -> DataFrame:
     """Links from each set straight to the smallest id of its group."""
-    return connected_components(links, "doc_id", "other_id").selectExpr("node AS doc_id", "component AS other_id")
+    return connected_components(links, "doc_id", "other_id", exact_hubs=True).toDF("doc_id", "other_id")
 
 
 def _sketches(batch: pa.RecordBatch, width: int, sketcher: HyperMinHash) -> Iterator[pa.RecordBatch]:
@@ -231,16 +235,17 @@ def _shingles(batch: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
 def _confirmed_groups(rows: pa.RecordBatch, similarity: Similarity, sketcher: HyperMinHash) -> pa.Table:
     """Compare each visitor with the residents of its bins that it is not connected with yet, likeliest first.
 
-    Each set that confirmed links connect with a smaller id comes back with the smallest.
+    The labels that confirmed links connect are all tied to the first resident's, which is the same in every wave.
     """
-    rows = rows.sort_by("doc_id")
-    ids, registers, ratio = rows["doc_id"].to_numpy(), _registers(rows), similarity.ratio
+    rows = rows.sort_by([("resident", "descending"), ("label", "ascending")])
+    labels, registers, ratio = rows["label"].to_numpy(), _registers(rows), similarity.ratio
     visitors, residents = (np.flatnonzero(rows[role].to_numpy(False)) for role in ("visiting", "resident"))
     keys = sketcher.band_keys(registers)
     resident_keys = keys[residents]
     shingles, offsets = shingle_sets(rows["text"], similarity.width)
     sets = np.split(np.unique(shingles, return_inverse=True)[1], offsets[1:-1])
-    sizes, held, roots = np.diff(offsets), np.zeros(len(shingles), bool), np.arange(len(ids))
+    _, firsts, kinds = np.unique(labels, return_index=True, return_inverse=True)
+    sizes, held, roots = np.diff(offsets), np.zeros(len(shingles), bool), firsts[kinds]
     for visitor in visitors:
         apart = np.flatnonzero(roots[residents] != roots[visitor])
         others = residents[apart[(resident_keys[apart] == keys[visitor]).any(axis=1)]]
@@ -256,4 +261,4 @@ def _confirmed_groups(rows: pa.RecordBatch, similarity: Similarity, sketcher: Hy
                     earlier, later = sorted(roots[[visitor, other]])
                     roots[roots == later] = earlier
         held[sets[visitor]] = False
-    return pa.table({"doc_id": ids, "other_id": ids[roots]}).filter(ids != ids[roots])
+    return pa.table({"doc_id": labels, "other_id": labels[roots]}).filter(labels != labels[roots])
