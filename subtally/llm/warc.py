@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 import string
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -19,20 +19,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from subtally.llm.frames import map_batches, one_row_per_id, releasing_shuffles, store
+from subtally.llm.binary_files import open_file, scan_files, write_files
+from subtally.llm.frames import map_batches, one_row_per_id, releasing_shuffles, store, use_small_batches
 from subtally.llm.warc_format import (
-    RECORD_END,
     FormatError,
     Record,
     format_record,
     format_response,
+    gzip_member,
     parse_count,
     parse_records,
     parse_response,
     sha1_base32,
 )
 from subtally.operators.skew import salted_join
-from subtally.workspace import literal_path, scratch_scope
+from subtally.workspace import scratch_scope
 
 # The standard's name for revisits that leave out a payload because its digest is known.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -60,6 +61,7 @@ _DECODED = pa.schema(
     | {"payload": pa.binary(), "payload_digest": pa.string(), "problem": pa.string()}
 )
 _BATCH_BYTES = 4 << 20
+_ARCHIVE_INFO = b"software: subtally\r\nformat: WARC File Format 1.1\r\n"
 
 
 @dataclass(frozen=True)
@@ -71,6 +73,10 @@ class ArchiveLayout:
     file_records: int = 4096
     compress: bool = True
 
+    def __post_init__(self):
+        if min(self.segment_bytes, self.chunk_bytes) < 1 or self.file_records < 2:
+            raise ValueError("Segments and chunks must hold something, and a file more than its warcinfo record.")
+
 
 def write_archives(
     pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", layout: ArchiveLayout = ArchiveLayout()
@@ -80,7 +86,15 @@ def write_archives(
     Of pages with the same html, that with the largest id is a response and the others are revisits of it. Null html
     is empty, and a null url is ``about:blank``. Rows without an id are left out, rows that share one count once, and
     other columns are ignored.
+
+    Each file opens with a warcinfo record. Compressed files are named ``*.warc.gz`` and have a gzip member per
+    record, as indexers need them; the others are named ``*.warc``.
     """
+
+    def format_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _format_partition(batches, date, layout)
+
+    use_small_batches(pages.sparkSession)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = one_row_per_id(pages, "page_id", ["html", "url"]).select("page_id", "url", payload.alias("payload"))
     with scratch_scope(), releasing_shuffles(pages.sparkSession):
@@ -88,23 +102,19 @@ def write_archives(
         responses = digests.groupBy("digest").agg(F.max("page_id").alias("response"), F.count("*").alias("pages"))
         revisits = salted_join(digests, responses.where("pages > 1"), ["digest"]).where("page_id != response")
         marked = pages.join(store(revisits.select("page_id", "response")), "page_id", "left")
-        records = map_batches(marked, _format_pages, "record binary", date=date, layout=layout)
-        # The text writer passes bytes through unchanged, and commits files so that a repeated task adds none.
-        writer = records.select(F.col("record").cast("string")).write
-        writer.option("maxRecordsPerFile", layout.file_records).option("zlib.compress.level", "BEST_SPEED")
-        writer.text(path, compression="gzip" if layout.compress else "none", lineSep=RECORD_END)
+        suffix, last_byte = (".warc.gz", "\0") if layout.compress else (".warc", "\n")
+        write_files(marked.mapInArrow(format_pages, "record binary"), path, suffix, last_byte, layout.file_records)
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row per whole record in the archives below ``path``, each of which must fit in a task's memory.
+def read_archives(spark: SparkSession, path: str, whole_bytes: int = 64 << 20) -> DataFrame:
+    """One row per whole record in the archives below ``path``; those over ``whole_bytes`` are read as streams.
 
     Returns ``file``, ``record_id``, ``record_type``, ``url``, ``refers_to_id``, ``page_id``, ``payload``, its
     ``payload_digest`` and ``problem``. A revisit has the digest that it states and no payload. A damaged record has
     no payload either, and its problem says why; an unreadable stretch of a file is one such row, and the records
     after it are still read, unless it is the compression that is damaged. A segment that is stored twice counts once.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(path))
-    stored = store(map_batches(files.select("path", "content"), _parse_files, from_arrow_schema(_STORED)))
+    stored = store(map_batches(scan_files(spark, path, whole_bytes), _parse_files, from_arrow_schema(_STORED)))
     segmented = (F.col("segment").isNotNull() | F.col("origin_id").isNotNull()) & F.col("record_id").isNotNull()
     whole = stored.where(~segmented).unionByName(_reassemble(stored.where(segmented)))
     decoded = map_batches(whole, _decode_records, from_arrow_schema(_DECODED))
@@ -150,13 +160,29 @@ def _reassemble(segments: DataFrame) -> DataFrame:
     return grouped.select(F.col("origin").alias("record_id"), "head.*", block.alias("block"), problem.alias("problem"))
 
 
-def _record_id(page_id: int, date: str, segment: int = 1) -> str:
-    return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{date}/{page_id}/{segment}').urn}>"
+def _record_id(subject: int | str, date: str, segment: int = 1) -> str:
+    return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{date}/{subject}/{segment}').urn}>"
+
+
+def _format_partition(batches: Iterable[pa.RecordBatch], date: str, layout: ArchiveLayout) -> Iterator[pa.RecordBatch]:
+    """The records of a task's pages, with a warcinfo record wherever the task will begin a file."""
+    written = 0
+    for batch in batches:
+        records = []
+        for page in batch.to_pylist():
+            for record in _page_records(**page, date=date, layout=layout):
+                if (written + len(records)) % layout.file_records == 0:
+                    records.append(_info_record(record, date))
+                records.append(record)
+        written += len(records)
+        packed = list(map(gzip_member, records)) if layout.compress else records
+        yield pa.record_batch({"record": pa.array(packed, pa.binary())})
 
 
-def _format_pages(batch: pa.RecordBatch, date: str, layout: ArchiveLayout) -> Iterator[pa.RecordBatch]:
-    records = [record for page in batch.to_pylist() for record in _page_records(**page, date=date, layout=layout)]
-    yield pa.record_batch({"record": pa.array(records, pa.binary())})
+def _info_record(following: bytes, date: str) -> bytes:
+    """The record that opens a file; its id derives from the record after it, which no other file has."""
+    fields = {"WARC-Type": "warcinfo", "WARC-Record-ID": _record_id(sha1_base32(following), date), "WARC-Date": date}
+    return format_record(fields | {"Content-Type": "application/warc-fields"}, _ARCHIVE_INFO)
 
 
 def _page_records(
@@ -194,12 +220,13 @@ def _page_records(
 def _parse_files(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for file, content in zip(batch["path"].to_pylist(), batch["content"]):
-        for record in parse_records(content.as_py()):
-            rows.append(row := _stored_row(file, record))
-            size += len(row.get("block", b"")) + len(file)
-            if size >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(rows, _STORED)
-                rows, size = [], 0
+        with open_file(file, content.as_py()) as archive:
+            for record in parse_records(archive):
+                rows.append(row := _stored_row(file, record))
+                size += len(row.get("block", b"")) + len(file)
+                if size >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, _STORED)
+                    rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, _STORED)
 
 

@@ -11,11 +11,11 @@ import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
-RECORD_END = "\r\n\r\n"
-
 Record = tuple[dict[str, str], bytes]
 
+_RECORD_END = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
+_SEARCH_BYTES = 1 << 20
 _CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(;[^\n]*)?\r?\n")
 
 
@@ -29,24 +29,33 @@ def sha1_base32(data: bytes) -> str:
 
 
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
-    """A record up to the end of its block; fields without a value are left out."""
+    """A whole record; fields without a value are left out."""
     fields = {**fields, "WARC-Block-Digest": f"sha1:{sha1_base32(block)}", "Content-Length": len(block)}
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
-    return f"WARC/1.1\r\n{head}\r\n".encode() + block
+    return f"WARC/1.1\r\n{head}\r\n".encode() + block + _RECORD_END
+
+
+def gzip_member(record: bytes) -> bytes:
+    """The record compressed on its own, so that a reader can start at its offset. The last byte is always zero.
+
+    That byte is the highest of the record's length. After a record of 16 MiB or more, an empty member supplies it.
+    """
+    member = gzip.compress(record, compresslevel=1, mtime=0)
+    return member + gzip.compress(b"", mtime=0) if member[-1] else member
 
 
-def parse_records(archive: bytes) -> Iterator[Record | FormatError]:
+def parse_records(archive: BinaryIO) -> Iterator[Record | FormatError]:
     """The fields, by lower-cased name, and the block of each record of a plain or gzipped archive.
 
-    A damaged stretch yields one error in its place, and reading goes on at the next line that starts a record.
-    Nothing can be read beyond damaged compression.
+    Only one record is held at a time. A damaged stretch yields one error in its place, and reading goes on at the
+    next line that starts a record. Nothing can be read beyond damaged compression.
     """
-    stream = io.BytesIO(archive)
-    if archive.startswith(_GZIP_MAGIC):
+    stream = io.BufferedReader(archive, _SEARCH_BYTES)
+    if stream.peek(len(_GZIP_MAGIC)).startswith(_GZIP_MAGIC):
         stream = gzip.GzipFile(fileobj=stream)
     found = None
     try:
-        for line in stream:
+        while line := stream.readline(_SEARCH_BYTES):
             if line.startswith(b"WARC/"):
                 yield (found := _read_record(stream))
             elif not line.isspace() and not isinstance(found, FormatError):

@@ -3,21 +3,26 @@
 import base64
 import gzip
 import hashlib
+import io
 import random
+import tracemalloc
+import zlib
+from email.parser import BytesHeaderParser
 
 import pytest
 from pyspark.sql import functions as F
 
+from subtally.llm.binary_files import open_file, scan_files
 from subtally.llm.warc import ArchiveLayout, read_archives, resolve_revisits, write_archives
-from subtally.llm.warc_format import FormatError, parse_records, parse_response
+from subtally.llm.warc_format import FormatError, format_record, gzip_member, parse_records, parse_response
 from tests.compare import assert_rows
 from tests.llm.corpus import awkward_documents, prose
 
 CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
 
 
-@pytest.mark.parametrize("compress", [True, False])
-def test_round_trip(spark, tmp_path, every_big_key_hot, compress):
+@pytest.mark.parametrize(("compress", "whole_bytes"), [(True, 0), (False, 1 << 20)])
+def test_round_trip(spark, tmp_path, every_big_key_hot, compress, whole_bytes):
     # A made-up page that looks like the end of a chunked body and the start of another record.
     lookalike = "\r\n0\r\n\r\n\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"
     long = " ".join(prose(random.Random(9), 9000))
@@ -26,14 +31,16 @@ def test_round_trip(spark, tmp_path, every_big_key_hot, compress):
     pages = docs.withColumns({"page_id": F.col("doc_id"), "html": F.col("text"), "url": url})
     write_archives(pages, str(folder := tmp_path / "crawl[1]"), layout=ArchiveLayout(301, 77, 25, compress))
 
-    stored = [list(parse_records(file.read_bytes())) for file in folder.glob("part-*")]
+    stored = [list(parse_records(io.BytesIO(file.read_bytes()))) for file in folder.glob("part-*")]
     assert all(len(records) <= 25 and all(len(block) <= 301 for _, block in records) for records in stored)
-    assert any(records[0][0]["warc-type"] == "continuation" for records in stored if records)
+    assert any(records[1][0]["warc-type"] == "continuation" for records in stored if records)
 
-    records = read_archives(spark, str(folder))
+    records = read_archives(spark, str(folder), whole_bytes)
+    assert records.where("record_type = 'warcinfo' AND problem IS NULL").count() == sum(map(bool, stored))
     responses = {text: max(key for key in texts if texts[key] == text) for text in texts.values()}
     payloads = [(key, text.encode() if responses[text] == key else None, None) for key, text in texts.items()]
-    assert_rows(records.select("page_id", "payload", "problem"), payloads)
+    captures = records.where("record_type IS DISTINCT FROM 'warcinfo'")
+    assert_rows(captures.select("page_id", "payload", "problem"), payloads)
     expected = [
         (key, len(text.encode()), base64.b32encode(hashlib.sha1(text.encode()).digest()).decode())
         + (("response", None) if responses[text] == key else ("revisit", responses[text]))
@@ -42,6 +49,48 @@ def test_round_trip(spark, tmp_path, every_big_key_hot, compress):
     assert_rows(resolve_revisits(records), expected)
 
 
+def _members(archive: bytes):
+    """The head and the block of each gzip member, read without the library."""
+    while archive:
+        member = zlib.decompressobj(wbits=31)
+        head, _, rest = member.decompress(archive).partition(b"\r\n\r\n")
+        version, _, fields = head.partition(b"\r\n")
+        fields = BytesHeaderParser().parsebytes(fields)
+        assert member.eof and version == b"WARC/1.1" and rest[int(fields["Content-Length"]) :] == b"\r\n\r\n"
+        yield fields, rest[:-4]
+        archive = member.unused_data
+
+
+def test_files_open_with_a_warcinfo_record_and_have_a_gzip_member_per_record(spark, tmp_path):
+    pages = spark.range(0, 40, numPartitions=2).selectExpr("id AS page_id", "'urn:page' AS url", "string(id) AS html")
+    write_archives(pages, str(folder := tmp_path / "crawl"), layout=ArchiveLayout(file_records=8))
+    assert {file.suffixes[-2] + file.suffix for file in folder.glob("part-*")} == {".warc.gz"}
+
+    archives = [list(_members(file.read_bytes())) for file in folder.glob("part-*")]
+    for archive in archives:
+        assert [fields["WARC-Type"] for fields, _ in archive] == ["warcinfo", *["response"] * 7][: max(len(archive), 2)]
+    assert len({fields["WARC-Record-ID"] for archive in archives for fields, _ in archive}) == 40 + len(archives)
+    bodies = {fields["Page-ID"]: block.split(b"\r\n")[-4] for archive in archives for fields, block in archive[1:]}
+    assert bodies == {str(number): b"%d" % number for number in range(40)}
+
+
+@pytest.mark.parametrize("size", [0, 255, (16 << 20) - 1, 16 << 20])
+def test_a_compressed_record_of_any_size_ends_in_a_zero(size):
+    packed = gzip_member(bytes(size))
+    assert packed[-1] == 0 and gzip.decompress(packed) == bytes(size)
+
+
+def test_a_long_archive_is_never_held_whole(spark, tmp_path):
+    (tmp_path / "a b+100%.warc").write_bytes(format_record({"WARC-Type": "resource"}, bytes(100_000)) * 400)
+    [file] = scan_files(spark, str(tmp_path), whole_bytes=1 << 20).collect()
+    tracemalloc.start()
+    with open_file(file.path, file.content) as archive:
+        lengths = [len(block) for _, block in parse_records(archive)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert file.content is None and lengths == [100_000] * 400 and peak < 4 << 20
+
+
 def _record(block: bytes, *fields: str) -> bytes:
     return "\r\n".join(["WARC/1.0", *fields, f"content-length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
 
@@ -60,7 +109,8 @@ def _segments(name: str, total_length: int = len(CHUNKED) + 15) -> list[bytes]:
     ]
 
 
-def test_segments_are_reassembled_across_files_and_faults_are_named(spark, tmp_path):
+@pytest.mark.parametrize("whole_bytes", [0, 1 << 20])
+def test_segments_are_reassembled_across_files_and_faults_are_named(spark, tmp_path, whole_bytes):
     # These archives are made up, and damaged on purpose.
     whole, gap, cut, headless = map(_segments, ["whole", "gap", "cut", "headless"])
     wrong_digest = f"sha1:{'A' * 32}"
@@ -75,7 +125,7 @@ def test_segments_are_reassembled_across_files_and_faults_are_named(spark, tmp_p
     (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, [whole[1], whole[0], whole[2]]))[:-40])
     (tmp_path / "c.warc").write_bytes(b"not an archive")
     assert_rows(
-        read_archives(spark, str(tmp_path)).select("record_id", "payload", "problem"),
+        read_archives(spark, str(tmp_path), whole_bytes).select("record_id", "payload", "problem"),
         [
             ("whole", b"hello", None),
             ("plain", b"5\r\nas it is", None),
