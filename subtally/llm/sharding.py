@@ -14,19 +14,34 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, BooleanType, DatetimeType, NumericType, StringType
 
+from subtally.functions.text import column_named
 from subtally.llm.frames import ids_repeat, releasing_shuffles, running_total, use_small_batches
 from subtally.operators.ordered import number_rows
 from subtally.workspace import literal_path, scratch_scope
 
 RECORD_OVERHEAD = 16
 
+_VALUE_BYTES = 8
+
 
 def record_size() -> Column:
     """The bytes that a row counts for: those of its text in UTF-8, and a fixed overhead."""
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + RECORD_OVERHEAD
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory a row takes with all its columns. A nested value counts as its text."""
+    size = F.lit(_VALUE_BYTES * len(rows.columns)).cast("long")
+    for field in rows.schema:
+        if not isinstance(field.dataType, (NumericType, BooleanType, DatetimeType)):
+            value = column_named(field.name)
+            flat = value if isinstance(field.dataType, (StringType, BinaryType)) else value.cast("string")
+            size += F.coalesce(F.octet_length(flat), F.lit(0))
+    return size
+
+
 def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0, bucket_bytes: int = 16 << 20) -> DataFrame:
     """Write the rows in random order to the new folder ``path``, and return them as read from there.
 
@@ -35,11 +50,13 @@ def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0, bucket_
     on the rows, the seed and ``bucket_bytes``, not on the cluster or on how the input is partitioned.
 
     Every row is written, with nulls as they are. Rows that share an id or have none are scattered independently.
+    Buckets are sized by all columns, so wide ones make more buckets, not larger ones; one row has to fit in a task's
+    memory. An empty table gives an empty folder.
     """
     if shards < 1 or bucket_bytes < 1:
         raise ValueError("There must be at least one shard, and a bucket must hold something.")
     spark, docs = docs.sparkSession, docs.drop("shard", "slot")
-    count, size = docs.agg(F.count("*"), F.sum(record_size())).first()
+    count, size = docs.agg(F.count("*"), F.sum(row_bytes(docs))).first()
     use_small_batches(spark)
     with scratch_scope(), releasing_shuffles(spark):
         placed = _permute(_scatter(docs, math.ceil((size or 1) / bucket_bytes), seed), seed)

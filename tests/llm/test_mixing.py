@@ -2,9 +2,11 @@
 
 import math
 import random
+import struct
 from collections import Counter
 
 import pytest
+import xxhash
 
 from subtally.llm.mixing import mix_sources, repeat_documents
 from tests.compare import assert_rows
@@ -21,6 +23,32 @@ def _targets(sizes: dict, weights: dict, budget: float, cap: int) -> dict:
     return targets
 
 
+def _rates_by_bisection(sizes: list[int], target: float, budget: float, cap: int) -> list[float]:
+    low, high = -50.0, 50.0
+    for _ in range(100):
+        tilt = (low + high) / 2
+        rates = [min(cap, budget * math.exp(min(tilt * size, 50))) if size else 0.0 for size in sizes]
+        low, high = (tilt, high) if sum(rate * size for rate, size in zip(rates, sizes)) < target else (low, tilt)
+    return rates
+
+
+def _copies_by_queueing(rows: list, target: float) -> dict[int, int]:
+    def draw(row) -> float:
+        state = xxhash.xxh64_intdigest(struct.pack("<q", row.doc_id), xxhash.xxh64_intdigest(bytes(4), 42))
+        return ((state >> 12) + 0.5) / 2**52
+
+    copies = {row.doc_id: math.floor(row.rate) for row in rows}
+    gap = target - sum(copies[row.doc_id] * row.size for row in rows)
+    queue = [row for row in rows if row.rate % 1]
+    queue.sort(key=lambda row: draw(row) / (1 - draw(row)) * (1 - row.rate % 1) / (row.rate % 1))
+    while queue and queue[0].size <= gap:
+        copies[queue[0].doc_id] += 1
+        gap -= queue.pop(0).size
+    if near := [row for row in queue if abs(row.size - gap) < gap]:
+        copies[min(near, key=lambda row: (abs(row.size - gap), draw(row))).doc_id] += 1
+    return copies
+
+
 def test_sources_reach_their_targets_by_tilted_rates(spark, either_path):
     # In code point order, which differs from UTF-16 order for the last two; a third of the rows are of one source.
     ordered = ["", "B", "a", "a10", "a9", "é", "～", "\U0001f600", None]
@@ -41,6 +69,9 @@ def test_sources_reach_their_targets_by_tilted_rates(spark, either_path):
         assert sum(row.taken for row in own) == pytest.approx(targets[name], rel=0.01)
         tilts = [math.log(row.rate / 1.5) / row.size for row in own if 0 < row.rate < 2]
         assert tilts == pytest.approx(tilts[:1] * len(tilts))
+        rates = _rates_by_bisection([row.size for row in own], targets[name], 1.5, 2)
+        assert [row.rate for row in own] == pytest.approx(rates, abs=2e-3)
+        assert {row.doc_id: row.copies for row in own} == _copies_by_queueing(own, targets[name])
     assert_rows(mix_sources(docs.repartition(5), (5, 2, 1), budget=1.5), rows)
     assert Counter(row.doc_id for row in repeat_documents(docs, mix).collect()) == Counter(
         {row.doc_id: row.copies for row in rows}

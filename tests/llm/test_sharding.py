@@ -1,11 +1,14 @@
 """Shuffled shards: whole, even, repeatable and uniform."""
 
+import math
+import struct
 from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
+import xxhash
 
-from subtally.llm.sharding import fisher_yates, write_shards
+from subtally.llm.sharding import fisher_yates, row_bytes, write_shards
 from tests.compare import assert_rows
 from tests.llm.corpus import awkward_documents, documents
 
@@ -37,6 +40,32 @@ def test_the_order_follows_the_seed_and_not_the_input(spark, tmp_path):
     assert np.abs(np.corrcoef([first, other, range(2000)]) - np.eye(3)).max() < 0.1
 
 
+def _shuffled_in_memory(ids: range, buckets: int, seed: int) -> list[int]:
+    scattered = [[] for _ in range(buckets)]
+    for key in ids:
+        state = 42
+        for value in (struct.pack("<i", seed), struct.pack("<q", key), struct.pack("<q", 1)):
+            state = xxhash.xxh64_intdigest(value, state)
+        scattered[(state - (state >> 63 << 64)) % buckets].append(key)
+    for number, bucket in enumerate(scattered):
+        picks = np.random.default_rng([seed, number]).integers(np.arange(len(bucket)), len(bucket))
+        for place, pick in enumerate(picks):
+            bucket[place], bucket[pick] = bucket[pick], bucket[place]
+    return sum(scattered, [])
+
+
+def test_the_shards_equal_a_shuffle_in_memory_whose_buckets_count_every_column(spark, tmp_path):
+    docs = spark.range(300).selectExpr("id AS doc_id", "'text' AS text", "repeat('x', 972) AS `raw.html`")
+    written = write_shards(docs, str(tmp_path / "shards"), shards=4, seed=5, bucket_bytes=16_000)
+    order = _shuffled_in_memory(range(300), math.ceil(300 * 1000 / 16_000), seed=5)
+    assert_rows(written.select("doc_id", "shard", "slot"), [(key, *divmod(at, 75)) for at, key in enumerate(order)])
+
+
+def test_a_row_is_sized_by_columns_of_every_type(spark):
+    rows = spark.createDataFrame([(1, "é", b"abc", [10, 20]), (None,) * 4], "a long, b string, c binary, d array<int>")
+    assert_rows(rows.select(row_bytes(rows)), [(32 + 2 + 3 + len("[10, 20]"),), (32,)])
+
+
 def test_fewer_rows_than_shards(spark, tmp_path):
     written = write_shards(documents(spark, [(1, None), (2, "b")]), str(tmp_path / "shards"), shards=40).collect()
     assert [row.slot for row in written] == [0, 0] and written[0].shard != written[1].shard
