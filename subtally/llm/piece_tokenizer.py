@@ -73,14 +73,13 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and the ``ids`` of every row's whole text, without begin or end ids; nothing is shuffled.
 
     A null or empty text has no ids. Repeated rows and rows without an id are encoded like any other, and other
-    columns are ignored.
+    columns are ignored. Copies of a text that lie together, as mixing leaves them, are encoded once per batch.
     """
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with PrefixEncoder(vocabulary) as encoder:
             for batch in batches:
-                texts = batch["text"].cast(pa.binary()).fill_null(b"").to_pylist()
-                packed = [encoder.encode(_as_text(text)) for text in texts]
+                packed = encoder.encode_all(batch["text"].cast(pa.binary()).fill_null(b"").to_pylist())
                 ids = list_column(np.frombuffer(b"".join(packed), np.int32), prefix_sums(list(map(len, packed))) // 4)
                 yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
@@ -155,6 +154,11 @@ class PrefixEncoder:
         """The ids of a text as packed 32-bit integers."""
         return b"".join(map(self._remembered.__getitem__, self._words.findall(_escaped(text))))
 
+    def encode_all(self, texts: list[bytes]) -> list[bytes]:
+        """:meth:`encode` for each of these texts in UTF-8, with the work done once for equal ones."""
+        packed = {text: self.encode(_as_text(text)) for text in dict.fromkeys(texts)}
+        return [packed[text] for text in texts]
+
     def _encode_word(self, word: str) -> bytes:
         # last[end] is the last piece of word[:end + 1]; the spare entry, last[-1], is that of the empty prefix.
         last = [_NO_PIECE] * (len(word) + 1)

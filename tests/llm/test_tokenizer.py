@@ -2,6 +2,7 @@
 
 import os
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -45,6 +46,14 @@ def test_round_trip_of_every_row(spark, library, vocabulary):
     assert_rows(decode_documents(encode_documents(docs, vocabulary), vocabulary), expected)
 
 
+def test_copies_in_a_batch_are_encoded_once(library, vocabulary):
+    texts = ["one text", "one text", "", "another", "one text", ""]
+    with PrefixEncoder(vocabulary) as encoder, mock.patch.object(encoder, "encode", wraps=encoder.encode) as encode:
+        packed = encoder.encode_all([text.encode() for text in texts])
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in packed] == library.encode(texts)
+    assert encode.call_count == 3
+
+
 def test_decoding_ids_that_no_text_gives(spark, library, vocabulary):
     stray = [vocabulary.byte_ids[value] for value in b"\xe2\x96 \xff"]
     word = library.encode("a word")
