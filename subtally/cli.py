@@ -29,7 +29,6 @@ from subtally.queries.catalog import named_queries
 from subtally.session import build_session
 from subtally.sinks.tables import KeyedTable, Table, publish_table
 from subtally.sources.exports import ARRIVAL_ORDER, LAYOUTS, ORIGIN, PAYMENT_LAYOUTS
-from subtally.sources.files import read_export_folder
 from subtally.sources.jdbc import Database, read_billing_records
 from subtally.sources.tables import SCHEMAS, read_table, stream_table
 from subtally.streaming import acquisition as acquisition_streams
@@ -186,7 +185,7 @@ def _merge_exports(spark: SparkSession, args: Arguments) -> None:
 
 def _check_exports(spark: SparkSession, args: Arguments) -> None:
     """Check sectioned payment exports against their own control totals."""
-    exports.check_control_totals(read_export_folder(spark, args.folder), args.output, args.strict)
+    exports.check_export_folder(spark, args.folder, args.output, args.strict, Scan(args.recheck))
 
 
 def _watch_exports(spark: SparkSession, args: Arguments) -> None:
@@ -242,7 +241,8 @@ def _publish_costs(spark: SparkSession, args: Arguments) -> None:
 
 def _sync_store(spark: SparkSession, args: Arguments) -> None:
     """Correct the dashboards' store-page conversions from store exports."""
-    dashboards.sync_store_folder(args.folder, _grid(spark, args), args.output, args.app_id, args.strict)
+    grid, scan = _grid(spark, args), Scan(args.recheck)
+    dashboards.sync_store_folder(args.folder, grid, args.output, args.app_id, args.strict, scan)
 
 
 def _export_sheets(spark: SparkSession, args: Arguments) -> None:
@@ -283,7 +283,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     start(*streams, *tables, args.output, Schedule(args.every)).wait()
 
 
-_PARSING_OPTIONS = ["--strict", "--any-iso-time", "--quoted-breaks"]
+_PARSING_OPTIONS = ["--recheck", "--strict", "--any-iso-time", "--quoted-breaks"]
 _PAYMENT_OPTIONS = "--data --from --payment-files --payment-layout --install-files --exclusion-domain".split()
 _PAYMENT_OPTIONS += _PARSING_OPTIONS
 _HISTORY_OPTIONS = ["--data", "--database", "--table", "--folder-per", "--as-of"]
@@ -296,10 +296,10 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], list[str]]
     "monthly-run": (_monthly_run, _PAYMENT_OPTIONS),
     "weekly-run": (_weekly_run, [*_PAYMENT_OPTIONS, "--database", "--app-ids"]),
     "extract-billing": (_extract_billing, ["--database", "--app-ids"]),
-    "load-exports": (_load_exports, ["layout", "folder", "--recheck", *_PARSING_OPTIONS]),
+    "load-exports": (_load_exports, ["layout", "folder", *_PARSING_OPTIONS]),
     "pending-files": (_pending_files, ["folder"]),
-    "merge-exports": (_merge_exports, ["folder", "--recheck", *_PARSING_OPTIONS]),
-    "check-exports": (_check_exports, ["folder", "--strict"]),
+    "merge-exports": (_merge_exports, ["folder", *_PARSING_OPTIONS]),
+    "check-exports": (_check_exports, ["folder", "--strict", "--recheck"]),
     "watch-exports": (_watch_exports, ["folder", "--every", "--strict"]),
     "sync-landing": (_sync_landing, ["folder", "--strict", "--recheck"]),
     "refresh-kpis": (_refresh_kpis, [*_HISTORY_OPTIONS, "--grid", "--date"]),
@@ -308,7 +308,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], list[str]]
     "sync-app-database": (_sync_app_database, [*_APP_DATABASE_OPTIONS, "--campaign", "--keyword"]),
     "publish-kpis": (_publish_kpis, [*_DASHBOARD_OPTIONS, "--from", "--missing", "--cost-ratios"]),
     "publish-costs": (_publish_costs, ["--data", "--grid"]),
-    "sync-store": (_sync_store, ["folder", "--data", "--grid", "--app-id", "--strict"]),
+    "sync-store": (_sync_store, ["folder", "--data", "--grid", "--app-id", "--strict", "--recheck"]),
     "export-sheets": (_export_sheets, ["--data", "--grid"]),
     "import-sheets": (_import_sheets, ["folder", "--data", "--grid", "--app-id"]),
     "export-wide": (_export_wide, ["--data", "--from", "--between", "--cells", "--grid"]),
@@ -338,7 +338,7 @@ def _payment_inputs(spark: SparkSession, args: Arguments) -> PaymentInputs:
     if args.payment_files:
         layouts = [LAYOUTS[args.payment_layout]] if args.payment_layout else PAYMENT_LAYOUTS
         folders = args.payment_files, args.install_files, args.output
-        choices = {"layouts": layouts, "strict": args.strict, **_leniencies(args)}
+        choices = {"layouts": layouts, "strict": args.strict, "scan": Scan(args.recheck), **_leniencies(args)}
         inputs = PaymentInputs.from_export_folders(spark, *folders, **choices)
     elif args.install_files:
         raise SystemExit("--install-files goes with --payment-files")

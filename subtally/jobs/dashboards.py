@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtally.functions.dates import column_header
+from subtally.jobs.file_cache import FileCache
 from subtally.jobs.grid_index import GridIndex
+from subtally.jobs.manifest import CHANGES_ONLY, Scan
 from subtally.jobs.parallel import in_parallel
 from subtally.operators.skew import salted_join, task_count
 from subtally.periods import ALL_DATES, Period
@@ -18,7 +20,7 @@ from subtally.plans import dashboard, sheets, store, wide
 from subtally.sinks.tables import Table, publish_table
 from subtally.sinks.text import publish_lines
 from subtally.sources.exports import STORE_PAGE, ParsedLines, with_headers
-from subtally.sources.files import read_export_folder, read_sheet_folder
+from subtally.sources.files import read_sheet_folder
 from subtally.sources.tables import empty_table
 from subtally.workspace import materialize
 
@@ -111,8 +113,31 @@ def sync_store_conversion(
     That is also published as ``<output>/actions``, and the lines that were of no use as ``rejected``. With
     ``strict``, a file that fits no layout or has a faulty header is an error.
     """
+    return _correct_conversions(ParsedLines(_store_conversions(lines, strict)).stored(), grid, output, tolerance)
+
+
+def sync_store_folder(
+    folder: str, grid: Table, output: str, app_id: int | None = None, strict: bool = False, scan: Scan = CHANGES_ONLY
+) -> DataFrame:
+    """:func:`sync_store_conversion` for a folder of exports: one app's, or in subfolders like ``app42``.
+
+    Only new and changed files are opened, but the days of all are compared, so a cell mistyped since is corrected.
+    """
+
+    def conversions(lines: DataFrame) -> DataFrame:
+        of_app = lines if app_id is None else lines.withColumn("app_id", F.lit(app_id).cast("bigint"))
+        return _store_conversions(of_app, strict)
+
+    cache = FileCache(grid.spark, folder, output, rows="store conversions", app_id=app_id, strict=strict)
+    return _correct_conversions(ParsedLines(cache.read(conversions, scan)), grid, output, store.DEFAULT_TOLERANCE)
+
+
+def _store_conversions(lines: DataFrame, strict: bool) -> DataFrame:
     parsed = ParsedLines.of(with_headers(lines, [STORE_PAGE], strict), [STORE_PAGE], keep_text=True)
-    parsed = ParsedLines(parsed.rows.drop(*STORE_PAGE.fields.keys() - {"date", "conversion"})).stored()
+    return parsed.rows.drop(*STORE_PAGE.fields.keys() - {"date", "conversion"})
+
+
+def _correct_conversions(parsed: ParsedLines, grid: Table, output: str, tolerance: Decimal) -> DataFrame:
     reconciled = store.reconcile_conversion(parsed.rows.where("reason IS NULL"), grid.read(), tolerance)
     actions, _ = in_parallel(
         grid.spark,
@@ -123,13 +148,6 @@ def sync_store_conversion(
     return actions
 
 
-def sync_store_folder(
-    folder: str, grid: Table, output: str, app_id: int | None = None, strict: bool = False
-) -> DataFrame:
-    """:func:`sync_store_conversion` for a folder of exports: one app's, or in subfolders like ``app42``."""
-    return sync_store_conversion(read_export_folder(grid.spark, folder, app_id), grid, output, strict=strict)
-
-
 def export_sheets(cells: DataFrame, output: str) -> DataFrame:
     """Replace the sheets at ``output`` with a subfolder per app, and return their lines.
 

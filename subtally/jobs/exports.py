@@ -17,6 +17,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from subtally.jobs.file_cache import FileCache
 from subtally.jobs.manifest import CHANGES_ONLY, Manifest, Scan
 from subtally.jobs.parallel import in_parallel
 from subtally.operators.skew import salted_join
@@ -151,7 +152,19 @@ def store_records(table: Table, arrivals: Arrivals, layout: Layout) -> None:
 
 def check_control_totals(lines: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """Publish each sectioned export's ``totals``, and as ``unbalanced`` the names of those that don't agree."""
-    totals = publish_table(control_totals(lines, strict), f"{output}/totals")
+    return _publish_totals(control_totals(lines, strict), output)
+
+
+def check_export_folder(
+    spark: SparkSession, folder: str, output: str, strict: bool = False, scan: Scan = CHANGES_ONLY
+) -> DataFrame:
+    """:func:`check_control_totals` for all files now in a folder, of which only the new and changed are opened."""
+    cache = FileCache(spark, folder, output, rows="control totals", strict=strict)
+    return _publish_totals(cache.read(lambda lines: control_totals(lines, strict), scan), output)
+
+
+def _publish_totals(totals: DataFrame, output: str) -> DataFrame:
+    totals = publish_table(totals, f"{output}/totals")
     publish_text([Section(totals.where("NOT balanced"), totals["file_name"])], f"{output}/unbalanced")
     return totals
 

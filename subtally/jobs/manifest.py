@@ -15,6 +15,8 @@ from subtally.workspace import materialize, scratch_scope
 
 _SIGNATURE = ("path", "length", "modified")
 
+_NamedStore = Callable[[DataFrame, DataFrame], object]
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -57,6 +59,10 @@ class Manifest:
         ``store`` must take a file twice without harm. A first load calls it even for an empty folder, so that its
         tables exist.
         """
+        return self.load_named(folder, lambda lines, names: store(lines), scan)
+
+    def load_named(self, folder: str, store: _NamedStore, scan: Scan = CHANGES_ONLY) -> int:
+        """As :meth:`load`, but ``store`` also gets the ``file_name`` of each file read, even if it has no lines."""
         spark, files = self.table.spark, self.survey(folder)
         with scratch_scope():
             due = materialize(files if scan.recheck else files.where("state != 'unchanged'"))
@@ -66,17 +72,21 @@ class Manifest:
                     self._load_batch(folder, batch, due, store)
                 read, left = read + len(batch), due.where(F.col("file_name") > batch[-1].file_name)
             if not self.table.exists():
-                store(empty_table(spark, "export_lines"))
+                store(empty_table(spark, "export_lines"), due.select("file_name"))
                 self._enter(due)
         return read
 
-    def _load_batch(self, folder: str, batch: list[Row], due: DataFrame, store: Callable[[DataFrame], object]) -> None:
+    def departed(self, folder: str) -> DataFrame:
+        """The ``file_name`` of each entered file that has left ``folder``, or is empty now."""
+        return self.table.read().join(list_files(self.table.spark, folder), "file_name", "anti").select("file_name")
+
+    def _load_batch(self, folder: str, batch: list[Row], due: DataFrame, store: _NamedStore) -> None:
         files = due.where(F.col("file_name").between(batch[0].file_name, batch[-1].file_name))
         lines = read_export_folder(self.table.spark, folder, only=[file.path for file in batch])
         if any(file.state != "new" for file in batch):
             # Should storing stop halfway, these match no listing, not even that of the old file put back.
             self._enter(files.withColumn("length", F.lit(None).cast("long")))
-        store(lines)
+        store(lines, files.select("file_name"))
         self._enter(files)
 
     def _enter(self, files: DataFrame) -> None:

@@ -8,6 +8,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from subtally.jobs.file_cache import FileCache
+from subtally.jobs.manifest import CHANGES_ONLY, Scan
 from subtally.jobs.parallel import in_parallel
 from subtally.operators.skew import HotKeys, find_hot_keys_of
 from subtally.plans.attribution import DEVICE, Attribution
@@ -16,7 +18,6 @@ from subtally.plans.exports import current_payments
 from subtally.plans.lifecycle import SUBSCRIPTION, Policy, deals, label_payments
 from subtally.sinks.tables import publish_table
 from subtally.sources import exports
-from subtally.sources.files import read_export_folder
 from subtally.sources.tables import read_table
 from subtally.vocabulary import EXCLUSION_DOMAIN
 from subtally.workspace import materialize
@@ -37,6 +38,12 @@ REPORTED_FIELDS = (
 )
 
 
+def _parse(lines: DataFrame, layouts: Sequence[exports.Layout], strict: bool, **leniencies) -> exports.ParsedLines:
+    lines, layouts = exports.made_lenient(lines, layouts, **leniencies)
+    layouts = [*layouts, exports.INSTALL_LOG]
+    return exports.ParsedLines.of(exports.with_headers(lines, layouts, strict), layouts)
+
+
 @dataclass(frozen=True)
 class PaymentInputs:
     """Payments, and the installs and exclusion notes for the reports that need them.
@@ -73,29 +80,50 @@ class PaymentInputs:
         ``strict``, a file that fits no layout or has a faulty header is an error. ``leniencies`` are those of
         :func:`subtally.sources.exports.made_lenient`, and apply to the payments.
         """
-        lines, layouts = exports.made_lenient(lines, layouts, **leniencies)
-        layouts = [*layouts, exports.INSTALL_LOG]
-        parsed = exports.ParsedLines.of(exports.with_headers(lines, layouts, strict), layouts).stored()
+        return cls._from_parsed(_parse(lines, layouts, strict, **leniencies).stored(), output, latest_only)
+
+    @classmethod
+    def from_export_folders(
+        cls,
+        spark: SparkSession,
+        payments_dir: str,
+        installs_dir: str | None,
+        output: str,
+        layouts: Sequence[exports.Layout] = exports.PAYMENT_LAYOUTS,
+        latest_only: bool = True,
+        strict: bool = False,
+        scan: Scan = CHANGES_ONLY,
+        **leniencies: bool,
+    ) -> PaymentInputs:
+        """As :meth:`from_export_lines`, for the files that are now in two folders, which may be one.
+
+        Of the files that an earlier run into ``output`` has parsed, only those that changed are opened again.
+        """
+        settings = {"layouts": [(layout.kind, layout.positional) for layout in layouts], "strict": strict, **leniencies}
+
+        def parsed(folder: str, kinds: set[str]) -> DataFrame:
+            def parse(lines: DataFrame) -> DataFrame:
+                return _parse(lines.where(lines["kind"].isin(*kinds)), layouts, strict, **leniencies).rows
+
+            return FileCache(spark, folder, output, rows=sorted(kinds), **settings).read(parse, scan)
+
+        every_kind, logs = {*exports.LAYOUTS, exports.UNKNOWN}, {exports.INSTALL_LOG.kind}
+        if installs_dir in (None, payments_dir):
+            rows = parsed(payments_dir, every_kind)
+        else:
+            rows = parsed(payments_dir, every_kind - logs).unionByName(parsed(installs_dir, logs | {exports.UNKNOWN}))
+        return cls._from_parsed(exports.ParsedLines(rows), output, latest_only)
+
+    @classmethod
+    def _from_parsed(cls, parsed: exports.ParsedLines, output: str, latest_only: bool) -> PaymentInputs:
         records = parsed.payments().select(*REPORTED_FIELDS, *exports.ARRIVAL_ORDER)
         payments, _ = in_parallel(
-            lines.sparkSession,
+            parsed.rows.sparkSession,
             lambda: materialize(current_payments(records).select(*REPORTED_FIELDS)) if latest_only else records,
             lambda: publish_table(parsed.rejected(), f"{output}/rejected"),
         )
         return cls(payments.select(*REPORTED_FIELDS), parsed.installs())
 
-    @classmethod
-    def from_export_folders(
-        cls, spark: SparkSession, payments_dir: str, installs_dir: str | None, output: str, **choices
-    ) -> PaymentInputs:
-        """As :meth:`from_export_lines`, with the same ``choices``, for folders of files; the two may be one folder."""
-        lines = read_export_folder(spark, payments_dir)
-        if installs_dir not in (None, payments_dir):
-            logs = read_export_folder(spark, installs_dir)
-            logs = logs.where(logs["kind"].isin(exports.INSTALL_LOG.kind, exports.UNKNOWN))
-            lines = lines.where(lines["kind"] != exports.INSTALL_LOG.kind).unionByName(logs)
-        return cls.from_export_lines(lines, output, **choices)
-
     @cached_property
     def _hot_keys(self) -> list[HotKeys]:
         """The hot subscriptions and the hot devices, from one sample that is taken when first needed."""
