@@ -7,7 +7,8 @@
    shingles, their *short lists*; the long lists of common passages are never followed.
 4. Each set joins the most typical set on its short lists, its leader. A leader's followers are cut into blocks of
    bounded size, each with a copy of the leader, and every block is searched by DivideSkip.
-5. A set that shares a short list with another block visits it and searches it in the same way.
+5. A set that shares a short list with another block sends its parity bitmap ahead. Unless that rules out all of the
+   block's sets, as it does for texts that merely share passages, it visits the block and searches it in the same way.
 
 When only groups are wanted, sets that are known to be connected are not compared, so a group of near copies of any
 size costs about one search per member. Shingles are compared by 64-bit hashes.
@@ -25,6 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from subtally.llm.bitmaps import may_find_partner, parity_bitmaps
 from subtally.llm.divide_skip import InvertedIndex
 from subtally.llm.frames import join_findings, map_batches, one_row_per_id, store, working_tables
 from subtally.llm.groups import Groups
@@ -107,7 +109,7 @@ def _join(docs: DataFrame, similarity: Similarity, every_link: bool) -> tuple[Da
     with working_tables(docs.sparkSession) as keep:
         members = keep(_screen(docs, similarity))
     suspects = join_findings(docs, members.where("suspect"), "semi")
-    schema = "doc_id long, size long, shingles array<long>"
+    schema = "doc_id long, size long, shingles array<long>, bitmap array<long>"
     sets = store(map_batches(suspects, _whole_sets, schema, width=similarity.width))
 
     postings = store(_short_lists(sets, similarity.ratio))
@@ -126,8 +128,10 @@ def _join(docs: DataFrame, similarity: Similarity, every_link: bool) -> tuple[Da
     if visitors.isEmpty():
         return members.drop("suspect"), at_home
     visitors = store(_in_pieces(visitors, _BLOCK, "wave", similarity).drop("size"))
-    hosts = visitors.select(*_BLOCK, "wave").distinct().join(residents, _BLOCK)
-    seated = hosts.unionByName(visitors.withColumn("resident", F.lit(False)))
+    visitors = store(_hopeful(_with_hosts(visitors, residents), sets, similarity.ratio))
+    if visitors.isEmpty():
+        return members.drop("suspect"), at_home
+    seated = _with_hosts(visitors, residents)
     away = store(_search(seated, sets, [*_BLOCK, "wave"], similarity, every_link, visit=True))
     return members.drop("suspect"), at_home.unionByName(away)
 
@@ -226,6 +230,24 @@ def _visitors(postings: DataFrame, hot: HotKeys) -> DataFrame:
     return visits.select(*_BLOCK, "doc_id", "size", "label").distinct()
 
 
+def _with_hosts(visitors: DataFrame, residents: DataFrame) -> DataFrame:
+    """Each wave of visitors with a copy of its block's residents."""
+    hosts = visitors.select(*_BLOCK, "wave").distinct().join(residents, _BLOCK)
+    return hosts.unionByName(visitors.withColumn("resident", F.lit(False)))
+
+
+def _hopeful(seated: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """The visitors whose bitmap leaves room for a link with one of their hosts; no set itself is shuffled."""
+    kept = [*_BLOCK, "wave", "doc_id", "label"]
+
+    def screen_wave(rows):
+        bitmaps, visiting = rows["bitmap"].combine_chunks(), ~rows["resident"].to_numpy()
+        return rows.select(kept).filter(may_find_partner(bitmaps, rows["size"].to_numpy(), visiting, ratio))
+
+    waves = join_findings(sets.drop("shingles"), seated, "inner").groupBy(*_BLOCK, "wave")
+    return waves.applyInArrow(screen_wave, ", ".join(f"{name} long" for name in kept))
+
+
 def _search(
     seated: DataFrame, sets: DataFrame, keys: Sequence[str], similarity: Similarity, every_link: bool, visit: bool
 ) -> DataFrame:
@@ -246,7 +268,7 @@ def _search(
 
     schema = """leader long, piece long, doc_id long, resident boolean, label long, root long,
         links array<struct<other_id: long, overlap: long>>"""
-    return join_findings(sets, seated, "inner").groupBy(*keys).applyInArrow(search_block, schema)
+    return join_findings(sets.drop("bitmap"), seated, "inner").groupBy(*keys).applyInArrow(search_block, schema)
 
 
 def _link_sets(rows: pa.Table, visitors: int, ratio: Fraction, every_link: bool) -> tuple[np.ndarray, list[list]]:
@@ -301,5 +323,5 @@ def _sketches(batch: pa.RecordBatch, width: int, cutoff: int) -> Iterator[pa.Rec
 
 def _whole_sets(batch: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
     shingles, offsets = shingle_sets(batch["text"], width)
-    sets = list_column(shingles, offsets)
-    yield pa.record_batch({"doc_id": batch["doc_id"], "size": np.diff(offsets), "shingles": sets})
+    sets, bitmaps = list_column(shingles, offsets), parity_bitmaps(shingles, offsets)
+    yield pa.record_batch({"doc_id": batch["doc_id"], "size": np.diff(offsets), "shingles": sets, "bitmap": bitmaps})
