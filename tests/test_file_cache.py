@@ -2,8 +2,6 @@
 
 import os
 
-import pytest
-
 from subtally.jobs import dashboards
 from subtally.jobs.exports import check_export_folder
 from subtally.jobs.file_cache import FileCache
