@@ -110,6 +110,7 @@ _OPTIONS = {
     "--missing": dict(choices=[way.value for way in dashboards.MissingDates], default="append", help="for new dates"),
     "--strict": dict(action="store_true", help="stop at a file that fits no layout or has a faulty header"),
     "--recheck": dict(action="store_true", help="read all files, not only those whose length or time has changed"),
+    "--mirror": dict(action="store_true", help="withdraw the rows of files that have left the folder or are empty"),
     "--any-iso-time": dict(action="store_true", help="also read bare dates, fractional seconds and the like"),
     "--quoted-breaks": dict(action="store_true", help="also read quoted fields that hold line breaks"),
     "--first-installs": dict(help="the output of index-installs for the same installs, to credit payments from"),
@@ -162,13 +163,15 @@ def _extract_billing(spark: SparkSession, args: Arguments) -> None:
 
 def _load_exports(spark: SparkSession, args: Arguments) -> None:
     """Add export files of one layout to a typed table."""
-    layout, scan = LAYOUTS[args.layout], Scan(args.recheck)
+    layout, scan = LAYOUTS[args.layout], Scan(args.recheck, mirror=args.mirror)
     exports.load_export_folder(spark, args.folder, layout, args.output, args.strict, scan, **_leniencies(args))
 
 
 def _pending_files(spark: SparkSession, args: Arguments) -> None:
-    """Show which files of a folder the next load into the output would read, without opening any."""
-    due = Manifest(spark, args.output).survey(args.folder).where("state != 'unchanged'")
+    """Show which files of a folder are new, changed or gone since the last load into the output, opening none."""
+    manifest = Manifest(spark, args.output)
+    gone = manifest.departed(args.folder).withColumn("state", F.lit("gone"))
+    due = manifest.survey(args.folder).where("state != 'unchanged'").unionByName(gone, allowMissingColumns=True)
     due.select("state", "file_name", "length", "modified").orderBy("file_name").show(100, truncate=False)
 
 
@@ -180,7 +183,7 @@ def _index_installs(spark: SparkSession, args: Arguments) -> None:
 def _merge_exports(spark: SparkSession, args: Arguments) -> None:
     """Merge overlapping payment exports into one current row per payment."""
     archive = exports.PaymentArchive(spark, args.output)
-    archive.merge_folder(args.folder, args.strict, Scan(args.recheck), **_leniencies(args))
+    archive.merge_folder(args.folder, args.strict, Scan(args.recheck, mirror=args.mirror), **_leniencies(args))
 
 
 def _check_exports(spark: SparkSession, args: Arguments) -> None:
@@ -296,9 +299,9 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], list[str]]
     "monthly-run": (_monthly_run, _PAYMENT_OPTIONS),
     "weekly-run": (_weekly_run, [*_PAYMENT_OPTIONS, "--database", "--app-ids"]),
     "extract-billing": (_extract_billing, ["--database", "--app-ids"]),
-    "load-exports": (_load_exports, ["layout", "folder", *_PARSING_OPTIONS]),
+    "load-exports": (_load_exports, ["layout", "folder", *_PARSING_OPTIONS, "--mirror"]),
     "pending-files": (_pending_files, ["folder"]),
-    "merge-exports": (_merge_exports, ["folder", *_PARSING_OPTIONS]),
+    "merge-exports": (_merge_exports, ["folder", *_PARSING_OPTIONS, "--mirror"]),
     "check-exports": (_check_exports, ["folder", "--strict", "--recheck"]),
     "watch-exports": (_watch_exports, ["folder", "--every", "--strict"]),
     "sync-landing": (_sync_landing, ["folder", "--strict", "--recheck"]),

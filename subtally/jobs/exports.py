@@ -6,16 +6,18 @@ and reason. A file is known by its name and a digest of its lines: loading it ag
 an old name replaces that name's rows, and a stopped job is simply run again. With ``strict``, a file that fits no
 layout or has a missing, repeated or unknown caption stops a job before any row of its batch is written.
 
-Given a folder, they first compare its listing with ``<output>/manifest``, and open only new and changed files.
+Given a folder, they first compare its listing with ``<output>/manifest``, and open only new and changed files. A scan
+that mirrors the folder also withdraws the files that have gone from it, as if they had never been loaded.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from subtally.jobs.file_cache import FileCache
 from subtally.jobs.manifest import CHANGES_ONLY, Manifest, Scan
@@ -26,6 +28,7 @@ from subtally.sinks.tables import Table, publish_table
 from subtally.sinks.text import Section, publish_text
 from subtally.sources import exports
 from subtally.sources.exports import ORIGIN, Layout, ParsedLines
+from subtally.workspace import materialize, scratch_scope
 
 _CONTENT = ["file_name", "digest"]
 
@@ -56,7 +59,7 @@ class Arrivals:
 
 
 class LoadedFiles:
-    """``<output>/loaded_files``: each file's kind, digest, and missing, repeated and unknown captions."""
+    """``<output>/loaded_files``: each file's kind, digest, faulty captions, and the ``run`` that stored it."""
 
     def __init__(self, spark: SparkSession, output: str):
         self.table = Table(spark, f"{output}/loaded_files", ["file_name"])
@@ -68,8 +71,10 @@ class LoadedFiles:
         files = exports.describe_files(lines, layouts)
         if strict:
             exports.require_headers(files)
+        if variants := sorted({layout.variant for layout in layouts if layout.variant}):
+            files = files.withColumn("digest", F.concat_ws("+", "digest", F.lit(variants)))
         if self._last_run.exists():
-            # A known name whose file is now of another layout has changed too, and has no rows left.
+            # A known name whose file is gone or now of another layout has changed too, and has no rows left.
             others = lines.where(~lines["kind"].isin(exports.UNKNOWN, *(layout.kind for layout in layouts)))
             others = others.selectExpr("file_name", "kind", "kind AS digest").distinct()
             files = files.unionByName(others.join(self._names(), "file_name", "semi"), allowMissingColumns=True)
@@ -82,19 +87,32 @@ class LoadedFiles:
         known = self._names() if self._last_run.exists() else None
         if known is not None:
             # What a stopped run had begun to load may be half stored, so it is loaded again whatever it holds now.
-            unfinished = self._last_run.read()
+            unfinished = self._unfinished()
             if self.table.exists():
-                unfinished = unfinished.join(self.table.read(), _CONTENT, "anti")
                 settled = self.table.read().join(unfinished, "file_name", "anti")
                 files = files.join(settled, _CONTENT, "anti").select(*files.columns)
             # If it is not among these files, its name stays behind without a digest until it comes.
-            waiting = unfinished.select("file_name").join(files, "file_name", "anti")
+            waiting = unfinished.join(files, "file_name", "anti")
             files = files.unionByName(waiting, allowMissingColumns=True)
-        changed = self._last_run.replace(files).where("digest IS NOT NULL")
+        run = max((version.number for version in self._last_run.versions.current()), default=0) + 1
+        changed = self._last_run.replace(files.withColumn("run", F.lit(run))).where("digest IS NOT NULL")
         replaced = None if known is None else changed.join(known, "file_name", "semi").select("file_name")
         yield changed, None if replaced is None or replaced.isEmpty() else replaced
         self.table.upsert(changed)
 
+    def holding_rows(self) -> DataFrame:
+        """The ``file_name`` of each file that may have stored rows, even if only from a stopped run."""
+        if not self.table.exists():
+            return self._unfinished()
+        return self.table.read().where(F.col("kind") != exports.GONE).select("file_name").union(self._unfinished())
+
+    def _unfinished(self) -> DataFrame:
+        begun = self._last_run.read()
+        if self.table.exists():
+            # Not by digest: a run that was putting back a file's recorded content may have stopped too.
+            begun = begun.join(self.table.read(), ["file_name", "run"], "anti")
+        return begun.select("file_name")
+
     def _names(self) -> DataFrame:
         names = self._last_run.read().select("file_name")
         return names.union(self.table.read().select("file_name")) if self.table.exists() else names
@@ -110,14 +128,37 @@ def load_export_folder(
     **leniencies: bool,
 ) -> DataFrame:
     """:func:`load_exports`, with the same ``leniencies``, for the new and changed files of that layout in a folder."""
-    Manifest(spark, output).load(folder, lambda lines: load_exports(lines, layout, output, strict, **leniencies), scan)
+    known = Manifest(spark, output), LoadedFiles(spark, output)
+    _follow_folder(folder, *known, lambda lines: load_exports(lines, layout, output, strict, **leniencies), scan)
     return _records_table(spark, layout, output).read()
 
 
+def _follow_folder(
+    folder: str, manifest: Manifest, loaded: LoadedFiles, store: Callable[[DataFrame], object], scan: Scan
+) -> None:
+    """Hand ``store`` the lines of the new and changed files and, to mirror the folder, the files that have gone."""
+
+    def store_batch(lines: DataFrame, names: DataFrame) -> None:
+        # A file of just a byte order mark is listed, but has no line that could replace its old ones.
+        lineless = names.join(lines.where("line_no = 1"), "file_name", "anti")
+        store(lines.unionByName(exports.gone_lines(lineless)))
+
+    manifest.load_named(folder, store_batch, scan)
+    if not scan.mirror:
+        return
+    with scratch_scope():
+        gone = materialize(manifest.departed(folder, loaded.holding_rows()))
+        if not gone.isEmpty():
+            # Forgotten first, so that a file which comes back after a stopped withdrawal is read again.
+            manifest.forget(gone)
+            store(exports.gone_lines(gone))
+
+
 def load_exports(lines: DataFrame, layout: Layout, output: str, strict: bool = False, **leniencies: bool) -> DataFrame:
     """Load the files of one layout into the typed table ``<output>/records``, and return the table.
 
-    ``leniencies`` are those of :func:`subtally.sources.exports.made_lenient`; they don't change files loaded before.
+    ``leniencies`` are those of :func:`subtally.sources.exports.made_lenient`. A file among ``lines`` that was loaded
+    with others is parsed anew; in a folder, that takes a recheck.
 
     Files of the other layouts are left to their own loads; :class:`subtally.jobs.landing.LandingTables` takes all.
     """
@@ -185,8 +226,11 @@ class PaymentArchive:
         self.payments = Table(spark, f"{output}/payments", ["payment_id"], bucket_by=["payment_id"])
 
     def merge_folder(self, folder: str, strict: bool = False, scan: Scan = CHANGES_ONLY, **leniencies) -> DataFrame:
-        """:meth:`merge` the new and changed files below ``folder``, and return all current payments."""
-        self.manifest.load(folder, lambda lines: self.merge(lines, strict, **leniencies), scan)
+        """:meth:`merge` the new and changed files below ``folder``, and return all current payments.
+
+        If ``scan`` mirrors the folder, each payment of a file that has gone falls back on its last line in the others.
+        """
+        _follow_folder(folder, self.manifest, self.loaded, lambda lines: self.merge(lines, strict, **leniencies), scan)
         return self.payments.read()
 
     def merge(self, lines: DataFrame, strict: bool = False, **leniencies: bool) -> tuple[Arrivals, DataFrame]:

@@ -8,6 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from subtally import __version__
 from subtally.jobs.manifest import CHANGES_ONLY, Manifest, Scan
 from subtally.operators.skew import salted_join
 from subtally.sinks.tables import Table
@@ -18,12 +19,12 @@ class FileCache:
     """The rows that are derived from the files below ``folder``, stored under ``<output>/file_cache``.
 
     Unlike the loaders' tables, which keep the rows of a file that has gone, the cache mirrors the folder: it gives
-    what reading all files afresh would. ``settings`` are all else that the rows depend on. Each folder and choice of
-    settings has a cache of its own, so a run with other options never meets rows that were derived without them.
+    what reading all files afresh would. ``settings`` are all else that the rows depend on. Each folder, choice of
+    settings and version of the library has a cache of its own, so a run never meets rows that were derived otherwise.
     """
 
     def __init__(self, spark: SparkSession, folder: str, output: str, **settings: object):
-        identity = json.dumps([Folder(spark, folder).address(), settings], sort_keys=True)
+        identity = json.dumps([Folder(spark, folder).address(), __version__, settings], sort_keys=True)
         path = f"{output}/file_cache/{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
         self._folder = folder
         self._manifest = Manifest(spark, path)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from subtally.operators.merge import stack
 from subtally.sinks.tables import Table
 from subtally.sources.files import list_files, read_export_folder
 from subtally.sources.tables import empty_table
@@ -24,10 +25,14 @@ class Scan:
 
     With ``recheck`` it reads every file, which finds those that changed but kept their length and time. It takes
     ``files_per_batch`` files at a time, and what the finished batches stored outlasts a failure.
+
+    Loads and merges keep the rows of a file that has left the folder or has zero length, so that old exports can be
+    archived. With ``mirror`` they withdraw them, and end with the tables of a fresh load.
     """
 
     recheck: bool = False
     files_per_batch: int = 10_000
+    mirror: bool = False
 
 
 CHANGES_ONLY = Scan()
@@ -37,7 +42,7 @@ class Manifest:
     """``<output>/manifest``: the path, length and modification time of each file read, and the ``batch`` that did.
 
     A file is entered as it was listed before it was read, so one that changes meanwhile is read again next time.
-    Files that have left the folder stay entered.
+    Files that have left the folder stay entered until they are forgotten.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -76,9 +81,16 @@ class Manifest:
                 self._enter(due)
         return read
 
-    def departed(self, folder: str) -> DataFrame:
-        """The ``file_name`` of each entered file that has left ``folder``, or is empty now."""
-        return self.table.read().join(list_files(self.table.spark, folder), "file_name", "anti").select("file_name")
+    def departed(self, folder: str, *also_known: DataFrame) -> DataFrame:
+        """The ``file_name`` of each file, entered or ``also_known``, that has left ``folder`` or is empty now."""
+        present = list_files(self.table.spark, folder)
+        entered = self.table.read() if self.table.exists() else present.limit(0)
+        known = stack(files.select("file_name") for files in (entered, *also_known))
+        return known.join(present, "file_name", "anti").distinct()
+
+    def forget(self, names: DataFrame) -> None:
+        """Take the files with these ``file_name`` out, so that each is new should it come back."""
+        self.table.upsert(self.table.read().limit(0), withdraw=names.select("file_name"))
 
     def _load_batch(self, folder: str, batch: list[Row], due: DataFrame, store: _NamedStore) -> None:
         files = due.where(F.col("file_name").between(batch[0].file_name, batch[-1].file_name))

@@ -30,6 +30,8 @@ ARRIVAL_ORDER = ("exported_on", *ORIGIN)
 
 # The kind of a file that fits no layout.
 UNKNOWN = "unknown"
+# The kind of a file that has left its folder, or has no lines any more.
+GONE = "gone"
 UNEXPECTED_HEADER = "unexpected_header"
 
 _HEADER_COLUMNS = ("file_name", "kind", "width", "places", "aligned", "faulty")
@@ -106,6 +108,8 @@ class Layout:
     If the layout is ``positional`` and no known caption is out of its usual place, a line of the usual width is read
     by position, however damaged the header is otherwise. Any other line must have the header's width, and each field
     is read from the first column with its caption, or is null. A line whose ``required`` field is empty is rejected.
+
+    A ``variant`` names readers that give other records for the same lines than the usual ones do.
     """
 
     kind: str
@@ -116,11 +120,12 @@ class Layout:
     telling: str
     required: str | None = None
     positional: bool = True
+    variant: str | None = None
 
     def with_any_iso_time(self) -> Layout:
         """The same layout, reading also times such as a bare date or one with fractional seconds."""
         readers = {name: parse_any_iso_time if read is parse_timestamp else read for name, read in self.fields.items()}
-        return replace(self, fields=readers)
+        return self if readers == self.fields else replace(self, fields=readers, variant="any_iso_time")
 
     def rejoin(self, lines: DataFrame) -> DataFrame:
         """The lines, with each record of this kind whose quoted fields hold line breaks as one."""
@@ -253,6 +258,12 @@ def made_lenient(
     return lines, [layout.with_any_iso_time() if any_iso_time else layout for layout in layouts]
 
 
+def gone_lines(names: DataFrame) -> DataFrame:
+    """An empty line of the kind ``GONE`` for each ``file_name``; loading it withdraws the rows of that name."""
+    about_file = f"'{GONE}' AS kind", "bigint(NULL) AS app_id", "date(NULL) AS exported_on"
+    return names.selectExpr("file_name", "1L AS line_no", *about_file, "'' AS line")
+
+
 def recognise_kinds(lines: DataFrame) -> DataFrame:
     """The lines with the ``kind`` that each file's header shows, whatever kind they had."""
     fitting = (F.when(layout.is_header, rank) for rank, layout in enumerate(LAYOUTS.values()))

@@ -4,10 +4,11 @@ import os
 
 import pytest
 
+from subtally.cli import main
 from subtally.jobs import exports as jobs
 from subtally.jobs.manifest import Manifest, Scan
 from subtally.sinks.tables import Table
-from subtally.sources.exports import FLAT_PAYMENTS
+from subtally.sources.exports import FLAT_PAYMENTS, INSTALL_HEADER, INSTALL_LOG
 from tests.compare import assert_rows
 from tests.rows import export_line, flat, rows_read, write_files
 
@@ -34,6 +35,24 @@ def deliver(folder, name, *ids, second=1_750_000_000):
     os.utime(folder / name, (second, second))
 
 
+@pytest.fixture
+def stopped_load(load, monkeypatch):
+    """A load that stops once it has stored its records or, unless ``storing``, just before."""
+    store = jobs.store_records
+
+    def run(storing=True, **scan):
+        def stop(*arguments):
+            if storing:
+                store(*arguments)
+            raise RuntimeError("stopped")
+
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+            patch.setattr(jobs, "store_records", stop)
+            load(**scan)
+
+    return run
+
+
 def test_one_file_that_joins_ten_is_all_that_is_read(spark, folder, load):
     for number in range(10):
         deliver(folder, f"{number}.csv", *(f"p{number}.{at}" for at in range(1000)))
@@ -100,3 +119,75 @@ def test_an_empty_folder_gives_an_empty_table(folder, load):
     assert load().isEmpty()
     deliver(folder, "a.csv", "a")
     assert_rows(load(), [("a",)])
+
+
+def test_two_stopped_loads_in_a_row_leave_no_wrong_rows(folder, load, stopped_load):
+    deliver(folder, "a.csv", "old")
+    load()
+    deliver(folder, "a.csv", "wrong")
+    stopped_load()
+    deliver(folder, "a.csv", "old")
+    stopped_load(storing=False)
+    assert_rows(load(), [("old",)])
+
+
+def test_a_mirror_withdraws_gone_and_emptied_files_and_takes_them_back(folder, load):
+    for name in "abcd":
+        deliver(folder, f"{name}.csv", name)
+    load(mirror=True)
+    (folder / "b.csv").unlink()
+    (folder / "c.csv").write_bytes(b"")
+    (folder / "d.csv").write_text("\N{BYTE ORDER MARK}", encoding="utf-8")
+    assert_rows(load(), zip("abc"))
+    assert_rows(load(mirror=True), zip("a"))
+    deliver(folder, "b.csv", "b")
+    assert_rows(load(mirror=True), zip("ab"))
+
+
+def test_a_mirror_withdraws_what_a_stopped_load_left_and_may_itself_be_stopped(folder, load, stopped_load):
+    deliver(folder, "a.csv", "a")
+    load()
+    deliver(folder, "half.csv", "half")
+    stopped_load()
+    (folder / "a.csv").unlink()
+    (folder / "half.csv").unlink()
+    stopped_load(mirror=True)
+    deliver(folder, "a.csv", "a")
+    assert_rows(load(mirror=True), [("a",)])
+
+
+def test_recalling_an_export_undoes_its_revisions(spark, folder, tmp_path, capsys):
+    def run(*command):
+        main([*command, str(folder), "--output", f"{tmp_path}/out"])
+
+    first = flat(export_line("revised"), export_line("same"))
+    wrong = [*flat(export_line("revised", amount="1"), export_line("added")), "too;short"]
+    write_files(folder, {"2025-06-01.csv": first, "2025-06-08.csv": wrong})
+    run("merge-exports")
+    (folder / "2025-06-08.csv").unlink()
+    run("pending-files")
+    assert "|gone |2025-06-08.csv|" in capsys.readouterr().out
+    run("merge-exports", "--mirror")
+    archive = jobs.PaymentArchive(spark, f"{tmp_path}/out")
+    payments = archive.payments.read().selectExpr("payment_id", "int(amount)", "versions")
+    assert_rows(payments, [("revised", 349, 1), ("same", 349, 1)])
+    assert archive.rejected.read().isEmpty()
+
+
+def test_recalling_a_log_makes_the_next_install_the_first(spark, folder, tmp_path):
+    header = ",".join(INSTALL_HEADER)
+    write_files(folder, {"2025-06-01.csv": [header, "ads,aa01"], "2025-06-08.csv": [header, "social,aa01"]})
+    jobs.load_export_folder(spark, str(folder), INSTALL_LOG, f"{tmp_path}/out")
+    (folder / "2025-06-01.csv").unlink()
+    installs = jobs.load_export_folder(spark, str(folder), INSTALL_LOG, f"{tmp_path}/out", scan=Scan(mirror=True))
+    assert_rows(installs.select("tracker_name", "install_no"), [("social", 1)])
+
+
+def test_a_recheck_with_other_leniencies_parses_known_files_anew(spark, folder, tmp_path):
+    def times(scan=Scan(), **leniencies):
+        loaded = jobs.load_export_folder(spark, str(folder), FLAT_PAYMENTS, f"{tmp_path}/out", scan=scan, **leniencies)
+        return loaded.selectExpr("string(paid_at)")
+
+    write_files(folder, {"a.csv": flat(export_line("a", paid_at="2025-05-01"))})
+    assert_rows(times(), [(None,)])
+    assert_rows(times(Scan(recheck=True), any_iso_time=True), [("2025-05-01 00:00:00",)])
