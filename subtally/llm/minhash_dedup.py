@@ -11,6 +11,9 @@ leaves room for a link, it is confirmed on the full sets. No bin is capped, and
    set whose rarest shingles are less crowded than its bins goes only where those are, as every similar set has one.
    So pages that share a template, and little else, do not search each other.
 
+A visitor sends its parity bitmap ahead, a bit or two per shingle. Its text and sketch follow only if the bitmap leaves
+room for a link in that block, so texts that merely share passages are not shipped to every bin that they fall into.
+
 Shingles are compared by 64-bit hashes. A link is missed only if the sketches fail; see :class:`HyperMinHash`.
 """
 
@@ -18,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from subtally.llm.bitmaps import may_find_partner, parity_bitmaps
 from subtally.llm.frames import join_findings, map_batches, one_row_per_id, store, working_tables
 from subtally.llm.groups import Groups
 from subtally.llm.hyperminhash import HyperMinHash
@@ -72,7 +77,8 @@ class BandedSearch:
     """The stored tables of one search.
 
     ``members`` gives each document's ``class_id``, the representative of its set. ``residents`` are the
-    representatives that share a bin, with their ``block``, text and registers, and ``seats`` their places in those.
+    representatives that share a bin, with their ``block``, text, registers and bitmap, and ``seats`` their places in
+    those bins.
     """
 
     similarity: Similarity
@@ -86,7 +92,7 @@ class BandedSearch:
     def of(cls, docs: DataFrame, similarity: Similarity, sketcher: HyperMinHash) -> BandedSearch:
         """Sketch and band the documents, and deal those that share a bin into blocks."""
         docs = one_row_per_id(docs)
-        schema = "doc_id long, size long, weight long, high long, low long, registers binary"
+        schema = "doc_id long, size long, weight long, high long, low long, registers binary, bitmap array<long>"
         sketches = store(map_batches(docs, _sketches, schema, width=similarity.width, sketcher=sketcher))
         classes = Groups(sketches, _DIGEST, first_id="min(doc_id)")
         class_id = "if(size > 0, first_id, doc_id) AS class_id"
@@ -96,7 +102,8 @@ class BandedSearch:
         block_weight = min(similarity.block_shingles, task_share // _BLOCKS_PER_TASK + 1)
 
         with working_tables(docs.sparkSession) as keep:
-            representatives = join_findings(sets, classes.summary.selectExpr("first_id AS doc_id"), "semi")
+            first_ids = classes.summary.selectExpr("first_id AS doc_id")
+            representatives = join_findings(sets.select("doc_id", "registers"), first_ids, "semi")
             banded = store(map_batches(representatives, _bands, "doc_id long, key long", sketcher=sketcher))
             binned = (
                 Groups(banded, ["key"], least_rows=2)
@@ -157,17 +164,19 @@ class BandedSearch:
         crowds = Groups(guests, ["block"], waves=f"ceil(sum(weight) / {self.similarity.block_shingles})")
         hosts = self.residents.selectExpr("doc_id", "block", "false AS visiting")
         waves = F.expr("if(visiting, array(pmod(xxhash64(block, doc_id), waves)), sequence(0, waves - 1))")
-        roles = (
-            crowds.annotate(hosts.union(guests.selectExpr("doc_id", "block", "true")))
-            .withColumn("wave", F.explode(waves))
-            .groupBy("doc_id", "block", "wave")
-            .agg(F.max("visiting").alias("visiting"), (~F.min("visiting")).alias("resident"))
-        )
+        seated = crowds.annotate(hosts.union(guests.selectExpr("doc_id", "block", "true")))
+        seated = seated.select(*hosts.columns, F.explode(waves).alias("wave"))
         similarity, sketcher = self.similarity, self.sketcher
 
+        def screen_wave(rows):
+            return _hopeful_roles(rows.combine_chunks().to_batches()[0], similarity.ratio)
+
         def compare_wave(rows):
             return _confirmed_groups(rows.combine_chunks().to_batches()[0], similarity, sketcher)
 
+        bitmaps = join_findings(self.residents.select("doc_id", "size", "bitmap"), seated, "inner")
+        schema = "doc_id long, block long, wave long, visiting boolean, resident boolean"
+        roles = bitmaps.groupBy("block", "wave").applyInArrow(screen_wave, schema)
         sets = self.residents.selectExpr("doc_id", "text", "registers", "doc_id AS label")
         if roots is not None:
             sets = join_findings(sets, roots, "left").withColumn("label", F.coalesce("other_id", "label"))
@@ -180,7 +189,7 @@ class BandedSearch:
         The overlap is then at most the set's shingles from that one on, which limits the other's size to ``reach``.
         """
         ratio, ranked = self.similarity.ratio, seats.groupBy("doc_id").agg(F.max("rank").alias("rank"))
-        sets = join_findings(self.residents.drop("registers", "bins"), ranked, "inner")
+        sets = join_findings(self.residents.drop("registers", "bitmap", "bins"), ranked, "inner")
         schema = sets.drop("text").withColumn("key", F.col("doc_id")).schema
         held = store(map_batches(sets, _shingles, schema, width=self.similarity.width))
         rest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("rows"), "key")).cast("long")
@@ -214,6 +223,7 @@ def _sketches(batch: pa.RecordBatch, width: int, sketcher: HyperMinHash) -> Iter
             "weight": np.maximum(sizes, np.diff(Bytes(batch["text"]).offsets) // _SHINGLE_BYTES) + _SKETCH_WEIGHT,
             **dict(zip(_DIGEST, np.frombuffer(digests, np.int64).reshape(-1, 2).T)),
             "registers": text_column(registers.ravel(), np.arange(len(offsets)) * registers[0].nbytes),
+            "bitmap": parity_bitmaps(shingles, offsets),
         }
     )
 
@@ -232,10 +242,21 @@ def _shingles(batch: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
     yield batch.drop_columns("text").take(owners(offsets)).append_column("key", pa.array(shingles))
 
 
+def _hopeful_roles(rows: pa.RecordBatch, ratio: Fraction) -> pa.Table:
+    """A wave's visitors and residents whose bitmaps leave room for a link between them; a set may be both."""
+    for role in (True, False):
+        seeking = rows["visiting"].to_numpy(False) == role
+        rows = rows.filter(~seeking | may_find_partner(rows["bitmap"], rows["size"].to_numpy(), seeking, ratio))
+    ids, visiting = rows["doc_id"].to_numpy(), rows["visiting"].to_numpy(False)
+    sets, firsts = np.unique(ids, return_index=True)
+    roles = {"visiting": np.isin(sets, ids[visiting]), "resident": np.isin(sets, ids[~visiting])}
+    return pa.table({name: rows[name].take(firsts) for name in ("doc_id", "block", "wave")} | roles)
+
+
 def _confirmed_groups(rows: pa.RecordBatch, similarity: Similarity, sketcher: HyperMinHash) -> pa.Table:
     """Compare each visitor with the residents of its bins that it is not connected with yet, likeliest first.
 
-    The labels that confirmed links connect are all tied to the first resident's, which is the same in every wave.
+    The labels that confirmed links connect are all tied to their first resident's, so the waves mostly agree.
     """
     rows = rows.sort_by([("resident", "descending"), ("label", "ascending")])
     labels, registers, ratio = rows["label"].to_numpy(), _registers(rows), similarity.ratio

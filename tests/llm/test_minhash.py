@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from subtally.llm import minhash_dedup
 from subtally.llm.hyperminhash import HyperMinHash
 from subtally.llm.jaccard_join import Similarity
 from subtally.llm.minhash_dedup import BandedSearch, find_near_copies
@@ -23,6 +24,15 @@ def _overlapping(count: int, size: int, overlap: int) -> tuple[np.ndarray, np.nd
     return elements[:, :size], elements[:, size - overlap :]
 
 
+def _by_brute_force(texts: dict[int, str | None], similarity: Similarity) -> list[tuple]:
+    sets = {key: shingles_of(text, similarity.width) for key, text in texts.items()}
+    groups = {key: {key} for key in sets}
+    for one, other, _ in similar_links(sets, similarity.ratio):
+        if other not in groups[one]:
+            groups.update(dict.fromkeys(joined := groups[one] | groups[other], joined))
+    return [(key, len(sets[key]), min(groups[key]), key == min(groups[key])) for key in sets]
+
+
 def test_a_register_holds_the_leading_zeros_and_the_next_bits_of_the_least_hash():
     [elements], _ = _overlapping(1, 40, 0)
     expected = [0] * 16
@@ -67,13 +77,24 @@ def test_small_sets_with_little_in_common_share_no_band():
 )
 def test_groups_of_odd_rows_over_many_blocks(spark, similarity, sketcher):
     docs, texts = awkward_documents(spark, [*families(), *["a third of all"] * 150])
-    sets = {key: shingles_of(text, similarity.width) for key, text in texts.items()}
-    groups = {key: {key} for key in sets}
-    for one, other, _ in similar_links(sets, similarity.ratio):
-        if other not in groups[one]:
-            groups.update(dict.fromkeys(joined := groups[one] | groups[other], joined))
-    expected = [(key, len(sets[key]), min(groups[key]), key == min(groups[key])) for key in sets]
-    assert_rows(find_near_copies(docs, similarity, sketcher), expected)
+    assert_rows(find_near_copies(docs, similarity, sketcher), _by_brute_force(texts, similarity))
+
+
+def test_texts_of_shared_passages_are_shipped_about_once(spark, monkeypatch, record_property):
+    def counting(sets, roles, *arguments):
+        if "visiting" in roles.columns:
+            sent["text" if "text" in sets.columns else "bitmap"] += roles.count()
+        return join(sets, roles, *arguments)
+
+    chance, join, sent = random.Random(3), minhash_dedup.join_findings, {"bitmap": 0, "text": 0}
+    monkeypatch.setattr(minhash_dedup, "join_findings", counting)
+    passages = [" ".join(prose(chance, 30)) for _ in range(24)]
+    texts = [" ".join(chance.sample(passages, 8)) for _ in range(600)]
+    texts = dict(enumerate(texts + [f"{text} and more" for text in texts[:60]]))
+    found = find_near_copies(documents(spark, texts.items()), Similarity(2))
+    assert_rows(found, _by_brute_force(texts, Similarity(2)))
+    record_property("rows sent", sent)
+    assert sent["bitmap"] > 6 * len(texts) and 0 < sent["text"] < 2 * len(texts)
 
 
 def test_crowded_bins_cost_a_few_visits_a_set(spark):
