@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.functions.payments import is_promo, is_successful
@@ -51,25 +51,34 @@ def score_subscribers(
 
 
 def current_subscribers(payments: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    """Per cutoff and current subscription: what was known before the cutoff, and whether it ``churned``."""
-    attempts = payments.dropna(subset=[*SUBSCRIPTION, "paid_at"]).select(
-        *SUBSCRIPTION,
-        "paid_at",
-        F.struct("paid_at", "payment_id", is_promo().alias("promo"), "platform", "device_id").alias("payment"),
-        is_successful().alias("paid"),
+    """Per cutoff and current subscription: what was known before the cutoff, and whether it ``churned``.
+
+    One pass over a subscription's attempts answers all cutoffs, so attempts are not repeated for each of them.
+    """
+    day, paid = F.datediff("paid_at", F.lit(max(cutoffs))), is_successful()
+    payment = F.struct("paid_at", "payment_id", is_promo().alias("promo"), "platform", "device_id")
+    # Of a failed attempt, or a payment that follows every cutoff, only the time matters.
+    attempts = (
+        payments.dropna(subset=[*SUBSCRIPTION, "paid_at"])
+        .where(day < SILENT_DAYS)
+        .select(*SUBSCRIPTION, "paid_at", F.when(paid & (day < 0), payment).alias("payment"), paid.alias("paid"))
     )
-    day, paid = F.datediff("paid_at", "cutoff"), F.col("paid")
+    standings = F.array(*map(_standing_at, cutoffs)).alias("standings")
     return (
-        distinct_by_key(attempts, SUBSCRIPTION)
-        .withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
-        .where(day < SILENT_DAYS)
-        .groupBy(*SUBSCRIPTION, "cutoff")
-        .agg(
-            F.max(F.when(paid & (day < 0), F.col("payment"))).alias("last_paid"),
-            F.max(F.when(day < 0, F.col("paid_at"))).alias("last_attempt_at"),
-            F.count_if(paid & (day < 0)).alias("payments"),
-            (~F.bool_or(paid & (day >= 0))).alias("churned"),
-        )
+        distinct_by_key(attempts, SUBSCRIPTION, lambda rows: rows.groupBy(*SUBSCRIPTION).agg(standings))
+        .select(*SUBSCRIPTION, F.inline("standings"))
+        .where(F.col("last_paid").isNotNull())
         .selectExpr("*", "last_paid.device_id", "datediff(cutoff, last_paid.paid_at) AS idle_days")
-        .where(F.col("idle_days") <= CURRENT_DAYS)
+    )
+
+
+def _standing_at(cutoff: date) -> Column:
+    """The aggregate of a subscription's attempts at one cutoff; ``last_paid`` is null unless it is current then."""
+    day, paid = F.datediff("paid_at", F.lit(cutoff)), F.col("paid")
+    return F.struct(
+        F.lit(cutoff).alias("cutoff"),
+        F.max(F.when(day.between(-CURRENT_DAYS, -1), F.col("payment"))).alias("last_paid"),
+        F.max(F.when(day < 0, F.col("paid_at"))).alias("last_attempt_at"),
+        F.count_if(paid & (day < 0)).alias("payments"),
+        (~F.bool_or(paid & day.between(0, SILENT_DAYS - 1))).alias("churned"),
     )

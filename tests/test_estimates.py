@@ -18,7 +18,7 @@ from subtally.queries.sql_parts import SUCCESSFUL, attributed, labelled, organic
 from subtally.sinks.tables import Table
 from subtally.sources.tables import read_table, read_tables
 from tests.compare import assert_rows, run_sql
-from tests.rows import frame, payment, table
+from tests.rows import CANCELLED, frame, payment, physical_plan, table
 
 
 @pytest.fixture(scope="module", params=["awkward", "sf0.01", "sf0.1"])
@@ -182,6 +182,40 @@ def test_churn_model_on_later_payments(spark, data_dir, learnable, tmp_path):
         assert_good_scores(spark, scored, "churned", 0.68, tmp_path)
 
 
+def test_a_subscribers_standing_at_each_cutoff(spark, either_path):
+    attempts = [
+        *[payment("1", "2025-01-25 00:00", "promo", device_id=None)] * 2,
+        payment("2", "2025-02-27 10:00", status=CANCELLED),
+        payment("3", "2025-04-14 23:59"),
+        payment("3", "2025-04-14 23:59", exported_on="2025-06-02"),
+        payment("4", "2025-04-14 23:59", device_id="bb02"),
+        payment("5", "2025-05-02 10:00", status=CANCELLED),
+        payment("6", "2025-06-15 00:00"),
+        payment("7", "2025-01-24 23:59", pack_id=20),
+        payment("8", "2025-04-30 23:59", pack_id=20),
+        payment("9", "2025-05-01 00:00", pack_id=20),
+        payment("10", "2025-04-30 10:00", email=None),
+    ]
+    march, may = date(2025, 3, 1), date(2025, 5, 1)
+    found = churn.current_subscribers(table(spark, "payments", attempts), [may, march])
+    columns = "last_paid.payment_id", "date(last_attempt_at)", "payments", "churned", "device_id", "idle_days"
+    expected = [
+        (10, march, "1", date(2025, 2, 27), 1, False, None, 35),
+        (10, may, "4", date(2025, 4, 14), 3, True, "bb02", 17),
+        (20, may, "8", date(2025, 4, 30), 2, False, "aa01", 1),
+    ]
+    assert_rows(found.selectExpr("pack_id", "cutoff", *columns), expected)
+
+
+def test_payment_attempts_are_held_once_however_many_cutoffs_there_are(spark):
+    payments = table(spark, "payments", [payment(f"p{month}", f"2025-0{month}-15 10:00") for month in range(1, 6)])
+    plan = physical_plan(churn.current_subscribers(payments, [date(2025, month, 1) for month in range(2, 7)]))
+    after_expanding, before_expanding = plan.split("Generate ")
+    holders = "Exchange ", "Sort [", "HashAggregate("
+    assert [before_expanding.count(step) for step in holders] == [1, 1, 0]
+    assert not any(step in after_expanding for step in holders)
+
+
 def test_no_score_depends_on_later_payments(spark, samples, tmp_path):
     payments, installs = read_tables(spark, str(samples / "sf0.001"), "payments", "installs")
     cutoff = date(2025, 5, 1)
