@@ -218,7 +218,8 @@ class PaymentArchive:
     buckets of the arriving payments, unless it has to find the rows of a replaced file.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, layouts: Sequence[Layout] = exports.PAYMENT_LAYOUTS):
+        self.layouts = layouts
         self.manifest = Manifest(spark, output)
         self.loaded = LoadedFiles(spark, output)
         self.records = Table(spark, f"{output}/records", bucket_by=["payment_id"])
@@ -235,7 +236,7 @@ class PaymentArchive:
 
     def merge(self, lines: DataFrame, strict: bool = False, **leniencies: bool) -> tuple[Arrivals, DataFrame]:
         """Take in the payment exports among ``lines``; return what was new, and the payments that were written."""
-        lines, layouts = exports.made_lenient(lines, exports.PAYMENT_LAYOUTS, **leniencies)
+        lines, layouts = exports.made_lenient(lines, self.layouts, **leniencies)
         with self.loaded.loading(lines, layouts, strict) as arrived:
             arrivals = arrived.stored()
             incoming = arrivals.parsed.payments()

@@ -71,31 +71,47 @@ _PAYMENT_FIELDS = rf"""
     p[14] AS platform, p[15] AS app, p[16] AS payment_type, {_integer("p[17]", "INT")} AS is_promo"""
 
 
-def _payment_lines(kind: str, header_line: int, usual: list[str], positional: bool = True) -> str:
+def _payment_lines(
+    kind: str, header_line: int, usual: list[str], positional: bool = True, fixed_width: bool = False
+) -> str:
     """The data lines with ``u``, their fields in the ``usual`` order of captions, or null if the width is wrong."""
     known = [caption.lower() for caption in usual]
     misplaced = f"[caption FOR caption, place IN header IF list_position({known}, caption) <> place]"
+    headers = f"SELECT file_name, {_captions('line', ';')} AS header FROM export_lines WHERE line_no = {header_line}"
+    if fixed_width:
+        headers = f"FROM ({headers}) WHERE len(header) = {len(usual)}"
     return f"""(
         SELECT *, CASE WHEN {positional} AND len(f) = {len(usual)} AND coalesce({misplaced}, []) = [] THEN f
                        WHEN len(f) = len(header) THEN [f[list_position(header, caption)] FOR caption IN {known}]
                   END AS u
         FROM {_data_lines(kind, header_line, ";")}
-        LEFT JOIN (SELECT file_name, {_captions("line", ";")} AS header FROM export_lines WHERE line_no = {header_line})
+        LEFT JOIN ({headers})
         USING (file_name))"""
 
 
-def _sectioned(positional: bool) -> str:
-    lines = _payment_lines("payments_sectioned", 11, list(exports.PAYMENT_HEADER), positional)
+def _sectioned(positional: bool, fixed_width: bool = False) -> str:
+    lines = _payment_lines("payments_sectioned", 11, list(exports.PAYMENT_HEADER), positional, fixed_width)
     return f"""(
         SELECT exported_on, file_name, line_no, {_PAYMENT_FIELDS}
         FROM (SELECT *, u AS p FROM {lines}) WHERE p[1] IS NOT NULL)"""
 
 
+def _flat_lines(fixed_width: bool = False) -> str:
+    return _payment_lines("payments_flat", 1, ["№", *exports.PAYMENT_HEADER], fixed_width=fixed_width)
+
+
+def _flat(lines: str) -> str:
+    return f"""(
+        SELECT exported_on, file_name, line_no, {_integer("u[1]")} AS row_no, {_PAYMENT_FIELDS}
+        FROM (SELECT *, u[2:] AS p FROM {lines}) WHERE p[1] IS NOT NULL)"""
+
+
 _SECTIONED = _sectioned(positional=True)
-_FLAT_LINES = _payment_lines("payments_flat", 1, ["№", *exports.PAYMENT_HEADER])
-_FLAT = f"""(
-    SELECT exported_on, file_name, line_no, {_integer("u[1]")} AS row_no, {_PAYMENT_FIELDS}
-    FROM (SELECT *, u[2:] AS p FROM {_FLAT_LINES}) WHERE p[1] IS NOT NULL)"""
+_FLAT_LINES = _flat_lines()
+_FLAT = _flat(_FLAT_LINES)
+FIXED_WIDTH_RECORDS_SQL = f"""
+    SELECT *, row_number() OVER (PARTITION BY payment_id {_LAST_FIRST}) = 1 AS is_current
+    FROM ({_sectioned(positional=True, fixed_width=True)} UNION ALL BY NAME {_flat(_flat_lines(fixed_width=True))})"""
 
 
 def load_sectioned_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,6 +109,8 @@ class Layout:
     by position, however damaged the header is otherwise. Any other line must have the header's width, and each field
     is read from the first column with its caption, or is null. A line whose ``required`` field is empty is rejected.
 
+    With ``fixed_width``, only lines of the usual width are accepted, and a header of another width places no field.
+
     A ``variant`` names readers that give other records for the same lines than the usual ones do.
     """
 
@@ -121,6 +123,7 @@ class Layout:
     required: str | None = None
     positional: bool = True
     variant: str | None = None
+    fixed_width: bool = False
 
     def with_any_iso_time(self) -> Layout:
         """The same layout, reading also times such as a bare date or one with fractional seconds."""
@@ -170,6 +173,9 @@ class Layout:
 
         The lines must come from :func:`with_headers`.
         """
+        if self.fixed_width:
+            width = F.lit(len(self.fields))
+            lines = lines.withColumns({"aligned": F.col("aligned") | (F.col("width") != width), "width": width})
         fields = (f"get(cells, get(columns, {usual})) AS {name}" for usual, name in enumerate(self.fields))
         by_position = f"(aligned <=> true AND size(cells) = {len(self.fields)})"
         is_data = f"(line_no > {self.header_line} AND line != '')"
@@ -232,6 +238,7 @@ STORE_PAGE = Layout(
     telling="date",
 )
 PAYMENT_LAYOUTS = (FLAT_PAYMENTS, SECTIONED_BY_POSITION)
+FIXED_WIDTH_PAYMENTS = tuple(replace(layout, fixed_width=True) for layout in PAYMENT_LAYOUTS)
 # In the order in which they are tried on a file.
 LAYOUTS = {layout.kind: layout for layout in (FLAT_PAYMENTS, SECTIONED_PAYMENTS, INSTALL_LOG, STORE_PAGE)}
 

@@ -6,7 +6,7 @@ and amount of the payments for which it has the last word.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,7 @@ from subtally.functions.numbers import MONEY_TOTAL
 from subtally.jobs.exports import PaymentArchive
 from subtally.operators.totals import side_by_side
 from subtally.sinks.tables import Table
+from subtally.sources.exports import PAYMENT_LAYOUTS, Layout
 from subtally.sources.files import read_export_folder, stream_file_paths
 from subtally.streaming.runner import CATCH_UP, LiveTable, Schedule, add_to_totals, for_each_batch
 
@@ -25,30 +26,41 @@ def ingest_export_folder(
     schedule: Schedule = CATCH_UP,
     files_per_batch: int = 1000,
     strict: bool = False,
+    layouts: Sequence[Layout] = PAYMENT_LAYOUTS,
 ) -> LiveTable:
     """Pick up the files that land below ``folder`` under new names, and keep the ledger current.
 
     The stream carries only file names, at most ``files_per_batch`` at a time. Each batch reads its files in
-    parallel splits, so they may be of any size. With ``strict``, a faulty header stops the stream.
+    parallel splits, so they may be of any size. With ``strict``, a faulty header stops the stream. With
+    ``FIXED_WIDTH_PAYMENTS`` as ``layouts``, lines of an unusual width are rejected even if their header has it too.
     """
 
     def lines_of(batch: DataFrame) -> DataFrame:
         return read_export_folder(spark, folder, only=[file.path for file in batch.collect()])
 
-    return _ingest(stream_file_paths(spark, folder, files_per_batch), lines_of, output, schedule, strict)
+    return _ingest(stream_file_paths(spark, folder, files_per_batch), lines_of, output, schedule, strict, layouts)
 
 
 def ingest_export_lines(
-    lines: DataFrame, output: str, schedule: Schedule = CATCH_UP, strict: bool = False
+    lines: DataFrame,
+    output: str,
+    schedule: Schedule = CATCH_UP,
+    strict: bool = False,
+    layouts: Sequence[Layout] = PAYMENT_LAYOUTS,
 ) -> LiveTable:
     """The same for a stream of numbered lines, in which each file comes whole within one batch."""
-    return _ingest(lines, lambda batch: batch, output, schedule, strict)
+    return _ingest(lines, lambda batch: batch, output, schedule, strict, layouts)
 
 
 def _ingest(
-    stream: DataFrame, lines_of: Callable[[DataFrame], DataFrame], output: str, schedule: Schedule, strict: bool
+    stream: DataFrame,
+    lines_of: Callable[[DataFrame], DataFrame],
+    output: str,
+    schedule: Schedule,
+    strict: bool,
+    layouts: Sequence[Layout],
 ) -> LiveTable:
-    archive = PaymentArchive(stream.sparkSession, output)
+    archive = PaymentArchive(stream.sparkSession, output, layouts)
     ledger = Table(stream.sparkSession, f"{output}/files", ["file_name"])
 
     def ingest(batch: DataFrame) -> None:

@@ -16,6 +16,7 @@ from subtally.plans.attribution import Attribution
 from subtally.plans.lifecycle import CONVERSION, deals, label_payments
 from subtally.sinks.tables import Table
 from subtally.sources import responses as stored
+from subtally.sources.exports import FIXED_WIDTH_PAYMENTS
 from subtally.sources.tables import read_table, read_tables, stream_table
 from subtally.streaming import acquisition, exports, payments, runner
 from tests.compare import assert_rows
@@ -181,6 +182,16 @@ def test_export_files_are_ingested_as_they_land(spark, tmp_path, monkeypatch):
     assert_rows(rejected.select("file_name", "line_no", "line"), [("b [1]/2025-05-02.csv", 14, "cut;line")])
 
 
+def test_fixed_width_exports_accept_the_usual_width_alone(spark, tmp_path):
+    # The damaged headers and lines are made up.
+    cut = sectioned(export_line("p1", amount="10"), export_line("p2").rpartition(";")[0])
+    wide = flat(export_line("p3", amount="20"), export_line("p4") + ";")
+    cut[10], wide[0] = cut[10].rpartition(";")[0], wide[0] + ";"
+    folder = write_files(tmp_path / "in", {"cut.csv": cut, "wide.csv": wide})
+    live = exports.ingest_export_folder(spark, folder, f"{tmp_path}/out", layouts=FIXED_WIDTH_PAYMENTS)
+    assert_rows(live.wait().read(), [("cut.csv", 1, 1, 1, 10), ("wide.csv", 1, 1, 1, 20)])
+
+
 def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
     land(table(spark, "ad_events", [{"event_id": 1, "kind": "click", "ts": "2025-01-01"}]), tmp_path / "in")
     settings, stream = spark.conf.getAll, stream_table(spark, f"{tmp_path}/in", "ad_events")
