@@ -147,10 +147,13 @@ def physical_plan(rows: DataFrame) -> str:
 
 def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
     """How many rows all the stages of ``job`` take from files or databases; nothing else may be running."""
-    context = spark.sparkContext._jsc.sc()
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    spark.range(1, numPartitions=1).collect()
     first = context.dagScheduler().numTotalJobs()
     job()
     context.listenerBus().waitUntilEmpty()
-    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
-    stages = {stage for found in jobs for stage in found.stageIds}
+    earlier, *jobs = map(tracker.getJobInfo, range(first - 1, context.dagScheduler().numTotalJobs()))
+    # A long session forgets its skipped stages first, then the oldest: while an earlier one is known, all that ran are.
+    assert all(map(tracker.getStageInfo, earlier.stageIds))
+    stages = {stage for found in jobs for stage in found.stageIds if tracker.getStageInfo(stage)}
     return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
